@@ -1,0 +1,49 @@
+"""SHA-256 of a text that is spread, in order, over the rows of a group."""
+
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bookmill.operators.joins import lookup
+from bookmill.scratch import materialize_counted
+
+CHUNK_LINES = 16_384
+_IN_ORDER = r"concat(array_join(sort_array(collect_list(struct(position, line))).line, '\n'), '\n')"
+
+
+def digest_lines(lines: DataFrame, key: str, charset: str = "UTF-8", chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Per text key, the hex `sha256` of its non-null `line` values by ascending `position`, each with a line feed.
+
+    A group of up to `chunk_lines` lines is joined and hashed in the JVM. No longer one is ever held whole.
+    """
+    long_keys, any_long = materialize_counted(lines.groupBy(key).count().where(f"count > {chunk_lines}").select(key))
+    short = lookup(lines, long_keys, key, "left_anti") if any_long else lines
+    digests = short.groupBy(key).agg(F.expr(f"sha2(encode({_IN_ORDER}, '{charset}'), 256) AS sha256"))
+    if not any_long:
+        return digests
+    return digests.union(_digest_in_chunks(lookup(lines, long_keys, key, "left_semi"), key, charset, chunk_lines))
+
+
+def _digest_in_chunks(lines: DataFrame, key: str, charset: str, chunk_lines: int) -> DataFrame:
+    """Many tasks sort and join bounded chunks. SHA-256 is sequential, so one task then streams a group's chunks."""
+
+    def hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (row for batch in batches for row in zip(batch[key].to_pylist(), batch["bytes"]))
+        for name, group in groupby(chunks, itemgetter(0)):
+            digest = hashlib.sha256()
+            for _, chunk in group:
+                digest.update(chunk.as_buffer())
+            yield pa.record_batch({key: [name], "sha256": [digest.hexdigest()]})
+
+    return (
+        lines.groupBy(key, F.expr(f"position DIV {chunk_lines} AS chunk"))
+        .agg(F.expr(f"encode({_IN_ORDER}, '{charset}') AS bytes"))
+        .repartition(key)
+        .sortWithinPartitions(key, "chunk")
+        .mapInArrow(hash_chunks, f"{key} string, sha256 string")
+    )

@@ -1,0 +1,38 @@
+"""A partitioned table whose partitions are replaced one by one, without removing a file.
+
+Each publication adds `<column>=<value>/edition=<n>/` for the values that it holds, and then marks edition n
+as complete. A reader takes each partition's last complete edition, so it never sees half a publication and
+is not disturbed by one that starts while it reads.
+"""
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bookmill import filesystem
+from bookmill.session import batched_listing
+
+
+def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
+    """Replace the partitions that `rows` has values for. A large partition is written by many tasks."""
+    edition = time.time_ns()
+    stamped = rows.hint("rebalance", column).withColumn("edition", F.lit(edition))
+    stamped.write.mode("append").partitionBy(column, "edition").parquet(folder)
+    filesystem.write_json(rows.sparkSession, f"{folder}/_complete/{edition}", {"edition": edition})
+
+
+def read_published(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The current rows of every partition. `schema` includes the partition column, on which filters prune."""
+    root = filesystem.literal(folder)
+    complete = {marker.rpartition("/")[2] for marker in filesystem.matching(spark, f"{root}/_complete/*")}
+    current = {}
+    for path in filesystem.matching(spark, f"{root}/*/edition=*"):
+        partition, _, edition = path.rpartition("/edition=")
+        if edition in complete:
+            current[partition] = filesystem.literal(path)
+    if not current:
+        return spark.createDataFrame([], schema)
+    with batched_listing(spark):
+        return spark.read.schema(schema).option("basePath", folder).parquet(*current.values()).drop("edition")
