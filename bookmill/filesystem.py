@@ -48,8 +48,8 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
 
 def listed_files(scan: DataFrame) -> list[str]:
     """The URIs that Spark listed for a scan, empty files included, fetched in one call instead of one each."""
-    java = scan.sparkSession._jvm.java
-    return java.lang.String.join("\n", java.util.Arrays.asList(scan._jdf.inputFiles())).splitlines()
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()
 
 
 def count_listed_files(scan: DataFrame) -> int:

@@ -39,9 +39,11 @@ def violations(table: Table) -> Column:
 
 
 def enforce_row_checks(rows: DataFrame, table: Table) -> DataFrame:
-    """The same rows; computing them fails on the first that breaks a row check. It takes no extra pass."""
+    """The same rows, but writing them fails on the first that breaks a row check. It takes no extra pass."""
     refusal = F.raise_error(F.concat(F.lit(f"a row of {table.name} violates "), violations(table)))
-    return rows.where(F.when(is_valid(table), True).otherwise(refusal))
+    # The check rides on a column. As a filter it would be pushed down, and every value computed twice.
+    guarded = rows.columns[0]
+    return rows.withColumn(guarded, F.when(is_valid(table), F.col(guarded)).otherwise(refusal))
 
 
 def enforce_unique_key(rows: DataFrame, table: Table) -> None:

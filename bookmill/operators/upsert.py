@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmill.functions.identity import row_id
-from bookmill.operators.constraints import enforce_row_checks
 from bookmill.schemas import Table
 
 
@@ -28,7 +27,7 @@ def upserted_rows(
     kept = {
         name: F.coalesce(f"_stored_{name}", on_insert.get(name, F.lit(None))) for name in needed if name not in given
     }
-    return enforce_row_checks(table.conform(matched.withColumns(kept)), table)
+    return table.conform(matched.withColumns(kept))
 
 
 def latest_per_key(rows: DataFrame, key: tuple[str, ...], order: str) -> DataFrame:

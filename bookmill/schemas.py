@@ -36,7 +36,10 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select exactly this table's columns, in its order and with its types."""
-        return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        present = dict(rows.dtypes)
+        return rows.selectExpr(
+            *(name if present[name] == kind else f"{name}::{kind} AS {name}" for name, kind in self.columns.items())
+        )
 
 
 HEADER_VALUES = {

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookmill import filesystem
-from bookmill.operators.constraints import enforce_unique_key
+from bookmill.operators.constraints import enforce_row_checks, enforce_unique_key
 from bookmill.schemas import Table
 from bookmill.scratch import write_counted
 from bookmill.session import side_by_side
@@ -103,7 +103,7 @@ class Store:
 
     def load(self, tables: Changes) -> None:
         """Start a new store from copies of existing tables, taken as they are."""
-        if not self._commit(Snapshot(self.spark, self.root, 0, {}), self._stage(tables, check_keys=False)):
+        if not self._commit(Snapshot(self.spark, self.root, 0, {}), self._stage(tables, checked=False)):
             raise WriteConflict(f"the store at {self.root} is not new")
 
     def write(self, changes: Changes) -> None:
@@ -146,7 +146,7 @@ class Store:
         merged = list(before.layers.get(table.name, ()))
         if len(merged) - start < 2:
             return True
-        staged = self._stage({table: _merge_layers(self.spark, table, before.paths(table)[start:])}, check_keys=False)
+        staged = self._stage({table: _merge_layers(self.spark, table, before.paths(table)[start:])}, checked=False)
         latest = self.snapshot()
         layers = list(latest.layers[table.name])
         if layers[: len(merged)] != merged:
@@ -154,15 +154,16 @@ class Store:
         layers[start : len(merged)] = staged[table.name]
         return self._commit(latest, {table.name: layers})
 
-    def _stage(self, changes: Changes, check_keys: bool = True) -> dict[str, list[str]]:
+    def _stage(self, changes: Changes, checked: bool = True) -> dict[str, list[str]]:
         """Write each table's rows as a layer that no commit lists yet. No rows make no layer."""
 
         def write(table: Table) -> list[str]:
             layer = uuid.uuid4().hex
             path = f"{self.root}/{table.name}/{layer}"
-            if not write_counted(table.conform(changes[table]), path):
+            rows, constrained = table.conform(changes[table]), checked and table.required
+            if not write_counted(enforce_row_checks(rows, table) if constrained else rows, path):
                 return []
-            if check_keys and table.required:
+            if constrained:
                 enforce_unique_key(_merge_layers(self.spark, table, [path]), table)
             return [layer]
 
