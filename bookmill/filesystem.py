@@ -27,6 +27,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an ordinary one, as on a network mount, and not on HDFS or in an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
+def create_folder(spark: SparkSession | SparkContext, path: str) -> None:
+    """Create a folder. It is an error if the path exists."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
@@ -89,11 +102,9 @@ class OwnFolder:
     """A folder created by this object, and therefore the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession | SparkContext, path: str):
+        create_folder(spark, path)
         self.path = path
         self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)

@@ -52,14 +52,15 @@ class WantedKeys:
     def __init__(self, keys: DataFrame):
         self._keys = keys
         row_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)})) + {_ROW_OVERHEAD_BYTES}"
-        self.rows, self._bytes = keys.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").collect()[0]
+        self.rows, size = keys.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").collect()[0]
+        self.are_few = size <= BROADCAST_BYTES
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """Drop the rows with other keys if the wanted ones fit a broadcast; otherwise keep all rows.
 
         This only saves shuffling, so the real join must still follow.
         """
-        if self._bytes > BROADCAST_BYTES:
+        if not self.are_few:
             return rows
         return rows.join(F.broadcast(self._keys.select(key)), key, "left_semi")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookmill.functions import ColumnOrName, as_column
+from bookmill.functions import ColumnOrName
 from bookmill.scratch import materialize_counted
 
 SLICE_ROWS_SETTING = "spark.bookmill.minSliceRows"
@@ -85,65 +85,70 @@ def first(value: ColumnOrName) -> Measure:
     )
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows by `keys`, each in the ascending order of the columns `order`, which must leave no ties.
 
-    `rows` is counted and sampled here, so it should be cheap to read. `annotate` takes the same rows or any
-    derived from them that are spread much like them.
+    Build it with `sized_for`, unless the groups are small by construction.
+
+    Attributes:
+        cuts: for each large group, the sorted array `_cuts` of the points at which it is sliced.
+        search_depth: the number of halvings that a search among one group's cuts takes.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._position = F.struct(*order)
-        self._cuts, self._search_depth = self._find_cuts(rows)
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame | None = None
+    search_depth: int = 0
+
+    @classmethod
+    def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Count and sample `rows`. The result suits these rows, and any derived ones that are spread like them."""
+        total = rows.count()
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+        slices = min(total // slice_rows, _MAX_SLICES)
+        if slices < _MIN_SLICES:
+            return cls(keys, order)
+
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(slices * stride / total, seed=1)
+        cuts, large_groups = materialize_counted(
+            sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+            .where(f"_rank % {stride} = 0")
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+        )
+        return cls(keys, order, cuts, slices.bit_length()) if large_groups else cls(keys, order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one new column per measure."""
-        if self._cuts is None:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
+        if self.cuts is None:
+            window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.select("*", *(measure.within(window).alias(name) for name, measure in measures.items()))
 
         sliced = self._slice(rows)
-        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         values = [
-            measure.combine(measure.within(window), as_column(f"_carry.{name}")).alias(name)
+            measure.combine(measure.within(window), F.col(f"_carry.{name}")).alias(name)
             for name, measure in measures.items()
         ]
         carries = F.broadcast(self._carries(sliced, measures))
-        return sliced.join(carries, [*self._keys, "_slice"], "left").select(*rows.columns, *values)
-
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut points of each large group, if any, and how many halvings a search among them takes."""
-        total = rows.count()
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-        slices = min(total // slice_rows, _MAX_SLICES)
-        if slices < _MIN_SLICES:
-            return None, 0
-
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*self._keys, self._position.alias("_cut")).sample(slices * stride / total, seed=1)
-        ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*self._keys).orderBy("_cut")))
-        cuts = ranked.where(f"_rank % {stride} = 0")
-        by_group, large_groups = materialize_counted(
-            cuts.groupBy(*self._keys).agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
-        )
-        return (by_group, slices.bit_length()) if large_groups else (None, 0)
+        return sliced.join(carries, [*self.keys, "_slice"], "left").select(*rows.columns, *values)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of the group's cuts at or before the row, by binary search in generated code."""
-        sliced = rows.join(F.broadcast(self._cuts), self._keys, "left").withColumn("_slice", F.lit(0))
-        for step in (2**power for power in reversed(range(self._search_depth))):
-            passed = F.expr(f"get(_cuts, _slice + {step - 1})") <= self._position
-            sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
+        sliced = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_slice", F.lit(0))
+        for step in (2**power for power in reversed(range(self.search_depth))):
+            passed = f"get(_cuts, _slice + {step - 1}) <= struct({', '.join(self.order)})"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
         return sliced.selectExpr("*", "_cuts IS NOT NULL AS _large").drop("_cuts")
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         summaries = (
             sliced.where("_large")
-            .groupBy(*self._keys, "_slice")
-            .agg(*(measure.summary(self._position).alias(name) for name, measure in measures.items()))
+            .groupBy(*self.keys, "_slice")
+            .agg(*(measure.summary(F.struct(*self.order)).alias(name) for name, measure in measures.items()))
         )
-        window = Window.partitionBy(*self._keys).orderBy("_slice")
+        window = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = (measure.carry(name, window).alias(name) for name, measure in measures.items())
-        return summaries.select(*self._keys, "_slice", F.struct(*carried).alias("_carry"))
+        return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carry"))

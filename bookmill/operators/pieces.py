@@ -33,58 +33,62 @@ def whole_pieces(files: DataFrame) -> DataFrame:
     ).drop("content")
 
 
-def number_pieces(pieces: DataFrame, order: list[str]) -> DataFrame:
-    """Place pieces that were read independently: each starts where those before it in `order` end."""
-    sized = pieces.selectExpr("*", "size(lines) AS _records", f"{bytes_of('lines')} AS _bytes")
-    placed = OrderedGroups(pieces, ["input_file"], order).annotate(
-        sized, _end_index=running_sum("_records"), _end_offset=running_sum("_bytes")
-    )
+def number_pieces(pieces: DataFrame, in_book_order: OrderedGroups) -> DataFrame:
+    """Place pieces of `input_file` that were read independently: each starts where those before it end."""
+    sized = pieces.selectExpr("*", "size(lines) AS records", f"{bytes_of('lines')} AS bytes")
+    placed = in_book_order.annotate(sized, end_index=running_sum("records"), end_offset=running_sum("bytes"))
     return placed.selectExpr(
-        *(name for name in pieces.columns if name not in order),
-        "_end_index - _records AS first_index",
-        "_end_offset - _bytes AS first_offset",
+        "input_file", "end_index - records AS first_index", "end_offset - bytes AS first_offset", "lines"
     )
 
 
 def cut_pieces(pieces: DataFrame) -> DataFrame:
-    """Cut pieces to at most `PIECE_RECORDS` records, so that many tasks can share a long book."""
-    carried = _carried(pieces)
+    """Cut pieces at every multiple of `PIECE_RECORDS` in their book, so that many tasks can share a long one."""
     parts = f"""transform(
-        sequence(1, greatest(size(lines), 1), {PIECE_RECORDS}), start -> slice(lines, start, {PIECE_RECORDS})
+        sequence(1 - int(first_index % {PIECE_RECORDS}), greatest(size(lines), 1), {PIECE_RECORDS}),
+        start -> slice(lines, greatest(start, 1), {PIECE_RECORDS} + least(start - 1, 0))
     ) AS parts"""
     placed = f"""inline(transform(parts, (part, i) -> struct(
-        first_index + i * {PIECE_RECORDS} AS first_index,
+        greatest(first_index, (first_index DIV {PIECE_RECORDS} + i) * {PIECE_RECORDS}) AS first_index,
         aggregate(slice(sizes, 1, i), first_offset, (total, size) -> total + size) AS first_offset,
         part AS lines
     )))"""
     return (
         pieces.selectExpr("*", parts)
         .selectExpr("*", f"transform(slice(parts, 1, size(parts) - 1), part -> {bytes_of('part')}) AS sizes")
-        .selectExpr(*carried, placed)
+        .selectExpr(*_carried(pieces), placed)
     )
 
 
 def records_of(pieces: DataFrame) -> DataFrame:
     """One row per record, with `record_index`, `record_length` and `record_text`."""
     carried = _carried(pieces)
-    return pieces.selectExpr(*carried, "first_index", "posexplode_outer(lines) AS (position, record_text)").selectExpr(
-        *carried, "first_index + position AS record_index", "length(record_text) AS record_length", "record_text"
-    ).where("record_text IS NOT NULL")
+    # For a plain explode Spark would add a filter on the array, and so split every book twice.
+    return (
+        pieces.selectExpr(*carried, "first_index", "posexplode_outer(lines) AS (i, record_text)")
+        .where("record_text IS NOT NULL")
+        .selectExpr(*carried, "first_index + i AS record_index", "length(record_text) AS record_length", "record_text")
+    )
 
 
 def located_records(pieces: DataFrame) -> DataFrame:
-    """Like `records_of`, with each record's `byte_offset`. Pieces must be cut, as ragged ones are summed up."""
-    located = """inline(transform(lines, (line, i) -> struct(
-        first_index + i AS record_index,
-        first_offset + i + if(even, bigint(i) * lengths[0], aggregate(slice(lengths, 1, i), 0L, (a, b) -> a + b))
-            AS byte_offset,
-        lengths[i] AS record_length,
-        line AS record_text
-    )))"""
+    """Like `records_of`, for cut pieces, with each record's `byte_offset`. Only ragged pieces need summing up."""
+    offsets = """if(
+        size(array_distinct(slice(lengths, 2, size(lengths)))) <= 1,
+        transform(lengths, (length, i) -> lengths[0] + (i - 1L) * length),
+        transform(lengths, (length, i) -> aggregate(slice(lengths, 1, i), 0L, (total, earlier) -> total + earlier))
+    ) AS offsets"""
     return (
         pieces.selectExpr("*", "transform(lines, line -> length(line)) AS lengths")
-        .selectExpr("*", "array_min(lengths) = array_max(lengths) AS even")
-        .selectExpr(*_carried(pieces), located)
+        .selectExpr("*", offsets)
+        .selectExpr("*", "posexplode(arrays_zip(offsets, lengths, lines)) AS (i, record)")
+        .selectExpr(
+            *_carried(pieces),
+            "first_index + i AS record_index",
+            "first_offset + record.offsets + i AS byte_offset",
+            "record.lengths AS record_length",
+            "record.lines AS record_text",
+        )
     )
 
 

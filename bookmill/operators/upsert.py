@@ -1,5 +1,7 @@
 """Insert-or-update on a business key."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,27 +9,31 @@ from bookmill.functions.identity import row_id
 from bookmill.schemas import Table
 
 
-def upserted_rows(
-    stored: DataFrame, incoming: DataFrame, table: Table, now: Column, only_if_greater: str | None = None
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    table: Table,
+    replacing: Collection[str],
+    now: Column,
+    only_if_greater: str | None = None,
 ) -> DataFrame:
-    """The complete rows that `incoming`, one row per key, inserts into or replaces in `stored`.
+    """Add to `incoming`, which has one row per key, all columns of the table that it is not `replacing`.
 
-    Incoming columns overwrite stored ones, nulls included. All others are kept, so an update changes neither
-    id, version, created_at nor updated_at; an insert sets these four. With `only_if_greater`, a stored row
-    gives way only to one with a greater value in that column, which makes late and replayed rows harmless.
+    They come from the stored row, so an update changes neither id, version, created_at nor updated_at; an
+    insert sets these four. With `only_if_greater`, a stored row gives way only to one with a greater value in
+    that column, which makes late and replayed rows harmless.
     """
-    given = set(incoming.columns)
-    needed = [name for name in table.columns if name not in given or name == only_if_greater]
-    earlier = stored.selectExpr(*table.key, *(f"{name} AS _stored_{name}" for name in needed))
+    kept = [name for name in table.columns if name not in replacing and name not in table.key]
+    needed = [*kept, only_if_greater] if only_if_greater else kept
+    earlier = stored.selectExpr(*table.key, f"struct({', '.join(needed)}) AS _stored")
     matched = incoming.join(earlier, list(table.key), "left")
     if only_if_greater:
-        matched = matched.where(f"_stored_{only_if_greater} IS NULL OR {only_if_greater} > _stored_{only_if_greater}")
+        matched = matched.where(f"ifnull({only_if_greater} > _stored.{only_if_greater}, true)")
 
     on_insert = {"id": row_id(table.name, *table.key), "version": F.lit(0), "created_at": now, "updated_at": now}
-    kept = {
-        name: F.coalesce(f"_stored_{name}", on_insert.get(name, F.lit(None))) for name in needed if name not in given
-    }
-    return table.conform(matched.withColumns(kept))
+    return matched.withColumns(
+        {name: F.coalesce(f"_stored.{name}", on_insert.get(name, F.lit(None))) for name in kept}
+    ).drop("_stored")
 
 
 def latest_per_key(rows: DataFrame, key: tuple[str, ...], order: str) -> DataFrame:

@@ -32,7 +32,7 @@ def funding_totals(entries: DataFrame, window_seconds: int = DAY) -> DataFrame:
         )
     )
     return (
-        OrderedGroups(payments, account, ["moment", "is_payment", *TX_ENTRY.key])
+        OrderedGroups.sized_for(payments, account, ["moment", "is_payment", *TX_ENTRY.key])
         .annotate(
             payments.unionByName(window_changes, allowMissingColumns=True),
             payment_no=running_sum("is_payment"),
@@ -59,7 +59,7 @@ def account_periods(entries: DataFrame, headers: DataFrame) -> DataFrame:
             *contract, *order, "creditor_account"
         )
     )
-    contracts = OrderedGroups(payments, contract, order)
+    contracts = OrderedGroups.sized_for(payments, contract, order)
     period_ends = contracts.annotate(
         payments,
         payment_no=place(),

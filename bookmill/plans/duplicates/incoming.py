@@ -20,15 +20,15 @@ def repeats_in_accepted_books(launches: DataFrame, books: Books, settings: Setti
     """Each payment that an accepted launch's book holds twice or more. A book is parsed once for all its launches."""
     verdicts = judge(launches, books.profiles(), settings)
     accepted = materialize(verdicts.where(IS_ACCEPTED).select("launch_id", "arrival_id", "input_file"))
+    # Currency and amount are part of the hash, so as keys they split no group.
     repeats = (
         entries_of(books.pieces_for(accepted.select("input_file").distinct()), settings)
-        .groupBy("input_file", "content_hash")
+        .groupBy("input_file", "content_hash", "currency", "amount")
         .agg(
             F.expr("count(*) AS copies"),
-            F.expr("min(struct(sequence, currency, amount)) AS original"),
+            F.expr("min(sequence) AS first_sequence"),
             F.expr("max(sequence) AS last_sequence"),
             F.expr("count(DISTINCT e2e) AS distinct_refs"),
-            F.expr("sum(amount) AS total"),
         )
         .where("copies > 1")
     )
@@ -37,30 +37,33 @@ def repeats_in_accepted_books(launches: DataFrame, books: Books, settings: Setti
         "content_hash",
         "arrival_id",
         "copies",
-        "original.sequence AS first_sequence",
+        "first_sequence",
         "last_sequence",
         "distinct_refs",
-        "original.currency",
-        f"cast(total - original.amount AS {TOTAL}) AS excess_amount",
+        "currency",
+        f"cast(amount * int(copies - 1) AS {TOTAL}) AS excess_amount",
     )
 
 
 def already_stored(books: Books, entries: DataFrame) -> DataFrame:
     """Per book, how many details are stored by content alone, and how many with the same e2e as well."""
     payments = (
-        entries.where("content_hash IS NOT NULL")
+        entries.where("content_hash != ''")
         .groupBy("content_hash", "e2e")
         .agg(F.expr("min(created_at) AS payment_stored_at"))
     )
     contents = payments.groupBy("content_hash").agg(F.expr("min(payment_stored_at) AS content_stored_at"))
     details = entries_of(books.pieces()).select("input_file", "content_hash", "e2e")
+    # Most details are new. They shrink to one row per book before the second lookup.
+    known_only = (F.expr(f"nvl2(content_stored_at, {name}, '') AS {name}") for name in ("content_hash", "e2e"))
+    by_content = lookup(details, contents, "content_hash").groupBy("input_file", "content_stored_at", *known_only)
     known = (
-        lookup(lookup(details, contents, "content_hash"), payments, ["content_hash", "e2e"])
+        lookup(by_content.count(), payments, ["content_hash", "e2e"])
         .groupBy("input_file")
         .agg(
-            F.expr("count(*) AS details"),
-            F.expr("count(content_stored_at) AS known_content"),
-            F.expr("count(payment_stored_at) AS known_payments"),
+            F.expr("sum(count) AS details"),
+            F.expr("sum(count) FILTER (WHERE content_stored_at IS NOT NULL) AS known_content"),
+            F.expr("sum(count) FILTER (WHERE payment_stored_at IS NOT NULL) AS known_payments"),
             F.expr("min(content_stored_at) AS first_stored_at"),
         )
     )
@@ -84,7 +87,7 @@ def repeated_bodies(files: DataFrame) -> DataFrame:
         )
     ).where("details > 0")
     return (
-        OrderedGroups(digests, ["body_digest"], ["landed_at", "input_file"])
+        OrderedGroups.sized_for(digests, ["body_digest"], ["landed_at", "input_file"])
         .annotate(digests, original=first(F.struct("input_file", "file_digest")), copy_no=place())
         .where("copy_no > 1")
         .selectExpr(

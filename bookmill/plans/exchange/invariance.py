@@ -7,13 +7,14 @@ from bookmill.functions.identity import entry_line, line_checksum
 from bookmill.functions.records import field, has_header, is_known_length, split_lines
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
+from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.parsing import entries_of, parse_entries, parse_headers, readable_details
-from bookmill.operators.pieces import cut_pieces, number_pieces, profile_pieces, records_of, whole_pieces
+from bookmill.operators.pieces import PIECE_RECORDS, cut_pieces, number_pieces, profile_pieces, records_of, whole_pieces
 from bookmill.operators.validation import apply_rules
-from bookmill.schemas import BOOK_FILES
 from bookmill.scratch import materialize
-from bookmill.sources.books import Books, spread_like
-from bookmill.sources.tables import read_table
+from bookmill.session import shuffle_partitions
+from bookmill.sources.books import Books
+from bookmill.sources.tables import read_books
 
 # The detail fields in which a payments book and its collections twin are meant to be identical.
 SHARED_FIELDS = (
@@ -30,39 +31,38 @@ SHARED_FIELDS = (
 
 def read_in_ranges(files: DataFrame, ranges: int) -> DataFrame:
     """Cut each book into even byte ranges, each extended to the end of its last record, and read them apart."""
-    range_end = f"locate('\\n', text, int(bigint(size) * n DIV {ranges}) + 1)"
-    range_bytes = (
-        files.selectExpr("input_file", "content", "length(content) AS size", f"decode(content, '{CHARSET}') AS text")
-        .selectExpr(
-            "*", f"transform(sequence(0, {ranges}), n -> if(n = 0, 0, nvl(nullif({range_end}, 0), length(text)))) AS ends"
-        )
-        .selectExpr(
-            "input_file",
-            f"posexplode(transform(sequence(1, {ranges}), "
-            "n -> substring(content, ends[n - 1] + 1, ends[n] - ends[n - 1]))) AS (range, content)",
-        )
+    next_newline = rf"nullif(locate('\n', text, int(size * n DIV {ranges}) + 1), 0)"
+    ends = f"transform(sequence(0, {ranges}), n -> if(n = 0 OR text = '', 0, ifnull({next_newline}, size))) AS ends"
+    range_bytes = f"transform(sequence(1, {ranges}), n -> substring(content, ends[n - 1] + 1, ends[n] - ends[n - 1]))"
+    pieces = (
+        files.selectExpr("*", "bigint(length(content)) AS size", f"decode(content, '{CHARSET}') AS text")
+        .selectExpr("*", ends)
+        .selectExpr("input_file", f"posexplode({range_bytes}) AS (range, content)")
+        .select("input_file", "range", split_lines("content").alias("lines"))
     )
-    return number_pieces(range_bytes.select("input_file", "range", split_lines("content").alias("lines")), ["range"])
+    return number_pieces(pieces, OrderedGroups(["input_file"], ["range"]))
 
 
-def compare_readings(files: DataFrame, ranges: int = 5) -> DataFrame:
+def compare_readings(books: Books, ranges: int = 5) -> DataFrame:
     """Two rows per book, read whole and in `ranges` pieces, each counting the entries that the other lacks."""
-    files = files.select("input_file", "content")
-    pieces = (
-        whole_pieces(files)
-        .withColumn("is_whole", F.lit(True))
-        .unionByName(read_in_ranges(files, ranges).withColumn("is_whole", F.lit(False)))
+    whole = whole_pieces(books.contents()).withColumn("is_whole", F.lit(True))
+    in_ranges = read_in_ranges(books.contents(), ranges).withColumn("is_whole", F.lit(False))
+    # Both readings of a stretch of a book meet in one task, so their entries are compared without a shuffle.
+    stretches = (
+        cut_pieces(whole.unionByName(in_ranges))
+        .withColumn("stretch", F.expr(f"first_index DIV {PIECE_RECORDS}"))
+        .repartition(shuffle_partitions(whole.sparkSession), "input_file", "stretch")
     )
     totals = (
-        entries_of(spread_like(cut_pieces(pieces), files, "input_file", "first_index"))
-        .groupBy("input_file", entry_line().alias("line"))
+        entries_of(stretches)
+        .groupBy("input_file", "stretch", entry_line().alias("line"))
         .agg(F.expr("count_if(is_whole) AS whole"), F.expr("count_if(NOT is_whole) AS cut"))
         .withColumn("checksum", line_checksum("line"))
         .groupBy("input_file")
         .agg(_reading_totals("whole", other="cut"), _reading_totals("cut", other="whole"))
     )
     return (
-        files.select("input_file")
+        books.names()
         .join(totals, "input_file", "left")
         .selectExpr("input_file", f"stack(2, 1, whole, {ranges}, cut) AS (ranges, reading)")
         .select("input_file", "ranges", "reading.*")
@@ -82,22 +82,22 @@ def padding_variants(files: DataFrame) -> DataFrame:
     bare = f"left(lines[0], {HEADER_LENGTH})"
     padded = f"rpad({bare}, greatest(length(get(lines, 1)), {HEADER_LENGTH}), ' ')"
     return (
-        whole_pieces(files.where(has_header("content")).select("input_file", "content"))
+        whole_pieces(files.where(has_header("content")))
         .selectExpr("*", f"stack(2, 'BARE', {bare}, 'PADDED', {padded}) AS (variant, new_header)")
         .withColumn("lines", F.expr("array_prepend(slice(lines, 2, size(lines)), new_header)"))
         .drop("new_header")
     )
 
 
-def load_variants(files: DataFrame) -> DataFrame:
+def load_variants(books: Books) -> DataFrame:
     """Validate and parse both padding variants of each book, each on its own."""
-    unnamed = profile_pieces(padding_variants(files)).selectExpr("*", "string(NULL) AS original_name")
+    unnamed = profile_pieces(padding_variants(books.contents())).selectExpr("*", "string(NULL) AS original_name")
     verdict = ["input_file", "variant", "header_length", "status", "reason"]
     # Of a variant that is not accepted only the header goes on, which keeps its row in the result.
     pieces = apply_rules(unnamed).selectExpr(
         *verdict, "first_index", "first_offset", "if(status = 'ACCEPTED', lines, slice(lines, 1, 1)) AS lines"
     )
-    records = records_of(spread_like(cut_pieces(pieces), files, "input_file", "variant", "first_index"))
+    records = records_of(books.spread(cut_pieces(pieces), "input_file", "variant"))
     is_detail = F.col("sequence") > 0
     return (
         parse_entries(records.withColumnRenamed("record_index", "sequence"))
@@ -117,7 +117,7 @@ def route_twins(files: DataFrame) -> DataFrame:
             "route",
             "client_dir",
             "msg_id_raw",
-            F.size(F.filter("lengths", lambda length: is_known_length(length))).cast("bigint").alias("readable"),
+            F.size(F.filter("lengths", is_known_length)).cast("bigint").alias("readable"),
         )
     )
     payments = (
@@ -130,13 +130,12 @@ def route_twins(files: DataFrame) -> DataFrame:
     )
 
 
-def compare_twins(files: DataFrame) -> DataFrame:
+def compare_twins(books: Books) -> DataFrame:
     """Compare twin books detail by detail. A payments book is read once, however many twins it has."""
-    twins = materialize(route_twins(files))
+    twins = materialize(route_twins(books.files))
 
     def details(route: str, readers: DataFrame) -> DataFrame:
-        pieces = Books(files.where(F.col("route") == route)).pieces_for(readers)
-        return readable_details(pieces).select(
+        return readable_details(books.pieces_for(readers)).select(
             *(name for name in readers.columns if name != "input_file"),
             "sequence",
             F.concat(*(field("record_text", DETAIL_FIELDS[name]) for name in SHARED_FIELDS)).alias(f"{route}_shared"),
@@ -175,14 +174,14 @@ def compare_twins(files: DataFrame) -> DataFrame:
 
 def partition_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that reading a book as one range or as five gives the same sequences, references and hashes."""
-    return compare_readings(read_table(spark, data_dir, BOOK_FILES))
+    return compare_readings(read_books(spark, data_dir))
 
 
 def header_padding_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that a book loads the same whether its header is bare or padded to the length of a detail."""
-    return load_variants(read_table(spark, data_dir, BOOK_FILES))
+    return load_variants(read_books(spark, data_dir))
 
 
 def route_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that payment and collection books share one physical layout, by comparing twin books."""
-    return compare_twins(read_table(spark, data_dir, BOOK_FILES))
+    return compare_twins(read_books(spark, data_dir))

@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from bookmill.functions.clock import instant
 from bookmill.functions.identity import outcome_name
 from bookmill.operators.joins import WantedKeys, lookup
-from bookmill.operators.upsert import upserted_rows
+from bookmill.operators.parsing import parse_entries
+from bookmill.operators.upsert import upsert
 from bookmill.operators.validation import judge
 from bookmill.plans.ingest import steps
-from bookmill.schemas import ARRIVALS, JOB_RUNS, LAUNCH_LOG, OUTCOMES, TX_ENTRY, TX_HEADER, Table
+from bookmill.schemas import (
+    ARRIVALS,
+    ENTRY_VALUES,
+    HEADER_VALUES,
+    JOB_RUNS,
+    LAUNCH_LOG,
+    OUTCOMES,
+    TX_ENTRY,
+    TX_HEADER,
+    Table,
+)
 from bookmill.scratch import materialize, temporary_folder
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sinks.store import Snapshot, Store
@@ -38,20 +49,27 @@ class JudgedBatch:
 
     def changes(
         self, snapshot: Snapshot, launches: DataFrame, tables: Collection[Table], now: Column
-    ) -> dict[Table, DataFrame]:
+    ) -> dict[Table, Callable[[], DataFrame]]:
         """The rows that some of the judged launches, with their final status, add to or replace in `tables`."""
 
-        def upsert(table: Table, rows: DataFrame) -> DataFrame:
-            return upserted_rows(self.stored(snapshot, table), rows, table, now)
+        def entries() -> DataFrame:
+            # Records meet their stored rows before they are parsed, while they are still half the size.
+            details = steps.accepted_details(launches, self.books)
+            matched = upsert(self.stored(snapshot, TX_ENTRY), details, TX_ENTRY, [*ENTRY_VALUES, "launch_id"], now)
+            return parse_entries(matched, self.settings)
 
-        plans: dict[Table, Callable[[], DataFrame]] = {
-            TX_ENTRY: lambda: upsert(TX_ENTRY, steps.accepted_entries(launches, self.books, self.settings)),
-            TX_HEADER: lambda: upsert(TX_HEADER, steps.accepted_headers(launches)),
+        def headers() -> DataFrame:
+            accepted = steps.accepted_headers(launches)
+            return upsert(self.stored(snapshot, TX_HEADER), accepted, TX_HEADER, HEADER_VALUES, now)
+
+        plans = {
+            TX_ENTRY: entries,
+            TX_HEADER: headers,
             JOB_RUNS: lambda: steps.run_records(launches, snapshot.read(JOB_RUNS), now),
             OUTCOMES: lambda: steps.new_outcomes(launches, self.stored(snapshot, OUTCOMES), now),
             LAUNCH_LOG: lambda: steps.logged_launches(launches),
         }
-        return {table: plans[table]() for table in tables}
+        return {table: plans[table] for table in tables}
 
     def unaffected_by(self, others: Snapshot) -> Collection[Table]:
         """The tables whose planned rows still hold after other jobs' commits: none if they share an arrival.

@@ -58,7 +58,7 @@ def resume(store: Store, exchange: Exchange, now_micros: int | None = None, sett
         runs = snapshot.read(JOB_RUNS)
         changes = batch.changes(snapshot, materialize(refuse_completed(batch.verdicts, runs)), STORED_TABLES, now)
         abandoned = runs.where(_is_dead(now_micros)).withColumns({"status": F.lit("ABANDONED"), "end_time": now})
-        return changes | {JOB_RUNS: JOB_RUNS.conform(changes[JOB_RUNS]).unionByName(abandoned)}
+        return changes | {JOB_RUNS: JOB_RUNS.conform(changes[JOB_RUNS]()).unionByName(abandoned)}
 
     store.transact(plan)
     return batch.verdicts.selectExpr("launch_id AS run_id", "arrival_id", "status", "fault", "reason")

@@ -8,7 +8,7 @@ from bookmill.functions.compare import differences
 from bookmill.operators.constraints import Check, ConstraintViolation, is_valid, row_checks, violations
 from bookmill.operators.joins import WantedKeys, lookup
 from bookmill.operators.ordered import OrderedGroups, previous
-from bookmill.operators.upsert import latest_per_key, upserted_rows
+from bookmill.operators.upsert import latest_per_key, upsert
 from bookmill.plans import working_store
 from bookmill.schemas import ENTRY_VALUES, STAGED_ENTRIES, TOTAL, TX_ENTRY, Table
 from bookmill.sinks.store import Changes, Snapshot, Store
@@ -58,11 +58,12 @@ def apply_writes(store: Store, writes: DataFrame, strict: bool = False) -> None:
     valid = is_valid(TX_ENTRY)
     winners = latest_per_key(writes.where(valid).drop("staged_at"), TX_ENTRY.key, "write_id")
     invalid = writes.where(~valid).distinct().withColumn("violations", violations(TX_ENTRY))
+    replacing = [*ENTRY_VALUES, "write_id"]
 
     def plan(snapshot: Snapshot) -> Changes:
         stored = keys.narrow(snapshot.read(TX_ENTRY), "arrival_id")
         return {
-            TX_ENTRY: upserted_rows(stored, winners, TX_ENTRY, instant(), only_if_greater="write_id"),
+            TX_ENTRY: upsert(stored, winners, TX_ENTRY, replacing, instant(), only_if_greater="write_id"),
             WRITE_QUARANTINE: invalid.join(snapshot.read(WRITE_QUARANTINE), "write_id", "left_anti"),
         }
 
@@ -84,7 +85,7 @@ def with_write_action(entries: DataFrame, before: DataFrame) -> DataFrame:
 def change_log(writes: DataFrame, entries: DataFrame) -> DataFrame:
     """Each valid write compared with the one before it on its key or, if it is the first, with the stored row."""
     valid = writes.where(is_valid(TX_ENTRY)).selectExpr("write_id", *_KEY, f"{_VALUES} AS new").distinct()
-    chained = OrderedGroups(writes, _KEY, ["write_id"]).annotate(valid, earlier=previous("new"))
+    chained = OrderedGroups.sized_for(writes, _KEY, ["write_id"]).annotate(valid, earlier=previous("new"))
     return (
         lookup(chained, entries.selectExpr(*_KEY, f"{_VALUES} AS stored"), _KEY)
         .withColumn("old", F.coalesce("earlier", "stored"))

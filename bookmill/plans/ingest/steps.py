@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from bookmill.functions.identity import launch_identity
 from bookmill.operators.joins import lookup
-from bookmill.operators.parsing import parse_entries, readable_details
+from bookmill.operators.parsing import readable_details
 from bookmill.operators.upsert import latest_per_key
-from bookmill.schemas import ENTRY_VALUES, HEADER_VALUES
-from bookmill.settings import Settings
+from bookmill.schemas import HEADER_VALUES
 from bookmill.sources.books import Books
 
 IS_ACCEPTED = "status = 'ACCEPTED'"
@@ -49,8 +48,8 @@ def accepted_headers(launches: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ("arrival_id",), "launch_id")
 
 
-def accepted_entries(launches: DataFrame, books: Books, settings: Settings) -> DataFrame:
-    """For each arrival and sequence, the entry of the last accepted book that is long enough to have it.
+def accepted_details(launches: DataFrame, books: Books) -> DataFrame:
+    """For each arrival and sequence, the record of the last accepted book that is long enough to have it.
 
     An accepted book holds the sequences 1 to `details`, so a launch keeps those beyond the longest later book.
     That is settled among the launches; no overwritten detail is parsed or shuffled.
@@ -64,8 +63,7 @@ def accepted_entries(launches: DataFrame, books: Books, settings: Settings) -> D
     later = Window.partitionBy("arrival_id").orderBy(F.desc("launch_id")).rowsBetween(Window.unboundedPreceding, -1)
     writers = by_length.withColumn("overwritten", F.coalesce(F.max("details").over(later), F.lit(0)))
     pieces = books.pieces_for(writers.where("details > overwritten"))
-    details = readable_details(pieces).where("sequence > overwritten")
-    return parse_entries(details, settings).select("arrival_id", "sequence", *ENTRY_VALUES, "launch_id")
+    return readable_details(pieces).where("sequence > overwritten")
 
 
 def run_records(launches: DataFrame, ledger: DataFrame, now: Column) -> DataFrame:

@@ -55,7 +55,7 @@ def missing_ranges(entries: DataFrame, headers: DataFrame) -> DataFrame:
     # One past the declared count stands in as a last entry, so that a missing tail is a gap like any other.
     posts = present.union(headers.where("tx_count >= 1").selectExpr("arrival_id", "tx_count + 1L"))
     gaps = (
-        OrderedGroups(posts, ["arrival_id"], ["sequence"])
+        OrderedGroups.sized_for(posts, ["arrival_id"], ["sequence"])
         .annotate(posts, before=previous("sequence"))
         .selectExpr("arrival_id", "ifnull(before, 0) + 1 AS first_missing", "sequence - 1 AS last_missing")
         .where("first_missing <= last_missing")

@@ -13,7 +13,7 @@ from bookmill.sources.tables import read_tables
 def resend_pairs(headers: DataFrame) -> DataFrame:
     """Each arrival with the one directly before it under the same client and message id."""
     return (
-        OrderedGroups(headers, ["initg_pty", "msg_id"], ["created_at", "arrival_id"])
+        OrderedGroups.sized_for(headers, ["initg_pty", "msg_id"], ["created_at", "arrival_id"])
         .annotate(headers, old_arrival=previous("arrival_id"))
         .where("old_arrival IS NOT NULL")
         .selectExpr("old_arrival", "arrival_id AS new_arrival")

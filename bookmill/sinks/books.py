@@ -1,10 +1,16 @@
 """Writing stored arrivals back out as books, in the format that the ingest job reads."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookmill import filesystem
 from bookmill.functions.text import folder_name
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, DETAIL_LENGTHS, HEADER_FIELDS, Span
 from bookmill.operators.joins import lookup
@@ -51,13 +57,41 @@ def render_books(headers: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def write_books(records: DataFrame, folder: str) -> None:
-    """Write one file per arrival, under `folder/book=<name>/`. Records stream through a sort that can spill."""
-    (
+    """Write one file per arrival, under `book=<name>/` in a new folder. Records stream through a sort that spills."""
+    spark = records.sparkSession
+    ordered = (
         records.withColumn("book", folder_name("arrival_id"))
-        .repartition(shuffle_partitions(records.sparkSession), "book")
+        .repartition(shuffle_partitions(spark), "book")
         .sortWithinPartitions("book", F.asc_nulls_first("sequence"))
-        # The text writer copies a string's bytes as they are, so the cast lets it write ISO-8859-1.
-        .select("book", F.encode("record", CHARSET).cast("string").alias("value"))
-        .write.partitionBy("book")
-        .text(folder, lineSep="\n")
+        .select("book", F.encode("record", CHARSET).alias("value"))
     )
+    if filesystem.is_mounted(spark, folder):
+        _write_to_mount(ordered, filesystem.absolute_path(spark, folder))
+    else:
+        _write_through_hadoop(ordered, folder)
+
+
+def _write_through_hadoop(ordered: DataFrame, folder: str) -> None:
+    # The text writer copies a string's bytes as they are, so the cast lets it write ISO-8859-1.
+    ordered.withColumn("value", F.col("value").cast("string")).write.partitionBy("book").text(folder, lineSep="\n")
+
+
+def _write_to_mount(ordered: DataFrame, folder: str) -> None:
+    """Hadoop's client for mounted folders adds checksum files, and may start several processes for every file.
+
+    So here the tasks write the same layout themselves. A file gets its name only once it is whole, which lets a
+    lost or repeated task do no harm.
+    """
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["book"].to_pylist(), batch["value"].to_pylist()))
+        for book, records in groupby(rows, itemgetter(0)):
+            draft = Path(folder, f"book={book}", f".{uuid.uuid4().hex}")
+            draft.parent.mkdir(exist_ok=True)
+            with draft.open("wb") as file:
+                file.writelines(record + b"\n" for _, record in records)
+            draft.replace(draft.with_name("part-00000.txt"))
+        return iter(())
+
+    filesystem.create_folder(ordered.sparkSession, f"file:{folder}")
+    ordered.mapInArrow(write_files, "book string").count()

@@ -25,7 +25,8 @@ from bookmill.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
-Changes = Mapping[Table, DataFrame]
+# Rows given as a function are planned in the thread that writes them, and only if they are needed.
+Changes = Mapping[Table, DataFrame | Callable[[], DataFrame]]
 Layers = Mapping[str, Sequence[str]]
 
 
@@ -160,7 +161,8 @@ class Store:
         def write(table: Table) -> list[str]:
             layer = uuid.uuid4().hex
             path = f"{self.root}/{table.name}/{layer}"
-            rows, constrained = table.conform(changes[table]), checked and table.required
+            given, constrained = changes[table], checked and table.required
+            rows = table.conform(given() if callable(given) else given)
             if not write_counted(enforce_row_checks(rows, table) if constrained else rows, path):
                 return []
             if constrained:

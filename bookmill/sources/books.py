@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookmill import filesystem
 from bookmill.layouts import CHARSET
 from bookmill.operators.joins import WantedKeys, lookup
+from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.pieces import (
     BOOK_PROFILE,
     PIECE_RECORDS,
@@ -26,12 +27,6 @@ from bookmill.session import batched_listing
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def spread_like(rows: DataFrame, source: DataFrame, *by: str) -> DataFrame:
-    """Spread rows over all cores if their source has too few files to do so. A large source is not shuffled."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if filesystem.count_listed_files(source) < cores else rows
-
-
 @dataclass(frozen=True)
 class Books:
     """A set of books, each named by `input_file`.
@@ -39,10 +34,12 @@ class Books:
     Attributes:
         files: the books that fit one row, with their `content`.
         split: the pieces of the books that do not.
+        concentrated: whether the books lie in so few scan tasks that one long book would hold up the job.
     """
 
     files: DataFrame
     split: DataFrame | None = None
+    concentrated: bool = False
 
     def names(self) -> DataFrame:
         names = self.files.select("input_file")
@@ -50,20 +47,32 @@ class Books:
 
     def profiles(self) -> DataFrame:
         """One row per book, empty ones included, with all that validation needs."""
-        profiles = profile_pieces(self._whole()).select("input_file", *BOOK_PROFILE)
+        profiles = profile_pieces(whole_pieces(self.contents())).selectExpr("input_file", *BOOK_PROFILE)
         return profiles if self.split is None else profiles.unionByName(merge_profiles(profile_pieces(self.split)))
 
+    def contents(self) -> DataFrame:
+        return self.files.select("input_file", "content")
+
     def pieces(self) -> DataFrame:
         """All records, in pieces of bounded size."""
-        pieces = spread_like(cut_pieces(self._whole()), self.files, "input_file", "first_index")
+        pieces = self.spread(cut_pieces(whole_pieces(self.contents())), "input_file")
         return pieces if self.split is None else pieces.unionByName(self.split)
 
     def pieces_for(self, readers: DataFrame) -> DataFrame:
-        """For each row of `readers`, the pieces of the book that its `input_file` names."""
-        return lookup(self.pieces(), readers, "input_file", "inner")
+        """For each row of `readers`, the pieces of the book that its `input_file` names. No other is decoded."""
+        pieces = cut_pieces(whole_pieces(lookup(self.contents(), readers, "input_file", "inner")))
+        if self.split is not None:
+            pieces = pieces.unionByName(lookup(self.split, readers, "input_file", "inner"))
+        return self.spread(pieces, *readers.columns)
+
+    def spread(self, pieces: DataFrame, *book_key: str) -> DataFrame:
+        """Deal the pieces of concentrated books out to all cores. Those of a wide scan are not shuffled."""
+        cores = pieces.sparkSession.sparkContext.defaultParallelism
+        return pieces.repartition(cores, *book_key, "first_index") if self.concentrated else pieces
+
 
-    def _whole(self) -> DataFrame:
-        return whole_pieces(self.files.select("input_file", "content"))
+def _has_few_tasks(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() <= 2 * scan.sparkSession.sparkContext.defaultParallelism
 
 
 class Exchange(Protocol):
@@ -80,7 +89,9 @@ class BookTable:
     files: DataFrame
 
     def open(self, wanted: WantedKeys | None = None) -> Books:
-        return Books(wanted.narrow(self.files, "input_file") if wanted else self.files)
+        if wanted and wanted.are_few:
+            return Books(wanted.narrow(self.files, "input_file"), concentrated=True)
+        return Books(self.files, concentrated=_has_few_tasks(self.files))
 
 
 @dataclass(frozen=True)
@@ -108,7 +119,8 @@ class BookFolder:
         files = scan.select(self._name("_metadata.file_path"), "length", "content")
         is_large = F.col("length") > self.whole_file_bytes
         whole = files.where(~is_large).drop("length").unionByName(self._empty_files(scan, files))
-        return Books(whole, None if files.where(is_large).isEmpty() else self._read_in_ranges(paths))
+        split = self._read_in_ranges(paths) if files.where(is_large).count() else None
+        return Books(whole, split, concentrated=_has_few_tasks(scan))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
@@ -151,7 +163,7 @@ class BookFolder:
             .selectExpr("*", f"{bytes_of('lines')} AS bytes")
         )
         restored = _restore_byte_order_marks(pieces).select("input_file", "range_start", "piece", "lines")
-        return number_pieces(restored, ["range_start", "piece"])
+        return number_pieces(restored, OrderedGroups.sized_for(pieces, ["input_file"], ["range_start", "piece"]))
 
 
 def _restore_byte_order_marks(pieces: DataFrame) -> DataFrame:
