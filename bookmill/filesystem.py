@@ -89,8 +89,10 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    system, location = _locate(spark, source)
-    return system.rename(location, _locate(spark, target)[1])
+    system, location = _locate(spark, target)
+    # Without its parent a rename fails on HDFS, and on a mount it turns into a copy that is not atomic.
+    system.mkdirs(location.getParent())
+    return system.rename(_locate(spark, source)[1], location)
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:

@@ -15,11 +15,13 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     stored = Store(spark, data_dir).snapshot()
-    if stored.holds(table):
-        return stored.read(table)
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return stored.read(table) if stored.holds(table) else read_parquet(spark, table_path(data_dir, table), table)
 
 
 def read_as_written(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

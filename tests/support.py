@@ -1,8 +1,10 @@
 """Builders of books and tables, and comparisons of results. All clients, accounts and payments are made up."""
 
 import hashlib
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -170,6 +172,14 @@ def tuples(rows, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def executed_plan(rows) -> str:
+    """The physical plan after adaptive execution has run it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _comparable(value):
     return float(f"{value:.10g}") if isinstance(value, float) and math.isfinite(value) else value
 

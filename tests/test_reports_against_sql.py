@@ -14,6 +14,7 @@ STATED = sorted(set(REPORTS) & sql_names())
 LIKE_A_CLUSTER = {
     SLICE_ROWS_SETTING: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
