@@ -28,14 +28,19 @@ from bookmill.plans.ingest.loads import (
 )
 from bookmill.plans.ingest.recovery import reprocess_stored_arrivals, resume_interrupted_runs
 from bookmill.plans.ingest.staged import staged_change_log, staged_constraint_report, staged_entry_upsert
-from bookmill.plans.ingest.verdicts import book_verdicts, client_verdict_summary, rejection_notices
+from bookmill.plans.ingest.verdicts import book_verdicts, client_verdict_summary, refused_launches, rejection_notices
 from bookmill.plans.models.amounts import unusual_amount_model
 from bookmill.plans.models.failures import payment_failure_model
 from bookmill.plans.models.volumes import daily_volume_forecast
 from bookmill.plans.stored.columns import stored_column_profile
 from bookmill.plans.stored.completeness import entry_count_reconciliation, mandate_coverage, sequence_gaps
 from bookmill.plans.stored.diff import book_diff
-from bookmill.plans.stored.exports import book_export, ordered_entry_export, publish_by_business_date
+from bookmill.plans.stored.exports import (
+    book_export,
+    export_reload_check,
+    ordered_entry_export,
+    publish_by_business_date,
+)
 from bookmill.plans.stored.ledger import accepted_entry_handoff, outcome_ledger_audit, run_recovery_history
 from bookmill.plans.stored.maintenance import amount_reconciliation, amount_rescale, content_hash_backfill
 from bookmill.streaming.bursts import stream_launch_bursts
@@ -73,9 +78,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         content_hash_backfill,
         amount_rescale,
         book_export,
+        export_reload_check,
         ordered_entry_export,
         publish_by_business_date,
         rejection_notices,
+        refused_launches,
         accepted_entry_handoff,
         entry_count_reconciliation,
         sequence_gaps,

@@ -16,6 +16,7 @@ from bookmill.plans.ingest.staged import apply_writes
 from bookmill.schemas import ARRIVALS, BOOK_FILES, LAUNCH_LOG, STAGED_ENTRIES
 from bookmill.session import build_session
 from bookmill.settings import DEFAULTS, Settings
+from bookmill.sinks.outcomes import write_outcome_file
 from bookmill.sinks.store import Store
 from bookmill.sources.books import BookFolder, BookTable, Exchange
 from bookmill.sources.tables import read_parquet, read_table
@@ -38,8 +39,9 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load one book. The exit code is 0 if it was accepted or rejected, 1 if it failed, 3 if it was refused."""
+    store = Store(spark, args.store)
     result = ingest_one(
-        Store(spark, args.store),
+        store,
         _exchange(spark, args),
         args.arrival_id,
         args.input_file,
@@ -48,6 +50,8 @@ def _launch(spark: SparkSession, args: argparse.Namespace) -> int:
         job_name=args.job_name,
         settings=_settings(args),
     )
+    if args.outcome_folder and result.status != "FAILED":
+        write_outcome_file(store, result.job_name, args.outcome_folder)
     print(f"{result.status}: {result.reason or result.fault or f'{result.entries_written} entries'}")
     return EXIT_CODES[result.status]
 
@@ -123,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--original-name", help="the name under which the client sent the book")
     launch.add_argument("--attempt", type=int, help="a new number processes a completed arrival again")
     launch.add_argument("--job-name", help="the name of the outcome")
+    launch.add_argument("--outcome-folder", help="folder in which the verdict is also left, as a file of that name")
 
     command("ingest", _ingest, loading).add_argument("--launches", required=True, help="Parquet table of launches")
 

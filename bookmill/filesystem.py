@@ -79,11 +79,15 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    write_text(spark, path, json.dumps(content, indent=2))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 

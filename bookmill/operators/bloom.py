@@ -24,8 +24,8 @@ def _placed(rows: DataFrame, column: str, block_count: int) -> DataFrame:
         f"shiftleft(1L, int(_bits >> {12 * n} & 63)) | shiftleft(1L, int(_bits >> {12 * n + 6} & 63)) AS _{word}"
         for n, word in enumerate(_WORDS)
     )
-    hashed = rows.selectExpr("*", f"pmod(xxhash64(1, {column}), {block_count}) AS block", f"xxhash64(2, {column}) AS _bits")
-    return hashed.selectExpr("*", *masks)
+    block = f"pmod(xxhash64(1, {column}), {block_count}) AS block"
+    return rows.selectExpr("*", block, f"xxhash64(2, {column}) AS _bits").selectExpr("*", *masks)
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ class BloomTable:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BloomTable":
-        blocks = spark.read.schema(", ".join(f"{name} bigint" for name in ("block", *_WORDS))).parquet(f"{folder}/blocks")
+        schema = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
+        blocks = spark.read.schema(schema).parquet(f"{folder}/blocks")
         return cls(blocks, **filesystem.read_json(spark, f"{folder}/filter.json"))
 
     def screen(self, rows: DataFrame, column: str, flag: str) -> DataFrame:

@@ -16,12 +16,11 @@ _HAS_BOTH_ACCOUNTS = "debtor_account != '' AND creditor_account != ''"
 
 def networks(entries: DataFrame) -> DataFrame:
     """Each account with the smallest account, and the size, of the network that it belongs to."""
-    links = materialize(
-        entries.where(_HAS_BOTH_ACCOUNTS).groupBy(F.expr("debtor_account AS a"), F.expr("creditor_account AS b")).count()
-    )
-    accounts = (
-        links.selectExpr("stack(2, a, count, b, 0L) AS (account, paid)").groupBy("account").agg(F.expr("sum(paid) AS paid"))
-    )
+    payments = entries.where(_HAS_BOTH_ACCOUNTS).selectExpr("debtor_account AS a", "creditor_account AS b")
+    links = materialize(payments.groupBy("a", "b").count())
+    # An entry is counted at its payer, and so once in its network.
+    ends = links.selectExpr("stack(2, a, count, b, 0L) AS (account, paid)")
+    accounts = ends.groupBy("account").agg(F.expr("sum(paid) AS paid"))
     members = connected_components(accounts, "account", links)
     totals = members.groupBy("component").agg(
         F.expr("min(account) AS network_id"),
@@ -33,7 +32,8 @@ def networks(entries: DataFrame) -> DataFrame:
 
 def transfers_of(entries: DataFrame) -> DataFrame:
     """The entries that move money from one known account to another."""
-    return entries.where(f"amount > 0 AND {_HAS_BOTH_ACCOUNTS}").select("debtor_account", "creditor_account", "created_at")
+    moving = entries.where(f"amount > 0 AND {_HAS_BOTH_ACCOUNTS}")
+    return moving.select("debtor_account", "creditor_account", "created_at")
 
 
 def trace_onward(transfers: DataFrame, source: str | None) -> DataFrame:
@@ -61,9 +61,8 @@ def trace_onward(transfers: DataFrame, source: str | None) -> DataFrame:
     return (
         _one_hop_on(visits, transfers)
         .where(F.col("account") != source)
-        .select(
-            "account", F.lit(source).cast("string").alias("source_account"), "hops", F.expr("reached_at AS first_reached_at")
-        )
+        .withColumn("source_account", F.lit(source).cast("string"))
+        .selectExpr("account", "source_account", "hops", "reached_at AS first_reached_at")
     )
 
 

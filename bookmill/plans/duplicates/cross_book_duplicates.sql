@@ -9,5 +9,7 @@ SELECT
 FROM tx_entry
 JOIN tx_header USING (arrival_id)
 WHERE content_hash IS NOT NULL
-WINDOW copies AS (PARTITION BY initg_pty, business_date, content_hash ORDER BY tx_header.created_at, arrival_id, sequence)
+WINDOW copies AS (
+    PARTITION BY initg_pty, business_date, content_hash ORDER BY tx_header.created_at, arrival_id, sequence
+)
 QUALIFY arrival_id != first_arrival

@@ -19,14 +19,15 @@ def arrival_families(entries: DataFrame) -> DataFrame:
     """
     linking = entries.where("e2e != '' AND content_hash IS NOT NULL")
     payments = linking.groupBy(*_PAYMENT).agg(F.expr("min(arrival_id) AS anchor"), F.expr("max(arrival_id) AS last"))
-    links = lookup(linking, payments.where("anchor != last"), _PAYMENT, "inner")
+    resubmitted = lookup(linking, payments.where("anchor != last"), _PAYMENT, "inner")
+    links = resubmitted.selectExpr("arrival_id AS a", "anchor AS b").distinct()
     arrivals = (
         entries.selectExpr("arrival_id", "1 AS entries", "0 AS payments")
         .union(payments.selectExpr("anchor", "0", "1"))
         .groupBy("arrival_id")
         .agg(F.expr("sum(entries) AS entries"), F.expr("sum(payments) AS payments"))
     )
-    members = connected_components(arrivals, "arrival_id", links.selectExpr("arrival_id AS a", "anchor AS b").distinct())
+    members = connected_components(arrivals, "arrival_id", links)
     families = members.groupBy("component").agg(
         F.expr("min(arrival_id) AS family_id"),
         F.expr("count(*) AS family_size"),

@@ -7,8 +7,7 @@ from bookmill.functions.records import after_header, split_lines
 from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups, first, place
 from bookmill.operators.parsing import entries_of
-from bookmill.operators.validation import judge
-from bookmill.plans.ingest.steps import IS_ACCEPTED
+from bookmill.operators.validation import IS_ACCEPTED, judge
 from bookmill.schemas import ARRIVALS, BOOK_FILES, TOTAL, TX_ENTRY
 from bookmill.scratch import materialize
 from bookmill.settings import DEFAULTS, Settings

@@ -51,7 +51,8 @@ def _reaches(threshold: Fraction, overlap: str, size_a: str, size_b: str) -> str
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a smaller book `a` and a larger book `b` that meet with enough payments still to come."""
-    ranked = OrderedGroups.sized_for(shared, ["arrival_id"], ["rarity", "content_hash"]).annotate(shared, to_come=place())
+    commonest_first = OrderedGroups.sized_for(shared, ["arrival_id"], ["rarity", "content_hash"])
+    ranked = commonest_first.annotate(shared, to_come=place())
 
     def prefix(side: str, least_partner: str) -> DataFrame:
         return ranked.where(_reaches(threshold, "to_come", "size", least_partner)).selectExpr(

@@ -96,7 +96,10 @@ def heavy_accounts(details: DataFrame, least_share: float = 0.0045) -> DataFrame
         .groupBy("role", "merge_group")
         .agg(F.expr("count(*) AS details"), F.expr(f"approx_top_k_accumulate(account, {_TRACKED_ACCOUNTS}) AS sketch"))
         .groupBy("role")
-        .agg(F.expr("sum(details) AS role_details"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ACCOUNTS}) AS sketch"))
+        .agg(
+            F.expr("sum(details) AS role_details"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ACCOUNTS}) AS sketch"),
+        )
         .selectExpr(
             "role",
             f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (account, estimated_details)",

@@ -3,10 +3,12 @@ WITH applied AS (
     SELECT
         field.layout,
         field_name,
-        trim(substr(left(record_text, greatest(end_pos, 0)), greatest(start_pos, 0)::BIGINT + 1), (FROM padding)) AS value
+        trim(substr(left(record_text, greatest(end_pos, 0)), greatest(start_pos, 0)::BIGINT + 1), (FROM padding))
+            AS value
     FROM record_layouts AS field
     JOIN book_record_scan AS record ON (field.layout = 'HEADER') = (record_index = 0)
-    WHERE record.record_length = field.record_length OR (record_index = 0 AND record.record_length > field.record_length)
+    WHERE record.record_length = field.record_length
+        OR (record_index = 0 AND record.record_length > field.record_length)
 )
 SELECT
     layout,

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from bookmill.schemas import (
 )
 from bookmill.scratch import materialize, temporary_folder
 from bookmill.settings import DEFAULTS, Settings
-from bookmill.sinks.store import Snapshot, Store
+from bookmill.sinks.store import Changes, Snapshot, Store
 from bookmill.sources.books import Exchange
 
 JOB_TABLES = (TX_ENTRY, TX_HEADER, JOB_RUNS, OUTCOMES, LAUNCH_LOG)
@@ -45,7 +45,7 @@ class JudgedBatch:
 
     def stored(self, snapshot: Snapshot, table: Table) -> DataFrame:
         """At least those rows of a table that concern this batch."""
-        return self.keys.narrow(snapshot.read(table), "job_name" if table is OUTCOMES else "arrival_id")
+        return snapshot.read(table, partial(self.keys.narrow, key="job_name" if table is OUTCOMES else "arrival_id"))
 
     def changes(
         self, snapshot: Snapshot, launches: DataFrame, tables: Collection[Table], now: Column
@@ -101,7 +101,7 @@ def ingest(
     with temporary_folder(store.spark) as work:
         batch = JudgedBatch(launches, exchange, settings, work)
 
-        def plan(snapshot: Snapshot) -> dict[Table, DataFrame]:
+        def plan(snapshot: Snapshot) -> Changes:
             pending = batch.verdicts.join(batch.stored(snapshot, LAUNCH_LOG), "launch_id", "left_anti")
             decided = materialize(steps.refuse_completed(pending, batch.stored(snapshot, JOB_RUNS)), work)
             return batch.changes(snapshot, decided, {*tables, LAUNCH_LOG}, instant())

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from bookmill.functions.clock import MICROS_PER_SECOND, instant
 from bookmill.operators.joins import lookup
 from bookmill.operators.upsert import latest_per_key
+from bookmill.operators.validation import IS_ACCEPTED
 from bookmill.plans import working_store
 from bookmill.plans.ingest.job import JudgedBatch
 from bookmill.plans.ingest.loads import STORED_TABLES, with_entry_totals
-from bookmill.plans.ingest.steps import IS_ACCEPTED, refuse_completed
+from bookmill.plans.ingest.steps import refuse_completed
 from bookmill.schemas import ARRIVALS, ENTRY_VALUES, HEADER_VALUES, JOB_RUNS, TX_ENTRY, TX_HEADER
 from bookmill.scratch import materialize
 from bookmill.settings import DEFAULTS, Settings

@@ -7,7 +7,9 @@ WITH chosen AS (
     WHERE status = 'ACCEPTED' AND NOT v1_enabled
     QUALIFY launch_id = max(launch_id) OVER (PARTITION BY arrival_id)
 ),
-sent AS (SELECT arrival_id, detail_parse.* EXCLUDE (input_file, layout) FROM chosen JOIN detail_parse USING (input_file)),
+sent AS (
+    SELECT arrival_id, detail_parse.* EXCLUDE (input_file, layout) FROM chosen JOIN detail_parse USING (input_file)
+),
 stored AS (SELECT * EXCLUDE (id, version, created_at, updated_at) FROM tx_entry),
 fates AS (
     SELECT

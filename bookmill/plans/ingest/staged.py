@@ -1,5 +1,7 @@
 """Entry rows handed straight to the writer: checking them, merging them and auditing what they change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def apply_writes(store: Store, writes: DataFrame, strict: bool = False) -> None:
     replacing = [*ENTRY_VALUES, "write_id"]
 
     def plan(snapshot: Snapshot) -> Changes:
-        stored = keys.narrow(snapshot.read(TX_ENTRY), "arrival_id")
+        stored = snapshot.read(TX_ENTRY, partial(keys.narrow, key="arrival_id"))
         return {
             TX_ENTRY: upsert(stored, winners, TX_ENTRY, replacing, instant(), only_if_greater="write_id"),
             WRITE_QUARANTINE: invalid.join(snapshot.read(WRITE_QUARANTINE), "write_id", "left_anti"),

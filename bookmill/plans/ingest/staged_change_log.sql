@@ -19,8 +19,10 @@ chained AS (
 compared AS (
     SELECT
         *,
-        [name FOR name IN json_keys(new) IF if(name = 'amount', delta != 0, (new ->> name) IS DISTINCT FROM (old ->> name))]
-            AS changed
+        [
+            name FOR name IN json_keys(new)
+            IF if(name = 'amount', delta != 0, (new ->> name) IS DISTINCT FROM (old ->> name))
+        ] AS changed
     FROM chained
     WHERE write_id IS NOT NULL
 )

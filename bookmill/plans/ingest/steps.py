@@ -11,24 +11,25 @@ from bookmill.functions.identity import launch_identity
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import readable_details
 from bookmill.operators.upsert import latest_per_key
+from bookmill.operators.validation import COMPLETES, IS_ACCEPTED
 from bookmill.schemas import HEADER_VALUES
 from bookmill.sources.books import Books
 
-IS_ACCEPTED = "status = 'ACCEPTED'"
-COMPLETES = "status IN ('ACCEPTED', 'FILE_FATAL')"
-
 
 def refuse_completed(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Set status REFUSED where the ledger, or an earlier launch, has already completed a launch's identity."""
-    completed_runs = ledger.where("status = 'COMPLETED'").select(launch_identity(), F.expr("NULL AS launch_id"))
+    """Set status REFUSED where the ledger, or an earlier launch, has already completed a launch's identity.
+
+    The added columns `completed_run` and `completed_launch` name the first of each that completes it.
+    """
+    completed_runs = ledger.where("status = 'COMPLETED'").select(launch_identity(), "run_id")
     completions = (
         verdicts.where(COMPLETES)
         .select(launch_identity(), "launch_id")
-        .union(completed_runs)
+        .unionByName(completed_runs, allowMissingColumns=True)
         .groupBy("identity")
-        .agg(F.expr("bool_or(launch_id IS NULL) AS in_ledger"), F.expr("min(launch_id) AS completed_by"))
+        .agg(F.expr("min(run_id) AS completed_run"), F.expr("min(launch_id) AS completed_launch"))
     )
-    refused = "in_ledger OR completed_by < launch_id"
+    refused = "completed_run IS NOT NULL OR completed_launch < launch_id"
     return (
         lookup(verdicts.select("*", launch_identity()), completions, "identity")
         .withColumns(
@@ -38,7 +39,7 @@ def refuse_completed(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
                 "reason": F.expr(f"if({refused}, NULL, reason)"),
             }
         )
-        .drop("identity", "in_ledger", "completed_by")
+        .drop("identity")
     )
 
 

@@ -7,8 +7,8 @@ from bookmill import filesystem
 from bookmill.functions.clock import utc_day
 from bookmill.functions.text import folder_name
 from bookmill.operators.joins import lookup
-from bookmill.operators.validation import RULES, judge
-from bookmill.plans.ingest.steps import COMPLETES, IS_ACCEPTED, refuse_completed
+from bookmill.operators.validation import COMPLETES, IS_ACCEPTED, RULES, judge
+from bookmill.plans.ingest.steps import refuse_completed
 from bookmill.schemas import ARRIVALS, BOOK_FILES, JOB_RUNS
 from bookmill.scratch import materialize, new_folder
 from bookmill.session import batched_listing
@@ -52,6 +52,22 @@ def standing_rejections(launches: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def explain_refusals(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each refused launch, with the run or else the launch that blocks it, and whether it brought another file."""
+    refused = refuse_completed(verdicts.selectExpr("*", "status AS book_status"), ledger).where("status = 'REFUSED'")
+    by_run = ledger.selectExpr("run_id AS completed_run", "input_file AS run_file")
+    by_launch = verdicts.selectExpr("launch_id AS completed_launch", "input_file AS launch_file")
+    return lookup(lookup(refused, by_run, "completed_run"), by_launch, "completed_launch").selectExpr(
+        "launch_id",
+        "arrival_id",
+        "attempt",
+        "book_status",
+        "completed_run",
+        "nvl2(completed_run, NULL, completed_launch) AS completed_launch",
+        "NOT input_file <=> nvl2(completed_run, run_file, launch_file) AS other_file",
+    )
+
+
 def send_notices(notices: DataFrame, folder: str) -> None:
     """Add to each client's folder the notices that are not there yet. A launch is announced only once."""
     spark = notices.sparkSession
@@ -73,6 +89,11 @@ def client_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_scorecard(judge_queue(spark, data_dir), read_table(spark, data_dir, BOOK_FILES))
 
 
+def refused_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every refusal, to find mended books that go unloaded because nobody gave them a new attempt."""
+    return explain_refusals(materialize(judge_queue(spark, data_dir)), read_table(spark, data_dir, JOB_RUNS))
+
+
 def rejection_notices(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tell each client, in a folder of its own, which arrivals still stand rejected and why."""
     launches = refuse_completed(materialize(judge_queue(spark, data_dir)), read_table(spark, data_dir, JOB_RUNS))

@@ -27,7 +27,8 @@ def _median(amount: str) -> Column:
 def train_amount_model(entries: DataFrame, folder: str) -> None:
     by_payee = entries.where("amount > 0").groupBy(*_PAYEE).agg(_median("amount").alias("payee_amount"))
     payees = write_and_read(by_payee, f"{folder}/payees")
-    payees.groupBy("currency").agg(_median("payee_amount").alias("currency_amount")).write.parquet(f"{folder}/currencies")
+    by_currency = payees.groupBy("currency").agg(_median("payee_amount").alias("currency_amount"))
+    by_currency.write.parquet(f"{folder}/currencies")
     overall = payees.agg(_median("payee_amount")).collect()[0][0]
     filesystem.write_json(entries.sparkSession, f"{folder}/overall.json", {"amount": overall or _WITHOUT_ANY_HISTORY})
 

@@ -1,8 +1,9 @@
 """Books per client and day: each client's mean, times a weekday factor that all clients share."""
 
 import logging
-from collections import Counter
+from collections import defaultdict
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,28 @@ def daily_books(headers: DataFrame) -> DataFrame:
     return headers.groupBy("initg_pty", utc_day("created_at").alias("day")).agg(F.expr("count(*) AS books"))
 
 
-def weekday_factors(books_by_weekday: dict[int, int], first_day: date, days: int) -> list[float]:
-    """Each weekday's volume relative to an average day, drawn towards 1 as far as chance explains the pattern."""
-    occurrences = Counter((first_day.weekday() + n) % 7 for n in range(days))
-    total = sum(books_by_weekday.values())
-    expected = {weekday: total * times / days for weekday, times in occurrences.items() if total}
-    excess = {weekday: books_by_weekday.get(weekday, 0) / mean - 1 for weekday, mean in expected.items()}
-    chi_square = sum(excess[weekday] ** 2 * mean for weekday, mean in expected.items())
-    trust = max(1 - (len(expected) - 1) / chi_square, 0) if chi_square else 0
-    return [1.0 + trust * excess.get(weekday, 0) for weekday in _WEEKDAYS]
+def weekday_factors(books_per_day: dict[date, int], first_day: date, days: int) -> list[float]:
+    """Each weekday's usual volume relative to the mean day, from Monday on.
+
+    A weekday's busiest day counts only as much as its second busiest, so that one backlog does not become a
+    weekly event. The pattern is then flattened as far as chance alone would explain it.
+    """
+    history = defaultdict(list)
+    for day in (first_day + timedelta(n) for n in range(days)):
+        history[day.weekday()].append(books_per_day.get(day, 0))
+    for counts in history.values():
+        if len(counts) > 2:
+            counts.sort()
+            counts[-1] = counts[-2]
+
+    usual_day = sum(map(sum, history.values())) / days
+    if not usual_day:
+        return [1.0 for _ in _WEEKDAYS]
+    excess = {weekday: fmean(counts) - usual_day for weekday, counts in history.items()}
+    chi_square = sum(len(history[weekday]) * more**2 for weekday, more in excess.items()) / usual_day
+    trust = max(1 - (len(history) - 1) / chi_square, 0) if chi_square else 0
+    mean_day = sum(books_per_day.values()) / days
+    return [(usual_day + trust * excess.get(weekday, 0)) / mean_day for weekday in _WEEKDAYS]
 
 
 def train_volume_model(daily: DataFrame, first_day: date, last_day: date, folder: str) -> None:
@@ -39,8 +53,8 @@ def train_volume_model(daily: DataFrame, first_day: date, last_day: date, folder
     training = daily.where(F.col("day").between(first_day, last_day))
     days = max((last_day - first_day).days + 1, 1)
     training.groupBy("initg_pty").agg((F.sum("books") / days).alias("daily_mean")).write.parquet(f"{folder}/clients")
-    by_weekday = dict(training.groupBy(F.weekday("day")).agg(F.sum("books")).collect())
-    factors = weekday_factors(by_weekday, first_day, days)
+    books_per_day = dict(training.groupBy("day").sum("books").collect())
+    factors = weekday_factors(books_per_day, first_day, days)
     filesystem.write_json(daily.sparkSession, f"{folder}/weekdays.json", {"factors": factors})
 
 

@@ -19,7 +19,8 @@ matched AS (
         old.value AS old_value,
         new.value AS new_value
     FROM (FROM pairs JOIN cells ON arrival_id = old_arrival) AS old
-    FULL JOIN (FROM pairs JOIN cells ON arrival_id = new_arrival) AS new USING (new_arrival, old_arrival, sequence, name)
+    FULL JOIN (FROM pairs JOIN cells ON arrival_id = new_arrival) AS new
+        USING (new_arrival, old_arrival, sequence, name)
 )
 SELECT * RENAME (name AS column_name) FROM matched WHERE kind = 'CHANGED' AND old_value IS DISTINCT FROM new_value
 UNION

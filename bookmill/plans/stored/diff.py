@@ -28,13 +28,14 @@ def diff_arrivals(entries: DataFrame, pairs: DataFrame) -> DataFrame:
         paired = lookup(entries, pairs.selectExpr("*", f"{name}_arrival AS arrival_id"), "arrival_id", "inner")
         return paired.select(*key, F.struct(*ENTRY_VALUES).alias(name))
 
+    kind = F.expr("CASE WHEN old IS NULL THEN 'ADDED' WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END")
     whole_row = F.expr("array(struct('*' AS name, NULL AS left_value, NULL AS right_value))")
     changes = F.when(F.col("kind") == "CHANGED", differences("old", "new", ENTRY_VALUES)).otherwise(whole_row)
     return (
         side("old")
         .join(side("new"), key, "full")
         .where("NOT old <=> new")
-        .selectExpr("*", "CASE WHEN old IS NULL THEN 'ADDED' WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS kind")
+        .withColumn("kind", kind)
         .select(*key, "kind", F.inline(changes).alias("column_name", "old_value", "new_value"))
         .select("new_arrival", "sequence", "column_name", "old_arrival", "kind", "old_value", "new_value")
     )

@@ -10,10 +10,12 @@ from bookmill.functions.records import split_lines
 from bookmill.functions.text import folder_name, valid_date
 from bookmill.layouts import CHARSET
 from bookmill.operators.digest import digest_lines
+from bookmill.operators.parsing import entries_of
 from bookmill.operators.pieces import records_of
+from bookmill.operators.validation import IS_ACCEPTED, apply_rules
 from bookmill.plans.stored.entries import with_header
-from bookmill.schemas import TX_ENTRY, TX_HEADER
-from bookmill.scratch import new_folder, write_and_read
+from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
+from bookmill.scratch import materialize, new_folder, write_and_read
 from bookmill.sinks.books import render_books, write_books
 from bookmill.sinks.editions import publish_partitions, read_published
 from bookmill.sources.books import BookFolder, Books
@@ -33,16 +35,33 @@ def _describe_exported(books: Books) -> DataFrame:
     if books.split is None:
         return described
     lines = records_of(books.split).selectExpr("*", "record_index AS position", "record_text AS line")
-    sizes = lines.groupBy("input_file").agg(F.expr("count(*) AS records"), F.expr("sum(record_length + 1) AS size_bytes"))
+    sizes = lines.groupBy("input_file").agg(
+        F.expr("count(*) AS records"), F.expr("sum(record_length + 1) AS size_bytes")
+    )
     return described.unionByName(sizes.join(digest_lines(lines, "input_file", CHARSET), "input_file"))
 
 
+def _with_arrival(exported: DataFrame, headers: DataFrame) -> DataFrame:
+    arrivals = headers.select("arrival_id", folder_name("arrival_id").alias("book"))
+    return exported.withColumn("book", F.regexp_extract("input_file", "book=([^/]+)", 1)).join(arrivals, "book")
+
+
 def export_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> DataFrame:
     """Write one book per header into a new folder, and describe the files."""
     write_books(render_books(headers, entries), target.root)
-    files = _describe_exported(target.open()).withColumn("book", F.regexp_extract("input_file", "book=([^/]+)", 1))
-    return files.join(headers.select("arrival_id", folder_name("arrival_id").alias("book")), "book").selectExpr(
-        "arrival_id", "records", "size_bytes", "sha256 AS file_sha256"
+    files = _with_arrival(_describe_exported(target.open()), headers)
+    return files.selectExpr("arrival_id", "records", "size_bytes", "sha256 AS file_sha256")
+
+
+def check_reload(headers: DataFrame, entries: DataFrame, books: Books) -> DataFrame:
+    """Judge and parse exported books as the ingest job would, and count the stored entries that come back intact."""
+    named = _with_arrival(books.profiles(), headers).selectExpr("*", "string(NULL) AS original_name")
+    verdicts = materialize(apply_rules(named).select("input_file", "arrival_id", "status", "fault", "details"))
+    reloaded = entries_of(books.pieces_for(verdicts.where(IS_ACCEPTED).select("input_file", "arrival_id")))
+    row = (*TX_ENTRY.key, F.struct(*ENTRY_VALUES).alias("entry"))
+    intact = reloaded.select(*row).join(entries.select(*row), [*TX_ENTRY.key, "entry"]).groupBy("arrival_id").count()
+    return verdicts.join(intact, "arrival_id", "left").selectExpr(
+        "arrival_id", "status", "fault", "details AS exported", "ifnull(count, 0) AS intact"
     )
 
 
@@ -95,6 +114,14 @@ def book_export(spark: SparkSession, data_dir: str, folder: str | None = None) -
     return export_books(*read_tables(spark, data_dir, TX_HEADER, TX_ENTRY), target)
 
 
+def export_reload_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the stored arrivals and read the files back in, to learn which of them the export could restore."""
+    headers, entries = read_tables(spark, data_dir, TX_HEADER, TX_ENTRY)
+    target = BookFolder(spark, folder or new_folder(spark, "books"))
+    write_books(render_books(headers, entries), target.root)
+    return check_reload(headers, entries, target.open())
+
+
 def ordered_entry_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export each arrival's ordered sequences, references and hashes, with a digest for comparing two loads."""
     return export_listings(read_table(spark, data_dir, TX_ENTRY), folder or new_folder(spark, "listings"))

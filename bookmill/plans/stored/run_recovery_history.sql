@@ -7,7 +7,8 @@ SELECT
     attempt,
     count(*) AS runs,
     completed_run,
-    count(*) FILTER (status IN ('FAILED', 'ABANDONED') AND (completed_run IS NULL OR run_id < completed_run)) AS setbacks,
+    count(*) FILTER (status IN ('FAILED', 'ABANDONED') AND (completed_run IS NULL OR run_id < completed_run))
+        AS setbacks,
     last(status ORDER BY run_id) AS last_status,
     min(start_time) AS first_started_at,
     epoch_us(min(end_time) FILTER (run_id = completed_run)) - epoch_us(first_started_at) AS micros_to_complete,

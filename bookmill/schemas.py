@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
@@ -34,6 +34,11 @@ class Table:
         """The same table, of which just these columns are read."""
         return replace(self, columns={name: self.columns[name] for name in names})
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that Spark's optimizer knows to be empty."""
+        nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select exactly this table's columns, in its order and with its types."""
         present = dict(rows.dtypes)
@@ -148,6 +153,7 @@ LAUNCH_LOG = Table(
         "arrival_id": "string",
         "attempt": "int",
         "input_file": "string",
+        "job_name": "string",
         "layout_version": "int",
         "status": "string",
         "fault": "string",

@@ -65,18 +65,21 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows, which the write counts at no extra cost."""
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else session_path(spark)
-    count = write_counted(rows, path)
-    return spark.read.schema(rows.schema).parquet(path), count
-
-
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a table on shared storage.
 
     Later stages read only the columns they need, and Spark plans their joins from the table's real size.
     Without `folder`, the table lasts until the application ends.
     """
-    return materialize_counted(rows, folder)[0]
+    return write_and_read(rows, _table_path(rows.sparkSession, folder))
+
+
+def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which the write counts at no extra cost."""
+    path = _table_path(rows.sparkSession, folder)
+    count = write_counted(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+
+def _table_path(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder}/{uuid.uuid4().hex}" if folder else session_path(spark)

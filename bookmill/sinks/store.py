@@ -10,7 +10,7 @@ import logging
 import random
 import time
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -27,7 +27,8 @@ logger = logging.getLogger(__name__)
 
 # Rows given as a function are planned in the thread that writes them, and only if they are needed.
 Changes = Mapping[Table, DataFrame | Callable[[], DataFrame]]
-Layers = Mapping[str, Sequence[str]]
+# A table's layers, oldest first, each with its number of rows.
+Layers = dict[str, int]
 
 
 class WriteConflict(RuntimeError):
@@ -41,43 +42,42 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int
-    layers: Layers
+    tables: Mapping[str, Layers]
 
     def holds(self, table: Table) -> bool:
-        return table.name in self.layers
+        return table.name in self.tables
 
-    def paths(self, table: Table) -> list[str]:
-        return [f"{self.root}/{table.name}/{layer}" for layer in self.layers.get(table.name, ())]
-
-    def read(self, table: Table) -> DataFrame:
-        return _merge_layers(self.spark, table, self.paths(table))
+    def layers(self, table: Table) -> Layers:
+        return self.tables.get(table.name, {})
 
     def since(self, earlier: "Snapshot") -> "Snapshot":
         """Only the layers that were added after an earlier snapshot."""
         added = {
-            name: [layer for layer in layers if layer not in earlier.layers.get(name, ())]
-            for name, layers in self.layers.items()
+            name: {layer: rows for layer, rows in layers.items() if layer not in earlier.tables.get(name, ())}
+            for name, layers in self.tables.items()
         }
-        return replace(self, layers=added)
+        return replace(self, tables=added)
 
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A table's current rows. `narrow` may drop rows by their key, and does so before layers are merged."""
 
-def _merge_layers(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    def read(*layers: str) -> DataFrame:
-        return spark.read.schema(table.ddl).parquet(*layers)
+        def scan(layers: Iterable[str]) -> DataFrame:
+            paths = (f"{self.root}/{table.name}/{layer}" for layer in layers)
+            return narrow(self.spark.read.schema(table.ddl).parquet(*paths))
 
-    if not paths:
-        return table.conform(spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns))).limit(0)
-    if len(paths) == 1 or not table.key:
-        return read(*paths)
+        layers = list(self.layers(table))
+        if not layers:
+            return table.empty(self.spark)
+        if len(layers) == 1 or not table.key:
+            return scan(layers)
 
-    # The first layer is by far the largest. It is only filtered; the later ones are ranked among themselves.
-    base, *later = map(read, paths)
-    newest = later[0]
-    if len(later) > 1:
-        stacked = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(later)))
-        rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_layer")))
-        newest = stacked.withColumn("_rank", rank).where("_rank = 1").drop("_layer", "_rank")
-    return newest.unionByName(base.join(read(*paths[1:]), list(table.key), "left_anti"))
+        # The first layer is the largest. It is only filtered; the later ones are ranked among themselves.
+        later = newest = scan(layers[1:])
+        if len(layers) > 2:
+            stacked = (scan([layer]).selectExpr("*", f"{age} AS _age") for age, layer in enumerate(layers[:0:-1]))
+            rank = F.row_number().over(Window.partitionBy(*table.key).orderBy("_age"))
+            newest = reduce(DataFrame.union, stacked).withColumn("_age", rank).where("_age = 1").drop("_age")
+        return newest.unionByName(scan(layers[:1]).join(later, list(table.key), "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Store:
 
     Attributes:
         max_attempts: how often a transaction is tried before `WriteConflict` is raised.
-        max_layers: a table with more layers has all but its first merged into one.
+        max_layers: when a table gets more layers than this, its small recent ones are merged.
     """
 
     spark: SparkSession
@@ -95,9 +95,9 @@ class Store:
     max_layers: int = 12
 
     def snapshot(self) -> Snapshot:
-        newest = filesystem.last_matching(self.spark, f"{filesystem.literal(self.root)}/_commits/*")
-        commit = self._read_commit(newest) if newest else {"version": 0, "layers": {}}
-        return Snapshot(self.spark, self.root, commit["version"], commit["layers"])
+        newest = filesystem.last_matching(self.spark, f"{self.root}/_commits/*")
+        commit = filesystem.read_json(self.spark, f"{newest}/commit.json") if newest else {"version": 0, "tables": {}}
+        return Snapshot(self.spark, self.root, commit["version"], commit["tables"])
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -123,64 +123,64 @@ class Store:
         """
         snapshot, staged = self.snapshot(), {}
         for conflicts in range(self.max_attempts):
-            changes = plan(snapshot)
-            staged |= self._stage({table: rows for table, rows in changes.items() if table.name not in staged})
-            grown = {name: [*snapshot.layers.get(name, ()), *added] for name, added in staged.items()}
+            staged |= self._stage({table: rows for table, rows in plan(snapshot).items() if table not in staged})
+            grown = {table: snapshot.layers(table) | added for table, added in staged.items()}
             if self._commit(snapshot, grown):
-                for table in changes:
-                    if len(grown[table.name]) > self.max_layers:
-                        self.compact(table, keep_first=True)
+                for table, layers in grown.items():
+                    if len(layers) > self.max_layers:
+                        self.compact(table, start=_first_outgrown(layers))
                 return conflicts
             logger.info("another job took commit %d of %s; trying again", snapshot.version + 1, self.root)
             time.sleep(random.uniform(0, 0.1 * conflicts))
             earlier, snapshot = snapshot, self.snapshot()
-            valid = {table.name for table in still_valid(snapshot.since(earlier))}
-            staged = {name: added for name, added in staged.items() if name in valid}
+            staged = {table: staged[table] for table in still_valid(snapshot.since(earlier)) if table in staged}
         raise WriteConflict(f"gave up on {self.root} after {self.max_attempts} conflicting attempts")
 
-    def compact(self, table: Table, keep_first: bool = False) -> bool:
-        """Merge a table's layers into one, which speeds up reading and changes no row.
+    def compact(self, table: Table, start: int = 0) -> bool:
+        """Merge a table's layers, from number `start` on, into one. That speeds up reading and changes no row.
 
         Other jobs may write meanwhile. The result is False if one of them got in the way.
         """
-        before, start = self.snapshot(), int(keep_first)
-        merged = list(before.layers.get(table.name, ()))
-        if len(merged) - start < 2:
+        before = self.snapshot()
+        layers = list(before.layers(table).items())
+        if len(layers) - start < 2:
             return True
-        staged = self._stage({table: _merge_layers(self.spark, table, before.paths(table)[start:])}, checked=False)
+        rows = replace(before, tables={table.name: dict(layers[start:])}).read(table)
+        merged = self._stage({table: rows}, checked=False)[table]
         latest = self.snapshot()
-        layers = list(latest.layers[table.name])
-        if layers[: len(merged)] != merged:
+        current = list(latest.layers(table).items())
+        if current[: len(layers)] != layers:
             return False
-        layers[start : len(merged)] = staged[table.name]
-        return self._commit(latest, {table.name: layers})
+        return self._commit(latest, {table: dict(layers[:start]) | merged | dict(current[len(layers) :])})
 
-    def _stage(self, changes: Changes, checked: bool = True) -> dict[str, list[str]]:
+    def _stage(self, changes: Changes, checked: bool = True) -> dict[Table, Layers]:
         """Write each table's rows as a layer that no commit lists yet. No rows make no layer."""
 
-        def write(table: Table) -> list[str]:
-            layer = uuid.uuid4().hex
+        def write(table: Table) -> Layers:
+            layer, given, constrained = uuid.uuid4().hex, changes[table], checked and table.required
             path = f"{self.root}/{table.name}/{layer}"
-            given, constrained = changes[table], checked and table.required
             rows = table.conform(given() if callable(given) else given)
-            if not write_counted(enforce_row_checks(rows, table) if constrained else rows, path):
-                return []
-            if constrained:
-                enforce_unique_key(_merge_layers(self.spark, table, [path]), table)
-            return [layer]
+            count = write_counted(enforce_row_checks(rows, table) if constrained else rows, path)
+            if constrained and count > 1:
+                enforce_unique_key(self.spark.read.schema(table.ddl).parquet(path), table)
+            return {layer: count} if count else {}
 
-        return dict(zip((table.name for table in changes), side_by_side(self.spark, write, changes)))
+        return dict(zip(changes, side_by_side(self.spark, write, changes)))
 
-    def _commit(self, base: Snapshot, changed: Layers) -> bool:
+    def _commit(self, base: Snapshot, changed: Mapping[Table, Layers]) -> bool:
         """Try to publish the commit that follows `base`."""
-        commit = {"version": base.version + 1, "writer": uuid.uuid4().hex, "layers": {**base.layers, **changed}}
-        if commit["layers"] == base.layers:
+        tables = {**base.tables, **{table.name: layers for table, layers in changed.items()}}
+        if tables == base.tables:
             return True
+        commit = {"version": base.version + 1, "writer": uuid.uuid4().hex, "tables": tables}
         draft, target = f"{self.root}/_drafts/{commit['writer']}", f"{self.root}/_commits/{commit['version']:012d}"
         filesystem.write_json(self.spark, f"{draft}/commit.json", commit)
         # Renaming onto an existing folder either fails or moves the draft inside it. The first commit stands.
         filesystem.rename(self.spark, draft, target)
-        return self._read_commit(target)["writer"] == commit["writer"]
+        return filesystem.read_json(self.spark, f"{target}/commit.json") == commit
+
 
-    def _read_commit(self, folder: str) -> dict:
-        return filesystem.read_json(self.spark, f"{folder}/commit.json")
+def _first_outgrown(layers: Layers) -> int:
+    """The first layer that is no larger than all later ones together. Merging from there rarely rewrites a row."""
+    sizes = list(layers.values())
+    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)

@@ -21,6 +21,7 @@ from bookmill.operators.pieces import (
     profile_pieces,
     whole_pieces,
 )
+from bookmill.schemas import BOOK_FILES
 from bookmill.scratch import materialize
 from bookmill.session import batched_listing
 
@@ -113,7 +114,7 @@ class BookFolder:
     def open(self, wanted: WantedKeys | None = None) -> Books:
         paths = self._paths(wanted)
         if not paths:
-            return Books(self.spark.createDataFrame([], "input_file string, content binary"))
+            return Books(BOOK_FILES.empty(self.spark))
         with batched_listing(self.spark):
             scan = self._reader().format("binaryFile").load(paths)
         files = scan.select(self._name("_metadata.file_path"), "length", "content")

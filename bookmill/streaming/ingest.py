@@ -63,4 +63,6 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_in_batch: int
     store = working_store(spark, data_dir, *STORED_TABLES)
     launches = replay(spark, data_dir, ARRIVALS, order_by="launch_id")
     restart_drill(launches, read_exchange(spark, data_dir), store, stop_in_batch)
-    return launch_results(store).select("launch_id", "arrival_id", "status", "reason", "entries_stored", "amount_stored")
+    return launch_results(store).select(
+        "launch_id", "arrival_id", "status", "reason", "entries_stored", "amount_stored"
+    )

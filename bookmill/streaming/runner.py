@@ -70,14 +70,20 @@ def replay(
     out as such files.
     """
     folder = table_path(data_dir, table)
-    files = filesystem.matching(spark, f"{filesystem.literal(folder)}/*.parquet")
+    files = filesystem.matching(spark, f"{folder}/*.parquet")
     if order_by or len(files) < batches or Store(spark, data_dir).snapshot().holds(table):
-        rows, folder = table.conform(read_table(spark, data_dir, table)), session_path(spark)
+        rows, folder = read_table(spark, data_dir, table), session_path(spark)
         parts = max(filesystem.count_listed_files(rows), spark.sparkContext.defaultParallelism, batches)
         (rows.repartitionByRange(parts, order_by) if order_by else rows.repartition(parts)).write.parquet(folder)
         files = filesystem.matching(spark, f"{folder}/*.parquet")
-        if order_by:
-            first_second = int(time.time()) - len(files)
-            for position, path in enumerate(files):
-                filesystem.set_modified(spark, path, (first_second + position) * 1000)
+    if order_by:
+        _age_in_order(spark, files)
     return stream_folder(spark, folder, table, math.ceil(len(files) / batches))
+
+
+def _age_in_order(spark: SparkSession, files: list[str]) -> None:
+    """Make each file newer than the one before. An object store ignores the stamp but dates a file by its rename."""
+    first_second = int(time.time()) - len(files)
+    for position, path in enumerate(files):
+        filesystem.set_modified(spark, path, (first_second + position) * 1000)
+        filesystem.rename(spark, path, f"{path.rpartition('/')[0]}/{position:09d}.parquet")

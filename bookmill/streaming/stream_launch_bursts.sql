@@ -13,5 +13,8 @@ SELECT
     max(requested_at) AS last_at,
     count(*) AS launches,
     count(DISTINCT arrival_id) AS arrival_count
-FROM (SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY client_token ORDER BY requested_at) AS burst FROM paused)
+FROM (
+    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY client_token ORDER BY requested_at) AS burst
+    FROM paused
+)
 GROUP BY client_token, burst

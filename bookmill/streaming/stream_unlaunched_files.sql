@@ -9,5 +9,6 @@ SELECT
     ) AS late_launch_at
 FROM book_files AS book
 WHERE NOT EXISTS (
-    FROM arrivals WHERE input_file = book.input_file AND requested_at BETWEEN landed_at AND landed_at + INTERVAL 15 MINUTES
+    FROM arrivals
+    WHERE input_file = book.input_file AND requested_at BETWEEN landed_at AND landed_at + INTERVAL 15 MINUTES
 )

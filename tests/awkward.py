@@ -141,7 +141,8 @@ class Maker(random.Random):
         headers, entries = [], []
         for arrival_id in ARRIVAL_IDS[:-5]:
             count = 110 if arrival_id == "hot" else self.choice([0, 1, 1, 2, 3, 6, 25])
-            sequences = {self.rarely(n, 0, -4, count + 3, INT_MAX, -INT_MAX - 1, chance=0.04) for n in range(1, count + 1)}
+            strays = (0, -4, count + 3, INT_MAX, -INT_MAX - 1)
+            sequences = {self.rarely(n, *strays, chance=0.04) for n in range(1, count + 1)}
             entries += [self.entry_values(arrival_id, sequence) for sequence in sorted(sequences)]
             if arrival_id == "hot" or self.random() < 0.9:
                 headers.append(
@@ -150,7 +151,7 @@ class Maker(random.Random):
                         self.rarely(count, 0, -2, count + 2, INT_MAX, chance=0.2),
                         initg_pty=self.hot(CLIENTS),
                         msg_id=self.hot(["M1", "M2", ""]),
-                        msg_id_raw=self.hot([*TEXTS, "longer than twenty-two characters"]),
+                        msg_id_raw=self.hot(["ACMEPY2025030308000002", *TEXTS, "longer than the field3 of 22"]),
                         business_date=self.hot(DATES),
                         layout_version=self.choice([1, 2, 3, 9]),
                         created_at=self.moment(),
@@ -236,7 +237,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "job_runs": make.runs(paths),
         "outcomes": [{"job_name": name, "verdict": make.hot(verdicts), "written_at": at()} for name in outcome_names],
         "book_manifests": [
-            {"input_file": path, "csv_text": make.rarely(make.manifest(), "")} for path in [*paths[8:70], "in/absent.txt"]
+            {"input_file": path, "csv_text": make.rarely(make.manifest(), "")}
+            for path in [*paths[8:70], "in/absent.txt"]
         ],
         "record_layouts": layout_registry() + _registry_rows(odd_fields),
     }

@@ -11,7 +11,9 @@ from tests.support import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session({"spark.master": "local[4]", "spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"})
+    session = build_session(
+        {"spark.master": "local[4]", "spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"}
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -86,7 +86,7 @@ def sound_book(count: int, tag: str = "E", **header_fields) -> bytes:
 
 
 def launch(launch_id: int, arrival_id: str, input_file: str | None, **columns) -> dict:
-    return {"launch_id": launch_id, "arrival_id": arrival_id, "input_file": input_file, "requested_at": START, **columns}
+    return {"launch_id": launch_id, "arrival_id": arrival_id, "input_file": input_file, "requested_at": START} | columns
 
 
 def entry(arrival_id: str, sequence: int, **columns) -> dict:
@@ -184,9 +184,13 @@ def _comparable(value):
     return float(f"{value:.10g}") if isinstance(value, float) and math.isfinite(value) else value
 
 
+def _counted(rows: pa.Table) -> Counter:
+    return Counter(tuple(map(_comparable, row.values())) for row in rows.to_pylist())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    found, wanted = (Counter(tuple(map(_comparable, row.values())) for row in t.to_pylist()) for t in (actual, expected))
+    found, wanted = _counted(actual), _counted(expected)
     assert found == wanted, f"extra: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\ndiffers from\n{expected.schema}"

@@ -13,16 +13,19 @@ def loading(store, tmp_path):
     return ["--store", store.root, "--book-folder", books]
 
 
-def test_exit_codes_tell_business_results_from_failures(store, loading, capsys):
+def test_exit_codes_tell_business_results_from_failures(store, loading, tmp_path, capsys):
     def launched(arrival_id, input_file, *options):
-        code = main(["launch", *loading, "--arrival-id", arrival_id, "--input-file", input_file, *options])
+        book = ["--arrival-id", arrival_id, "--input-file", input_file]
+        code = main(["launch", *loading, *book, "--outcome-folder", str(tmp_path / "outcomes"), *options])
         return code, capsys.readouterr().out.strip()
 
     assert launched("a", "absent.txt", "--job-name", "one") == (1, "FAILED: missing_file")
-    assert launched("a", "old.txt", "--job-name", "two") == (0, "FILE_FATAL: V1 layout fails closed in production (A-2)")
+    rejection = "FILE_FATAL: V1 layout fails closed in production (A-2)"
+    assert launched("a", "old.txt", "--job-name", "two") == (0, rejection)
     assert launched("a", "good.txt") == (3, "REFUSED: already_complete")
     assert launched("a", "old.txt", "--attempt", "2", "--v1-enabled", "--job-name", "two") == (0, "ACCEPTED: 1 entries")
     assert tuples(store.read(OUTCOMES), "job_name", "verdict") == [("two", "BUSINESS_FILE_FATAL")]
+    assert {file.name: file.read_text() for file in tmp_path.glob("outcomes/[!.]*")} == {"two": "BUSINESS_FILE_FATAL\n"}
 
 
 def test_a_store_from_adoption_to_report(spark, store, loading, tmp_path):
@@ -45,7 +48,7 @@ def test_a_store_from_adoption_to_report(spark, store, loading, tmp_path):
         ["report", "entry_count_reconciliation", "--data", store.root, "--out", str(tmp_path / "report")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
-    assert len(store.snapshot().paths(TX_ENTRY)) == 1
+    assert len(store.snapshot().layers(TX_ENTRY)) == 1
     counts = dict(tuples(spark.read.parquet(str(tmp_path / "report")), "arrival_id", "entries"))
     assert counts == {"adopted": 1, "queued": 2, "resumed": 2, "staged": 1, "streamed": 2}
 

@@ -15,6 +15,7 @@ from bookmill.plans.estimates.sketches import (
     merge_summaries,
 )
 from bookmill.schemas import TX_ENTRY, TX_HEADER
+from bookmill.session import configured
 from bookmill.sources.tables import read_tables
 from bookmill.sql import load_sql
 from tests.support import run_sql, tuples
@@ -98,7 +99,8 @@ def test_heavy_accounts_at_the_limits_among_many_light_ones(spark):
     account = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 256 = 1 THEN 'just out' ELSE string(id) END"
     details = spark.range(0, total, 1, 6).selectExpr(f"{account} AS debtor_account", "'' AS creditor_account")
     truth = {("DEBTOR", "just in"): (2000, total), ("DEBTOR", "just out"): (1563, total)}
-    assert_heavy_accounts(keyed(heavy_accounts(details), 2), truth)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_heavy_accounts(keyed(heavy_accounts(details), 2), truth)
 
 
 def test_the_screen_misses_no_stored_hash_and_passes_few_others(spark, data_dir, tmp_path):

@@ -30,7 +30,8 @@ def test_integer_takes_a_sign_and_ascii_digits_within_32_bits(spark):
 
 def test_valid_date_is_a_real_day_from_1900_on(spark):
     invalid = ["20250229", "18991231", "2025031", "20250301 ", "20251301", "00000000", "15821010"]
-    assert_maps(spark, valid_date, {"20240229": date(2024, 2, 29), "19000101": date(1900, 1, 1)} | dict.fromkeys(invalid))
+    valid = {"20240229": date(2024, 2, 29), "19000101": date(1900, 1, 1)}
+    assert_maps(spark, valid_date, valid | dict.fromkeys(invalid))
 
 
 def test_client_token_needs_the_whole_name_to_fit(spark):
@@ -76,8 +77,8 @@ def test_hash_covers_the_money_movement_and_nothing_else(spark):
 
 
 def test_fields_follow_the_layout_of_each_record(spark):
-    rows = parse(spark, detail(length=161, contract=""), detail(), detail(length=204), detail(length=204, mandate=" M1"))
-    assert [(row.contract_ref, row.acc_type_seq, row.mandate_ref) for row in rows] == [
+    records = (detail(length=161, contract=""), detail(), detail(length=204), detail(length=204, mandate=" M1"))
+    assert [(row.contract_ref, row.acc_type_seq, row.mandate_ref) for row in parse(spark, *records)] == [
         ("", None, None),
         ("C1", "CHQ MNTH", None),
         ("C1", "CHQ MNTH", None),

@@ -88,7 +88,8 @@ def test_only_accepted_books_are_stored(loaded):
 
 
 def test_a_byte_above_ascii_is_one_character(loaded):
-    assert tuples(loaded.read(TX_ENTRY).where("arrival_id = 'd'"), "debtor_name", "debtor_account") == [("Café", "4001")]
+    entries = loaded.read(TX_ENTRY).where("arrival_id = 'd'")
+    assert tuples(entries, "debtor_name", "debtor_account") == [("Café", "4001")]
 
 
 def test_runs_are_recorded_in_order_with_their_reasons(loaded):
@@ -141,7 +142,7 @@ def test_an_update_keeps_id_version_and_times(spark, store, exchange):
 
 
 def test_competing_jobs_complete_a_shared_identity_once(spark, store, exchange):
-    shares = [[launch(10 * n, "shared", "three"), launch(10 * n + 1, f"own-{n}", "two", job_name="x")] for n in range(3)]
+    shares = [[launch(n, "shared", "three"), launch(10 + n, f"own-{n}", "two", job_name="x")] for n in range(3)]
     conflicts = side_by_side(spark, lambda share: run(store, exchange, *share), shares)
     assert sum(conflicts) >= 2
     assert Counter(tuples(store.read(LAUNCH_LOG), "status")) == {("ACCEPTED",): 4, ("REFUSED",): 2}

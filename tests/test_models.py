@@ -3,6 +3,7 @@
 import json
 import math
 import statistics
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookmill.plans.models.amounts import unusual_amount_model
 from bookmill.plans.models.failures import payment_failure_model
-from bookmill.plans.models.volumes import daily_volume_forecast
+from bookmill.plans.models.volumes import daily_volume_forecast, weekday_factors
 from bookmill.sql import load_sql
 from tests.support import at, content, detail, entry, header, run_sql, stored_header, tuples, write_data_folder
 
@@ -70,7 +71,8 @@ def test_amount_model_does_as_well_as_the_exact_median(spark, large_dir):
 
 
 def test_a_slipped_point_stands_out_with_or_without_history(spark, tmp_path):
-    payments = [detail(amount=100), detail(amount=1000), detail(amount=0), detail(amount=10, creditor="", currency="EUR")]
+    stranger = detail(amount=10, creditor="", currency="EUR")
+    payments = [detail(amount=100), detail(amount=1000), detail(amount=0), stranger]
     book = {"input_file": "book", "content": content(header(4), *payments)}
     folder = write_data_folder(tmp_path / "a", book_files=[book], tx_entry=[entry("a", n) for n in range(3)])
     tenfold = pytest.approx(math.log(10))
@@ -108,6 +110,12 @@ def test_test_days_never_affect_the_forecast(spark, tmp_path):
     assert forecast("too short", [0, 13]) == []
 
 
+def test_one_backlog_day_does_not_shape_the_week():
+    monday = date(2025, 3, 3)
+    books = {monday + timedelta(n): 10 for n in range(28)} | {monday: 290}
+    assert weekday_factors(books, monday, 28) == [0.5] * 7
+
+
 @pytest.mark.parametrize("model", [payment_failure_model, unusual_amount_model, daily_volume_forecast])
 def test_empty_tables_give_no_rows(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []

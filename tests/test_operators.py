@@ -39,7 +39,8 @@ class TestOrderedGroups:
         window = Window.partitionBy("key").orderBy("day", "id")
         functions = (F.row_number(), F.sum("value"), F.lag("id"), F.lead("id"), F.first("id"))
         plain = rows.withColumns({name: function.over(window) for name, function in zip("abcde", functions)})
-        sliced = groups.annotate(rows, a=place(), b=running_sum("value"), c=previous("id"), d=following("id"), e=first("id"))
+        measures = (place(), running_sum("value"), previous("id"), following("id"), first("id"))
+        sliced = groups.annotate(rows, **dict(zip("abcde", measures)))
         assert groups.cuts is not None
         assert tuples(sliced) == tuples(plain)
 

@@ -14,7 +14,9 @@ from bookmill.session import side_by_side
 from bookmill.sinks.store import WriteConflict
 from tests.support import frame, tuples
 
-BALANCES = Table("balances", {"name": "string", "cents": "bigint"}, key=("name",), required=("name",), widths={"name": 3})
+BALANCES = Table(
+    "balances", {"name": "string", "cents": "bigint"}, key=("name",), required=("name",), widths={"name": 3}
+)
 NOTES = Table("notes", {"name": "string"})
 
 
@@ -36,15 +38,25 @@ def test_compaction_bounds_the_layers_and_changes_no_row(spark, store):
     for n in range(6):
         rows = balances(spark, ("all", n), (str(n), n))
         store.write({BALANCES: rows, NOTES: rows})
-        assert len(store.snapshot().paths(BALANCES)) <= 3
+        assert len(store.snapshot().layers(BALANCES)) <= 3
     expected = [*((str(n), n) for n in range(6)), ("all", 5)]
     assert tuples(store.read(BALANCES)) == expected
     assert store.read(NOTES).count() == 12
     assert store.compact(BALANCES)
-    assert len(store.snapshot().paths(BALANCES)) == 1
+    assert len(store.snapshot().layers(BALANCES)) == 1
     assert tuples(store.read(BALANCES)) == expected
 
 
+def test_small_writes_never_rewrite_a_large_table(spark, store):
+    store = replace(store, max_layers=2)
+    store.load({BALANCES: balances(spark, *((str(n), 0) for n in range(100)))})
+    (large,) = store.snapshot().layers(BALANCES)
+    for n in range(4):
+        store.write({BALANCES: balances(spark, ("0", n))})
+    assert large in store.snapshot().layers(BALANCES)
+    assert tuples(store.read(BALANCES).where("cents > 0")) == [("0", 3)]
+
+
 @pytest.mark.parametrize(
     ("rows", "error", "message"),
     [
@@ -83,7 +95,7 @@ def test_exactly_one_of_many_jobs_gets_the_first_commit(spark, store):
     barrier = Barrier(len(tables))
     for root in (f"{store.root}/{trial}" for trial in range(5)):
         winners = [name for name in side_by_side(spark, partial(try_to_start, root), tables) if name]
-        assert winners == list(replace(store, root=root).snapshot().layers)
+        assert winners == list(replace(store, root=root).snapshot().tables)
 
 
 def test_rows_that_are_still_valid_are_not_computed_again(spark, store):

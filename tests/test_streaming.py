@@ -60,7 +60,8 @@ def test_ingest_ends_the_same_wherever_it_is_stopped(spark, store, tmp_path, cap
 
 def test_a_late_write_undoes_no_newer_one(store, feed):
     for write_id in (5, 3):
-        writes = feed.deliver(STAGED_ENTRIES, entry("a", 1, write_id=write_id), entry("a", write_id, write_id=write_id + 1))
+        rows = (entry("a", 1, write_id=write_id), entry("a", write_id, write_id=write_id + 1))
+        writes = feed.deliver(STAGED_ENTRIES, *rows)
         start_entry_upsert(writes, store, feed.run).awaitTermination()
         feed.lose_last_acknowledgement()
     assert tuples(store.read(TX_ENTRY), "sequence", "write_id") == [(1, 5), (3, 4), (5, 6)]
@@ -76,7 +77,7 @@ def test_the_original_of_a_duplicate_may_come_last(store, feed):
 
 def test_no_book_is_counted_twice_after_a_restart(store, feed):
     for data in (sound_book(2), b"", sound_book(1)):
-        files = feed.deliver(BOOK_FILES, {"client_dir": "ACME01", "landed_at": at(minutes=len(data) % 60), "content": data})
+        files = feed.deliver(BOOK_FILES, {"client_dir": "ACME01", "landed_at": START, "content": data})
         start_exchange_totals(files, store, feed.run).awaitTermination()
         feed.lose_last_acknowledgement()
     assert tuples(store.read(EXCHANGE_TOTALS), "files", "empty_files", "details", "control_total") == [(3, 1, 3, 4)]
@@ -86,7 +87,8 @@ def test_a_late_launch_bridges_two_bursts(store, feed):
     def bursts_after(*times):
         rows = (launch(n, "a", None, original_name="ACME01_x.txt", requested_at=at(minutes=n)) for n in times)
         start_launch_activity(feed.deliver(ARRIVALS, *rows), store, feed.run).awaitTermination()
-        return tuples(current_bursts(store).select(minutes("first_at"), minutes("last_at"), "launches", "arrival_count"))
+        bursts = current_bursts(store)
+        return tuples(bursts.select(minutes("first_at"), minutes("last_at"), "launches", "arrival_count"))
 
     assert bursts_after(0, 60, 91) == [(0, 0, 1, 1), (60, 60, 1, 1), (91, 91, 1, 1)]
     assert bursts_after(30, 60) == [(0, 60, 3, 1), (91, 91, 1, 1)]
@@ -94,7 +96,8 @@ def test_a_late_launch_bridges_two_bursts(store, feed):
 
 def test_a_timely_launch_delivered_late_closes_the_alert(store, feed):
     def open_alerts_after(landed, launched):
-        files = feed.deliver(BOOK_FILES, *({"input_file": name, "client_dir": "c", "landed_at": START} for name in landed))
+        landings = ({"input_file": name, "client_dir": "ACME01", "landed_at": START} for name in landed)
+        files = feed.deliver(BOOK_FILES, *landings)
         launches = feed.deliver(ARRIVALS, *(launch(0, "a", name, requested_at=at(minutes=n)) for name, n in launched))
         start_launch_alerts(files, launches, store, feed.run).awaitTermination()
         return tuples(store.read(LAUNCH_ALERTS).where("is_open").select("input_file", minutes("late_launch_at")))
