@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookmill.functions.identity import entry_line
-from bookmill.functions.records import split_lines
 from bookmill.functions.text import folder_name, valid_date
-from bookmill.layouts import CHARSET
-from bookmill.operators.digest import digest_lines
 from bookmill.operators.parsing import entries_of
-from bookmill.operators.pieces import records_of
+from bookmill.operators.texts import digest_lines
 from bookmill.operators.validation import IS_ACCEPTED, apply_rules
 from bookmill.plans.stored.entries import with_header
 from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
 from bookmill.scratch import materialize, new_folder, write_and_read
-from bookmill.sinks.books import render_books, write_books
+from bookmill.sinks.books import book_of_file, render_books, write_books
 from bookmill.sinks.editions import publish_partitions, read_published
 from bookmill.sources.books import BookFolder, Books
 from bookmill.sources.tables import read_table, read_tables
@@ -24,39 +21,21 @@ from bookmill.sources.tables import read_table, read_tables
 _DIGEST_OF_NOTHING = hashlib.sha256().hexdigest()
 
 
-def _describe_exported(books: Books) -> DataFrame:
-    """Records, size and digest of exported books, in which every record ends in a newline."""
-    described = books.files.select(
-        "input_file",
-        F.size(split_lines("content")).cast("bigint").alias("records"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
-    if books.split is None:
-        return described
-    lines = records_of(books.split).selectExpr("*", "record_index AS position", "record_text AS line")
-    sizes = lines.groupBy("input_file").agg(
-        F.expr("count(*) AS records"), F.expr("sum(record_length + 1) AS size_bytes")
-    )
-    return described.unionByName(sizes.join(digest_lines(lines, "input_file", CHARSET), "input_file"))
-
-
-def _with_arrival(exported: DataFrame, headers: DataFrame) -> DataFrame:
-    arrivals = headers.select("arrival_id", folder_name("arrival_id").alias("book"))
-    return exported.withColumn("book", F.regexp_extract("input_file", "book=([^/]+)", 1)).join(arrivals, "book")
+def _book_names(headers: DataFrame) -> DataFrame:
+    return headers.select("arrival_id", folder_name("arrival_id").alias("book"))
 
 
 def export_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> DataFrame:
     """Write one book per header into a new folder, and describe the files."""
-    write_books(render_books(headers, entries), target.root)
-    files = _with_arrival(_describe_exported(target.open()), headers)
+    files = write_books(render_books(headers, entries), target).join(_book_names(headers), "book")
     return files.selectExpr("arrival_id", "records", "size_bytes", "sha256 AS file_sha256")
 
 
 def check_reload(headers: DataFrame, entries: DataFrame, books: Books) -> DataFrame:
     """Judge and parse exported books as the ingest job would, and count the stored entries that come back intact."""
-    named = _with_arrival(books.profiles(), headers).selectExpr("*", "string(NULL) AS original_name")
-    verdicts = materialize(apply_rules(named).select("input_file", "arrival_id", "status", "fault", "details"))
+    profiles = books.profiles().select("*", book_of_file("input_file"), F.expr("string(NULL) AS original_name"))
+    judged = apply_rules(profiles).join(_book_names(headers), "book")
+    verdicts = materialize(judged.select("input_file", "arrival_id", "status", "fault", "details"))
     reloaded = entries_of(books.pieces_for(verdicts.where(IS_ACCEPTED).select("input_file", "arrival_id")))
     row = (*TX_ENTRY.key, F.struct(*ENTRY_VALUES).alias("entry"))
     intact = reloaded.select(*row).join(entries.select(*row), [*TX_ENTRY.key, "entry"]).groupBy("arrival_id").count()
@@ -118,7 +97,7 @@ def export_reload_check(spark: SparkSession, data_dir: str, folder: str | None =
     """Export the stored arrivals and read the files back in, to learn which of them the export could restore."""
     headers, entries = read_tables(spark, data_dir, TX_HEADER, TX_ENTRY)
     target = BookFolder(spark, folder or new_folder(spark, "books"))
-    write_books(render_books(headers, entries), target.root)
+    write_books(render_books(headers, entries), target)
     return check_reload(headers, entries, target.open())
 
 

@@ -30,7 +30,11 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for a shuffle that Spark cannot resize as it runs. A local session needs one per core only."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Writing stored arrivals back out as books, in the format that the ingest job reads."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator, Mapping
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from itertools import groupby, islice, starmap
 from operator import itemgetter
 from pathlib import Path
 
@@ -11,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmill import filesystem
+from bookmill.functions.records import split_lines
 from bookmill.functions.text import folder_name
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, DETAIL_LENGTHS, HEADER_FIELDS, Span
 from bookmill.operators.joins import lookup
-from bookmill.session import shuffle_partitions
+from bookmill.operators.pieces import records_of
+from bookmill.operators.texts import assemble, digest_lines
+from bookmill.scratch import materialize
+from bookmill.sources.books import BookFolder, Books
 
+_BEFORE_ANY_SEQUENCE = -(2**32)
 _HEADER_RECORD_TYPE = "0000"
 # The entry columns that keep a field exactly as it was sent, where they are not named like the field.
 _RAW_COLUMNS = {"end_to_end": "e2e_raw", "amount": "amount_raw"}
@@ -33,7 +40,7 @@ def _record(values: Mapping[Span, str]) -> Column:
 
 
 def render_books(headers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The `record` texts of one book per header. The header's `sequence` is null, and its count is the true one."""
+    """Each `line` of one book per header, with its `position`. The header comes first and declares the true count."""
     count_span = HEADER_FIELDS["tx_count"]
     header = _record(
         {
@@ -44,54 +51,79 @@ def render_books(headers: DataFrame, entries: DataFrame) -> DataFrame:
             HEADER_FIELDS["business_date"]: "business_date",
         }
     )
-    header_records = headers.join(entries.groupBy("arrival_id").count(), "arrival_id", "left").select(
-        "arrival_id", F.lit(None).alias("sequence"), header.alias("record")
+    header_lines = headers.join(entries.groupBy("arrival_id").count(), "arrival_id", "left").select(
+        "arrival_id", F.lit(_BEFORE_ANY_SEQUENCE).alias("position"), header.alias("line")
     )
 
     widest_detail = _record({span: _RAW_COLUMNS.get(name, name) for name, span in DETAIL_FIELDS.items()})
     length = "CASE layout_version WHEN 1 THEN {V1} WHEN 3 THEN {V3} ELSE {V2} END".format_map(DETAIL_LENGTHS)
-    detail_records = lookup(entries, headers.select("arrival_id", "layout_version"), "arrival_id", "inner").select(
-        "arrival_id", "sequence", F.left(widest_detail, F.expr(length)).alias("record")
+    detail_lines = lookup(entries, headers.select("arrival_id", "layout_version"), "arrival_id", "inner").select(
+        "arrival_id", "sequence", F.left(widest_detail, F.expr(length))
     )
-    return header_records.union(detail_records)
+    return header_lines.union(detail_lines)
 
 
-def write_books(records: DataFrame, folder: str) -> None:
-    """Write one file per arrival, under `book=<name>/` in a new folder. Records stream through a sort that spills."""
-    spark = records.sparkSession
-    ordered = (
-        records.withColumn("book", folder_name("arrival_id"))
-        .repartition(shuffle_partitions(spark), "book")
-        .sortWithinPartitions("book", F.asc_nulls_first("sequence"))
-        .select("book", F.encode("record", CHARSET).alias("value"))
-    )
-    if filesystem.is_mounted(spark, folder):
-        _write_to_mount(ordered, filesystem.absolute_path(spark, folder))
-    else:
-        _write_through_hadoop(ordered, folder)
-
-
-def _write_through_hadoop(ordered: DataFrame, folder: str) -> None:
-    # The text writer copies a string's bytes as they are, so the cast lets it write ISO-8859-1.
-    ordered.withColumn("value", F.col("value").cast("string")).write.partitionBy("book").text(folder, lineSep="\n")
+def book_of_file(input_file: str) -> Column:
+    """The name of the book in a written file, from its path."""
+    return F.regexp_extract(input_file, "book=([^/]+)", 1).alias("book")
 
 
-def _write_to_mount(ordered: DataFrame, folder: str) -> None:
-    """Hadoop's client for mounted folders adds checksum files, and may start several processes for every file.
+def write_books(lines: DataFrame, target: BookFolder) -> DataFrame:
+    """Write one file per arrival into a new folder, under `book=<name>/`, and read them back.
 
-    So here the tasks write the same layout themselves. A file gets its name only once it is whole, which lets a
-    lost or repeated task do no harm.
+    The result has one row per file, with `book`, `records`, `size_bytes` and `sha256`.
     """
+    spark = target.spark
+    filesystem.create_folder(spark, target.root)
+    texts = assemble(lines.withColumn("book", folder_name("arrival_id")), "book", CHARSET)
+    parts = [chunks for chunks in texts if chunks is not None]
+    if filesystem.is_mounted(spark, target.root):
+        folder = filesystem.absolute_path(spark, target.root)
+        return materialize(reduce(DataFrame.union, (_write_to_mount(chunks, folder) for chunks in parts)))
+    for chunks in parts:
+        # The text writer copies a string's bytes as they are, so the cast lets it write ISO-8859-1.
+        chunks.selectExpr("book", "string(bytes)").write.mode("append").partitionBy("book").text(target.root)
+    return _describe(target.open())
+
+
+def _write_to_mount(chunks: DataFrame, folder: str) -> DataFrame:
+    """Let the tasks write and check the files themselves, so that no single process has to commit or list them.
+
+    A file gets its name only once it is whole, which lets a lost or repeated task do no harm.
+    """
+
+    def write_file(book: str, rows: Iterable[tuple[str, bytes]]) -> dict:
+        draft = Path(folder, f"book={book}", f".{uuid.uuid4().hex}")
+        draft.parent.mkdir(exist_ok=True)
+        with draft.open("wb") as file:
+            file.writelines(chunk + b"\n" for _, chunk in rows)
+        digest, records = hashlib.sha256(), 0
+        with draft.replace(draft.with_name("part-00000.txt")).open("rb") as file:
+            while block := file.read(1 << 20):
+                digest.update(block)
+                records += block.count(b"\n")
+            return {"book": book, "records": records, "size_bytes": file.tell(), "sha256": digest.hexdigest()}
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["book"].to_pylist(), batch["value"].to_pylist()))
-        for book, records in groupby(rows, itemgetter(0)):
-            draft = Path(folder, f"book={book}", f".{uuid.uuid4().hex}")
-            draft.parent.mkdir(exist_ok=True)
-            with draft.open("wb") as file:
-                file.writelines(record + b"\n" for _, record in records)
-            draft.replace(draft.with_name("part-00000.txt"))
-        return iter(())
-
-    filesystem.create_folder(ordered.sparkSession, f"file:{folder}")
-    ordered.mapInArrow(write_files, "book string").count()
+        rows = (row for batch in batches for row in zip(batch["book"].to_pylist(), batch["bytes"].to_pylist()))
+        written = starmap(write_file, groupby(rows, itemgetter(0)))
+        while files := list(islice(written, 1000)):
+            yield pa.RecordBatch.from_pylist(files)
+
+    return chunks.mapInArrow(write_files, "book string, records bigint, size_bytes bigint, sha256 string")
+
+
+def _describe(books: Books) -> DataFrame:
+    described = books.files.select(
+        "input_file",
+        F.size(split_lines("content")).cast("bigint").alias("records"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+    if books.split is not None:
+        lines = records_of(books.split).selectExpr("*", "record_index AS position", "record_text AS line")
+        sizes = lines.groupBy("input_file").agg(
+            F.expr("count(*) AS records"), F.expr("sum(record_length + 1) AS size_bytes")
+        )
+        described = described.unionByName(sizes.join(digest_lines(lines, "input_file", CHARSET), "input_file"))
+    return described.select(book_of_file("input_file"), "records", "size_bytes", "sha256")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bookmill import filesystem
 from bookmill.schemas import Table
 from bookmill.scratch import session_path
-from bookmill.session import configured
+from bookmill.session import configured, shuffle_partitions
 from bookmill.sinks.store import Store
 from bookmill.sources.tables import read_table, table_path
 
@@ -42,7 +42,8 @@ class StreamRun:
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with configured(spark, {**state, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
             return writer.foreachBatch(lambda batch, _: on_batch(batch)).trigger(**trigger).start()
 
     def maintain(self, aggregate: DataFrame, store: Store, table: Table) -> StreamingQuery:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bookmill import filesystem
+from bookmill.operators import texts
 from bookmill.plans.ingest.job import ingest
 from bookmill.plans.ingest.verdicts import rejection_notices
 from bookmill.plans.stored.columns import SchemaMismatch, check_schema
@@ -34,6 +35,7 @@ def ingested(spark, tmp_path_factory):
 @pytest.mark.parametrize("mounted", [True, False], ids=["from the tasks", "through Hadoop"])
 def test_exported_books_are_the_ingested_bytes(spark, ingested, tmp_path, monkeypatch, mounted):
     monkeypatch.setattr(filesystem, "is_mounted", lambda *_: mounted)
+    monkeypatch.setattr(texts, "CHUNK_LINES", 100)
     report = export_books(*ingested, BookFolder(spark, str(tmp_path / "out"), whole_file_bytes=10_000))
     written = [(file.parent.name, file.read_bytes()) for file in (tmp_path / "out").glob("*/part-*")]
     assert sorted(written) == sorted((f"book={name}", data) for name, data in BOOKS.items())

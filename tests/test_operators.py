@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bookmill.operators import texts
 from bookmill.operators.components import connected_components
-from bookmill.operators.digest import digest_lines
 from bookmill.operators.joins import fan_out, lookup
 from bookmill.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, first, following, place, previous, running_sum
 from bookmill.plans.duplicates.similar import similar_arrivals
@@ -86,7 +86,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     assert {frozenset(nodes) for _, nodes in found} == set(expected.values())
 
 
-def test_long_groups_are_digested_in_chunks_to_the_same_value(spark):
+def test_long_groups_are_digested_in_chunks_to_the_same_value(spark, monkeypatch):
     positions = {"long": [-(2**31), *range(-40, 200, 3), 2**31 - 1], "also long": list(range(30)), "short": [2, 10]}
     rows = [(key, position, f"é{position}") for key, numbers in positions.items() for position in numbers]
     expected = [
@@ -94,7 +94,9 @@ def test_long_groups_are_digested_in_chunks_to_the_same_value(spark):
         for key, numbers in sorted(positions.items())
     ]
     lines = spark.createDataFrame(rows[::-1], "key string, position int, line string")
-    assert tuples(digest_lines(lines, "key", chunk_lines=8)) == tuples(digest_lines(lines, "key")) == expected
+    assert tuples(texts.digest_lines(lines, "key")) == expected
+    monkeypatch.setattr(texts, "CHUNK_LINES", 8)
+    assert tuples(texts.digest_lines(lines, "key")) == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(4, 5)], ids=str)

@@ -13,7 +13,18 @@ from bookmill.streaming.entries import DUPLICATE_ALERTS, start_duplicate_alerts,
 from bookmill.streaming.exchange import EXCHANGE_TOTALS, LAUNCH_ALERTS, start_exchange_totals, start_launch_alerts
 from bookmill.streaming.ingest import restart_drill
 from bookmill.streaming.runner import StreamRun, replay, stream_folder
-from tests.support import START, arrow_table, at, entry, exchange_of, launch, sound_book, tuples, write_data_folder
+from tests.support import (
+    START,
+    arrow_table,
+    at,
+    entry,
+    exchange_of,
+    executed_plan,
+    launch,
+    sound_book,
+    tuples,
+    write_data_folder,
+)
 
 
 class Feed:
@@ -58,6 +69,13 @@ def test_ingest_ends_the_same_wherever_it_is_stopped(spark, store, tmp_path, cap
     assert store.snapshot().version == 2
 
 
+def test_joins_inside_a_batch_run_adaptively(feed):
+    plans = []
+    launches = feed.deliver(ARRIVALS, launch(1, "a", "book"))
+    feed.run.start(launches, lambda batch: plans.append(executed_plan(batch.distinct()))).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_late_write_undoes_no_newer_one(store, feed):
     for write_id in (5, 3):
         rows = (entry("a", 1, write_id=write_id), entry("a", write_id, write_id=write_id + 1))
