@@ -30,7 +30,7 @@ EXIT_CODES = {"ACCEPTED": 0, "FILE_FATAL": 0, "FAILED": 1, "REFUSED": 3}
 def _exchange(spark: SparkSession, args: argparse.Namespace) -> Exchange:
     if args.book_folder:
         return BookFolder(spark, args.book_folder)
-    return BookTable(read_parquet(spark, args.book_table, BOOK_FILES))
+    return BookTable(lambda: read_parquet(spark, args.book_table, BOOK_FILES))
 
 
 def _settings(args: argparse.Namespace) -> Settings:

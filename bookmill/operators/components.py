@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmill.operators.joins import lookup
-from bookmill.scratch import materialize, materialize_counted, temporary_folder
+from bookmill.scratch import materialize, temporary_folder
 
 
 def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
@@ -24,10 +24,7 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
         numbered = materialize(nodes.withColumn("label", F.monotonically_increasing_id()), work)
         labels = numbered.selectExpr(f"{key} AS node", "label")
         passes = []
-        while True:
-            edges, remaining = materialize_counted(_contract(edges, labels), work)
-            if not remaining:
-                break
+        while not (edges := materialize(_contract(edges, labels), work)).isEmpty():
             labels = materialize(_elect(edges, seed=len(passes)), work)
             passes.append(labels)
 

@@ -46,7 +46,10 @@ def enforce_row_checks(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(guarded, F.when(is_valid(table), F.col(guarded)).otherwise(refusal))
 
 
-def enforce_unique_key(rows: DataFrame, table: Table) -> None:
-    repeated = rows.groupBy(*table.key).count().where("count > 1").select(*table.key).take(1)
+def count_unique(rows: DataFrame, table: Table) -> int:
+    """The number of rows, which must all differ in the table's key."""
+    by_key = rows.groupBy(*table.key).count()
+    keys, repeated = by_key.selectExpr("count(*)", "count_if(count > 1)").collect()[0]
     if repeated:
-        raise ConstraintViolation(f"several rows of {table.name} have the key {tuple(repeated[0])}")
+        raise ConstraintViolation(f"{repeated} keys of {table.name} have several rows")
+    return keys

@@ -13,7 +13,7 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over many tasks.
+    """An equi-join in which adaptive execution can always split a hot key of `rows` over many tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. Joining rows to their own aggregate, or grouping on the key afterwards, breaks these

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookmill.functions import ColumnOrName
-from bookmill.scratch import materialize_counted
+from bookmill.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.bookmill.minSliceRows"
 _DEFAULT_SLICE_ROWS = 25_000
@@ -112,13 +112,13 @@ class OrderedGroups:
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(slices * stride / total, seed=1)
-        cuts, large_groups = materialize_counted(
+        cuts = materialize(
             sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
             .where(f"_rank % {stride} = 0")
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
         )
-        return cls(keys, order, cuts, slices.bit_length()) if large_groups else cls(keys, order)
+        return cls(keys, order) if cuts.isEmpty() else cls(keys, order, cuts, slices.bit_length())
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one new column per measure."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmill.operators.joins import lookup
-from bookmill.scratch import materialize_counted
+from bookmill.scratch import materialize
 
 CHUNK_LINES = 16_384
 
@@ -36,8 +36,8 @@ def assemble(lines: DataFrame, key: str, charset: str) -> Texts:
     joined = F.expr(
         rf"encode(array_join(sort_array(collect_list(struct(position, line))).line, '\n'), '{charset}') AS bytes"
     )
-    long_keys, any_long = materialize_counted(lines.groupBy(key).count().where(f"count > {CHUNK_LINES}").select(key))
-    if not any_long:
+    long_keys = materialize(lines.groupBy(key).count().where(f"count > {CHUNK_LINES}").select(key))
+    if long_keys.isEmpty():
         return Texts(lines.groupBy(key).agg(joined), None)
     chunks = lookup(lines, long_keys, key, "left_semi").groupBy(key, F.expr(f"position DIV {CHUNK_LINES} AS chunk"))
     return Texts(

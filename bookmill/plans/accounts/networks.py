@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookmill.operators.components import connected_components
 from bookmill.operators.joins import lookup
 from bookmill.schemas import TX_ENTRY
-from bookmill.scratch import materialize, materialize_counted
+from bookmill.scratch import materialize
 from bookmill.sources.tables import read_table
 
 _HAS_BOTH_ACCOUNTS = "debtor_account != '' AND creditor_account != ''"
@@ -45,19 +45,19 @@ def trace_onward(transfers: DataFrame, source: str | None) -> DataFrame:
     """
     payers = transfers.selectExpr("debtor_account AS creditor_account").distinct()
     relays = materialize(lookup(transfers, payers, "creditor_account", "left_semi").distinct())
-    visits, known = materialize_counted(
+    visits = materialize(
         transfers.where(F.col("debtor_account") == source)
         .groupBy(F.expr("debtor_account AS account"))
         .agg(F.expr("0 AS hops"), F.expr("min(created_at) AS reached_at"))
     )
     for hops in count():
-        offers = _one_hop_on(visits.where(F.col("hops") == hops), relays)
-        earliest = visits.groupBy("account").agg(F.expr("min(reached_at) AS earliest"))
-        improving = offers.join(earliest, "account", "left").where("earliest IS NULL OR reached_at < earliest")
-        visits, total = materialize_counted(visits.unionByName(improving.drop("earliest")).hint("rebalance"))
-        if total == known:
+        frontier = visits.where(F.col("hops") == hops)
+        if frontier.isEmpty():
             break
-        known = total
+        earliest = visits.groupBy("account").agg(F.expr("min(reached_at) AS earliest"))
+        offers = _one_hop_on(frontier, relays).join(earliest, "account", "left")
+        improving = offers.where("earliest IS NULL OR reached_at < earliest").drop("earliest")
+        visits = materialize(visits.unionByName(improving).hint("rebalance"))
     return (
         _one_hop_on(visits, transfers)
         .where(F.col("account") != source)

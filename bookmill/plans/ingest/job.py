@@ -40,7 +40,7 @@ class JudgedBatch:
         named = launches.withColumn("job_name", outcome_name("launch_id"))
         self.settings = settings
         self.keys = WantedKeys(named.select("arrival_id", "input_file", "job_name"))
-        self.books = exchange.open(self.keys)
+        self.books = exchange.open(self.keys, work_folder)
         self.verdicts = materialize(judge(named, self.books.profiles(), settings), work_folder)
 
     def stored(self, snapshot: Snapshot, table: Table) -> DataFrame:

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bookmill.filesystem import OwnFolder
 
@@ -52,13 +51,6 @@ def session_path(spark: SparkSession) -> str:
     return f"{_session_folder(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write rows as Parquet to a path that must not exist yet, and return how many there were."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-    return written.get["rows"]
-
-
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return the written table."""
     rows.write.parquet(path)
@@ -71,15 +63,4 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Later stages read only the columns they need, and Spark plans their joins from the table's real size.
     Without `folder`, the table lasts until the application ends.
     """
-    return write_and_read(rows, _table_path(rows.sparkSession, folder))
-
-
-def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows, which the write counts at no extra cost."""
-    path = _table_path(rows.sparkSession, folder)
-    count = write_counted(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
-
-
-def _table_path(spark: SparkSession, folder: str | None) -> str:
-    return f"{folder}/{uuid.uuid4().hex}" if folder else session_path(spark)
+    return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}" if folder else session_path(rows.sparkSession))

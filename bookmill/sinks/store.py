@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookmill import filesystem
-from bookmill.operators.constraints import enforce_row_checks, enforce_unique_key
+from bookmill.operators.constraints import count_unique, enforce_row_checks
 from bookmill.schemas import Table
-from bookmill.scratch import write_counted
+from bookmill.scratch import write_and_read
 from bookmill.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -157,12 +157,13 @@ class Store:
         """Write each table's rows as a layer that no commit lists yet. No rows make no layer."""
 
         def write(table: Table) -> Layers:
-            layer, given, constrained = uuid.uuid4().hex, changes[table], checked and table.required
+            layer, given = uuid.uuid4().hex, changes[table]
             path = f"{self.root}/{table.name}/{layer}"
             rows = table.conform(given() if callable(given) else given)
-            count = write_counted(enforce_row_checks(rows, table) if constrained else rows, path)
-            if constrained and count > 1:
-                enforce_unique_key(self.spark.read.schema(table.ddl).parquet(path), table)
+            if checked and table.required:
+                count = count_unique(write_and_read(enforce_row_checks(rows, table), path), table)
+            else:
+                count = write_and_read(rows, path).count()
             return {layer: count} if count else {}
 
         return dict(zip(changes, side_by_side(self.spark, write, changes)))

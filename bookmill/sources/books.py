@@ -1,5 +1,6 @@
 """Where books come from: a table with one book per row, or a folder with one book per file."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -79,20 +80,24 @@ def _has_few_tasks(scan: DataFrame) -> bool:
 class Exchange(Protocol):
     """The place where clients drop their books."""
 
-    def open(self, wanted: WantedKeys | None = None) -> Books:
-        """The books that are there now: all, or at least those whose `input_file` is wanted."""
+    def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
+        """The books that are there now: all, or at least those whose `input_file` is wanted.
+
+        They must not change while they are in use. Working tables, if any are needed, go to `work_folder`.
+        """
 
 
 @dataclass(frozen=True)
 class BookTable:
-    """Books kept as rows of `input_file` and `content`."""
+    """Books kept as rows of `input_file` and `content`. `read` is called for each batch, to see new rows."""
 
-    files: DataFrame
+    read: Callable[[], DataFrame]
 
-    def open(self, wanted: WantedKeys | None = None) -> Books:
+    def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
+        files = self.read()
         if wanted and wanted.are_few:
-            return Books(wanted.narrow(self.files, "input_file"), concentrated=True)
-        return Books(self.files, concentrated=_has_few_tasks(self.files))
+            return Books(wanted.narrow(files, "input_file"), concentrated=True)
+        return Books(files, concentrated=_has_few_tasks(files))
 
 
 @dataclass(frozen=True)
@@ -111,7 +116,7 @@ class BookFolder:
     whole_file_bytes: int = 32 * 1024 * 1024
     direct_paths: int = 1000
 
-    def open(self, wanted: WantedKeys | None = None) -> Books:
+    def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
         paths = self._paths(wanted)
         if not paths:
             return Books(BOOK_FILES.empty(self.spark))
@@ -120,7 +125,7 @@ class BookFolder:
         files = scan.select(self._name("_metadata.file_path"), "length", "content")
         is_large = F.col("length") > self.whole_file_bytes
         whole = files.where(~is_large).drop("length").unionByName(self._empty_files(scan, files))
-        split = self._read_in_ranges(paths) if files.where(is_large).count() else None
+        split = self._read_in_ranges(paths, work_folder) if files.where(is_large).count() else None
         return Books(whole, split, concentrated=_has_few_tasks(scan))
 
     def _reader(self) -> DataFrameReader:
@@ -146,7 +151,7 @@ class BookFolder:
         unscanned = listed.select(self._name("uri")).join(files.select("input_file"), "input_file", "left_anti")
         return unscanned.withColumn("content", F.lit(b""))
 
-    def _read_in_ranges(self, paths: list[str]) -> DataFrame:
+    def _read_in_ranges(self, paths: list[str], work_folder: str | None) -> DataFrame:
         """The pieces of the large files. They are written down once, so that every later step sees the same cuts."""
         with batched_listing(self.spark):
             text = self._reader().option("lineSep", "\n").text(paths)
@@ -161,7 +166,8 @@ class BookFolder:
             records.groupBy("uri", "file_size", "range_start", F.expr(f"position DIV {PIECE_RECORDS} AS piece"))
             .agg(F.expr("sort_array(collect_list(struct(position, line))).line AS lines"))
             .select(self._name("uri"), "file_size", "range_start", "piece", "lines")
-            .selectExpr("*", f"{bytes_of('lines')} AS bytes")
+            .selectExpr("*", f"{bytes_of('lines')} AS bytes"),
+            work_folder,
         )
         restored = _restore_byte_order_marks(pieces).select("input_file", "range_start", "piece", "lines")
         return number_pieces(restored, OrderedGroups.sized_for(pieces, ["input_file"], ["range_start", "piece"]))

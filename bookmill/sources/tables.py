@@ -35,7 +35,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_exchange(spark: SparkSession, data_dir: str) -> BookTable:
-    return BookTable(read_table(spark, data_dir, BOOK_FILES))
+    return BookTable(lambda: read_table(spark, data_dir, BOOK_FILES))
 
 
 def read_books(spark: SparkSession, data_dir: str) -> Books:

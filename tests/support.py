@@ -139,7 +139,7 @@ def frame(spark, table: schemas.Table, rows: list[dict]):
 
 def exchange_of(spark, books: dict[str, bytes]) -> BookTable:
     rows = [{"input_file": name, "content": data} for name, data in books.items()]
-    return BookTable(frame(spark, schemas.BOOK_FILES, rows))
+    return BookTable(lambda: frame(spark, schemas.BOOK_FILES, rows))
 
 
 def write_files(root: Path, books: dict[str, bytes]) -> str:
