@@ -81,6 +81,7 @@ _AUDIT = {"version": "bigint", "created_at": "timestamp", "updated_at": "timesta
 # The last launch and the last staged write that wrote an entry. Imported tables may lack both.
 ENTRY_LINEAGE = {"launch_id": "bigint", "write_id": "bigint"}
 
+# The two stored tables, with the required columns and text widths that their consumers rely on.
 TX_HEADER = Table(
     "tx_header",
     {"id": "string", "arrival_id": "string", **HEADER_VALUES, **_AUDIT},
