@@ -13,6 +13,7 @@ from bookmill.plans.ingest.job import JOB_TABLES, ingest, ingest_one
 from bookmill.plans.ingest.loads import STORED_TABLES
 from bookmill.plans.ingest.recovery import resume
 from bookmill.plans.ingest.staged import apply_writes
+from bookmill.plans.stored.maintenance import repair
 from bookmill.schemas import ARRIVALS, BOOK_FILES, LAUNCH_LOG, STAGED_ENTRIES
 from bookmill.session import build_session
 from bookmill.settings import DEFAULTS, Settings
@@ -87,6 +88,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     Store(spark, args.store).load({table: read_table(spark, args.data, table) for table in STORED_TABLES})
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the stored hashes again and, with --amount-scale, the stored amounts."""
+    repair(Store(spark, args.store), None if args.amount_scale is None else Settings(args.amount_scale))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rewrite each table of the ingest job as a single layer. The exit code is 1 if another job interfered."""
     store = Store(spark, args.store)
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--strict", action="store_true", help="write nothing if any row breaks a constraint")
 
     command("adopt", _adopt, stored).add_argument("--data", required=True, help="data folder")
+    command("repair", _repair, stored).add_argument("--amount-scale", type=int, help="decimals of a raw amount")
     command("compact", _compact, stored)
 
     listing = "\n".join(f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in REPORTS.items())

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookmill.operators.distinct import count_in_blocks
 from bookmill.schemas import Table
 
 
@@ -48,8 +49,12 @@ def enforce_row_checks(rows: DataFrame, table: Table) -> DataFrame:
 
 def count_unique(rows: DataFrame, table: Table) -> int:
     """The number of rows, which must all differ in the table's key."""
-    by_key = rows.groupBy(*table.key).count()
-    keys, repeated = by_key.selectExpr("count(*)", "count_if(count > 1)").collect()[0]
-    if repeated:
-        raise ConstraintViolation(f"{repeated} keys of {table.name} have several rows")
-    return keys
+    *others, last = table.key
+    if table.columns[last] == "int":
+        blocks = count_in_blocks(rows, others, last)
+    else:
+        blocks = rows.groupBy(*table.key).agg(F.expr("count(*) AS rows"), F.expr("1 AS numbers"))
+    total, keys = blocks.selectExpr("ifnull(sum(rows), 0)", "ifnull(sum(numbers), 0)").collect()[0]
+    if total != keys:
+        raise ConstraintViolation(f"some keys of {table.name} have several rows: {total} rows for {keys} keys")
+    return total

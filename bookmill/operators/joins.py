@@ -1,4 +1,4 @@
-"""Joins that stay balanced under hot keys and broadcast only what has been measured."""
+"""Joins that stay balanced under hot keys."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from bookmill.session import shuffle_partitions
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
 _KEY_HASH = "_key_hash"
 
 
@@ -44,28 +42,3 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, spread_by: str, shar
     # A stated number of partitions keeps Spark from merging the small inputs back into a few tasks.
     spread = copies.repartition(shuffle_partitions(rows.sparkSession), key, "_share")
     return spread.join(dealt, [key, "_share"]).drop("_share")
-
-
-class WantedKeys:
-    """The text keys that a batch touches, measured once, so that a small batch can work against huge tables."""
-
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
-        row_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)})) + {_ROW_OVERHEAD_BYTES}"
-        self.rows, size = keys.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").collect()[0]
-        self.are_few = size <= BROADCAST_BYTES
-
-    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """Drop the rows with other keys if the wanted ones fit a broadcast; otherwise keep all rows.
-
-        This only saves shuffling, so the real join must still follow.
-        """
-        if not self.are_few:
-            return rows
-        return rows.join(F.broadcast(self._keys.select(key)), key, "left_semi")
-
-    def listed(self, key: str, at_most: int) -> list[str] | None:
-        """The distinct non-null values of a key, or None if the batch has more than `at_most` rows."""
-        if self.rows > at_most:
-            return None
-        return sorted({value for (value,) in self._keys.select(key).collect() if value is not None})

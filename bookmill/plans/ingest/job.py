@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bookmill.functions.clock import instant
 from bookmill.functions.identity import outcome_name
-from bookmill.operators.joins import WantedKeys, lookup
+from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import parse_entries
 from bookmill.operators.upsert import upsert
 from bookmill.operators.validation import judge
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans.ingest import steps
 from bookmill.schemas import (
     ARRIVALS,
@@ -65,7 +66,7 @@ class JudgedBatch:
         plans = {
             TX_ENTRY: entries,
             TX_HEADER: headers,
-            JOB_RUNS: lambda: steps.run_records(launches, snapshot.read(JOB_RUNS), now),
+            JOB_RUNS: lambda: steps.run_records(launches, snapshot.read_unmerged(JOB_RUNS), now),
             OUTCOMES: lambda: steps.new_outcomes(launches, self.stored(snapshot, OUTCOMES), now),
             LAUNCH_LOG: lambda: steps.logged_launches(launches),
         }
@@ -77,8 +78,8 @@ class JudgedBatch:
         Run ids and outcome names are shared among all arrivals, so those two tables are always planned again.
         """
         by_arrival = (TX_ENTRY, TX_HEADER, LAUNCH_LOG)
-        touched = reduce(DataFrame.union, (others.read(t).select("arrival_id") for t in (*by_arrival, JOB_RUNS)))
-        shared = lookup(self.verdicts, touched.distinct(), "arrival_id", "left_semi")
+        touched = (others.read_unmerged(table).select("arrival_id") for table in (*by_arrival, JOB_RUNS))
+        shared = lookup(self.verdicts, reduce(DataFrame.union, touched).distinct(), "arrival_id", "left_semi")
         return by_arrival if shared.isEmpty() else ()
 
 

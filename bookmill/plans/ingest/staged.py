@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from bookmill.functions.clock import instant
 from bookmill.functions.compare import differences
 from bookmill.operators.constraints import Check, ConstraintViolation, is_valid, row_checks, violations
-from bookmill.operators.joins import WantedKeys, lookup
+from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups, previous
 from bookmill.operators.upsert import latest_per_key, upsert
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans import working_store
 from bookmill.schemas import ENTRY_VALUES, STAGED_ENTRIES, TOTAL, TX_ENTRY, Table
 from bookmill.sinks.store import Changes, Snapshot, Store

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookmill.operators.distinct import count_in_blocks
 from bookmill.operators.ordered import OrderedGroups, previous
 from bookmill.plans.stored.entries import IS_DECLARED, with_header
 from bookmill.schemas import TX_ENTRY, TX_HEADER
@@ -13,17 +14,16 @@ _VERSION_WITH_MANDATES = 3
 
 def reconcile_counts(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per arrival in either table, with the sequences that it lacks and those it has too many."""
+    marked = with_header(entries, headers, "tx_count", how="left").selectExpr("*", f"{IS_DECLARED} AS declared")
     counted = (
-        with_header(entries, headers, "tx_count", how="left")
-        .groupBy("arrival_id", "sequence", F.expr(f"{IS_DECLARED} AS declared"))
-        .count()
+        count_in_blocks(marked, ["arrival_id", "declared"], "sequence")
         .groupBy("arrival_id")
         .agg(
-            F.expr("sum(count) AS entries"),
-            F.expr("count(*) AS distinct_sequences"),
-            F.expr("max(sequence) AS max_sequence"),
-            F.expr("count_if(declared) AS filled"),
-            F.expr("sum(count) FILTER (WHERE NOT declared) AS undeclared"),
+            F.expr("sum(rows) AS entries"),
+            F.expr("sum(numbers) AS distinct_sequences"),
+            F.expr("max(greatest) AS max_sequence"),
+            F.expr("sum(numbers) FILTER (WHERE declared) AS filled"),
+            F.expr("sum(rows) FILTER (WHERE NOT declared) AS undeclared"),
         )
     )
     state = """CASE

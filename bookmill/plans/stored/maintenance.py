@@ -9,6 +9,7 @@ from bookmill.functions.text import strip
 from bookmill.schemas import TX_ENTRY
 from bookmill.scratch import new_folder
 from bookmill.settings import DEFAULTS, Settings
+from bookmill.sinks.store import Changes, Snapshot, Store
 from bookmill.sources.tables import read_as_written, read_table
 
 _PLAUSIBLE_SCALES = range(5)
@@ -43,6 +44,17 @@ def rehashed(entries: DataFrame) -> DataFrame:
     return entries.withColumn("content_hash", content_hash(*values))
 
 
+def repair(store: Store, settings: Settings | None = None) -> None:
+    """Bring a store's hashes up to date and, given `settings`, its amounts too. Only changed rows are written."""
+
+    def plan(snapshot: Snapshot) -> Changes:
+        entries = rehashed(snapshot.read(TX_ENTRY).selectExpr("*", "struct(amount, content_hash) AS old"))
+        repaired = rescaled(entries, settings) if settings else entries
+        return {TX_ENTRY: repaired.where("old != struct(amount, content_hash)")}
+
+    store.transact(plan)
+
+
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that each stored amount equals its raw digits at scale 2, and explain those that do not."""
     return wrong_amounts(read_table(spark, data_dir, TX_ENTRY))

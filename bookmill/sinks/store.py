@@ -58,6 +58,10 @@ class Snapshot:
         }
         return replace(self, tables=added)
 
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """A table's rows, replaced ones included. This is cheaper where only the keys matter."""
+        return self.read(replace(table, key=()))
+
     def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """A table's current rows. `narrow` may drop rows by their key, and does so before layers are merged."""
 
@@ -153,6 +157,12 @@ class Store:
             return False
         return self._commit(latest, {table: dict(layers[:start]) | merged | dict(current[len(layers) :])})
 
+    def unlisted_layers(self, table: Table) -> list[str]:
+        """The folders that were merged away or never committed. Old ones, which no running job uses, may go."""
+        folders = filesystem.matching(self.spark, f"{self.root}/{table.name}/*")
+        listed = self.snapshot().layers(table)
+        return [folder for folder in folders if folder.rpartition("/")[2] not in listed]
+
     def _stage(self, changes: Changes, checked: bool = True) -> dict[Table, Layers]:
         """Write each table's rows as a layer that no commit lists yet. No rows make no layer."""
 

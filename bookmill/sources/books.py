@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bookmill import filesystem
 from bookmill.layouts import CHARSET
-from bookmill.operators.joins import WantedKeys, lookup
+from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.pieces import (
     BOOK_PROFILE,
@@ -22,6 +22,7 @@ from bookmill.operators.pieces import (
     profile_pieces,
     whole_pieces,
 )
+from bookmill.operators.wanted import WantedKeys
 from bookmill.schemas import BOOK_FILES
 from bookmill.scratch import materialize
 from bookmill.session import batched_listing
@@ -104,17 +105,16 @@ class BookTable:
 class BookFolder:
     """Books kept as files at any depth under `root`, named by their path from there.
 
-    Spark does not see files or folders whose name starts with a dot or an underscore.
+    A small batch opens its files by path and does not list the folder. Spark does not see files or folders
+    whose name starts with a dot or an underscore.
 
     Attributes:
         whole_file_bytes: a file above this size is read by many tasks, one byte range each.
-        direct_paths: a batch of up to this many launches opens its files by path and does not list the folder.
     """
 
     spark: SparkSession
     root: str
     whole_file_bytes: int = 32 * 1024 * 1024
-    direct_paths: int = 1000
 
     def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
         paths = self._paths(wanted)
@@ -132,7 +132,7 @@ class BookFolder:
         return self.spark.read.option("recursiveFileLookup", True)
 
     def _paths(self, wanted: WantedKeys | None) -> list[str]:
-        names = wanted.listed("input_file", self.direct_paths) if wanted else None
+        names = wanted.listed("input_file") if wanted else None
         if names is None:
             return [filesystem.literal(self.root)]
         inside = (f"{self.root}/{name}" for name in names if ".." not in name.split("/"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookmill.operators.joins import WantedKeys
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans.exchange.catalogue import scan_folder, scan_records
 from bookmill.plans.ingest.job import ingest
 from bookmill.schemas import ARRIVALS, LAUNCH_LOG, TX_ENTRY

@@ -44,11 +44,13 @@ def test_a_store_from_adoption_to_report(spark, store, loading, tmp_path):
         ["stream", *loading, "--launches", str(tmp_path / "queue"), "--checkpoint", str(tmp_path / "checkpoint")],
         ["resume", *loading],
         ["apply-writes", "--store", store.root, "--writes", f"{data}/staged_entries.parquet", "--strict"],
+        ["repair", "--store", store.root, "--amount-scale", "1"],
         ["compact", "--store", store.root],
         ["report", "entry_count_reconciliation", "--data", store.root, "--out", str(tmp_path / "report")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert len(store.snapshot().layers(TX_ENTRY)) == 1
+    assert set(tuples(store.read(TX_ENTRY).selectExpr("amount", "length(content_hash) AS n"))) == {(10, 64), (20, 64)}
     counts = dict(tuples(spark.read.parquet(str(tmp_path / "report")), "arrival_id", "entries"))
     assert counts == {"adopted": 1, "queued": 2, "resumed": 2, "staged": 1, "streamed": 2}
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from bookmill.operators import joins
+from bookmill.operators import wanted
 from bookmill.operators.constraints import ConstraintViolation
 from bookmill.plans.ingest.job import JOB_TABLES, ingest, ingest_one
 from bookmill.plans.ingest.recovery import reprocess, resume
@@ -118,8 +118,9 @@ def test_reports_read_the_store_as_a_data_folder(spark, loaded):
     assert Counter(handed_on) == {("a",): 2, ("b",): 3, ("d",): 1}
 
 
-def test_batches_too_large_to_broadcast_end_the_same(loaded, exchange, store, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("limit", ["LISTED_ROWS", "BROADCAST_BYTES"])
+def test_batches_beyond_each_size_limit_end_the_same(loaded, exchange, store, monkeypatch, limit):
+    monkeypatch.setattr(wanted, limit, 0)
     run(store, exchange, *QUEUE[:2])
     run(store, exchange, *QUEUE[2:])
     assert contents(store, [LAUNCH_LOG]) == contents(loaded, [LAUNCH_LOG])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bookmill.operators import texts
 from bookmill.operators.components import connected_components
+from bookmill.operators.distinct import count_in_blocks
 from bookmill.operators.joins import fan_out, lookup
 from bookmill.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, first, following, place, previous, running_sum
 from bookmill.plans.duplicates.similar import similar_arrivals
@@ -72,6 +73,13 @@ def test_fan_out_is_an_inner_join_spread_over_tasks(spark):
     assert largest_task_share(joined) < 0.5
 
 
+def test_blocks_count_each_number_once(spark):
+    numbers = [*range(-70, 200), 63, 64, -1, -(2**31), 2**31 - 1, 2**31 - 1]
+    rows = spark.createDataFrame([("a", n) for n in numbers] + [("b", 63)], "key string, n int")
+    counted = count_in_blocks(rows, ["key"], "n").groupBy("key").agg(F.sum("rows"), F.sum("numbers"), F.max("greatest"))
+    assert tuples(counted) == [("a", len(numbers), len(set(numbers)), 2**31 - 1), ("b", 1, 1, 63)]
+
+
 def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     pick = random.Random(3).randrange
     edges = [(n, n + 1) for n in range(700)] + [(1000, n) for n in range(1000, 1600)]

@@ -6,6 +6,7 @@ import pytest
 
 from bookmill.catalog import REPORTS
 from bookmill.operators.parsing import entries_of
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans.exchange.catalogue import scan_records
 from bookmill.schemas import BOOK_FILES
 from bookmill.sources.books import Books
@@ -41,5 +42,13 @@ def test_the_duplicate_scan_reads_three_columns_and_shuffles_once(spark, sample_
     assert plan.count("Exchange") == 1
 
 
+def test_the_keys_of_a_small_batch_reach_the_scan(spark, sample_dir):
+    files = read_table(spark, sample_dir, BOOK_FILES)
+    wanted = WantedKeys(files.select("input_file").orderBy("input_file").limit(20))
+    narrowed = wanted.narrow(files, "input_file")
+    assert "PushedFilters: [In(input_file" in executed_plan(narrowed)
+    assert narrowed.count() == 20
+
+
 def test_top_creditors_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(REPORTS["top_creditors"](spark, sample_dir)))

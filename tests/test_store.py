@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from bookmill.operators.constraints import ConstraintViolation
-from bookmill.schemas import Table
+from bookmill.schemas import TX_ENTRY, Table
 from bookmill.scratch import materialize, shared_root, temporary_folder
 from bookmill.session import side_by_side
 from bookmill.sinks.store import WriteConflict
-from tests.support import frame, tuples
+from tests.support import entry, frame, tuples
 
 BALANCES = Table(
     "balances", {"name": "string", "cents": "bigint"}, key=("name",), required=("name",), widths={"name": 3}
@@ -42,7 +42,9 @@ def test_compaction_bounds_the_layers_and_changes_no_row(spark, store):
     expected = [*((str(n), n) for n in range(6)), ("all", 5)]
     assert tuples(store.read(BALANCES)) == expected
     assert store.read(NOTES).count() == 12
+    merged_away = {*store.snapshot().layers(BALANCES), *(Path(path).name for path in store.unlisted_layers(BALANCES))}
     assert store.compact(BALANCES)
+    assert {Path(path).name for path in store.unlisted_layers(BALANCES)} == merged_away
     assert len(store.snapshot().layers(BALANCES)) == 1
     assert tuples(store.read(BALANCES)) == expected
 
@@ -71,6 +73,11 @@ def test_a_broken_constraint_stops_the_write_to_every_table(spark, store, rows,
     assert store.read(NOTES).isEmpty() and store.read(BALANCES).isEmpty()
 
 
+def test_an_entry_cannot_be_written_twice_in_one_commit(spark, store):
+    with pytest.raises(ConstraintViolation, match="3 rows for 2 keys"):
+        store.write({TX_ENTRY: frame(spark, TX_ENTRY, [entry("a", 1), entry("a", 65), entry("a", 1)])})
+
+
 def test_concurrent_transactions_lose_no_update(spark, store):
     store.write({BALANCES: balances(spark, ("a", 0))})
 
