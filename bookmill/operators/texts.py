@@ -28,15 +28,18 @@ class Texts(NamedTuple):
     long: DataFrame | None
 
 
-def assemble(lines: DataFrame, key: str, charset: str) -> Texts:
+def assemble(lines: DataFrame, key: str, charset: str, sizes: DataFrame) -> Texts:
     """Join each key's non-null `line` values by ascending `position`, a whole number that is unique per key.
 
     No long text is ever held whole. Many tasks sort and join its chunks, and one task only passes them on.
+
+    Args:
+        sizes: the `count` of lines per key, which can often be had more cheaply than the lines themselves.
     """
     joined = F.expr(
         rf"encode(array_join(sort_array(collect_list(struct(position, line))).line, '\n'), '{charset}') AS bytes"
     )
-    long_keys = materialize(lines.groupBy(key).count().where(f"count > {CHUNK_LINES}").select(key))
+    long_keys = materialize(sizes.where(f"count > {CHUNK_LINES}").select(key))
     if long_keys.isEmpty():
         return Texts(lines.groupBy(key).agg(joined), None)
     chunks = lookup(lines, long_keys, key, "left_semi").groupBy(key, F.expr(f"position DIV {CHUNK_LINES} AS chunk"))
@@ -57,6 +60,6 @@ def digest_lines(lines: DataFrame, key: str, charset: str = "UTF-8") -> DataFram
                 digest.update(chunk + b"\n")
             yield pa.record_batch({key: [name], "sha256": [digest.hexdigest()]})
 
-    short, long = assemble(lines, key, charset)
+    short, long = assemble(lines, key, charset, lines.groupBy(key).count())
     digests = short.selectExpr(key, "sha2(concat(bytes, X'0A'), 256) AS sha256")
     return digests if long is None else digests.union(long.mapInArrow(hash_chunks, f"{key} string, sha256 string"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookmill.functions.identity import entry_line, line_checksum
-from bookmill.functions.records import field, has_header, is_known_length, split_lines
-from bookmill.layouts import CHARSET, DETAIL_FIELDS, HEADER_LENGTH
+from bookmill.functions.records import field, first_line_length, has_header, is_known_length, split_lines
+from bookmill.layouts import DETAIL_FIELDS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.parsing import entries_of, parse_entries, parse_headers, readable_details
@@ -31,12 +31,15 @@ SHARED_FIELDS = (
 
 def read_in_ranges(files: DataFrame, ranges: int) -> DataFrame:
     """Cut each book into even byte ranges, each extended to the end of its last record, and read them apart."""
-    next_newline = rf"nullif(locate('\n', text, int(size * n DIV {ranges}) + 1), 0)"
-    ends = f"transform(sequence(0, {ranges}), n -> if(n = 0 OR text = '', 0, ifnull({next_newline}, size))) AS ends"
+    size = F.octet_length("content").cast("bigint")
+
+    def end_of_range(n: int) -> Column:
+        even_cut = F.floor(size * n / ranges)
+        return even_cut + first_line_length(F.substr("content", even_cut + 1)) + 1
+
     range_bytes = f"transform(sequence(1, {ranges}), n -> substring(content, ends[n - 1] + 1, ends[n] - ends[n - 1]))"
     pieces = (
-        files.selectExpr("*", "bigint(length(content)) AS size", f"decode(content, '{CHARSET}') AS text")
-        .selectExpr("*", ends)
+        files.withColumn("ends", F.array(F.lit(0), *map(end_of_range, range(1, ranges)), size))
         .selectExpr("input_file", f"posexplode({range_bytes}) AS (range, content)")
         .select("input_file", "range", split_lines("content").alias("lines"))
     )

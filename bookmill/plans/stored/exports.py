@@ -13,7 +13,7 @@ from bookmill.operators.validation import IS_ACCEPTED, apply_rules
 from bookmill.plans.stored.entries import with_header
 from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
 from bookmill.scratch import materialize, new_folder, write_and_read
-from bookmill.sinks.books import book_of_file, render_books, write_books
+from bookmill.sinks.books import book_of_file, write_books
 from bookmill.sinks.editions import publish_partitions, read_published
 from bookmill.sources.books import BookFolder, Books
 from bookmill.sources.tables import read_table, read_tables
@@ -27,7 +27,7 @@ def _book_names(headers: DataFrame) -> DataFrame:
 
 def export_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> DataFrame:
     """Write one book per header into a new folder, and describe the files."""
-    files = write_books(render_books(headers, entries), target).join(_book_names(headers), "book")
+    files = write_books(headers, entries, target).join(_book_names(headers), "book")
     return files.selectExpr("arrival_id", "records", "size_bytes", "sha256 AS file_sha256")
 
 
@@ -97,7 +97,7 @@ def export_reload_check(spark: SparkSession, data_dir: str, folder: str | None =
     """Export the stored arrivals and read the files back in, to learn which of them the export could restore."""
     headers, entries = read_tables(spark, data_dir, TX_HEADER, TX_ENTRY)
     target = BookFolder(spark, folder or new_folder(spark, "books"))
-    write_books(render_books(headers, entries), target)
+    write_books(headers, entries, target)
     return check_reload(headers, entries, target.open())
 
 

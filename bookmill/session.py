@@ -18,6 +18,8 @@ _DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     # One ingest batch generates more classes than the default cache holds, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row may be a whole book, so fewer rows than usual fill a batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

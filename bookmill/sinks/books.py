@@ -68,14 +68,16 @@ def book_of_file(input_file: str) -> Column:
     return F.regexp_extract(input_file, "book=([^/]+)", 1).alias("book")
 
 
-def write_books(lines: DataFrame, target: BookFolder) -> DataFrame:
-    """Write one file per arrival into a new folder, under `book=<name>/`, and read them back.
+def write_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> DataFrame:
+    """Write one file per header into a new folder, under `book=<name>/`, and read them back.
 
     The result has one row per file, with `book`, `records`, `size_bytes` and `sha256`.
     """
     spark = target.spark
     filesystem.create_folder(spark, target.root)
-    texts = assemble(lines.withColumn("book", folder_name("arrival_id")), "book", CHARSET)
+    book = folder_name("arrival_id").alias("book")
+    sizes = entries.groupBy("arrival_id").count().select(book, F.expr("count + 1 AS count"))
+    texts = assemble(render_books(headers, entries).select(book, "position", "line"), "book", CHARSET, sizes)
     parts = [chunks for chunks in texts if chunks is not None]
     if filesystem.is_mounted(spark, target.root):
         folder = filesystem.absolute_path(spark, target.root)

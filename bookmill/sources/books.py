@@ -50,20 +50,23 @@ class Books:
 
     def profiles(self) -> DataFrame:
         """One row per book, empty ones included, with all that validation needs."""
-        profiles = profile_pieces(whole_pieces(self.contents())).selectExpr("input_file", *BOOK_PROFILE)
+        profiles = profile_pieces(whole_pieces(self._contents())).selectExpr("input_file", *BOOK_PROFILE)
         return profiles if self.split is None else profiles.unionByName(merge_profiles(profile_pieces(self.split)))
 
     def contents(self) -> DataFrame:
-        return self.files.select("input_file", "content")
+        """Every book with its `content`, for work that needs a book in one row."""
+        if self.split is not None:
+            raise ValueError("some of the books are too large for one row")
+        return self._contents()
 
     def pieces(self) -> DataFrame:
         """All records, in pieces of bounded size."""
-        pieces = self.spread(cut_pieces(whole_pieces(self.contents())), "input_file")
+        pieces = self.spread(cut_pieces(whole_pieces(self._contents())), "input_file")
         return pieces if self.split is None else pieces.unionByName(self.split)
 
     def pieces_for(self, readers: DataFrame) -> DataFrame:
         """For each row of `readers`, the pieces of the book that its `input_file` names. No other is decoded."""
-        pieces = cut_pieces(whole_pieces(lookup(self.contents(), readers, "input_file", "inner")))
+        pieces = cut_pieces(whole_pieces(lookup(self._contents(), readers, "input_file", "inner")))
         if self.split is not None:
             pieces = pieces.unionByName(lookup(self.split, readers, "input_file", "inner"))
         return self.spread(pieces, *readers.columns)
@@ -73,6 +76,9 @@ class Books:
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         return pieces.repartition(cores, *book_key, "first_index") if self.concentrated else pieces
 
+    def _contents(self) -> DataFrame:
+        return self.files.select("input_file", "content")
+
 
 def _has_few_tasks(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= 2 * scan.sparkSession.sparkContext.defaultParallelism
