@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bookmill.functions.clock import instant
 from bookmill.functions.identity import outcome_name
+from bookmill.operators.constraints import enforce_row_checks
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import parse_entries
 from bookmill.operators.upsert import upsert
@@ -38,11 +39,12 @@ class JudgedBatch:
     """Launches whose books have been read and judged once, ready to be applied to any snapshot of a store."""
 
     def __init__(self, launches: DataFrame, exchange: Exchange, settings: Settings, work_folder: str | None = None):
-        named = launches.withColumn("job_name", outcome_name("launch_id"))
+        named = ARRIVALS.complete(launches).withColumn("job_name", outcome_name("launch_id"))
         self.settings = settings
         self.keys = WantedKeys(named.select("arrival_id", "input_file", "job_name"))
         self.books = exchange.open(self.keys, work_folder)
-        self.verdicts = materialize(judge(named, self.books.profiles(), settings), work_folder)
+        verdicts = judge(named, self.books.profiles(), settings)
+        self.verdicts = materialize(enforce_row_checks(verdicts, ARRIVALS), work_folder)
 
     def stored(self, snapshot: Snapshot, table: Table) -> DataFrame:
         """At least those rows of a table that concern this batch."""
@@ -96,7 +98,7 @@ def ingest(
     log already holds are skipped, so a batch may safely be delivered twice.
 
     Args:
-        launches: rows with the columns of `ARRIVALS`.
+        launches: rows of launch_id, arrival_id and input_file, and optionally attempt, original_name and job_name.
         tables: the tables to maintain, for a store that needs only some of them.
     """
     with temporary_folder(store.spark) as work:
@@ -131,6 +133,6 @@ def ingest_one(
         "original_name": original_name,
         "job_name": job_name,
     }
-    launch = store.spark.range(1).withColumns({**{k: F.lit(v) for k, v in given.items()}, "requested_at": instant()})
-    ingest(store, ARRIVALS.conform(launch), exchange, settings)
+    launch = store.spark.range(1).withColumns({name: F.lit(value) for name, value in given.items()})
+    ingest(store, launch, exchange, settings)
     return store.read(LAUNCH_LOG).where(F.col("launch_id") == launch_id).first()

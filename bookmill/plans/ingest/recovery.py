@@ -52,8 +52,8 @@ def resume(store: Store, exchange: Exchange, now_micros: int | None = None, sett
     if now_micros is None:
         now_micros = ledger.selectExpr("ifnull(unix_micros(max(last_updated)), 0)").collect()[0][0]
     now = instant(now_micros)
-    relaunches = interrupted_runs(ledger, now_micros).withColumns({"launch_id": F.col("run_id"), "requested_at": now})
-    batch = JudgedBatch(materialize(ARRIVALS.conform(relaunches)), exchange, settings)
+    relaunches = interrupted_runs(ledger, now_micros).withColumnRenamed("run_id", "launch_id")
+    batch = JudgedBatch(materialize(relaunches), exchange, settings)
 
     def plan(snapshot: Snapshot) -> Changes:
         runs = snapshot.read(JOB_RUNS)
@@ -72,7 +72,7 @@ def reprocess(store: Store, launches: DataFrame, exchange: Exchange, settings: S
     batch = JudgedBatch(resent, exchange, settings)
     chosen = materialize(latest_per_key(batch.verdicts.where(IS_ACCEPTED), ("arrival_id",), "launch_id"))
     store.transact(lambda snapshot: batch.changes(snapshot, chosen, (TX_ENTRY, TX_HEADER), instant()))
-    written = store.snapshot().since(before).read(TX_ENTRY)
+    written = lookup(batch.stored(store.snapshot(), TX_ENTRY), chosen, ["arrival_id", "launch_id"], "left_semi")
     return _upsert_effects(chosen, batch.stored(before, TX_HEADER), batch.stored(before, TX_ENTRY), written)
 
 

@@ -39,6 +39,11 @@ class Table:
         nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Like `conform`, but a column that is not required may be absent and is then null."""
+        absent = self.columns.keys() - {*rows.columns, *self.required}
+        return self.conform(rows.selectExpr("*", *(f"NULL AS {name}" for name in absent)))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select exactly this table's columns, in its order and with its types."""
         present = dict(rows.dtypes)
@@ -174,6 +179,7 @@ ARRIVALS = Table(
         "job_name": "string",
         "requested_at": "timestamp",
     },
+    required=("launch_id", "arrival_id"),
 )
 
 BOOK_FILES = Table(

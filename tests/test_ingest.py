@@ -2,6 +2,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from bookmill.operators import wanted
 from bookmill.operators.constraints import ConstraintViolation
@@ -127,6 +128,14 @@ def test_batches_beyond_each_size_limit_end_the_same(loaded, exchange, store, mo
     assert tuples(store.read(TX_ENTRY), "id", "e2e") == tuples(loaded.read(TX_ENTRY), "id", "e2e")
 
 
+def test_a_launch_needs_only_its_two_ids_and_a_file(spark, store, exchange):
+    minimal = "launch_id int, arrival_id string, input_file string"
+    with pytest.raises(SparkRuntimeException, match="launch_id NOT_NULL"):
+        ingest(store, spark.createDataFrame([(None, "a", "two")], minimal), exchange)
+    ingest(store, spark.createDataFrame([(1, "a", "two")], minimal), exchange)
+    assert tuples(store.read(OUTCOMES), "job_name", "verdict") == [("local-1", "BUSINESS_ACCEPTED")]
+
+
 def test_an_update_keeps_id_version_and_times(spark, store, exchange):
     store.load(
         {
