@@ -19,7 +19,8 @@ from bookmill.session import build_session
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sinks.outcomes import write_outcome_file
 from bookmill.sinks.store import Store
-from bookmill.sources.books import BookFolder, BookTable, Exchange
+from bookmill.sources.books import BookTable, Exchange
+from bookmill.sources.folder import BookFolder
 from bookmill.sources.tables import read_parquet, read_table
 from bookmill.streaming.ingest import start_ingest
 from bookmill.streaming.runner import StreamRun, stream_folder

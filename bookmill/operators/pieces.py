@@ -21,7 +21,7 @@ def _carried(pieces: DataFrame) -> list[str]:
     return [name for name in pieces.columns if name not in _PIECE_COLUMNS]
 
 
-def bytes_of(lines: str) -> str:
+def _bytes_of(lines: str) -> str:
     """SQL for the bytes that an array of records takes in its book, each with its newline."""
     return f"aggregate({lines}, 0L, (total, line) -> total + length(line) + 1)"
 
@@ -33,12 +33,18 @@ def whole_pieces(files: DataFrame) -> DataFrame:
     ).drop("content")
 
 
-def number_pieces(pieces: DataFrame, in_book_order: OrderedGroups) -> DataFrame:
-    """Place pieces of `input_file` that were read independently: each starts where those before it end."""
-    sized = pieces.selectExpr("*", "size(lines) AS records", f"{bytes_of('lines')} AS bytes")
-    placed = in_book_order.annotate(sized, end_index=running_sum("records"), end_offset=running_sum("bytes"))
+def measure_pieces(pieces: DataFrame) -> DataFrame:
+    """Add the number of `records` and of `bytes`, newlines included, that each piece takes in its book."""
+    return pieces.selectExpr("*", "size(lines) AS records", f"{_bytes_of('lines')} AS bytes")
+
+
+def place_pieces(measured: DataFrame, in_book_order: OrderedGroups) -> DataFrame:
+    """Place pieces that were read independently: each starts where those before it end."""
+    placed = in_book_order.annotate(measured, end_index=running_sum("records"), end_offset=running_sum("bytes"))
     return placed.selectExpr(
-        "input_file", "end_index - records AS first_index", "end_offset - bytes AS first_offset", "lines"
+        "* EXCEPT (records, bytes, end_index, end_offset)",
+        "end_index - records AS first_index",
+        "end_offset - bytes AS first_offset",
     )
 
 
@@ -55,7 +61,7 @@ def cut_pieces(pieces: DataFrame) -> DataFrame:
     )))"""
     return (
         pieces.selectExpr("*", parts)
-        .selectExpr("*", f"transform(slice(parts, 1, size(parts) - 1), part -> {bytes_of('part')}) AS sizes")
+        .selectExpr("*", f"transform(slice(parts, 1, size(parts) - 1), part -> {_bytes_of('part')}) AS sizes")
         .selectExpr(*_carried(pieces), placed)
     )
 

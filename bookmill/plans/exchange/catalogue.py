@@ -10,7 +10,8 @@ from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import entries_of, parse_headers
 from bookmill.operators.pieces import located_records
 from bookmill.schemas import ARRIVALS, BOOK_FILES, ENTRY_VALUES
-from bookmill.sources.books import BookFolder, Books
+from bookmill.sources.books import Books
+from bookmill.sources.folder import BookFolder
 from bookmill.sources.tables import read_books, read_table, read_tables
 
 

@@ -9,7 +9,15 @@ from bookmill.layouts import DETAIL_FIELDS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.parsing import entries_of, parse_entries, parse_headers, readable_details
-from bookmill.operators.pieces import PIECE_RECORDS, cut_pieces, number_pieces, profile_pieces, records_of, whole_pieces
+from bookmill.operators.pieces import (
+    PIECE_RECORDS,
+    cut_pieces,
+    measure_pieces,
+    place_pieces,
+    profile_pieces,
+    records_of,
+    whole_pieces,
+)
 from bookmill.operators.validation import apply_rules
 from bookmill.scratch import materialize
 from bookmill.session import shuffle_partitions
@@ -43,7 +51,7 @@ def read_in_ranges(files: DataFrame, ranges: int) -> DataFrame:
         .selectExpr("input_file", f"posexplode({range_bytes}) AS (range, content)")
         .select("input_file", "range", split_lines("content").alias("lines"))
     )
-    return number_pieces(pieces, OrderedGroups(["input_file"], ["range"]))
+    return place_pieces(measure_pieces(pieces), OrderedGroups(["input_file"], ["range"])).drop("range")
 
 
 def compare_readings(books: Books, ranges: int = 5) -> DataFrame:

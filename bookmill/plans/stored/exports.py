@@ -15,7 +15,8 @@ from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
 from bookmill.scratch import materialize, new_folder, write_and_read
 from bookmill.sinks.books import book_of_file, write_books
 from bookmill.sinks.editions import publish_partitions, read_published
-from bookmill.sources.books import BookFolder, Books
+from bookmill.sources.books import Books
+from bookmill.sources.folder import BookFolder
 from bookmill.sources.tables import read_table, read_tables
 
 _DIGEST_OF_NOTHING = hashlib.sha256().hexdigest()

@@ -20,7 +20,8 @@ from bookmill.operators.joins import lookup
 from bookmill.operators.pieces import records_of
 from bookmill.operators.texts import assemble, digest_lines
 from bookmill.scratch import materialize
-from bookmill.sources.books import BookFolder, Books
+from bookmill.sources.books import Books
+from bookmill.sources.folder import BookFolder
 
 _BEFORE_ANY_SEQUENCE = -(2**32)
 _HEADER_RECORD_TYPE = "0000"

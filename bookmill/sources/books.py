@@ -1,33 +1,14 @@
-"""Where books come from: a table with one book per row, or a folder with one book per file."""
+"""Sets of books, and the table with one book per row as their source."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from bookmill import filesystem
-from bookmill.layouts import CHARSET
 from bookmill.operators.joins import lookup
-from bookmill.operators.ordered import OrderedGroups
-from bookmill.operators.pieces import (
-    BOOK_PROFILE,
-    PIECE_RECORDS,
-    bytes_of,
-    cut_pieces,
-    merge_profiles,
-    number_pieces,
-    profile_pieces,
-    whole_pieces,
-)
+from bookmill.operators.pieces import BOOK_PROFILE, cut_pieces, merge_profiles, profile_pieces, whole_pieces
 from bookmill.operators.wanted import WantedKeys
-from bookmill.schemas import BOOK_FILES
-from bookmill.scratch import materialize
-from bookmill.session import batched_listing
-
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 @dataclass(frozen=True)
@@ -80,7 +61,7 @@ class Books:
         return self.files.select("input_file", "content")
 
 
-def _has_few_tasks(scan: DataFrame) -> bool:
+def has_few_tasks(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= 2 * scan.sparkSession.sparkContext.defaultParallelism
 
 
@@ -104,91 +85,4 @@ class BookTable:
         files = self.read()
         if wanted and wanted.are_few:
             return Books(wanted.narrow(files, "input_file"), concentrated=True)
-        return Books(files, concentrated=_has_few_tasks(files))
-
-
-@dataclass(frozen=True)
-class BookFolder:
-    """Books kept as files at any depth under `root`, named by their path from there.
-
-    A small batch opens its files by path and does not list the folder. Spark does not see files or folders
-    whose name starts with a dot or an underscore.
-
-    Attributes:
-        whole_file_bytes: a file above this size is read by many tasks, one byte range each.
-    """
-
-    spark: SparkSession
-    root: str
-    whole_file_bytes: int = 32 * 1024 * 1024
-
-    def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
-        paths = self._paths(wanted)
-        if not paths:
-            return Books(BOOK_FILES.empty(self.spark))
-        with batched_listing(self.spark):
-            scan = self._reader().format("binaryFile").load(paths)
-        files = scan.select(self._name("_metadata.file_path"), "length", "content")
-        is_large = F.col("length") > self.whole_file_bytes
-        whole = files.where(~is_large).drop("length").unionByName(self._empty_files(scan, files))
-        split = self._read_in_ranges(paths, work_folder) if files.where(is_large).count() else None
-        return Books(whole, split, concentrated=_has_few_tasks(scan))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
-
-    def _paths(self, wanted: WantedKeys | None) -> list[str]:
-        names = wanted.listed("input_file") if wanted else None
-        if names is None:
-            return [filesystem.literal(self.root)]
-        inside = (f"{self.root}/{name}" for name in names if ".." not in name.split("/"))
-        return [filesystem.literal(path) for path in inside if filesystem.is_file(self.spark, path)]
-
-    def _name(self, uri: str) -> Column:
-        """`input_file` from a file's URI, in which a plus stands for itself and all else is percent-encoded."""
-        encoded_path = F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        prefix = filesystem.absolute_path(self.spark, self.root).rstrip("/") + "/"
-        return F.substr(path, F.lit(len(prefix) + 1)).alias("input_file")
-
-    def _empty_files(self, scan: DataFrame, files: DataFrame) -> DataFrame:
-        """Spark lists an empty file but scans no row for it, while an empty book is not a missing one."""
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(scan), pa.string())}))
-        unscanned = listed.select(self._name("uri")).join(files.select("input_file"), "input_file", "left_anti")
-        return unscanned.withColumn("content", F.lit(b""))
-
-    def _read_in_ranges(self, paths: list[str], work_folder: str | None) -> DataFrame:
-        """The pieces of the large files. They are written down once, so that every later step sees the same cuts."""
-        with batched_listing(self.spark):
-            text = self._reader().option("lineSep", "\n").text(paths)
-        records = text.where(f"_metadata.file_size > {self.whole_file_bytes}").selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_block_start AS range_start",
-            "monotonically_increasing_id() AS position",
-            f"decode(binary(value), '{CHARSET}') AS line",
-        )
-        pieces = materialize(
-            records.groupBy("uri", "file_size", "range_start", F.expr(f"position DIV {PIECE_RECORDS} AS piece"))
-            .agg(F.expr("sort_array(collect_list(struct(position, line))).line AS lines"))
-            .select(self._name("uri"), "file_size", "range_start", "piece", "lines")
-            .selectExpr("*", f"{bytes_of('lines')} AS bytes"),
-            work_folder,
-        )
-        restored = _restore_byte_order_marks(pieces).select("input_file", "range_start", "piece", "lines")
-        return number_pieces(restored, OrderedGroups.sized_for(pieces, ["input_file"], ["range_start", "piece"]))
-
-
-def _restore_byte_order_marks(pieces: DataFrame) -> DataFrame:
-    """The text reader swallows a leading byte order mark, which shows as bytes missing from the file's size."""
-    marked = (
-        pieces.groupBy("input_file", "file_size")
-        .agg(F.expr("sum(bytes) AS bytes"), F.expr("min(piece) FILTER (WHERE range_start = 0) AS marked_piece"))
-        .where("bytes < file_size")
-        .select("input_file", "marked_piece")
-    )
-    mark = F.lit(_BYTE_ORDER_MARK.decode(CHARSET))
-    restored = F.transform("lines", lambda line, i: F.when(i == 0, F.concat(mark, line)).otherwise(line))
-    return lookup(pieces, marked, "input_file").withColumn(
-        "lines", F.when(F.expr("range_start = 0 AND piece = marked_piece"), restored).otherwise(F.col("lines"))
-    )
+        return Books(files, concentrated=has_few_tasks(files))

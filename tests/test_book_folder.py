@@ -7,7 +7,7 @@ from bookmill.plans.exchange.catalogue import scan_folder, scan_records
 from bookmill.plans.ingest.job import ingest
 from bookmill.schemas import ARRIVALS, LAUNCH_LOG, TX_ENTRY
 from bookmill.session import configured
-from bookmill.sources.books import BookFolder
+from bookmill.sources.folder import BookFolder
 from tests.support import content, details, exchange_of, frame, header, launch, sound_book, tuples, write_files
 
 BOOKS = {

@@ -14,7 +14,7 @@ from bookmill.plans.stored.maintenance import amount_rescale, content_hash_backf
 from bookmill.schemas import ARRIVALS, TX_ENTRY, TX_HEADER
 from bookmill.sinks.editions import read_published
 from bookmill.sinks.store import Store
-from bookmill.sources.books import BookFolder
+from bookmill.sources.folder import BookFolder
 from tests.support import content, details, entry, exchange_of, frame, header, launch, sound_book, stored_header, tuples
 
 BOOKS = {
