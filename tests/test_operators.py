@@ -14,9 +14,10 @@ from bookmill.operators.components import connected_components
 from bookmill.operators.distinct import count_in_blocks
 from bookmill.operators.joins import fan_out, lookup
 from bookmill.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, first, following, place, previous, running_sum
+from bookmill.plans.accounts.networks import trace_onward
 from bookmill.plans.duplicates.similar import similar_arrivals
 from bookmill.session import configured
-from tests.support import executed_plan, tuples
+from tests.support import at, executed_plan, tuples
 
 
 def largest_task_share(rows) -> float:
@@ -94,6 +95,17 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     assert {frozenset(nodes) for _, nodes in found} == set(expected.values())
 
 
+def test_a_late_shortcut_gives_the_hops_and_a_long_early_chain_the_time(spark):
+    chain = [(f"A{n:02}", f"A{n + 1:02}", n // 2) for n in range(14)]
+    others = [("A00", "A12", 50), ("A13", "A00", 60), ("A05", "before the money came", 1)]
+    rows = [(payer, payee, at(minutes=minute)) for payer, payee, minute in chain + others]
+    transfers = spark.createDataFrame(rows, "debtor_account string, creditor_account string, created_at timestamp")
+    traced = trace_onward(transfers, "A00").toArrow().to_pylist()
+    expected = {payee: (n + 1, at(minutes=minute)) for n, (_, payee, minute) in enumerate(chain)}
+    expected["A12"] = (1, at(minutes=5))
+    assert {row["account"]: (row["hops"], row["first_reached_at"]) for row in traced} == expected
+
+
 def test_long_groups_are_digested_in_chunks_to_the_same_value(spark, monkeypatch):
     positions = {"long": [-(2**31), *range(-40, 200, 3), 2**31 - 1], "also long": list(range(30)), "short": [2, 10]}
     rows = [(key, position, f"é{position}") for key, numbers in positions.items() for position in numbers]
