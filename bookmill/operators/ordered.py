@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bookmill.functions import ColumnOrName
 from bookmill.scratch import materialize
+from bookmill.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.bookmill.minSliceRows"
 _DEFAULT_SLICE_ROWS = 25_000
@@ -111,7 +112,7 @@ class OrderedGroups:
             return cls(keys, order)
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(slices * stride / total, seed=1)
+        sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(fraction=slices * stride / total, seed=1)
         cuts = materialize(
             sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
             .where(f"_rank % {stride} = 0")
@@ -127,13 +128,16 @@ class OrderedGroups:
             return rows.select("*", *(measure.within(window).alias(name) for name, measure in measures.items()))
 
         sliced = self._slice(rows)
-        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        window = Window.partitionBy("_task", *self.keys, "_slice").orderBy(*self.order)
         values = [
             measure.combine(measure.within(window), F.col(f"_carry.{name}")).alias(name)
             for name, measure in measures.items()
         ]
+        # A group's slices go to consecutive tasks. Placed by hash, several would pile up in the same one.
+        dealt = sliced.withColumn("_task", F.shiftrightunsigned(F.hash(*self.keys), 2) + F.col("_slice"))
+        dealt = dealt.repartitionById(shuffle_partitions(rows.sparkSession), "_task")
         carries = F.broadcast(self._carries(sliced, measures))
-        return sliced.join(carries, [*self.keys, "_slice"], "left").select(*rows.columns, *values)
+        return dealt.join(carries, [*self.keys, "_slice"], "left").select(*rows.columns, *values)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of the group's cuts at or before the row, by binary search in generated code."""

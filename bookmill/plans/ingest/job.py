@@ -55,18 +55,12 @@ class JudgedBatch:
     ) -> dict[Table, Callable[[], DataFrame]]:
         """The rows that some of the judged launches, with their final status, add to or replace in `tables`."""
 
-        def entries() -> DataFrame:
-            # Records meet their stored rows before they are parsed, while they are still half the size.
-            details = steps.accepted_details(launches, self.books)
-            matched = upsert(self.stored(snapshot, TX_ENTRY), details, TX_ENTRY, [*ENTRY_VALUES, "launch_id"], now)
-            return parse_entries(matched, self.settings)
-
         def headers() -> DataFrame:
             accepted = steps.accepted_headers(launches)
             return upsert(self.stored(snapshot, TX_HEADER), accepted, TX_HEADER, HEADER_VALUES, now)
 
         plans = {
-            TX_ENTRY: entries,
+            TX_ENTRY: lambda: self._entries(self.stored(snapshot, TX_ENTRY), launches, now),
             TX_HEADER: headers,
             JOB_RUNS: lambda: steps.run_records(launches, snapshot.read_unmerged(JOB_RUNS), now),
             OUTCOMES: lambda: steps.new_outcomes(launches, self.stored(snapshot, OUTCOMES), now),
@@ -74,6 +68,20 @@ class JudgedBatch:
         }
         return {table: plans[table] for table in tables}
 
+    def _entries(self, stored: DataFrame, launches: DataFrame, now: Column) -> DataFrame:
+        """Records meet their stored rows before they are parsed, while they are still half the size."""
+
+        def matched(these: DataFrame, against: DataFrame) -> DataFrame:
+            details = steps.accepted_details(these, self.books)
+            return parse_entries(upsert(against, details, TX_ENTRY, [*ENTRY_VALUES, "launch_id"], now), self.settings)
+
+        if self.keys.are_few:
+            return matched(launches, stored)
+        # In a large batch it pays to keep the records of new arrivals, nearly all of them, out of that join.
+        known = stored.select("arrival_id").distinct()
+        new, resent = (lookup(launches, known, "arrival_id", how) for how in ("left_anti", "left_semi"))
+        return matched(new, stored.limit(0)).unionByName(matched(resent, stored))
+
     def unaffected_by(self, others: Snapshot) -> Collection[Table]:
         """The tables whose planned rows still hold after other jobs' commits: none if they share an arrival.
 

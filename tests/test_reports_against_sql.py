@@ -3,6 +3,7 @@
 import pytest
 
 from bookmill.catalog import REPORTS
+from bookmill.operators import wanted
 from bookmill.operators.ordered import SLICE_ROWS_SETTING
 from bookmill.session import configured
 from bookmill.sql import load_sql, sql_names
@@ -35,6 +36,13 @@ def test_on_awkward_data(spark, awkward_dir, name):
         check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["ingest_entry_table", "reprocess_stored_arrivals", "staged_entry_upsert"])
+def test_upserts_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(wanted, "BROADCAST_BYTES", 0)
+    with configured(spark, LIKE_A_CLUSTER):
+        check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
