@@ -1,0 +1,20 @@
+"""Word shingles of one text, for use inside tasks."""
+
+from collections.abc import Iterable, Sequence
+from itertools import islice, repeat
+
+import numpy as np
+import xxhash
+
+# The seed of Spark's own xxhash64, so that a hash is the same on either side.
+SEED = 42
+
+
+def shingles(words: Sequence[bytes], width: int) -> Iterable[bytes]:
+    """Every run of `width` words, joined by spaces, repeats included. There is none if the words are fewer."""
+    return map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
+
+
+def hashes(texts: Iterable[bytes]) -> np.ndarray:
+    """The unsigned XXH64 of each text."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(SEED)), "<u8")
