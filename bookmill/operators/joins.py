@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop(_KEY_HASH)
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str, spread_by: str, share: int = 256) -> DataFrame:
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, spread_by: str, share: int = 32) -> DataFrame:
     """An inner equi-join in which a row may have very many partners.
 
     Adaptive execution splits a join by the size of its input, and so misses a small input with a huge result.
@@ -40,5 +40,5 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, spread_by: str, shar
         *rows.columns, "explode(sequence(0, ifnull(_shares, 1) - 1)) AS _share"
     )
     # A stated number of partitions keeps Spark from merging the small inputs back into a few tasks.
-    spread = copies.repartition(shuffle_partitions(rows.sparkSession), key, "_share")
-    return spread.join(dealt, [key, "_share"]).drop("_share")
+    copies, dealt = (side.repartition(shuffle_partitions(rows.sparkSession), key, "_share") for side in (copies, dealt))
+    return copies.join(dealt, [key, "_share"]).drop("_share")

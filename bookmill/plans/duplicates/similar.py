@@ -27,7 +27,7 @@ def similar_arrivals(entries: DataFrame, threshold: Fraction = Fraction(1, 2)) -
     holders = led.groupBy("content_hash").agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
     shared = materialize(lookup(led, holders, "content_hash", "inner"))
 
-    similar = _verify(_candidates(shared, threshold), shared, threshold)
+    similar = _verify(materialize(_candidates(shared, threshold).distinct()), shared, threshold)
     equal = leaders.where("copies > 1").selectExpr("leader AS a", "leader AS b", "size AS shared", "1D AS similarity")
     return _expand(materialize(similar.unionByName(equal)), members)
 
@@ -50,9 +50,9 @@ def _reaches(threshold: Fraction, overlap: str, size_a: str, size_b: str) -> str
 
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a smaller book `a` and a larger book `b` that meet with enough payments still to come."""
+    """Pairs of a smaller book `a` and a larger book `b` each time they meet with enough payments still to come."""
     commonest_first = OrderedGroups.sized_for(shared, ["arrival_id"], ["rarity", "content_hash"])
-    ranked = commonest_first.annotate(shared, to_come=place())
+    ranked = materialize(commonest_first.annotate(shared, to_come=place()))
 
     def prefix(side: str, least_partner: str) -> DataFrame:
         return ranked.where(_reaches(threshold, "to_come", "size", least_partner)).selectExpr(
@@ -60,16 +60,15 @@ def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     return (
-        lookup(prefix("b", least_partner="to_come"), prefix("a", least_partner="size"), "content_hash", "inner")
+        fan_out(prefix("b", least_partner="to_come"), prefix("a", least_partner="size"), "content_hash", spread_by="a")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(_reaches(threshold, "least(to_come_a, to_come_b)", "size_a", "size_b"))
         .select("a", "b", "size_a", "size_b")
-        .distinct()
     )
 
 
 def _verify(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    of_a = lookup(candidates, shared.selectExpr("arrival_id AS a", "content_hash"), "a", "inner")
+    of_a = fan_out(shared.selectExpr("arrival_id AS a", "content_hash"), candidates, "a", spread_by="b")
     return (
         lookup(of_a, shared.selectExpr("arrival_id AS b", "content_hash"), ["b", "content_hash"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
