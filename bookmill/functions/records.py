@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from bookmill.functions import ColumnOrName, as_column
 from bookmill.layouts import CHARSET, DETAIL_LENGTHS, HEADER_LENGTH, KNOWN_LENGTHS, Span
 
+_USUAL_LINE_BYTES = 512
+
 
 def ends_with_newline(content: ColumnOrName) -> Column:
     return F.substring(content, -1, 1) == F.lit(b"\n")
@@ -34,7 +36,9 @@ def has_header(content: ColumnOrName) -> Column:
 
 
 def first_line_length(content: ColumnOrName) -> Column:
-    return F.length(F.substring_index(F.decode(content, CHARSET), "\n", 1))
+    """The bytes before the first newline. All of the content is decoded only if that is not near its start."""
+    newline = F.instr(F.decode(F.substring(content, 1, _USUAL_LINE_BYTES), CHARSET), "\n")
+    return F.when(newline > 0, newline - 1).otherwise(F.length(F.substring_index(F.decode(content, CHARSET), "\n", 1)))
 
 
 def field(record: ColumnOrName, span: Span) -> Column:

@@ -8,10 +8,9 @@ from bookmill.functions.text import blank_to_null, strip
 from bookmill.operators.parsing import entries_of
 from bookmill.operators.upsert import latest_per_key
 from bookmill.schemas import BOOK_MANIFESTS
-from bookmill.scratch import new_folder, write_and_read
-from bookmill.session import side_by_side
+from bookmill.scratch import new_folder
 from bookmill.sources.books import Books
-from bookmill.sources.manifests import MANIFEST_FIELDS, listed_payments, malformed_lines
+from bookmill.sources.manifests import listed_payments, typed_lines
 from bookmill.sources.tables import read_books, read_table
 
 _COMPARED_TEXTS = ("e2e", "creditor_account", "contract_ref", "currency")
@@ -19,14 +18,11 @@ _KEY = ("input_file", "sequence")
 
 
 def load_manifests(manifests: DataFrame, folder: str) -> DataFrame:
-    """Write the typed table and the quarantine under `folder`, and return both as one table."""
-    tables = {"payments": listed_payments(manifests), "quarantine": malformed_lines(manifests)}
-    payments, quarantine = side_by_side(
-        manifests.sparkSession, lambda name: write_and_read(tables[name], f"{folder}/{name}"), tables
-    )
-    return payments.unionByName(quarantine, allowMissingColumns=True).selectExpr(
-        "input_file", "csv_line", "bad_line IS NULL AS well_formed", "bad_line", *MANIFEST_FIELDS
-    )
+    """In one pass, write `table=payments` and `table=quarantine` under `folder`, and return both as one table."""
+    lines = typed_lines(manifests)
+    routed = lines.selectExpr("*", "if(well_formed, 'payments', 'quarantine') AS table")
+    routed.write.partitionBy("table").parquet(folder)
+    return manifests.sparkSession.read.schema(lines.schema).parquet(folder).select(*lines.columns)
 
 
 def _compared_values() -> Column:

@@ -7,7 +7,7 @@ from bookmill.functions.identity import HASHED_COLUMNS, content_hash
 from bookmill.functions.money import is_amount, parse_amount
 from bookmill.functions.text import strip
 from bookmill.schemas import TX_ENTRY
-from bookmill.scratch import new_folder
+from bookmill.scratch import new_folder, write_and_read
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sinks.store import Changes, Snapshot, Store
 from bookmill.sources.tables import read_as_written, read_table
@@ -45,7 +45,7 @@ def rehashed(entries: DataFrame) -> DataFrame:
 
 
 def repair(store: Store, settings: Settings | None = None) -> None:
-    """Bring a store's hashes up to date and, given `settings`, its amounts too. Only changed rows are written."""
+    """Bring a store's hashes up to date and, given `settings`, its amounts too. Files without a change stay."""
 
     def plan(snapshot: Snapshot) -> Changes:
         entries = rehashed(snapshot.read(TX_ENTRY).selectExpr("*", "struct(amount, content_hash) AS old"))
@@ -62,9 +62,9 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_rescale(spark: SparkSession, data_dir: str, amount_scale: int = 3, folder: str | None = None) -> DataFrame:
     """Write a copy of the entry table at a new amount scale, and list each amount before and after."""
-    entries, settings = read_as_written(spark, data_dir, TX_ENTRY), Settings(amount_scale)
-    rescaled(entries, settings).write.parquet(folder or new_folder(spark, "rescaled"))
-    return rescaled(entries.selectExpr("*", "amount AS old_amount"), settings).select(
+    entries = read_as_written(spark, data_dir, TX_ENTRY)
+    copy = write_and_read(rescaled(entries, Settings(amount_scale)), folder or new_folder(spark, "rescaled"))
+    return copy.join(entries.selectExpr("id", "amount AS old_amount"), "id").select(
         *TX_ENTRY.key,
         is_amount("amount_raw").alias("parsed"),
         "old_amount",
@@ -76,8 +76,8 @@ def amount_rescale(spark: SparkSession, data_dir: str, amount_scale: int = 3, fo
 def content_hash_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a copy of the entry table with fresh hashes, so that duplicate scans see every row."""
     entries = read_as_written(spark, data_dir, TX_ENTRY)
-    rehashed(entries).write.parquet(folder or new_folder(spark, "rehashed"))
+    copy = write_and_read(rehashed(entries), folder or new_folder(spark, "rehashed"))
     action = "CASE WHEN old_hash IS NULL THEN 'FILLED' WHEN old_hash = content_hash THEN 'KEPT' ELSE 'REPLACED' END"
-    return rehashed(entries.selectExpr("*", "content_hash AS old_hash")).selectExpr(
+    return copy.join(entries.selectExpr("id", "content_hash AS old_hash"), "id").selectExpr(
         *TX_ENTRY.key, "content_hash", f"{action} AS action"
     )

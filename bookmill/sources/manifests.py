@@ -59,19 +59,21 @@ def manifest_lines(manifests: DataFrame) -> DataFrame:
             r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         )
         .where("csv_line > 1 AND line != ''")
-        .withColumn("well_formed", F.col("line").rlike(rf"\A{_LINE_PATTERN}\z"))
+        # Going through a generator matches each line once, whatever filters follow.
+        .withColumn("well_formed", F.explode(F.array(F.col("line").rlike(rf"\A{_LINE_PATTERN}\z"))))
     )
 
 
-def listed_payments(manifests: DataFrame) -> DataFrame:
-    """The well-formed lines as typed columns. An empty field is null."""
+def typed_lines(manifests: DataFrame) -> DataFrame:
+    """Each line as typed columns, in which an empty field is null; or, unless it is `well_formed`, as `bad_line`."""
     typed = (
         f"try_cast(nullif(get(fields, {position}), '') AS {kind}) AS {name}"
         for position, (name, kind) in enumerate(MANIFEST_FIELDS.items())
     )
-    lines = manifest_lines(manifests).where("well_formed").withColumn("fields", F.split("line", ","))
-    return lines.selectExpr("input_file", "csv_line", *typed)
+    lines = manifest_lines(manifests).withColumn("fields", F.expr("if(well_formed, split(line, ','), NULL)"))
+    return lines.selectExpr("input_file", "csv_line", "well_formed", "if(well_formed, NULL, line) AS bad_line", *typed)
 
 
-def malformed_lines(manifests: DataFrame) -> DataFrame:
-    return manifest_lines(manifests).where("NOT well_formed").selectExpr("input_file", "csv_line", "line AS bad_line")
+def listed_payments(manifests: DataFrame) -> DataFrame:
+    """The well-formed lines as typed columns."""
+    return typed_lines(manifests).where("well_formed").drop("well_formed", "bad_line")
