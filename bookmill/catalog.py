@@ -1,4 +1,4 @@
-"""Every job and report that runs on a data folder, by name."""
+"""Every job and report by name."""
 
 from collections.abc import Callable
 
@@ -13,6 +13,7 @@ from bookmill.plans.duplicates.payments import cross_book_duplicates, in_file_du
 from bookmill.plans.duplicates.similar import similar_books
 from bookmill.plans.estimates.screening import approx_stored_hash_screen
 from bookmill.plans.estimates.sketches import approx_amount_quantiles, approx_distinct_payments, approx_heavy_accounts
+from bookmill.plans.exchange import catalogue, faults, invariance, profiles
 from bookmill.plans.exchange.catalogue import arrival_file_reconciliation, book_record_scan, detail_parse, header_parse
 from bookmill.plans.exchange.faults import byte_transparency_audit, faulty_record_quarantine
 from bookmill.plans.exchange.invariance import header_padding_invariance, partition_invariance, route_identity_check
@@ -26,7 +27,7 @@ from bookmill.plans.ingest.loads import (
     ingest_legacy_enabled,
     ingest_outcomes,
 )
-from bookmill.plans.ingest.recovery import reprocess_stored_arrivals, resume_interrupted_runs
+from bookmill.plans.ingest.recovery import crashed_run_recovery, reprocess_stored_arrivals, resume_interrupted_runs
 from bookmill.plans.ingest.staged import staged_change_log, staged_constraint_report, staged_entry_upsert
 from bookmill.plans.ingest.verdicts import book_verdicts, client_verdict_summary, refused_launches, rejection_notices
 from bookmill.plans.models.amounts import unusual_amount_model
@@ -43,7 +44,9 @@ from bookmill.plans.stored.exports import (
 )
 from bookmill.plans.stored.ledger import accepted_entry_handoff, outcome_ledger_audit, run_recovery_history
 from bookmill.plans.stored.maintenance import amount_reconciliation, amount_rescale, content_hash_backfill
+from bookmill.sources.books import Books
 from bookmill.streaming.bursts import stream_launch_bursts
+from bookmill.streaming.cycle import exchange_cycle
 from bookmill.streaming.entries import stream_duplicate_alerts, stream_entry_upsert
 from bookmill.streaming.exchange import stream_exchange_totals, stream_unlaunched_files
 from bookmill.streaming.ingest import stream_ingest_books, stream_ingest_restart
@@ -62,6 +65,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         stream_ingest_books,
         stream_ingest_restart,
         ingest_concurrent_launches,
+        crashed_run_recovery,
+        exchange_cycle,
         book_record_scan,
         header_parse,
         detail_parse,
@@ -125,3 +130,15 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         daily_volume_forecast,
     )
 }
+
+# The reports that need nothing but books, and so also run on a folder of book files.
+BOOK_REPORTS: dict[str, Callable[[Books], DataFrame]] = {
+    "book_record_scan": catalogue.scan_records,
+    "header_parse": catalogue.book_headers,
+    "detail_parse": catalogue.book_details,
+    "book_length_profile": profiles.length_profile,
+    "faulty_record_quarantine": faults.quarantine_faults,
+    "byte_transparency_audit": faults.unprintable_fields,
+    "partition_invariance": invariance.compare_readings,
+    "header_padding_invariance": invariance.load_variants,
+}

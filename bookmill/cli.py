@@ -6,18 +6,19 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from bookmill.catalog import REPORTS
+from bookmill.catalog import BOOK_REPORTS, REPORTS
+from bookmill.plans.exchange.triage import triage_folder
 from bookmill.plans.ingest.job import JOB_TABLES, ingest, ingest_one
 from bookmill.plans.ingest.loads import STORED_TABLES
 from bookmill.plans.ingest.recovery import resume
 from bookmill.plans.ingest.staged import apply_writes
 from bookmill.plans.stored.maintenance import repair
-from bookmill.schemas import ARRIVALS, BOOK_FILES, LAUNCH_LOG, STAGED_ENTRIES
+from bookmill.schemas import ARRIVALS, BOOK_FILES, LAUNCH_LOG, OUTCOMES, STAGED_ENTRIES
 from bookmill.session import build_session
 from bookmill.settings import DEFAULTS, Settings
-from bookmill.sinks.outcomes import write_outcome_file
+from bookmill.sinks.outcomes import write_outcome_files
 from bookmill.sinks.store import Store
 from bookmill.sources.books import BookTable, Exchange
 from bookmill.sources.folder import BookFolder
@@ -36,14 +37,13 @@ def _exchange(spark: SparkSession, args: argparse.Namespace) -> Exchange:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.amount_scale, args.v1_enabled)
+    return Settings(args.amount_scale, args.v1_enabled, args.outcome_folder)
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load one book. The exit code is 0 if it was accepted or rejected, 1 if it failed, 3 if it was refused."""
-    store = Store(spark, args.store)
     result = ingest_one(
-        store,
+        Store(spark, args.store),
         _exchange(spark, args),
         args.arrival_id,
         args.input_file,
@@ -52,8 +52,6 @@ def _launch(spark: SparkSession, args: argparse.Namespace) -> int:
         job_name=args.job_name,
         settings=_settings(args),
     )
-    if args.outcome_folder and result.status != "FAILED":
-        write_outcome_file(store, result.job_name, args.outcome_folder)
     print(f"{result.status}: {result.reason or result.fault or f'{result.entries_written} entries'}")
     return EXIT_CODES[result.status]
 
@@ -95,16 +93,34 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Rewrite each table of the ingest job as a single layer. The exit code is 1 if another job interfered."""
+    """Rewrite each table of the ingest job as well-sized files. The exit code is 1 if another job interfered."""
     store = Store(spark, args.store)
     return int(not all([store.compact(table) for table in JOB_TABLES]))
 
 
+def _outcomes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a file for every stored outcome that has none yet."""
+    print(f"{write_outcome_files(Store(spark, args.store).read(OUTCOMES), args.outcome_folder)} new outcome files")
+
+
+def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge and profile every file of a folder, and set its faulty records aside."""
+    _deliver(triage_folder(spark, args.book_folder, args.quarantine), args.out)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report on a data folder, and show its first rows or write all of them."""
-    rows = REPORTS[args.name](spark, args.data)
-    if args.out:
-        rows.write.parquet(args.out)
+    """Run a report on a data folder or a folder of books, and show its first rows or write all of them."""
+    if args.data:
+        _deliver(REPORTS[args.name](spark, args.data), args.out)
+    elif args.name in BOOK_REPORTS:
+        _deliver(BOOK_REPORTS[args.name](BookFolder(spark, args.book_folder).open()), args.out)
+    else:
+        raise SystemExit(f"{args.name} needs the tables of a data folder")
+
+
+def _deliver(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
     else:
         rows.show(truncate=False)
 
@@ -119,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     books.add_argument("--book-table", help="Parquet table with one row per book")
     loading.add_argument("--amount-scale", type=int, default=DEFAULTS.amount_scale, help="decimals of a raw amount")
     loading.add_argument("--v1-enabled", action="store_true", help="accept the legacy 161-byte layout")
+    loading.add_argument("--outcome-folder", help="folder in which each verdict is also left, as a file named for it")
 
     parser = argparse.ArgumentParser(prog="bookmill", description="Load and analyse fixed-width payment books.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -134,7 +151,6 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--original-name", help="the name under which the client sent the book")
     launch.add_argument("--attempt", type=int, help="a new number processes a completed arrival again")
     launch.add_argument("--job-name", help="the name of the outcome")
-    launch.add_argument("--outcome-folder", help="folder in which the verdict is also left, as a file of that name")
 
     command("ingest", _ingest, loading).add_argument("--launches", required=True, help="Parquet table of launches")
 
@@ -153,12 +169,21 @@ def _parser() -> argparse.ArgumentParser:
     command("adopt", _adopt, stored).add_argument("--data", required=True, help="data folder")
     command("repair", _repair, stored).add_argument("--amount-scale", type=int, help="decimals of a raw amount")
     command("compact", _compact, stored)
+    command("outcomes", _outcomes, stored).add_argument("--outcome-folder", required=True)
+
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--out", help="new folder for the result, as Parquet")
+
+    triage = command("triage", _triage, shown)
+    triage.add_argument("--book-folder", required=True, help="folder with one file per book")
+    triage.add_argument("--quarantine", help="new folder for the faulty records, as Parquet")
 
     listing = "\n".join(f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in REPORTS.items())
-    report = command("report", _report, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    report = command("report", _report, shown, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports listed below")
-    report.add_argument("--data", required=True, help="data folder")
-    report.add_argument("--out", help="new folder for the result, as Parquet")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="data folder")
+    source.add_argument("--book-folder", help=f"folder with one file per book, for {', '.join(BOOK_REPORTS)}")
     return parser
 
 

@@ -32,10 +32,10 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def create_folder(spark: SparkSession | SparkContext, path: str) -> None:
-    """Create a folder. It is an error if the path exists."""
+def create_folder(spark: SparkSession | SparkContext, path: str, exist_ok: bool = False) -> None:
+    """Create a folder. By default it is an error if the path exists."""
     system, location = _locate(spark, path)
-    if system.exists(location):
+    if not exist_ok and system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
 
@@ -52,17 +52,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
-
-
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs that Spark listed for a scan, empty files included, fetched in one call instead of one each."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()
+def address_and_path(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The URI of a path's file system and its place there, as Arrow names them. Mount tables are resolved."""
+    system, location = _locate(spark, path)
+    uri = (system.resolvePath(location) if system.exists(location) else system.makeQualified(location)).toUri()
+    scheme, authority = uri.getScheme().replace("s3a", "s3"), uri.getAuthority() or ""
+    # In an object store the bucket is part of the path.
+    bucket = "" if scheme in ("file", "hdfs", "viewfs") else authority.partition("@")[0]
+    return f"{scheme}://{authority}/", bucket + uri.getPath().rstrip("/")
 
 
 def count_listed_files(scan: DataFrame) -> int:

@@ -5,12 +5,15 @@ and byte offset of the first of them. Records take their number from their posit
 depends on how pieces are cut or spread. All other columns of a piece pass through every step.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmill.functions.money import is_amount
 from bookmill.functions.records import after_header, field, known_lengths, split_lines
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, HEADER_LENGTH
+from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups, running_sum
 
 PIECE_RECORDS = 1024
@@ -26,11 +29,19 @@ def _bytes_of(lines: str) -> str:
     return f"aggregate({lines}, 0L, (total, line) -> total + length(line) + 1)"
 
 
+def whole_ranges(files: DataFrame) -> DataFrame:
+    """Mark each book's `content` as starting at its beginning."""
+    return files.selectExpr("*", "0L AS first_index", "0L AS first_offset")
+
+
+def as_pieces(ranges: DataFrame) -> DataFrame:
+    """One piece for each `content` of whole records."""
+    return ranges.withColumn("lines", split_lines("content")).drop("content")
+
+
 def whole_pieces(files: DataFrame) -> DataFrame:
     """One piece per book, from its `content`."""
-    return files.withColumns(
-        {"first_index": F.expr("0L"), "first_offset": F.expr("0L"), "lines": split_lines("content")}
-    ).drop("content")
+    return as_pieces(whole_ranges(files))
 
 
 def measure_pieces(pieces: DataFrame) -> DataFrame:
@@ -101,8 +112,8 @@ def located_records(pieces: DataFrame) -> DataFrame:
 def profile_pieces(pieces: DataFrame) -> DataFrame:
     """Add what validation needs to know of each piece, without a shuffle.
 
-    `header` (bytes) and `header_length` are null unless the piece holds its book's first record. `lengths`,
-    `details`, `min_length`, `max_length`, `first_unknown_length` and `has_bad_amount` describe its details.
+    `header` (bytes) and `header_length` are null unless the piece holds its book's first record. `lengths` and
+    the rest of `BOOK_PROFILE` describe its details.
     """
     starts_book = F.expr("first_index = 0")
     parted = pieces.select(
@@ -117,8 +128,11 @@ def profile_pieces(pieces: DataFrame) -> DataFrame:
         F.expr("bigint(size(lengths)) AS details"),
         F.expr("array_min(lengths) AS min_length"),
         F.expr("array_max(lengths) AS max_length"),
+        F.expr("get(lengths, 0) AS first_length"),
+        F.get(F.array_intersect("lengths", known_lengths()), 0).alias("first_known_length"),
         F.get(F.array_except("lengths", known_lengths()), 0).alias("first_unknown_length"),
         F.exists("_details", lambda line: ~is_amount(field(line, DETAIL_FIELDS["amount"]))).alias("has_bad_amount"),
+        F.expr("false AS unreadable"),
     ).drop("_header", "_details")
 
 
@@ -129,11 +143,21 @@ BOOK_PROFILE = {
     "details": "sum(details)",
     "min_length": "min(min_length)",
     "max_length": "max(max_length)",
-    "first_unknown_length": "min_by(first_unknown_length, first_index) FILTER (WHERE first_unknown_length IS NOT NULL)",
+    **{
+        name: f"min_by({name}, first_index) FILTER (WHERE {name} IS NOT NULL)"
+        for name in ("first_length", "first_known_length", "first_unknown_length")
+    },
     "has_bad_amount": "bool_or(has_bad_amount)",
+    "unreadable": "bool_or(unreadable)",
 }
 
 
-def merge_profiles(profiled: DataFrame) -> DataFrame:
-    """One profile per book from those of its pieces."""
-    return profiled.groupBy("input_file").agg(*(F.expr(f"{merge} AS {name}") for name, merge in BOOK_PROFILE.items()))
+def merge_profiles(profiled: DataFrame, book: Sequence[str] = ("input_file",), **more: str) -> DataFrame:
+    """One profile per book from those of its pieces, with any `more` aggregates."""
+    return profiled.groupBy(*book).agg(*(F.expr(f"{merge} AS {name}") for name, merge in (BOOK_PROFILE | more).items()))
+
+
+def share_profiles(pieces: DataFrame) -> DataFrame:
+    """Add to each piece the profile of its whole book. A book is the pieces that agree in all other columns."""
+    book = _carried(pieces)
+    return lookup(pieces, merge_profiles(profile_pieces(pieces), book), book)

@@ -1,6 +1,6 @@
 """Insert-or-update on a business key."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +13,42 @@ def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     table: Table,
-    replacing: Collection[str],
+    values: Collection[str],
     now: Column,
-    only_if_greater: str | None = None,
+    order: str,
+    in_order: bool = True,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add to `incoming`, which has one row per key, all columns of the table that it is not `replacing`.
+    """The rows of the table that `incoming`, which has one row per key, inserts or replaces.
 
-    They come from the stored row, so an update changes neither id, version, created_at nor updated_at; an
-    insert sets these four. With `only_if_greater`, a stored row gives way only to one with a greater value in
-    that column, which makes late and replayed rows harmless.
+    `values` come from the incoming row. An update changes neither id, version, created_at nor updated_at; an insert
+    sets these four. `action` says whether the row was INSERTED, UPDATED or left UNCHANGED. Stored values take part
+    in the join only as a digest.
+
+    Args:
+        order: the column that tells newer from older. A row for which it is null keeps the stored one's.
+        in_order: whether a stored row gives way only to a newer one, which makes late and replayed rows harmless.
+            Otherwise it gives way to any row that differs.
+        derive: adds the `values` to incoming rows that do not have them yet. It runs after the join.
     """
-    kept = [name for name in table.columns if name not in replacing and name not in table.key]
-    needed = [*kept, only_if_greater] if only_if_greater else kept
-    earlier = stored.selectExpr(*table.key, f"struct({', '.join(needed)}) AS _stored")
+    kept = [name for name in table.columns if name not in {*values, *table.key, order, "action"}]
+    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in values)})"
+    earlier = stored.selectExpr(*table.key, f"struct({', '.join(kept)}, {order}, {digest} AS digest) AS _stored")
     matched = incoming.join(earlier, list(table.key), "left")
-    if only_if_greater:
-        matched = matched.where(f"ifnull({only_if_greater} > _stored.{only_if_greater}, true)")
+    if in_order:
+        matched = matched.where(f"ifnull({order} > _stored.{order}, true)")
 
     on_insert = {"id": row_id(table.name, *table.key), "version": F.lit(0), "created_at": now, "updated_at": now}
-    return matched.withColumns(
-        {name: F.coalesce(f"_stored.{name}", on_insert.get(name, F.lit(None))) for name in kept}
+    action = f"if(_stored IS NULL, 'INSERTED', if(_stored.digest = {digest}, 'UNCHANGED', 'UPDATED'))"
+    derived = derive(matched)
+    if not in_order:
+        derived = derived.where(f"NOT ({order} <=> _stored.{order} AND _stored.digest <=> {digest})")
+    return derived.withColumns(
+        {
+            **{name: F.coalesce(f"_stored.{name}", on_insert.get(name, F.lit(None))) for name in kept},
+            order: F.coalesce(order, f"_stored.{order}"),
+            "action": F.expr(action),
+        }
     ).drop("_stored")
 
 

@@ -34,6 +34,7 @@ class Rule(NamedTuple):
 
 # The first rule that applies decides. The reasons are the wording that clients receive, to the character.
 RULES = (
+    Rule("unreadable_file", "unreadable"),
     Rule("missing_file", "details IS NULL"),
     Rule("empty_file", "header_length IS NULL", "'empty file'"),
     Rule(

@@ -1,8 +1,12 @@
 """Letting a small batch work against huge tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmill.operators.joins import lookup
+
 LISTED_ROWS = 500
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
@@ -15,21 +19,31 @@ class WantedKeys:
     still keeps other rows out of every shuffle. Beyond that the batch is itself large and nothing is dropped.
     """
 
-    def __init__(self, keys: DataFrame):
-        row_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)})) + {_ROW_OVERHEAD_BYTES}"
-        rows, size = keys.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").collect()[0]
+    def __init__(self, rows: DataFrame):
+        row_bytes = f"octet_length(concat_ws('', {', '.join(rows.columns)})) + {_ROW_OVERHEAD_BYTES}"
+        self.count, size = rows.selectExpr("count(*)", f"ifnull(sum({row_bytes}), 0)").collect()[0]
         self.are_few = size <= BROADCAST_BYTES
-        self._keys = keys
-        self._listed = keys.collect() if self.are_few and rows <= LISTED_ROWS else None
-
-    def listed(self, key: str) -> list[str] | None:
-        """The distinct non-null values of a key, or None if the batch is too large to list."""
-        return None if self._listed is None else sorted({row[key] for row in self._listed} - {None})
+        self.rows = rows
+        self._listed = rows.collect() if self.are_few and self.count <= LISTED_ROWS else None
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """At least the rows with a wanted key. The real join must still follow."""
-        values = self.listed(key)
-        if values is not None:
-            literals = (f"string(X'{value.encode().hex()}')" for value in values)
-            return rows.where(f"{key} IN ({', '.join(literals)})" if values else "false")
-        return rows.join(F.broadcast(self._keys.select(key)), key, "left_semi") if self.are_few else rows
+        if self._listed is not None:
+            return rows.where(is_among(key, {row[key] for row in self._listed} - {None}))
+        return rows.join(F.broadcast(self.rows.select(key)), key, "left_semi") if self.are_few else rows
+
+    def select(self, rows: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows with a wanted key."""
+        return self.narrow(rows, key) if self.are_few else lookup(rows, self.rows.select(key).distinct(), key, "semi")
+
+    def attach(self, rows: DataFrame, key: str) -> DataFrame:
+        """The inner join of `rows` with the wanted ones. If those are few, `rows` are not shuffled."""
+        if not self.are_few:
+            return lookup(rows, self.rows, key, "inner")
+        return (rows if self._listed is None else self.narrow(rows, key)).join(F.broadcast(self.rows), key)
+
+
+def is_among(column: str, texts: Iterable[str]) -> str:
+    """SQL for a list test, whatever characters the texts hold."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
+    return f"{column} IN ({literals})" if literals else "false"

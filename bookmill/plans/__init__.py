@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 from bookmill.schemas import Table
 from bookmill.scratch import new_folder
 from bookmill.sinks.store import Store
-from bookmill.sources.tables import read_tables
+from bookmill.sources.tables import read_table
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A new store on shared storage that starts with copies of these tables of the data folder."""
+    """A new store on shared storage that starts with copies of these tables, in which no row has an `action` yet."""
     store = Store(spark, new_folder(spark, "store"))
-    store.load(dict(zip(tables, read_tables(spark, data_dir, *tables))))
+    store.load({table: table.complete(read_table(spark, data_dir, table).drop("action")) for table in tables})
     return store

@@ -2,13 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookmill.operators.components import connected_components
 from bookmill.operators.joins import lookup
+from bookmill.operators.wanted import WantedKeys
 from bookmill.schemas import TX_ENTRY
-from bookmill.scratch import materialize
+from bookmill.scratch import materialize, session_path
 from bookmill.sources.tables import read_table
 
 _HAS_BOTH_ACCOUNTS = "debtor_account != '' AND creditor_account != ''"
@@ -40,32 +41,43 @@ def trace_onward(transfers: DataFrame, source: str | None) -> DataFrame:
     """The accounts that a chain of transfers, never going back in time, leads to from `source`.
 
     Reaching an account again matters only if it happens earlier than before, since that opens more of its
-    transfers. So the search keeps each account's improving visits, one hop per pass, until none is added.
-    It runs on the accounts that also pay; the far more numerous ones that only receive are joined at the end.
+    transfers. So each pass goes one hop on from the visits that improve on all earlier ones, and writes only the
+    visits that it makes. It runs on the accounts that also pay, whose transfers are laid out once by payer; the far
+    more numerous ones that only receive are joined at the end.
     """
+    spark = transfers.sparkSession
     payers = transfers.selectExpr("debtor_account AS creditor_account").distinct()
-    relays = materialize(lookup(transfers, payers, "creditor_account", "left_semi").distinct())
-    visits = materialize(
+    relays = lookup(transfers, payers, "creditor_account", "left_semi").distinct()
+    relays = materialize(relays.orderBy("debtor_account"))
+    made = (
         transfers.where(F.col("debtor_account") == source)
         .groupBy(F.expr("debtor_account AS account"))
         .agg(F.expr("0 AS hops"), F.expr("min(created_at) AS reached_at"))
     )
+    log = session_path(spark)
     for hops in count():
-        frontier = visits.where(F.col("hops") == hops)
-        if frontier.isEmpty():
+        made.sortWithinPartitions("account").write.mode("append").parquet(log)
+        visits = spark.read.schema(made.schema).parquet(log)
+        reached = WantedKeys(visits.where(f"hops = {hops}").selectExpr("account", "account AS debtor_account"))
+        if not reached.count:
             break
-        earliest = visits.groupBy("account").agg(F.expr("min(reached_at) AS earliest"))
-        offers = _one_hop_on(frontier, relays).join(earliest, "account", "left")
-        improving = offers.where("earliest IS NULL OR reached_at < earliest").drop("earliest")
-        visits = materialize(visits.unionByName(improving).hint("rebalance"))
+        frontier = _improving(reached.narrow(visits, "account")).where(f"hops = {hops}")
+        made = _one_hop_on(frontier, reached.narrow(relays, "debtor_account"))
     return (
-        _one_hop_on(visits, transfers)
+        _one_hop_on(_improving(visits), transfers)
         .where(F.col("account") != source)
         .withColumn("source_account", F.lit(source).cast("string"))
         .selectExpr("account", "source_account", "hops", "reached_at AS first_reached_at")
     )
 
 
+def _improving(visits: DataFrame) -> DataFrame:
+    """The visits that reach their account earlier than any with fewer hops. An account has one per hop at most."""
+    fewer_hops = Window.partitionBy("account").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    compared = visits.withColumn("earliest", F.min("reached_at").over(fewer_hops))
+    return compared.where("earliest IS NULL OR reached_at < earliest").drop("earliest")
+
+
 def _one_hop_on(visits: DataFrame, transfers: DataFrame) -> DataFrame:
     """The fewest hops and the earliest time with which one more transfer after these visits reaches each account."""
     return (

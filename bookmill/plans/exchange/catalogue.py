@@ -12,7 +12,7 @@ from bookmill.operators.pieces import located_records
 from bookmill.schemas import ARRIVALS, BOOK_FILES, ENTRY_VALUES
 from bookmill.sources.books import Books
 from bookmill.sources.folder import BookFolder
-from bookmill.sources.tables import read_books, read_table, read_tables
+from bookmill.sources.tables import read_books, read_tables
 
 
 def scan_records(books: Books) -> DataFrame:
@@ -34,9 +34,28 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return scan_records(BookFolder(spark, folder).open())
 
 
-def book_headers(files: DataFrame) -> DataFrame:
-    """The books whose first record is long enough to be a header, with its columns added."""
-    return parse_headers(files.where(has_header("content")).withColumn("header", header_bytes("content")))
+def book_headers(books: Books) -> DataFrame:
+    """The header columns of each book whose first record is long enough to be a header."""
+    headed = books.beginnings().where(has_header("content")).withColumn("header", header_bytes("content"))
+    return parse_headers(headed).select(
+        "input_file",
+        first_line_length("content").alias("header_length"),
+        "msg_id_raw",
+        "msg_id",
+        "created_ts",
+        "layout_version",
+        "tx_count",
+        "initg_pty",
+        "business_date",
+        valid_date("business_date").alias("business_day"),
+    )
+
+
+def book_details(books: Books) -> DataFrame:
+    """The layout and the entry columns of every readable detail."""
+    return entries_of(books.pieces()).select(
+        "input_file", "sequence", detail_layout("record_length").alias("layout"), *ENTRY_VALUES
+    )
 
 
 def reconcile_queue(launches: DataFrame, files: DataFrame) -> DataFrame:
@@ -87,25 +106,12 @@ def book_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the header of every book, whatever else is wrong with it. Unreadable numbers and dates are null."""
-    return book_headers(read_table(spark, data_dir, BOOK_FILES)).select(
-        "input_file",
-        first_line_length("content").alias("header_length"),
-        "msg_id_raw",
-        "msg_id",
-        "created_ts",
-        "layout_version",
-        "tx_count",
-        "initg_pty",
-        "business_date",
-        valid_date("business_date").alias("business_day"),
-    )
+    return book_headers(read_books(spark, data_dir))
 
 
 def detail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every readable detail of every book into typed columns, with exact money and a content hash."""
-    return entries_of(read_books(spark, data_dir).pieces()).select(
-        "input_file", "sequence", detail_layout("record_length").alias("layout"), *ENTRY_VALUES
-    )
+    return book_details(read_books(spark, data_dir))
 
 
 def arrival_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookmill.functions.money import is_amount
-from bookmill.functions.records import field, is_known_length, known_lengths
+from bookmill.functions.records import field, is_known_length
 from bookmill.functions.text import integer, strip
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, DETAIL_LENGTHS, HEADER_FIELDS, HEADER_LENGTH
 from bookmill.operators.parsing import readable_details
-from bookmill.operators.pieces import profile_pieces, records_of, whole_pieces
-from bookmill.schemas import BOOK_FILES
+from bookmill.operators.pieces import records_of
 from bookmill.scratch import new_folder, write_and_read
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sources.books import Books
-from bookmill.sources.tables import read_books, read_table
+from bookmill.sources.tables import read_books
 
 _UNPRINTABLE = r"[^\x20-\x7E]"
 
 
-def faulty_records(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def faulty_records(books: Books, settings: Settings = DEFAULTS) -> DataFrame:
     """Every faulty record, with the first fault that applies to it and its original bytes."""
-    books = profile_pieces(whole_pieces(files)).select(
-        "input_file",
-        "first_index",
-        "lines",
-        "details",
-        F.get(F.array_intersect("lengths", known_lengths()), 0).alias("usual_length"),
-    )
+    needed = ("input_file", "first_index", "lines", "details", "first_known_length")
+    pieces = books.with_profiler(lambda pieces, profile: profile(pieces).select(*needed))
     length, v1_closed = F.col("record_length"), F.lit(not settings.v1_enabled)
     version = integer(field("record_text", HEADER_FIELDS["layout_version"]))
     declared = integer(field("record_text", HEADER_FIELDS["tx_count"]))
@@ -40,11 +34,11 @@ def faulty_records(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     detail_fault = (
         F.when(~is_known_length(length), "UNKNOWN_LENGTH")
         .when(v1_closed & (length == DETAIL_LENGTHS["V1"]), "LEGACY_LAYOUT")
-        .when(length != F.col("usual_length"), "UNEVEN_LENGTH")
+        .when(length != F.col("first_known_length"), "UNEVEN_LENGTH")
         .when(~is_amount(field("record_text", DETAIL_FIELDS["amount"])), "BAD_AMOUNT")
     )
     return (
-        records_of(books)
+        records_of(pieces)
         .select(
             "input_file",
             "record_index",
@@ -56,6 +50,13 @@ def faulty_records(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def quarantine_faults(books: Books, folder: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the faulty records to a new table, and return them from there as text."""
+    folder = folder or new_folder(books.files.sparkSession, "record-quarantine")
+    quarantine = write_and_read(faulty_records(books, settings), folder)
+    return quarantine.withColumn("record_text", F.decode("record_bytes", CHARSET)).drop("record_bytes")
+
+
 def unprintable_fields(books: Books) -> DataFrame:
     """Every detail field that holds a byte outside printable ASCII, as bytes and as the text that is stored."""
     fields = (
@@ -81,9 +82,7 @@ def unprintable_fields(books: Books) -> DataFrame:
 
 def faulty_record_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set every faulty record aside in a quarantine table, so that a sender can mend a file in one go."""
-    faults = faulty_records(read_table(spark, data_dir, BOOK_FILES))
-    quarantine = write_and_read(faults, folder or new_folder(spark, "record-quarantine"))
-    return quarantine.withColumn("record_text", F.decode("record_bytes", CHARSET)).drop("record_bytes")
+    return quarantine_faults(read_books(spark, data_dir), folder)
 
 
 def byte_transparency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Proofs, run on the real books, that splitting, header padding and route do not change what is loaded."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookmill.functions.identity import entry_line, line_checksum
-from bookmill.functions.records import field, first_line_length, has_header, is_known_length, split_lines
+from bookmill.functions.records import field, first_line_length, has_header, is_known_length
 from bookmill.layouts import DETAIL_FIELDS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups
 from bookmill.operators.parsing import entries_of, parse_entries, parse_headers, readable_details
 from bookmill.operators.pieces import (
+    BOOK_PROFILE,
     PIECE_RECORDS,
+    as_pieces,
     cut_pieces,
     measure_pieces,
     place_pieces,
@@ -37,8 +41,8 @@ SHARED_FIELDS = (
 )
 
 
-def read_in_ranges(files: DataFrame, ranges: int) -> DataFrame:
-    """Cut each book into even byte ranges, each extended to the end of its last record, and read them apart."""
+def read_in_ranges(given: DataFrame, ranges: int) -> DataFrame:
+    """Cut each given range into even parts, each extended to the end of its last record, and number them anew."""
     size = F.octet_length("content").cast("bigint")
 
     def end_of_range(n: int) -> Column:
@@ -46,18 +50,19 @@ def read_in_ranges(files: DataFrame, ranges: int) -> DataFrame:
         return even_cut + first_line_length(F.substr("content", even_cut + 1)) + 1
 
     range_bytes = f"transform(sequence(1, {ranges}), n -> substring(content, ends[n - 1] + 1, ends[n] - ends[n - 1]))"
-    pieces = (
-        files.withColumn("ends", F.array(F.lit(0), *map(end_of_range, range(1, ranges)), size))
-        .selectExpr("input_file", f"posexplode({range_bytes}) AS (range, content)")
-        .select("input_file", "range", split_lines("content").alias("lines"))
+    order = ["given_offset", "range"]
+    cut = given.withColumn("ends", F.array(F.lit(0), *map(end_of_range, range(1, ranges)), size)).selectExpr(
+        "input_file", "first_offset AS given_offset", f"posexplode({range_bytes}) AS (range, content)"
     )
-    return place_pieces(measure_pieces(pieces), OrderedGroups(["input_file"], ["range"])).drop("range")
+    return place_pieces(measure_pieces(as_pieces(cut)), OrderedGroups(["input_file"], order)).drop(*order)
 
 
-def compare_readings(books: Books, ranges: int = 5) -> DataFrame:
-    """Two rows per book, read whole and in `ranges` pieces, each counting the entries that the other lacks."""
-    whole = whole_pieces(books.contents()).withColumn("is_whole", F.lit(True))
-    in_ranges = read_in_ranges(books.contents(), ranges).withColumn("is_whole", F.lit(False))
+def compare_readings(
+    books: Books, ranges: int = 5, reader: Callable[[DataFrame, int], DataFrame] = read_in_ranges
+) -> DataFrame:
+    """Two rows per book, read as it comes and cut by `reader`, each counting the entries that the other lacks."""
+    whole = as_pieces(books.ranges()).withColumn("is_whole", F.lit(True))
+    in_ranges = reader(books.ranges(), ranges).withColumn("is_whole", F.lit(False))
     # Both readings of a stretch of a book meet in one task, so their entries are compared without a shuffle.
     stretches = (
         cut_pieces(whole.unionByName(in_ranges))
@@ -88,25 +93,27 @@ def _reading_totals(reading: str, other: str) -> Column:
     )
 
 
-def padding_variants(files: DataFrame) -> DataFrame:
-    """Each book with a header twice, as a whole piece: with the BARE header, and PADDED to its first detail."""
-    bare = f"left(lines[0], {HEADER_LENGTH})"
-    padded = f"rpad({bare}, greatest(length(get(lines, 1)), {HEADER_LENGTH}), ' ')"
-    return (
-        whole_pieces(files.where(has_header("content")))
-        .selectExpr("*", f"stack(2, 'BARE', {bare}, 'PADDED', {padded}) AS (variant, new_header)")
-        .withColumn("lines", F.expr("array_prepend(slice(lines, 2, size(lines)), new_header)"))
-        .drop("new_header")
+def padding_variants(profiled: DataFrame) -> DataFrame:
+    """Each piece of a book with a header twice: for the BARE header, and for one PADDED to its first detail."""
+    variants = f"""if(header_length >= {HEADER_LENGTH}, array(
+        struct('BARE' AS variant, {HEADER_LENGTH} AS width),
+        struct('PADDED' AS variant, greatest(first_length, {HEADER_LENGTH}) AS width)
+    ), NULL)"""
+    mended = f"array_prepend(slice(lines, 2, size(lines)), rpad(left(lines[0], {HEADER_LENGTH}), width, ' '))"
+    return profiled.selectExpr("*", f"inline({variants})").selectExpr(
+        "input_file", "variant", "first_index", "first_offset", f"if(first_index = 0, {mended}, lines) AS lines"
     )
 
 
 def load_variants(books: Books) -> DataFrame:
     """Validate and parse both padding variants of each book, each on its own."""
-    unnamed = profile_pieces(padding_variants(books.contents())).selectExpr("*", "string(NULL) AS original_name")
+    needed = ("input_file", "variant", "first_index", "first_offset", "lines", *BOOK_PROFILE)
+    unnamed = books.with_profiler(lambda pieces, profile: profile(padding_variants(profile(pieces))).select(*needed))
     verdict = ["input_file", "variant", "header_length", "status", "reason"]
     # Of a variant that is not accepted only the header goes on, which keeps its row in the result.
-    pieces = apply_rules(unnamed).selectExpr(
-        *verdict, "first_index", "first_offset", "if(status = 'ACCEPTED', lines, slice(lines, 1, 1)) AS lines"
+    lines = "if(status = 'ACCEPTED', lines, slice(lines, 1, int(first_index = 0))) AS lines"
+    pieces = apply_rules(unnamed.selectExpr("*", "string(NULL) AS original_name")).selectExpr(
+        *verdict, "first_index", "first_offset", lines
     )
     records = records_of(books.spread(cut_pieces(pieces), "input_file", "variant"))
     is_detail = F.col("sequence") > 0

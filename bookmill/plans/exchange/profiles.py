@@ -8,41 +8,61 @@ from bookmill.functions.text import blank_to_null, strip
 from bookmill.layouts import DETAIL_LENGTHS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import parse_headers
-from bookmill.operators.pieces import profile_pieces, records_of, whole_pieces
+from bookmill.operators.pieces import BOOK_PROFILE, as_pieces, merge_profiles, profile_pieces, records_of, whole_pieces
 from bookmill.schemas import BOOK_FILES, RECORD_LAYOUTS
 from bookmill.sources.books import Books
 from bookmill.sources.tables import read_books, read_table
 
 _ANY_HEADER = -1
+_BY_LAYOUT = {f"{layout.lower()}_details": length for layout, length in DETAIL_LENGTHS.items()}
+# What is measured beside a book's profile, and how the values of its ranges merge.
+_MEASURES = {
+    **{name: f"sum({name})" for name in ("size_bytes", *_BY_LAYOUT, "unknown_details")},
+    "first_uneven_sequence": "min(first_uneven_sequence)",
+    "ends_with_newline": "max_by(ends_with_newline, first_index)",
+}
 
 
-def length_profile(files: DataFrame) -> DataFrame:
-    """One row per book, computed within its row and so without a shuffle."""
-    sized = files.select(
-        "input_file",
-        "content",
-        F.expr("bigint(octet_length(content)) AS size_bytes"),
-        ends_with_newline("content").alias("ends_with_newline"),
-    )
-    by_layout = {
-        f"{layout.lower()}_details": F.expr(f"details - size(array_remove(lengths, {length}))")
-        for layout, length in DETAIL_LENGTHS.items()
-    }
-    return (
-        profile_pieces(whole_pieces(sized))
-        .withColumns(by_layout)
-        .selectExpr(
-            "input_file",
-            "size_bytes",
-            "header_length",
-            "details",
-            *by_layout,
-            f"details - {' - '.join(by_layout)} AS unknown_details",
-            "min_length",
-            "max_length",
-            "int(array_position(lengths, get(array_distinct(lengths), 1))) AS first_uneven_sequence",
-            "ends_with_newline",
+def measured_books(books: Books) -> DataFrame:
+    """Each readable book's profile, with its size and its details by layout. Only split books take a shuffle."""
+
+    def measure(ranges: DataFrame) -> DataFrame:
+        sized = ranges.select(
+            "*",
+            F.expr("bigint(octet_length(content)) AS size_bytes"),
+            ends_with_newline("content").alias("ends_with_newline"),
+        )
+        by_layout = (f"details - size(array_remove(lengths, {size})) AS {name}" for name, size in _BY_LAYOUT.items())
+        uneven = "array_position(lengths, get(array_distinct(lengths), 1))"
+        return (
+            profile_pieces(as_pieces(sized))
+            .selectExpr("*", *by_layout, f"int(greatest(first_index - 1, 0) + {uneven}) AS first_uneven_sequence")
+            .selectExpr("*", f"details - {' - '.join(_BY_LAYOUT)} AS unknown_details")
         )
+
+    def merge(ranges: DataFrame) -> DataFrame:
+        """A book's first uneven detail is uneven within its range, or else opens one."""
+        before = F.lag("first_length").over(Window.partitionBy("input_file").orderBy("first_index"))
+        uneven = F.when(F.col("first_length") != before, F.expr("int(first_index)"))
+        marked = measure(ranges).withColumn("first_uneven_sequence", F.coalesce(uneven, "first_uneven_sequence"))
+        return merge_profiles(marked, **_MEASURES)
+
+    return books.each_way(lambda ranges: measure(ranges).select("input_file", *BOOK_PROFILE, *_MEASURES), merge)
+
+
+def length_profile(books: Books) -> DataFrame:
+    """The record count and record lengths of every book."""
+    return measured_books(books).select(
+        "input_file",
+        "size_bytes",
+        "header_length",
+        "details",
+        *_BY_LAYOUT,
+        "unknown_details",
+        "min_length",
+        "max_length",
+        "first_uneven_sequence",
+        "ends_with_newline",
     )
 
 
@@ -110,7 +130,7 @@ def field_profile(registry: DataFrame, books: Books) -> DataFrame:
 
 def book_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the record count and record lengths of every book, to find ragged, mixed, empty and cut files."""
-    return length_profile(read_table(spark, data_dir, BOOK_FILES))
+    return length_profile(read_books(spark, data_dir))
 
 
 def layout_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

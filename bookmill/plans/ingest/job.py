@@ -1,7 +1,12 @@
-"""The ingest job: judge each launch's whole book, then store all its effects in one commit."""
+"""The ingest job: record that the runs start, judge each whole book, then store all effects in one commit.
 
-import time
+Within a batch, launches take effect in the order of their `turn`. Across batches, `launch_id` keeps the order: it is
+a launch's place in the queue and nothing else. A launch from outside the queue has none and always takes effect.
+"""
+
+import uuid
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,6 +21,7 @@ from bookmill.operators.upsert import upsert
 from bookmill.operators.validation import judge
 from bookmill.operators.wanted import WantedKeys
 from bookmill.plans.ingest import steps
+from bookmill.plans.ingest.runs import ended_runs, start_runs
 from bookmill.schemas import (
     ARRIVALS,
     ENTRY_VALUES,
@@ -28,52 +34,69 @@ from bookmill.schemas import (
     Table,
 )
 from bookmill.scratch import materialize, temporary_folder
+from bookmill.session import side_by_side
 from bookmill.settings import DEFAULTS, Settings
+from bookmill.sinks.outcomes import write_outcome_files
 from bookmill.sinks.store import Changes, Snapshot, Store
-from bookmill.sources.books import Exchange
+from bookmill.sources.books import Books, Exchange
 
 JOB_TABLES = (TX_ENTRY, TX_HEADER, JOB_RUNS, OUTCOMES, LAUNCH_LOG)
 
 
+def queued(launches: DataFrame) -> DataFrame:
+    """Launches from the queue as the job takes them: checked, named, and with their `turn`."""
+    checked = enforce_row_checks(ARRIVALS.complete(launches).drop("requested_at"), ARRIVALS)
+    return checked.withColumns({"job_name": outcome_name("launch_id"), "turn": F.col("launch_id")})
+
+
+def keys_of(launches: DataFrame) -> WantedKeys:
+    return WantedKeys(launches.select("arrival_id", "input_file", "job_name"))
+
+
+@dataclass(frozen=True)
 class JudgedBatch:
     """Launches whose books have been read and judged once, ready to be applied to any snapshot of a store."""
 
-    def __init__(self, launches: DataFrame, exchange: Exchange, settings: Settings, work_folder: str | None = None):
-        named = ARRIVALS.complete(launches).withColumn("job_name", outcome_name("launch_id"))
-        self.settings = settings
-        self.keys = WantedKeys(named.select("arrival_id", "input_file", "job_name"))
-        self.books = exchange.open(self.keys, work_folder)
-        verdicts = judge(named, self.books.profiles(), settings)
-        self.verdicts = materialize(enforce_row_checks(verdicts, ARRIVALS), work_folder)
+    verdicts: DataFrame
+    books: Books
+    keys: WantedKeys
+    settings: Settings
+
+    @classmethod
+    def of(
+        cls, launches: DataFrame, keys: WantedKeys, exchange: Exchange, settings: Settings, work_folder: str | None
+    ) -> "JudgedBatch":
+        books = exchange.open(keys, work_folder)
+        return cls(materialize(judge(launches, books.profiles(), settings), work_folder), books, keys, settings)
+
+    def standing_verdicts(self) -> DataFrame:
+        """The verdicts, but FAILED for a book that has changed since: its sender may not have finished with it."""
+        return steps.fail_changed(self.verdicts, self.books.changed()) if self.books.changed else self.verdicts
 
     def stored(self, snapshot: Snapshot, table: Table) -> DataFrame:
         """At least those rows of a table that concern this batch."""
-        return snapshot.read(table, partial(self.keys.narrow, key="job_name" if table is OUTCOMES else "arrival_id"))
+        return snapshot.read_for(table, self.keys, "job_name" if table is OUTCOMES else "arrival_id")
 
     def changes(
-        self, snapshot: Snapshot, launches: DataFrame, tables: Collection[Table], now: Column
-    ) -> dict[Table, Callable[[], DataFrame]]:
+        self, snapshot: Snapshot, launches: DataFrame, tables: Collection[Table], now: Column, in_order: bool = True
+    ) -> Changes:
         """The rows that some of the judged launches, with their final status, add to or replace in `tables`."""
-
-        def headers() -> DataFrame:
-            accepted = steps.accepted_headers(launches)
-            return upsert(self.stored(snapshot, TX_HEADER), accepted, TX_HEADER, HEADER_VALUES, now)
-
+        stored, merge = partial(self.stored, snapshot), partial(upsert, now=now, order="launch_id", in_order=in_order)
         plans = {
-            TX_ENTRY: lambda: self._entries(self.stored(snapshot, TX_ENTRY), launches, now),
-            TX_HEADER: headers,
-            JOB_RUNS: lambda: steps.run_records(launches, snapshot.read_unmerged(JOB_RUNS), now),
-            OUTCOMES: lambda: steps.new_outcomes(launches, self.stored(snapshot, OUTCOMES), now),
-            LAUNCH_LOG: lambda: steps.logged_launches(launches),
+            TX_ENTRY: lambda: self._entries(stored(TX_ENTRY), launches, merge),
+            TX_HEADER: lambda: merge(stored(TX_HEADER), steps.accepted_headers(launches), TX_HEADER, HEADER_VALUES),
+            JOB_RUNS: lambda: ended_runs(launches, stored(JOB_RUNS), now),
+            OUTCOMES: lambda: steps.new_outcomes(launches, stored(OUTCOMES), now),
+            LAUNCH_LOG: lambda: steps.newly_logged(launches, stored(LAUNCH_LOG)),
         }
         return {table: plans[table] for table in tables}
 
-    def _entries(self, stored: DataFrame, launches: DataFrame, now: Column) -> DataFrame:
+    def _entries(self, stored: DataFrame, launches: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
         """Records meet their stored rows before they are parsed, while they are still half the size."""
 
         def matched(these: DataFrame, against: DataFrame) -> DataFrame:
-            details = steps.accepted_details(these, self.books)
-            return parse_entries(upsert(against, details, TX_ENTRY, [*ENTRY_VALUES, "launch_id"], now), self.settings)
+            details, parse = steps.accepted_details(these, self.books), partial(parse_entries, settings=self.settings)
+            return merge(against, details, TX_ENTRY, ENTRY_VALUES, derive=parse)
 
         if self.keys.are_few:
             return matched(launches, stored)
@@ -82,15 +105,46 @@ class JudgedBatch:
         new, resent = (lookup(launches, known, "arrival_id", how) for how in ("left_anti", "left_semi"))
         return matched(new, stored.limit(0)).unionByName(matched(resent, stored))
 
-    def unaffected_by(self, others: Snapshot) -> Collection[Table]:
-        """The tables whose planned rows still hold after other jobs' commits: none if they share an arrival.
+    def is_unaffected_by(self, others: Snapshot) -> bool:
+        """Whether the rows that other jobs wrote share neither an arrival nor a job name with this batch."""
+        shared = (
+            self.keys.select(others.read(table), "job_name" if table is OUTCOMES else "arrival_id").select(F.lit(1))
+            for table in JOB_TABLES
+        )
+        return reduce(DataFrame.union, shared).isEmpty()
 
-        Run ids and outcome names are shared among all arrivals, so those two tables are always planned again.
-        """
-        by_arrival = (TX_ENTRY, TX_HEADER, LAUNCH_LOG)
-        touched = (others.read_unmerged(table).select("arrival_id") for table in (*by_arrival, JOB_RUNS))
-        shared = lookup(self.verdicts, reduce(DataFrame.union, touched).distinct(), "arrival_id", "left_semi")
-        return by_arrival if shared.isEmpty() else ()
+
+def run_launches(
+    store: Store,
+    launches: DataFrame,
+    keys: WantedKeys,
+    exchange: Exchange,
+    settings: Settings,
+    work_folder: str,
+    tables: Collection[Table] = JOB_TABLES,
+    now_micros: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Run named launches that each have a `turn` of their own.
+
+    Returns:
+        The launches with their final status, as a table in `work_folder`, and how often they were planned again.
+    """
+    openings = (
+        lambda: start_runs(store, launches, keys, instant(now_micros), work_folder),
+        lambda: JudgedBatch.of(launches, keys, exchange, settings, work_folder),
+    )
+    runs, batch = side_by_side(store.spark, lambda opening: opening(), openings)
+    decisions = []
+
+    def plan(snapshot: Snapshot) -> Changes:
+        decided = steps.refuse_completed(batch.standing_verdicts(), batch.stored(snapshot, JOB_RUNS), order="turn")
+        decisions.append(materialize(decided.join(runs, "turn", "left"), work_folder))
+        return batch.changes(snapshot, decisions[-1], {*tables, JOB_RUNS, LAUNCH_LOG}, instant(now_micros))
+
+    replans = store.transact(plan, batch.is_unaffected_by)
+    if settings.outcome_folder:
+        write_outcome_files(keys.select(store.read(OUTCOMES), "job_name"), settings.outcome_folder)
+    return decisions[-1], replans
 
 
 def ingest(
@@ -100,24 +154,21 @@ def ingest(
     settings: Settings = DEFAULTS,
     tables: Collection[Table] = JOB_TABLES,
 ) -> int:
-    """Run a table of launches against a store, and return the number of write conflicts that were retried.
+    """Run a table of launches against a store, and return how often other jobs made it plan again.
 
     Each launch ends ACCEPTED, FILE_FATAL, FAILED or REFUSED, as the launch log then tells. Launches that the
     log already holds are skipped, so a batch may safely be delivered twice.
 
     Args:
         launches: rows of launch_id, arrival_id and input_file, and optionally attempt, original_name and job_name.
-        tables: the tables to maintain, for a store that needs only some of them.
+        tables: the tables to maintain beside the ledger and the log, for a store that needs only some of them.
     """
+    launches = queued(launches)
+    keys = keys_of(launches)
+    logged = store.snapshot().read_for(LAUNCH_LOG, keys, "arrival_id")
+    pending = launches.distinct().join(logged, "launch_id", "left_anti")
     with temporary_folder(store.spark) as work:
-        batch = JudgedBatch(launches, exchange, settings, work)
-
-        def plan(snapshot: Snapshot) -> Changes:
-            pending = batch.verdicts.join(batch.stored(snapshot, LAUNCH_LOG), "launch_id", "left_anti")
-            decided = materialize(steps.refuse_completed(pending, batch.stored(snapshot, JOB_RUNS)), work)
-            return batch.changes(snapshot, decided, {*tables, LAUNCH_LOG}, instant())
-
-        return store.transact(plan, still_valid=batch.unaffected_by)
+        return run_launches(store, pending, keys, exchange, settings, work, tables)[1]
 
 
 def ingest_one(
@@ -131,16 +182,17 @@ def ingest_one(
     job_name: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> Row:
-    """Launch a single book now, and return its row of the launch log."""
-    launch_id = time.time_ns()
+    """Launch a single book now, outside the queue, and return its status, fault, reason and entries_written."""
     given = {
-        "launch_id": launch_id,
+        "launch_id": None,
         "arrival_id": arrival_id,
         "attempt": attempt,
         "input_file": input_file,
         "original_name": original_name,
-        "job_name": job_name,
+        "job_name": f"local-{uuid.uuid4()}" if job_name is None else job_name,
     }
-    launch = store.spark.range(1).withColumns({name: F.lit(value) for name, value in given.items()})
-    ingest(store, launch, exchange, settings)
-    return store.read(LAUNCH_LOG).where(F.col("launch_id") == launch_id).first()
+    row = store.spark.range(1).withColumns({name: F.lit(value) for name, value in given.items()})
+    launch = ARRIVALS.complete(row).withColumn("turn", F.lit(0))
+    with temporary_folder(store.spark) as work:
+        decided, _ = run_launches(store, launch, keys_of(launch), exchange, settings, work)
+        return LAUNCH_LOG.conform(steps.with_entries_written(decided)).first()

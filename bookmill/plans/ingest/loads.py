@@ -44,7 +44,7 @@ def launch_results(store: Store) -> DataFrame:
 def ingest_side_by_side(
     store: Store, launches: DataFrame, exchange: Exchange, jobs: int, settings: Settings = DEFAULTS
 ) -> list[int]:
-    """Share the launches among jobs that run at once, and return the conflicts that each one retried.
+    """Share the launches among jobs that run at once, and return how often each had to plan again.
 
     All launches of an arrival go to the same job, so they keep their order.
     """
@@ -79,10 +79,7 @@ def ingest_concurrent_launches(spark: SparkSession, data_dir: str, jobs: int = 3
 def ingest_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header table after the queue has run: one row per arrival, from its last accepted book."""
     headers = _ingest_queue(spark, data_dir, TX_HEADER, JOB_RUNS).read(TX_HEADER)
-    before = read_table(spark, data_dir, TX_HEADER).selectExpr("id", "true AS was_stored")
-    return headers.join(before, "id", "left").selectExpr(
-        "arrival_id", "id", *HEADER_VALUES, "version", "was_stored IS NULL AS is_new"
-    )
+    return headers.selectExpr("arrival_id", "id", *HEADER_VALUES, "version", "action <=> 'INSERTED' AS is_new")
 
 
 def ingest_entry_table(spark: SparkSession, data_dir: str) -> DataFrame:

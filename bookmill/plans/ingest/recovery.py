@@ -1,24 +1,28 @@
 """Processing an arrival again: after a run that did not finish, or from a book that was sent again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookmill.functions.clock import MICROS_PER_SECOND, instant
+from bookmill.functions.identity import launch_identity, outcome_name
 from bookmill.operators.joins import lookup
 from bookmill.operators.upsert import latest_per_key
 from bookmill.operators.validation import IS_ACCEPTED
 from bookmill.plans import working_store
-from bookmill.plans.ingest.job import JudgedBatch
+from bookmill.plans.ingest.job import JudgedBatch, ingest, keys_of, queued, run_launches
 from bookmill.plans.ingest.loads import STORED_TABLES, with_entry_totals
-from bookmill.plans.ingest.steps import refuse_completed
-from bookmill.schemas import ARRIVALS, ENTRY_VALUES, HEADER_VALUES, JOB_RUNS, TX_ENTRY, TX_HEADER
-from bookmill.scratch import materialize
+from bookmill.plans.ingest.runs import abandoned, start_runs
+from bookmill.schemas import ARRIVALS, JOB_RUNS, TX_ENTRY, TX_HEADER
+from bookmill.scratch import materialize, temporary_folder
 from bookmill.settings import DEFAULTS, Settings
-from bookmill.sinks.store import Changes, Snapshot, Store
+from bookmill.sinks.store import Snapshot, Store
 from bookmill.sources.books import Exchange
 from bookmill.sources.tables import read_exchange, read_table
 
 STALE_AFTER_SECONDS = 60
+_LAUNCH = ("launch_id", "input_file", "original_name", "job_name")
 
 
 def _is_dead(now_micros: int) -> Column:
@@ -31,7 +35,7 @@ def interrupted_runs(ledger: DataFrame, now_micros: int) -> DataFrame:
     return (
         ledger.groupBy("arrival_id", "attempt")
         .agg(
-            F.expr("max(struct(run_id, status, last_updated, input_file, original_name, job_name)) AS last"),
+            F.expr(f"max(struct(run_id, status, last_updated, {', '.join(_LAUNCH)})) AS last"),
             F.expr("count_if(status = 'COMPLETED') AS completed"),
         )
         .where("completed = 0")
@@ -40,66 +44,71 @@ def interrupted_runs(ledger: DataFrame, now_micros: int) -> DataFrame:
     )
 
 
-def resume(store: Store, exchange: Exchange, now_micros: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def resume(
+    store: Store,
+    exchange: Exchange,
+    now_micros: int | None = None,
+    settings: Settings = DEFAULTS,
+    only: str = "true",
+) -> DataFrame:
     """Mark dead runs ABANDONED, relaunch every interrupted run, and return each with its new status.
 
-    A relaunch has no place in the queue, so the run that it repeats lends it its id.
+    A relaunch keeps the name, and the place in the queue if there is one, of the run that it repeats.
 
     Args:
         now_micros: the present, in microseconds since the epoch; by default the ledger's last sign of life.
+        only: a SQL condition on the runs to relaunch.
     """
-    ledger = store.read(JOB_RUNS)
     if now_micros is None:
-        now_micros = ledger.selectExpr("ifnull(unix_micros(max(last_updated)), 0)").collect()[0][0]
-    now = instant(now_micros)
-    relaunches = interrupted_runs(ledger, now_micros).withColumnRenamed("run_id", "launch_id")
-    batch = JudgedBatch(materialize(relaunches), exchange, settings)
-
-    def plan(snapshot: Snapshot) -> Changes:
-        runs = snapshot.read(JOB_RUNS)
-        changes = batch.changes(snapshot, materialize(refuse_completed(batch.verdicts, runs)), STORED_TABLES, now)
-        abandoned = runs.where(_is_dead(now_micros)).withColumns({"status": F.lit("ABANDONED"), "end_time": now})
-        return changes | {JOB_RUNS: JOB_RUNS.conform(changes[JOB_RUNS]()).unionByName(abandoned)}
-
-    store.transact(plan)
-    return batch.verdicts.selectExpr("launch_id AS run_id", "arrival_id", "status", "fault", "reason")
+        now_micros = store.read(JOB_RUNS).selectExpr("ifnull(unix_micros(max(last_updated)), 0)").collect()[0][0]
+    is_dead, now = _is_dead(now_micros), instant(now_micros)
+    store.transact(lambda snapshot: {JOB_RUNS: abandoned(snapshot.read(JOB_RUNS).where(is_dead), now)})
+    with temporary_folder(store.spark) as work:
+        named = interrupted_runs(store.read(JOB_RUNS), now_micros).withColumn("job_name", outcome_name("run_id"))
+        again = materialize(named.where(only).selectExpr("arrival_id", "attempt", *_LAUNCH, "run_id AS turn"), work)
+        decided, _ = run_launches(store, again, keys_of(again), exchange, settings, work, now_micros=now_micros)
+        return materialize(decided.selectExpr("turn AS run_id", "arrival_id", "status", "fault", "reason"))
 
 
 def reprocess(store: Store, launches: DataFrame, exchange: Exchange, settings: Settings = DEFAULTS) -> DataFrame:
-    """Upsert the last sound book launched for each stored arrival, whatever the ledger says, and report the effect."""
+    """Upsert the last sound book launched for each stored arrival, whatever ran before, and report the effect."""
     before = store.snapshot()
-    resent = lookup(launches, before.read(TX_HEADER), "arrival_id", "left_semi")
-    batch = JudgedBatch(resent, exchange, settings)
-    chosen = materialize(latest_per_key(batch.verdicts.where(IS_ACCEPTED), ("arrival_id",), "launch_id"))
-    store.transact(lambda snapshot: batch.changes(snapshot, chosen, (TX_ENTRY, TX_HEADER), instant()))
-    written = lookup(batch.stored(store.snapshot(), TX_ENTRY), chosen, ["arrival_id", "launch_id"], "left_semi")
-    return _upsert_effects(chosen, batch.stored(before, TX_HEADER), batch.stored(before, TX_ENTRY), written)
-
-
-def _upsert_effects(chosen: DataFrame, old_headers: DataFrame, old_entries: DataFrame, written: DataFrame) -> DataFrame:
-    entry, header = f"struct({', '.join(ENTRY_VALUES)})", f"struct({', '.join(HEADER_VALUES)})"
-    fates = (
-        old_entries.selectExpr(*TX_ENTRY.key, f"{entry} AS old")
-        .join(written.selectExpr(*TX_ENTRY.key, f"{entry} AS new"), list(TX_ENTRY.key), "left")
+    resent = queued(lookup(launches, before.read(TX_HEADER), "arrival_id", "left_semi"))
+    with temporary_folder(store.spark) as work:
+        batch = JudgedBatch.of(resent, keys_of(resent), exchange, settings, work)
+        chosen = materialize(latest_per_key(batch.verdicts.where(IS_ACCEPTED), ("arrival_id",), "launch_id"))
+        tables = (TX_ENTRY, TX_HEADER)
+        store.transact(lambda snapshot: batch.changes(snapshot, chosen, tables, instant(), in_order=False))
+    after = store.snapshot()
+    return _upsert_effects(chosen, store.written_between(before, after), batch.stored(after, TX_ENTRY))
+
+
+def _upsert_effects(chosen: DataFrame, written: Snapshot, entries: DataFrame) -> DataFrame:
+    """Count the actions that the upsert noted on the rows that it wrote, and the entries that each arrival now has."""
+    actions = (
+        written.read(TX_ENTRY)
+        .select("arrival_id", "action")
+        .union(written.read(TX_HEADER).selectExpr("arrival_id", "'HEADER_' || action"))
+        .union(entries.selectExpr("arrival_id", "'STORED'"))
         .groupBy("arrival_id")
         .agg(
-            F.expr("count_if(new != old) AS changed"),
-            F.expr("count_if(new = old) AS unchanged"),
-            F.expr("count_if(new IS NULL) AS left_behind"),
+            F.expr("bool_or(action = 'HEADER_UPDATED') AS header_changed"),
+            F.expr("count_if(action = 'INSERTED') AS inserted"),
+            F.expr("count_if(action = 'UPDATED') AS changed"),
+            F.expr("count_if(action = 'STORED') AS stored"),
         )
     )
     return (
-        chosen.join(old_headers.selectExpr("arrival_id", f"{header} AS old_header"), "arrival_id")
-        .join(fates, "arrival_id", "left")
-        .fillna(0, ["changed", "unchanged", "left_behind"])
+        chosen.join(actions, "arrival_id", "left")
+        .fillna({"header_changed": False, "inserted": 0, "changed": 0, "stored": 0})
         .selectExpr(
             "arrival_id",
             "launch_id",
-            f"{header} != old_header AS header_changed",
-            "details - changed - unchanged AS inserted",
+            "header_changed",
+            "inserted",
             "changed",
-            "unchanged",
-            "left_behind",
+            "details - inserted - changed AS unchanged",
+            "stored - details AS left_behind",
         )
     )
 
@@ -119,3 +128,36 @@ def reprocess_stored_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load stored arrivals again from resent books, and count the entries inserted, changed and left alone."""
     store = working_store(spark, data_dir, TX_ENTRY, TX_HEADER)
     return reprocess(store, read_table(spark, data_dir, ARRIVALS), read_exchange(spark, data_dir))
+
+
+def crashed_run_recovery(spark: SparkSession, data_dir: str, silence: int = STALE_AFTER_SECONDS + 1) -> DataFrame:
+    """Drill a crash just after each arrival's first run has started, recover from the ledger, and list the new runs.
+
+    The restart's clock stands `silence` seconds after the crash. It relaunches only the drill's own runs.
+    """
+    store, exchange = working_store(spark, data_dir, *STORED_TABLES), read_exchange(spark, data_dir)
+    launches, ledger = read_table(spark, data_dir, ARRIVALS), store.read(JOB_RUNS)
+    is_new = f"run_id > {ledger.selectExpr('ifnull(max(run_id), 0)').collect()[0][0]}"
+
+    completed = ledger.where("status = 'COMPLETED'").select(launch_identity()).distinct()
+    unfinished = lookup(queued(launches).select("*", launch_identity()), completed, "identity", "left_anti")
+    firsts = materialize(latest_per_key(unfinished.drop("identity"), ("arrival_id",), "~launch_id"))
+    restart = time.time_ns() // 1000
+    start_runs(store, firsts, keys_of(firsts), instant(restart - silence * MICROS_PER_SECOND), None)
+
+    resume(store, exchange, restart, only=is_new)
+    ingest(store, launches, exchange)
+    run_no = F.row_number().over(Window.partitionBy("launch_id").orderBy("run_id"))
+    runs = store.read(JOB_RUNS).where(is_new).withColumn("run_no", run_no)
+    return with_entry_totals(runs, store.read(TX_ENTRY), "entries_stored", "amount_stored").selectExpr(
+        "launch_id",
+        "run_no",
+        "run_id",
+        "arrival_id",
+        "attempt",
+        "input_file",
+        "original_name",
+        "status AS run_status",
+        "if(status = 'COMPLETED', exit_message, NULL) AS reason",
+        "entries_stored",
+    )

@@ -1,32 +1,8 @@
--- uses: book_judgements, header_parse, detail_parse
-WITH last_runs AS (
-    SELECT *, nullif(regexp_extract(original_name, '(?s)^([^_]+)_.+\.txt\z', 1), '') AS token
-    FROM job_runs
-    WINDOW same AS (PARTITION BY arrival_id, attempt)
-    QUALIFY run_id = max(run_id) OVER same AND count(*) FILTER (status = 'COMPLETED') OVER same = 0
-),
-relaunched AS (
-    SELECT
-        run_id,
-        arrival_id,
-        input_file,
-        CASE
-            WHEN unnamed.status = 'FILE_FATAL' THEN 'FILE_FATAL'
-            WHEN layout_version IS NULL OR tx_count IS NULL THEN 'FAILED'
-            WHEN token != initg_pty THEN 'FILE_FATAL'
-            WHEN length(token) > 16 THEN 'FAILED'
-            ELSE unnamed.status
-        END AS status
-    FROM last_runs AS run
-    LEFT JOIN (FROM book_judgements WHERE client_token IS NULL AND NOT v1_enabled) AS unnamed USING (input_file)
-    LEFT JOIN header_parse USING (input_file)
-    WHERE run.status IN ('FAILED', 'ABANDONED') OR run.status = 'STARTED'
-        AND coalesce(last_updated < (SELECT max(last_updated) FROM job_runs) - INTERVAL 60 SECONDS, true)
-),
-entries AS (
+-- uses: relaunched_runs, detail_parse
+WITH entries AS (
     FROM (
         SELECT arrival_id, sequence, amount, run_id
-        FROM relaunched
+        FROM relaunched_runs
         JOIN detail_parse USING (input_file)
         WHERE status = 'ACCEPTED'
         UNION ALL
@@ -38,8 +14,8 @@ SELECT
     run_id,
     arrival_id,
     status,
-    (SELECT count(*) FROM tx_entry WHERE arrival_id = relaunched.arrival_id) AS entries_before,
-    (SELECT count(*) FROM entries WHERE arrival_id = relaunched.arrival_id) AS entries_after,
-    (SELECT coalesce(sum(amount), 0) FROM entries WHERE arrival_id = relaunched.arrival_id)::DECIMAL(28, 2)
+    (SELECT count(*) FROM tx_entry WHERE arrival_id = relaunched_runs.arrival_id) AS entries_before,
+    (SELECT count(*) FROM entries WHERE arrival_id = relaunched_runs.arrival_id) AS entries_after,
+    (SELECT coalesce(sum(amount), 0) FROM entries WHERE arrival_id = relaunched_runs.arrival_id)::DECIMAL(28, 2)
         AS amount_after
-FROM relaunched
+FROM relaunched_runs

@@ -1,7 +1,5 @@
 """Entry rows handed straight to the writer: checking them, merging them and auditing what they change."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,31 +58,18 @@ def apply_writes(store: Store, writes: DataFrame, strict: bool = False) -> None:
     keys = WantedKeys(writes.select("arrival_id").distinct())
     valid = is_valid(TX_ENTRY)
     winners = latest_per_key(writes.where(valid).drop("staged_at"), TX_ENTRY.key, "write_id")
-    invalid = writes.where(~valid).distinct().withColumn("violations", violations(TX_ENTRY))
-    replacing = [*ENTRY_VALUES, "write_id"]
+    invalid = writes.where(~valid).dropDuplicates(["write_id"]).withColumn("violations", violations(TX_ENTRY))
 
     def plan(snapshot: Snapshot) -> Changes:
-        stored = snapshot.read(TX_ENTRY, partial(keys.narrow, key="arrival_id"))
+        stored = snapshot.read_for(TX_ENTRY, keys, "arrival_id")
         return {
-            TX_ENTRY: upsert(stored, winners, TX_ENTRY, replacing, instant(), only_if_greater="write_id"),
+            TX_ENTRY: upsert(stored, winners, TX_ENTRY, ENTRY_VALUES, instant(), order="write_id"),
             WRITE_QUARANTINE: invalid.join(snapshot.read(WRITE_QUARANTINE), "write_id", "left_anti"),
         }
 
     store.transact(plan)
 
 
-def with_write_action(entries: DataFrame, before: DataFrame) -> DataFrame:
-    """Add `action`: whether writes INSERTED, UPDATED or left UNCHANGED an entry, or it was KEPT without one."""
-    action = f"""CASE
-        WHEN old IS NULL THEN 'INSERTED'
-        WHEN write_id <=> old_write_id THEN 'KEPT'
-        WHEN old = {_VALUES} THEN 'UNCHANGED'
-        ELSE 'UPDATED'
-    END AS action"""
-    old = before.selectExpr(*_KEY, f"{_VALUES} AS old", "write_id AS old_write_id")
-    return entries.join(old, _KEY, "left").selectExpr(*entries.columns, action)
-
-
 def change_log(writes: DataFrame, entries: DataFrame) -> DataFrame:
     """Each valid write compared with the one before it on its key or, if it is the first, with the stored row."""
     valid = writes.where(is_valid(TX_ENTRY)).selectExpr("write_id", *_KEY, f"{_VALUES} AS new").distinct()
@@ -106,10 +91,9 @@ def change_log(writes: DataFrame, entries: DataFrame) -> DataFrame:
 def staged_entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows into the entry table on their business key, so that replays rewrite and never add."""
     store = working_store(spark, data_dir, TX_ENTRY)
-    before = store.read(TX_ENTRY)
     apply_writes(store, read_table(spark, data_dir, STAGED_ENTRIES))
-    return with_write_action(store.read(TX_ENTRY), before).select(
-        *_KEY, "id", *ENTRY_VALUES, "version", "write_id", "action"
+    return store.read(TX_ENTRY).selectExpr(
+        *_KEY, "id", *ENTRY_VALUES, "version", "write_id", "ifnull(action, 'KEPT') AS action"
     )
 
 

@@ -1,6 +1,6 @@
 """The steps of the ingest job as pure functions.
 
-Launches take effect as if they ran one after the other in launch_id order, yet no step is sequential: what
+Launches take effect as if they ran one after the other in their order, yet no step is sequential: what
 earlier and later launches do to a launch follows from a minimum or maximum per arrival.
 """
 
@@ -16,7 +16,7 @@ from bookmill.schemas import HEADER_VALUES
 from bookmill.sources.books import Books
 
 
-def refuse_completed(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
+def refuse_completed(verdicts: DataFrame, ledger: DataFrame, order: str = "launch_id") -> DataFrame:
     """Set status REFUSED where the ledger, or an earlier launch, has already completed a launch's identity.
 
     The added columns `completed_run` and `completed_launch` name the first of each that completes it.
@@ -24,29 +24,30 @@ def refuse_completed(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
     completed_runs = ledger.where("status = 'COMPLETED'").select(launch_identity(), "run_id")
     completions = (
         verdicts.where(COMPLETES)
-        .select(launch_identity(), "launch_id")
+        .select(launch_identity(), order)
         .unionByName(completed_runs, allowMissingColumns=True)
         .groupBy("identity")
-        .agg(F.expr("min(run_id) AS completed_run"), F.expr("min(launch_id) AS completed_launch"))
-    )
-    refused = "completed_run IS NOT NULL OR completed_launch < launch_id"
-    return (
-        lookup(verdicts.select("*", launch_identity()), completions, "identity")
-        .withColumns(
-            {
-                "status": F.expr(f"if({refused}, 'REFUSED', status)"),
-                "fault": F.expr(f"if({refused}, 'already_complete', fault)"),
-                "reason": F.expr(f"if({refused}, NULL, reason)"),
-            }
-        )
-        .drop("identity")
+        .agg(F.expr("min(run_id) AS completed_run"), F.expr(f"min({order}) AS completed_launch"))
     )
+    known = lookup(verdicts.select("*", launch_identity()), completions, "identity").drop("identity")
+    return _overrule(known, f"completed_run IS NOT NULL OR completed_launch < {order}", "REFUSED", "already_complete")
+
+
+def fail_changed(verdicts: DataFrame, changed: DataFrame) -> DataFrame:
+    """Set status FAILED where a launch's `input_file` is among the changed ones."""
+    marked = lookup(verdicts, changed.withColumn("has_changed", F.lit(True)), "input_file")
+    return _overrule(marked, "has_changed", "FAILED", "changed_file").drop("has_changed")
+
+
+def _overrule(verdicts: DataFrame, condition: str, status: str, fault: str) -> DataFrame:
+    overruled = {"status": f"'{status}'", "fault": f"'{fault}'", "reason": "NULL"}
+    return verdicts.withColumns({name: F.expr(f"if({condition}, {new}, {name})") for name, new in overruled.items()})
 
 
 def accepted_headers(launches: DataFrame) -> DataFrame:
     """The header of each arrival's last accepted book."""
-    accepted = launches.where(IS_ACCEPTED).select("arrival_id", "launch_id", *HEADER_VALUES)
-    return latest_per_key(accepted, ("arrival_id",), "launch_id")
+    accepted = launches.where(IS_ACCEPTED).select("arrival_id", "turn", "launch_id", *HEADER_VALUES)
+    return latest_per_key(accepted, ("arrival_id",), "turn")
 
 
 def accepted_details(launches: DataFrame, books: Books) -> DataFrame:
@@ -57,42 +58,31 @@ def accepted_details(launches: DataFrame, books: Books) -> DataFrame:
     """
     # The window sees one row per book length, however often an arrival was launched.
     by_length = latest_per_key(
-        launches.where(IS_ACCEPTED).select("arrival_id", "details", "launch_id", "input_file"),
+        launches.where(IS_ACCEPTED).select("arrival_id", "details", "turn", "launch_id", "input_file"),
         ("arrival_id", "details"),
-        "launch_id",
+        "turn",
     )
-    later = Window.partitionBy("arrival_id").orderBy(F.desc("launch_id")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("arrival_id").orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
     writers = by_length.withColumn("overwritten", F.coalesce(F.max("details").over(later), F.lit(0)))
     pieces = books.pieces_for(writers.where("details > overwritten"))
     return readable_details(pieces).where("sequence > overwritten")
 
 
-def run_records(launches: DataFrame, ledger: DataFrame, now: Column) -> DataFrame:
-    """A ledger row for each launch that was not refused. Run ids rise with launch_id and may have gaps."""
-    last_run_id = ledger.selectExpr("ifnull(max(run_id), 0)").scalar()
-    ran = launches.where("status != 'REFUSED'").orderBy("launch_id")
-    return ran.withColumns(
-        {
-            "run_id": last_run_id + F.monotonically_increasing_id() + 1,
-            "status": F.expr(f"if({COMPLETES}, 'COMPLETED', 'FAILED')"),
-            "start_time": now,
-            "end_time": now,
-            "last_updated": now,
-            "exit_message": F.expr("coalesce(reason, fault)"),
-        }
-    )
-
-
 def new_outcomes(launches: DataFrame, outcomes: DataFrame, now: Column) -> DataFrame:
     """The verdict of the first completing launch under each job name that has no outcome yet."""
     return (
         launches.where(COMPLETES)
         .groupBy("job_name")
-        .agg(F.expr("min(struct(launch_id, concat('BUSINESS_', status) AS verdict, reason)) AS offer"))
+        .agg(F.expr("min(struct(turn, launch_id, concat('BUSINESS_', status) AS verdict, reason)) AS offer"))
         .join(outcomes, "job_name", "left_anti")
         .select("job_name", "offer.*", now.alias("written_at"))
     )
 
 
-def logged_launches(launches: DataFrame) -> DataFrame:
+def with_entries_written(launches: DataFrame) -> DataFrame:
     return launches.selectExpr("*", f"if({IS_ACCEPTED}, details, 0) AS entries_written")
+
+
+def newly_logged(launches: DataFrame, log: DataFrame) -> DataFrame:
+    """The log rows of the queued launches that have none yet."""
+    return with_entries_written(launches.where("launch_id IS NOT NULL")).join(log, "launch_id", "left_anti")

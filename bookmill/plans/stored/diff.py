@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookmill.functions.compare import differences
-from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups, previous
+from bookmill.operators.wanted import WantedKeys
 from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
+from bookmill.scratch import materialize
 from bookmill.sources.tables import read_tables
 
 
@@ -21,19 +22,21 @@ def resend_pairs(headers: DataFrame) -> DataFrame:
 
 
 def diff_arrivals(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair of `old_arrival` and `new_arrival`, the sequences added or removed and the values changed."""
-    key = ["new_arrival", "old_arrival", "sequence"]
-
-    def side(name: str) -> DataFrame:
-        paired = lookup(entries, pairs.selectExpr("*", f"{name}_arrival AS arrival_id"), "arrival_id", "inner")
-        return paired.select(*key, F.struct(*ENTRY_VALUES).alias(name))
+    """For each pair of `old_arrival` and `new_arrival`, the sequences added or removed and the values changed.
 
+    The entries are read once, and only those of paired arrivals are shuffled to meet their counterparts.
+    """
+    key = ["new_arrival", "old_arrival", "sequence"]
+    roles = WantedKeys(materialize(pairs.selectExpr("*", "explode(array(old_arrival, new_arrival)) AS arrival_id")))
+    values = f"struct({', '.join(ENTRY_VALUES)})"
+    sides = (F.expr(f"first({values}) FILTER (WHERE arrival_id = {side}_arrival) AS {side}") for side in ("old", "new"))
     kind = F.expr("CASE WHEN old IS NULL THEN 'ADDED' WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END")
     whole_row = F.expr("array(struct('*' AS name, NULL AS left_value, NULL AS right_value))")
     changes = F.when(F.col("kind") == "CHANGED", differences("old", "new", ENTRY_VALUES)).otherwise(whole_row)
     return (
-        side("old")
-        .join(side("new"), key, "full")
+        roles.attach(entries, "arrival_id")
+        .groupBy(*key)
+        .agg(*sides)
         .where("NOT old <=> new")
         .withColumn("kind", kind)
         .select(*key, "kind", F.inline(changes).alias("column_name", "old_value", "new_value"))

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookmill import filesystem
 from bookmill.functions.identity import entry_line
 from bookmill.functions.text import folder_name, valid_date
 from bookmill.operators.parsing import entries_of
@@ -13,8 +14,9 @@ from bookmill.operators.validation import IS_ACCEPTED, apply_rules
 from bookmill.plans.stored.entries import with_header
 from bookmill.schemas import ENTRY_VALUES, TX_ENTRY, TX_HEADER
 from bookmill.scratch import materialize, new_folder, write_and_read
+from bookmill.session import batched_listing
 from bookmill.sinks.books import book_of_file, write_books
-from bookmill.sinks.editions import publish_partitions, read_published
+from bookmill.sinks.partitions import publish_partitions
 from bookmill.sources.books import Books
 from bookmill.sources.folder import BookFolder
 from bookmill.sources.tables import read_table, read_tables
@@ -85,7 +87,8 @@ def publish_entries(headers: DataFrame, entries: DataFrame, folder: str) -> Data
     joined = with_header(entries, headers, "msg_id", "initg_pty", "layout_version", "business_date", how="left")
     rows = joined.withColumn("date_key", date_key)
     publish_partitions(rows, folder, "date_key")
-    return read_published(rows.sparkSession, folder, rows.schema)
+    with batched_listing(rows.sparkSession):
+        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
 
 def book_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

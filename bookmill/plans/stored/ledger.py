@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bookmill.functions.identity import launch_identity, outcome_name
 from bookmill.operators.joins import lookup
 from bookmill.operators.upsert import latest_per_key
+from bookmill.plans.ingest.runs import OVERTAKEN
 from bookmill.plans.stored.entries import IS_DECLARED, with_header
 from bookmill.schemas import JOB_RUNS, OUTCOMES, TX_ENTRY, TX_HEADER
 from bookmill.sources.tables import read_table, read_tables
@@ -56,18 +57,27 @@ def recovery_history(ledger: DataFrame) -> DataFrame:
     )
 
 
-def cleared_entries(ledger: DataFrame, outcomes: DataFrame, headers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The declared entries of arrivals whose last run completed, was accepted and left no sequence out."""
-    runs = ledger.select("arrival_id", "run_id", "status", outcome_name("run_id").alias("job_name"))
-    completed = latest_per_key(runs, ("arrival_id",), "run_id").where("status = 'COMPLETED'")
-    accepted = lookup(completed, outcomes.where("verdict = 'BUSINESS_ACCEPTED'"), "job_name", "left_semi")
+def last_runs(ledger: DataFrame) -> DataFrame:
+    """Each arrival's last run, with the name of its outcome. One that another job overtook does not count."""
+    runs = ledger.where(f"NOT status <=> '{OVERTAKEN}'").withColumn("job_name", outcome_name("run_id"))
+    return latest_per_key(runs.select("arrival_id", "run_id", "status", "job_name"), ("arrival_id",), "run_id")
+
+
+def ready_arrivals(runs: DataFrame, outcomes: DataFrame, headers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The arrivals whose last run, as in `runs`, completed, was accepted and left no sequence out."""
+    proofs = outcomes.where("verdict = 'BUSINESS_ACCEPTED'")
+    accepted = lookup(runs.where("status = 'COMPLETED'"), proofs, "job_name", "left_semi")
     filled = with_header(entries, headers, "tx_count").where(IS_DECLARED).groupBy("arrival_id").count()
-    ready = (
-        headers.join(filled, "arrival_id")
-        .where("count = tx_count")
+    return (
+        headers.join(filled, "arrival_id", "left")
+        .where("ifnull(count, 0) >= tx_count")
         .join(accepted, "arrival_id")
         .select("arrival_id", "run_id", "tx_count", "initg_pty", "business_date")
     )
+
+
+def entries_of_ready(ready: DataFrame, entries: DataFrame) -> DataFrame:
+    """The declared entries of the ready arrivals."""
     return (
         lookup(entries, ready, "arrival_id", "inner")
         .where(IS_DECLARED)
@@ -87,4 +97,5 @@ def run_recovery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_entry_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand on only the entries of arrivals proven accepted and complete. A missing outcome is never success."""
-    return cleared_entries(*read_tables(spark, data_dir, JOB_RUNS, OUTCOMES, TX_HEADER, TX_ENTRY))
+    ledger, outcomes, headers, entries = read_tables(spark, data_dir, JOB_RUNS, OUTCOMES, TX_HEADER, TX_ENTRY)
+    return entries_of_ready(ready_arrivals(last_runs(ledger), outcomes, headers, entries), entries)

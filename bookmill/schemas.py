@@ -18,6 +18,7 @@ class Table:
         key: the columns on which a later row replaces an earlier one. Without a key, rows are only added.
         required: columns that no new row may leave null.
         widths: the greatest number of characters, by column, that a new row may hold.
+        indexed: whether a store keeps a table of which files hold each value of the first key column.
     """
 
     name: str
@@ -25,6 +26,11 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
+    indexed: bool = False
+
+    @property
+    def index(self) -> "Table":
+        return Table(f"{self.name}_files", {self.key[0]: self.columns[self.key[0]], "file": "string"})
 
     @property
     def ddl(self) -> str:
@@ -83,13 +89,15 @@ ENTRY_VALUES = {
 # Set when a row is inserted and never changed by an update.
 _AUDIT = {"version": "bigint", "created_at": "timestamp", "updated_at": "timestamp"}
 
-# The last launch and the last staged write that wrote an entry. Imported tables may lack both.
-ENTRY_LINEAGE = {"launch_id": "bigint", "write_id": "bigint"}
+# The last queued launch and the last staged write that wrote a row, and what the last upsert did to it.
+# Imported tables may lack them.
+_HEADER_LINEAGE = {"launch_id": "bigint", "action": "string"}
+ENTRY_LINEAGE = {**_HEADER_LINEAGE, "write_id": "bigint"}
 
 # The two stored tables, with the required columns and text widths that their consumers rely on.
 TX_HEADER = Table(
     "tx_header",
-    {"id": "string", "arrival_id": "string", **HEADER_VALUES, **_AUDIT},
+    {"id": "string", "arrival_id": "string", **HEADER_VALUES, **_AUDIT, **_HEADER_LINEAGE},
     key=("arrival_id",),
     required=("arrival_id", *(name for name in HEADER_VALUES if name != "client_token")),
     widths={"msg_id_raw": 35, "msg_id": 35, "created_ts": 14, "initg_pty": 35, "business_date": 8, "client_token": 16},
@@ -125,8 +133,10 @@ TX_ENTRY = Table(
         "mandate_ref": 35,
         "content_hash": 64,
     },
+    indexed=True,
 )
 
+# Only the runs of queued launches have a launch_id.
 JOB_RUNS = Table(
     "job_runs",
     {
@@ -141,6 +151,7 @@ JOB_RUNS = Table(
         "end_time": "timestamp",
         "last_updated": "timestamp",
         "exit_message": "string",
+        "launch_id": "bigint",
     },
     key=("run_id",),
 )
@@ -151,7 +162,7 @@ OUTCOMES = Table(
     {"job_name": "string", "verdict": "string", "written_at": "timestamp", "launch_id": "bigint", "reason": "string"},
 )
 
-# How each launch ended, refusals included. A launch found here is never handled again.
+# How each queued launch first ended, refusals included. One that is found here is not taken from the queue again.
 LAUNCH_LOG = Table(
     "launch_log",
     {

@@ -7,15 +7,17 @@ from bookmill.layouts import AMOUNT_DIGITS
 
 @dataclass(frozen=True)
 class Settings:
-    """How books are judged and parsed.
+    """How books are judged and parsed, and where verdicts go.
 
     Attributes:
         amount_scale: how many of an amount's digits stand after the decimal point.
         v1_enabled: whether books in the legacy V1 layout may be loaded.
+        outcome_folder: where each outcome is also left as a file, named after its run.
     """
 
     amount_scale: int = 2
     v1_enabled: bool = False
+    outcome_folder: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.amount_scale <= AMOUNT_DIGITS:

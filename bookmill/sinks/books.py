@@ -17,7 +17,7 @@ from bookmill.functions.records import split_lines
 from bookmill.functions.text import folder_name
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, DETAIL_LENGTHS, HEADER_FIELDS, Span
 from bookmill.operators.joins import lookup
-from bookmill.operators.pieces import records_of
+from bookmill.operators.pieces import as_pieces, records_of
 from bookmill.operators.texts import assemble, digest_lines
 from bookmill.scratch import materialize
 from bookmill.sources.books import Books
@@ -65,8 +65,8 @@ def render_books(headers: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def book_of_file(input_file: str) -> Column:
-    """The name of the book in a written file, from its path."""
-    return F.regexp_extract(input_file, "book=([^/]+)", 1).alias("book")
+    """The name of the book in a written file, from its path. It is empty for markers, checksums and drafts."""
+    return F.regexp_extract(input_file, "book=([^/]+)/part-", 1).alias("book")
 
 
 def write_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> DataFrame:
@@ -124,9 +124,9 @@ def _describe(books: Books) -> DataFrame:
         F.sha2("content", 256).alias("sha256"),
     )
     if books.split is not None:
-        lines = records_of(books.split).selectExpr("*", "record_index AS position", "record_text AS line")
+        lines = records_of(as_pieces(books.split)).selectExpr("*", "record_index AS position", "record_text AS line")
         sizes = lines.groupBy("input_file").agg(
             F.expr("count(*) AS records"), F.expr("sum(record_length + 1) AS size_bytes")
         )
         described = described.unionByName(sizes.join(digest_lines(lines, "input_file", CHARSET), "input_file"))
-    return described.select(book_of_file("input_file"), "records", "size_bytes", "sha256")
+    return described.select(book_of_file("input_file"), "records", "size_bytes", "sha256").where("book != ''")

@@ -1,17 +1,46 @@
-"""Outcomes as files, for an orchestrator that launches one book at a time and cannot read Parquet."""
+"""Outcomes as one-line files, for an orchestrator that cannot read Parquet. Tasks write and read them."""
 
-from urllib.parse import quote
+import uuid
+from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmill import filesystem
-from bookmill.schemas import OUTCOMES
-from bookmill.sinks.store import Store
+from bookmill.sources.files import spread_over_cores, visit_files
 
 
-def write_outcome_file(store: Store, job_name: str, folder: str) -> None:
-    """Copy a job's stored verdict, if it has one, to a one-line file of that name. An existing file stays."""
-    path = f"{folder}/{quote(job_name, safe='')}"
-    outcome = store.read(OUTCOMES).where(F.col("job_name") == job_name).first()
-    if outcome and not filesystem.is_file(store.spark, path):
-        filesystem.write_text(store.spark, path, f"{outcome.verdict}\n")
+def outcome_file_name() -> Column:
+    """`file`: the job name itself or, if no file can have that name, a percent sign and its digest."""
+    name = F.col("job_name")
+    is_fit = name.rlike(r"\A(?!\.\.?\z|%)[^/:\\\p{Cntrl}]+\z") & (F.octet_length(name) <= 255)
+    return F.when(is_fit, name).otherwise(F.concat(F.lit("%"), F.sha2(name, 256))).alias("file")
+
+
+def write_outcome_files(outcomes: DataFrame, folder: str) -> int:
+    """Give each verdict a file, unless its job name has one, and count the new files. None is seen half written."""
+
+    def write(system: FileSystem, root: str, file: str, verdict: str) -> Iterator[dict]:
+        if system.get_file_info(f"{root}/{file}").type == FileType.NotFound:
+            draft = f"{root}/%draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(f"{verdict}\n".encode())
+            system.move(draft, f"{root}/{file}")
+            yield {"file": file}
+
+    filesystem.create_folder(outcomes.sparkSession, folder, exist_ok=True)
+    files = spread_over_cores(outcomes.select(outcome_file_name(), "verdict"), "file")
+    return visit_files(files, folder, write, "file string").count()
+
+
+def read_outcome_files(runs: DataFrame, folder: str) -> DataFrame:
+    """The `verdict` of each `job_name` among the rows that has a file."""
+
+    def read(system: FileSystem, root: str, job_name: str, file: str) -> Iterator[dict]:
+        if system.get_file_info(f"{root}/{file}").is_file:
+            with system.open_input_file(f"{root}/{file}") as stream:
+                yield {"job_name": job_name, "verdict": stream.read().decode().removesuffix("\n")}
+
+    names = spread_over_cores(runs.select("job_name").distinct(), "job_name")
+    return visit_files(names.select("job_name", outcome_file_name()), folder, read, "job_name string, verdict string")

@@ -1,38 +1,39 @@
 """Keyed upserts on plain Parquet, applied to several tables at once or not at all.
 
-A table is a list of layers, each a Parquet folder of new and replaced rows; for a key, the last layer wins.
-A write therefore costs the size of its batch, not of the table. Layers become visible when a numbered commit
-lists them. A job that dies before its commit has changed nothing, and of two jobs that want the same number
-one must try again. That last guarantee needs a file system that renames a folder atomically.
+A table is a set of Parquet files in which no key occurs twice, so reading it is a plain scan. A write adds a folder
+of new rows, and copies only the files that hold rows which it replaces, without those rows. A numbered commit then
+names what is current. A job that dies before its commit has changed nothing, and of two jobs that want the same
+number one must try again. That last guarantee needs a file system that renames a folder atomically.
 """
 
-import logging
-import random
-import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
-from functools import reduce
+from bisect import bisect
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import count, groupby
+from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bookmill import filesystem
 from bookmill.operators.constraints import count_unique, enforce_row_checks
+from bookmill.operators.wanted import WantedKeys, is_among
 from bookmill.schemas import Table
-from bookmill.scratch import write_and_read
 from bookmill.session import side_by_side
 
-logger = logging.getLogger(__name__)
-
-# Rows given as a function are planned in the thread that writes them, and only if they are needed.
+# Rows given as a function are planned in the thread that writes them.
 Changes = Mapping[Table, DataFrame | Callable[[], DataFrame]]
-# A table's layers, oldest first, each with its number of rows.
-Layers = dict[str, int]
+# A table's folders, each with the names of those of its files that are no longer current.
+Folders = dict[str, list[str]]
+
+# Bounds what replacing one row costs.
+FILE_ROWS = 250_000
+_FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
 
 
 class WriteConflict(RuntimeError):
-    """Other jobs committed first, on every attempt."""
+    """Other jobs changed what a transaction depends on, on every attempt."""
 
 
 @dataclass(frozen=True)
@@ -41,47 +42,60 @@ class Snapshot:
 
     spark: SparkSession
     root: str
-    version: int
-    tables: Mapping[str, Layers]
+    version: int = 0
+    tables: Mapping[str, Folders] = field(default_factory=dict)
+    last_id: int | None = None
 
     def holds(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def layers(self, table: Table) -> Layers:
+    def folders(self, table: Table) -> Folders:
         return self.tables.get(table.name, {})
 
-    def since(self, earlier: "Snapshot") -> "Snapshot":
-        """Only the layers that were added after an earlier snapshot."""
-        added = {
-            name: {layer: rows for layer, rows in layers.items() if layer not in earlier.tables.get(name, ())}
-            for name, layers in self.tables.items()
-        }
-        return replace(self, tables=added)
+    def read(self, table: Table) -> DataFrame:
+        retired = [name for names in self.folders(table).values() for name in names]
+        rows = self.scan(table, self.folders(table))
+        return rows.where(f"NOT {is_among('_metadata.file_name', retired)}") if retired else rows
 
-    def read_unmerged(self, table: Table) -> DataFrame:
-        """A table's rows, replaced ones included. This is cheaper where only the keys matter."""
-        return self.read(replace(table, key=()))
+    def read_for(self, table: Table, wanted: WantedKeys, key: str) -> DataFrame:
+        """At least the rows with a wanted key. Of an indexed table, only the files that hold one are opened."""
+        if not table.indexed:
+            return wanted.narrow(self.read(table), key)
+        return wanted.narrow(self.scan(table, self.files_with(table, lambda places: wanted.select(places, key))), key)
 
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """A table's current rows. `narrow` may drop rows by their key, and does so before layers are merged."""
+    def files_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The current files that `select` picks from the table's index or, if it has none, from its keys."""
+        folders = self.folders(table)
+        if not folders:
+            return []
+        places = self.scan(table.index, folders) if table.indexed else self.read(table).selectExpr(*table.key, _FILE)
+        found = select(places).select("file").distinct().collect()
+        return [row.file for row in found if self.is_current(table, row.file)]
 
-        def scan(layers: Iterable[str]) -> DataFrame:
-            paths = (f"{self.root}/{table.name}/{layer}" for layer in layers)
-            return narrow(self.spark.read.schema(table.ddl).parquet(*paths))
+    def is_current(self, table: Table, file: str) -> bool:
+        return dirname(file) in self.folders(table) and basename(file) not in self.folders(table)[dirname(file)]
 
-        layers = list(self.layers(table))
-        if not layers:
-            return table.empty(self.spark)
-        if len(layers) == 1 or not table.key:
-            return scan(layers)
+    def scan(self, table: Table, parts: Iterable[str]) -> DataFrame:
+        paths = [filesystem.literal(f"{self.root}/{table.name}/{part}") for part in parts]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
-        # The first layer is the largest. It is only filtered; the later ones are ranked among themselves.
-        later = newest = scan(layers[1:])
-        if len(layers) > 2:
-            stacked = (scan([layer]).selectExpr("*", f"{age} AS _age") for age, layer in enumerate(layers[:0:-1]))
-            rank = F.row_number().over(Window.partitionBy(*table.key).orderBy("_age"))
-            newest = reduce(DataFrame.union, stacked).withColumn("_age", rank).where("_age = 1").drop("_age")
-        return newest.unionByName(scan(layers[:1]).join(later, list(table.key), "left_anti"))
+
+@dataclass(frozen=True)
+class _Change:
+    """The rows `written` to a table, the files `retired` for holding their keys, and what is `kept` of those."""
+
+    written: Folders = field(default_factory=dict)
+    kept: Folders = field(default_factory=dict)
+    retired: Iterable[str] = ()
+
+    def applied_to(self, snapshot: Snapshot, table: Table) -> Folders:
+        """The table's folders afterwards. One whose files are all retired is no longer listed."""
+        folders = dict(snapshot.folders(table))
+        for folder, files in groupby(sorted(self.retired), dirname):
+            folders[folder] = [*folders[folder], *map(basename, files)]
+            if len(folders[folder]) == filesystem.count_listed_files(snapshot.scan(table, [folder])):
+                del folders[folder]
+        return folders | self.kept | self.written
 
 
 @dataclass(frozen=True)
@@ -89,109 +103,141 @@ class Store:
     """The tables under one folder. A folder that does not exist yet is a store of empty tables.
 
     Attributes:
-        max_attempts: how often a transaction is tried before `WriteConflict` is raised.
-        max_layers: when a table gets more layers than this, its small recent ones are merged.
+        max_plans: how often a transaction is planned before `WriteConflict` is raised.
     """
 
     spark: SparkSession
     root: str
-    max_attempts: int = 20
-    max_layers: int = 12
+    max_plans: int = 20
 
     def snapshot(self) -> Snapshot:
-        newest = filesystem.last_matching(self.spark, f"{self.root}/_commits/*")
-        commit = filesystem.read_json(self.spark, f"{newest}/commit.json") if newest else {"version": 0, "tables": {}}
-        return Snapshot(self.spark, self.root, commit["version"], commit["tables"])
+        def is_free(version: int) -> bool:
+            return not filesystem.is_folder(self.spark, self._commit_path(version))
+
+        beyond = next(filter(is_free, (2**power for power in count())))
+        version = bisect(range(1, beyond), False, key=is_free)
+        commit = self._read_commit(version) if version else {"tables": {}, "last_id": None}
+        return Snapshot(self.spark, self.root, version, commit["tables"], commit["last_id"])
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
     def load(self, tables: Changes) -> None:
         """Start a new store from copies of existing tables, taken as they are."""
-        if not self._commit(Snapshot(self.spark, self.root, 0, {}), self._stage(tables, checked=False)):
+        copies = self._each(tables, lambda table, rows: _Change(self._copy(table, rows)))
+        if not self._commit(Snapshot(self.spark, self.root), copies):
             raise WriteConflict(f"the store at {self.root} is not new")
 
     def write(self, changes: Changes) -> None:
         """Commit rows that do not depend on what is stored."""
-        self.transact(lambda _: changes, still_valid=lambda _: changes.keys())
+        self.transact(lambda _: changes, is_unaffected=lambda others: not any(map(others.holds, changes)))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Commit rows whose keys are known to be new. No other job can get in the way."""
+        self.transact(lambda _: {replace(table, key=()): rows}, is_unaffected=lambda _: True)
 
     def transact(
-        self,
-        plan: Callable[[Snapshot], Changes],
-        still_valid: Callable[[Snapshot], Collection[Table]] = lambda _: (),
+        self, plan: Callable[[Snapshot], Changes], is_unaffected: Callable[[Snapshot], bool] = lambda _: False
     ) -> int:
-        """Commit the rows that `plan` derives from the latest snapshot, and return the number of conflicts met.
+        """Commit the rows that `plan` derives from the latest snapshot, and return how often it had to plan again.
 
-        If another job commits in between, `plan` runs again on the new snapshot. `still_valid` is shown what
-        the other job added and may name tables whose rows, already written, need not be computed again.
-        """
-        snapshot, staged = self.snapshot(), {}
-        for conflicts in range(self.max_attempts):
-            staged |= self._stage({table: rows for table, rows in plan(snapshot).items() if table not in staged})
-            grown = {table: snapshot.layers(table) | added for table, added in staged.items()}
-            if self._commit(snapshot, grown):
-                for table, layers in grown.items():
-                    if len(layers) > self.max_layers:
-                        self.compact(table, start=_first_outgrown(layers))
-                return conflicts
-            logger.info("another job took commit %d of %s; trying again", snapshot.version + 1, self.root)
-            time.sleep(random.uniform(0, 0.1 * conflicts))
-            earlier, snapshot = snapshot, self.snapshot()
-            staged = {table: staged[table] for table in still_valid(snapshot.since(earlier)) if table in staged}
-        raise WriteConflict(f"gave up on {self.root} after {self.max_attempts} conflicting attempts")
-
-    def compact(self, table: Table, start: int = 0) -> bool:
-        """Merge a table's layers, from number `start` on, into one. That speeds up reading and changes no row.
-
-        Other jobs may write meanwhile. The result is False if one of them got in the way.
+        If other jobs commit in between, `is_unaffected` is shown the rows that they wrote. If those do not matter,
+        only the commit is repeated. Otherwise `plan` runs again on the new snapshot.
         """
-        before = self.snapshot()
-        layers = list(before.layers(table).items())
-        if len(layers) - start < 2:
-            return True
-        rows = replace(before, tables={table.name: dict(layers[start:])}).read(table)
-        merged = self._stage({table: rows}, checked=False)[table]
-        latest = self.snapshot()
-        current = list(latest.layers(table).items())
-        if current[: len(layers)] != layers:
-            return False
-        return self._commit(latest, {table: dict(layers[:start]) | merged | dict(current[len(layers) :])})
-
-    def unlisted_layers(self, table: Table) -> list[str]:
-        """The folders that were merged away or never committed. Old ones, which no running job uses, may go."""
-        folders = filesystem.matching(self.spark, f"{self.root}/{table.name}/*")
-        listed = self.snapshot().layers(table)
-        return [folder for folder in folders if folder.rpartition("/")[2] not in listed]
-
-    def _stage(self, changes: Changes, checked: bool = True) -> dict[Table, Layers]:
-        """Write each table's rows as a layer that no commit lists yet. No rows make no layer."""
-
-        def write(table: Table) -> Layers:
-            layer, given = uuid.uuid4().hex, changes[table]
-            path = f"{self.root}/{table.name}/{layer}"
-            rows = table.conform(given() if callable(given) else given)
-            if checked and table.required:
-                count = count_unique(write_and_read(enforce_row_checks(rows, table), path), table)
+        snapshot = self.snapshot()
+        for replans in range(self.max_plans):
+            staged = self._each(plan(snapshot), partial(self._stage, snapshot))
+            while not self._commit(snapshot, staged):
+                earlier, snapshot = snapshot, self.snapshot()
+                others = self.written_between(earlier, snapshot)
+                if others.tables and not is_unaffected(others):
+                    break
+                for table, change in staged.items():
+                    if not all(snapshot.is_current(table, file) for file in change.retired):
+                        staged[table] = self._make_room(snapshot, table, change.written)
             else:
-                count = write_and_read(rows, path).count()
-            return {layer: count} if count else {}
-
-        return dict(zip(changes, side_by_side(self.spark, write, changes)))
-
-    def _commit(self, base: Snapshot, changed: Mapping[Table, Layers]) -> bool:
+                return replans
+        raise WriteConflict(f"gave up on {self.root} after {self.max_plans} conflicting plans")
+
+    def written_between(self, earlier: Snapshot, later: Snapshot) -> Snapshot:
+        """Only the rows that the commits after one snapshot and up to another wrote."""
+        tables = {}
+        for version in range(earlier.version + 1, later.version + 1):
+            for name, folders in self._read_commit(version)["written"].items():
+                tables[name] = tables.get(name, {}) | folders
+        return replace(later, tables=tables)
+
+    def reserve_ids(self, number: int, greatest_in_use: Callable[[Snapshot], int]) -> int:
+        """The first of so many ids that no other job gets. `greatest_in_use` is asked only the first time."""
+        while True:
+            snapshot = self.snapshot()
+            last = greatest_in_use(snapshot) if snapshot.last_id is None else snapshot.last_id
+            if self._commit(snapshot, {}, last_id=last + number):
+                return last + 1
+
+    def compact(self, table: Table) -> bool:
+        """Rewrite a table as one folder of well-sized files. The result is False if another job got in the way."""
+        before = self.snapshot()
+        copy, latest = self._copy(table, before.read(table).hint("rebalance", *table.key[:1])), self.snapshot()
+        emptied = replace(latest, tables={**latest.tables, table.name: {}})
+        return latest.folders(table) == before.folders(table) and self._commit(emptied, {table: _Change(kept=copy)})
+
+    def unused_paths(self, table: Table) -> list[str]:
+        """The files and folders that were replaced or never committed. Old ones, which no running job uses, may go."""
+        listed, folder = self.snapshot().folders(table), f"{self.root}/{table.name}"
+        present = (path.rpartition("/")[2] for path in filesystem.matching(self.spark, f"{folder}/*"))
+        retired = (f"{part}/{name}" for part, names in listed.items() for name in names)
+        return [f"{folder}/{path}" for path in (*present, *retired) if path not in listed]
+
+    def _each(self, changes: Changes, action: Callable[[Table, DataFrame], object]) -> dict:
+        def act(table: Table) -> object:
+            return action(table, table.conform(changes[table]() if callable(changes[table]) else changes[table]))
+
+        return dict(zip(changes, side_by_side(self.spark, act, changes)))
+
+    def _copy(self, table: Table, rows: DataFrame) -> Folders:
+        """Write rows, sorted within their files, to a folder that no commit lists yet."""
+        folder = uuid.uuid4().hex
+        ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
+        ordered.write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.root}/{table.name}/{folder}")
+        if table.indexed:
+            places = Snapshot(self.spark, self.root).scan(table, [folder]).selectExpr(table.key[0], _FILE).distinct()
+            places.sortWithinPartitions(table.key[0]).write.parquet(f"{self.root}/{table.index.name}/{folder}")
+        return {folder: []}
+
+    def _stage(self, snapshot: Snapshot, table: Table, rows: DataFrame) -> _Change:
+        written = self._copy(table, enforce_row_checks(rows, table) if table.required else rows)
+        rows = snapshot.scan(table, written)
+        is_empty = count_unique(rows, table) == 0 if table.required and table.key else rows.isEmpty()
+        return _Change() if is_empty else self._make_room(snapshot, table, written)
+
+    def _make_room(self, snapshot: Snapshot, table: Table, written: Folders) -> _Change:
+        if not table.key:
+            return _Change(written)
+        keys, located_by = snapshot.scan(table, written), list(table.key[:1] if table.indexed else table.key)
+        files = snapshot.files_with(table, lambda places: places.join(keys.select(located_by), located_by, "semi"))
+        kept = self._copy(table, snapshot.scan(table, files).join(keys, list(table.key), "anti")) if files else {}
+        return _Change(written, kept, files)
+
+    def _commit(self, base: Snapshot, changes: Mapping[Table, _Change], last_id: int | None = None) -> bool:
         """Try to publish the commit that follows `base`."""
-        tables = {**base.tables, **{table.name: layers for table, layers in changed.items()}}
-        if tables == base.tables:
+        tables = {**base.tables, **{table.name: change.applied_to(base, table) for table, change in changes.items()}}
+        if tables == base.tables and last_id is None:
             return True
-        commit = {"version": base.version + 1, "writer": uuid.uuid4().hex, "tables": tables}
-        draft, target = f"{self.root}/_drafts/{commit['writer']}", f"{self.root}/_commits/{commit['version']:012d}"
+        commit = {
+            "writer": uuid.uuid4().hex,
+            "tables": tables,
+            "written": {table.name: change.written for table, change in changes.items() if change.written},
+            "last_id": base.last_id if last_id is None else last_id,
+        }
+        draft = f"{self.root}/_drafts/{commit['writer']}"
         filesystem.write_json(self.spark, f"{draft}/commit.json", commit)
         # Renaming onto an existing folder either fails or moves the draft inside it. The first commit stands.
-        filesystem.rename(self.spark, draft, target)
-        return filesystem.read_json(self.spark, f"{target}/commit.json") == commit
+        filesystem.rename(self.spark, draft, self._commit_path(base.version + 1))
+        return self._read_commit(base.version + 1) == commit
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}"
 
-def _first_outgrown(layers: Layers) -> int:
-    """The first layer that is no larger than all later ones together. Merging from there rarely rewrites a row."""
-    sizes = list(layers.values())
-    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+    def _read_commit(self, version: int) -> dict:
+        return filesystem.read_json(self.spark, f"{self._commit_path(version)}/commit.json")

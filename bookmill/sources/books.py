@@ -4,11 +4,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bookmill import filesystem
 from bookmill.operators.joins import lookup
-from bookmill.operators.pieces import BOOK_PROFILE, cut_pieces, merge_profiles, profile_pieces, whole_pieces
-from bookmill.operators.wanted import WantedKeys
+from bookmill.operators.pieces import (
+    BOOK_PROFILE,
+    as_pieces,
+    cut_pieces,
+    merge_profiles,
+    profile_pieces,
+    share_profiles,
+    whole_ranges,
+)
+from bookmill.operators.wanted import WantedKeys, is_among
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -17,49 +30,68 @@ class Books:
 
     Attributes:
         files: the books that fit one row, with their `content`.
-        split: the pieces of the books that do not.
+        split: the others, as ranges of whole records with `first_index`, `first_offset` and `content`.
         concentrated: whether the books lie in so few scan tasks that one long book would hold up the job.
+        unreadable: the names of the books that are there but could not be read.
+        changed: looks again, and names the books that are no longer as they were read.
     """
 
     files: DataFrame
     split: DataFrame | None = None
     concentrated: bool = False
+    unreadable: DataFrame | None = None
+    changed: Callable[[], DataFrame] | None = None
 
     def names(self) -> DataFrame:
-        names = self.files.select("input_file")
-        return names if self.split is None else names.union(self.split.select("input_file").distinct())
+        return self.beginnings().select("input_file")
 
-    def profiles(self) -> DataFrame:
-        """One row per book, empty ones included, with all that validation needs."""
-        profiles = profile_pieces(whole_pieces(self._contents())).selectExpr("input_file", *BOOK_PROFILE)
-        return profiles if self.split is None else profiles.unionByName(merge_profiles(profile_pieces(self.split)))
+    def beginnings(self) -> DataFrame:
+        """One row per readable book, with `content` that holds its whole first record at least."""
+        return self.ranges().where("first_index = 0").select("input_file", "content")
+
+    def ranges(self) -> DataFrame:
+        """All books as ranges, like those of `split`."""
+        return self.each_way(lambda ranges: ranges)
 
-    def contents(self) -> DataFrame:
-        """Every book with its `content`, for work that needs a book in one row."""
-        if self.split is not None:
-            raise ValueError("some of the books are too large for one row")
-        return self._contents()
+    def each_way(self, whole: Step, split: Step | None = None) -> DataFrame:
+        """Apply one step to the books that are a single range, and the same or another to the ranges of the rest."""
+        result = whole(whole_ranges(self.files.select("input_file", "content")))
+        return result if self.split is None else result.unionByName((split or whole)(self.split))
+
+    def with_profiler(self, job: Callable[[DataFrame, Step], DataFrame]) -> DataFrame:
+        """Run a job on uncut pieces. The step that it is given adds to each piece the profile of its whole book."""
+        return self.each_way(
+            lambda ranges: job(as_pieces(ranges), profile_pieces), lambda ranges: job(as_pieces(ranges), share_profiles)
+        )
+
+    def profiles(self) -> DataFrame:
+        """One row per book, empty and unreadable ones included, with all that validation needs."""
+        readable = self.each_way(
+            lambda ranges: profile_pieces(as_pieces(ranges)).select("input_file", *BOOK_PROFILE),
+            lambda ranges: merge_profiles(profile_pieces(as_pieces(ranges))),
+        )
+        return self.with_unreadable(readable)
+
+    def with_unreadable(self, profiles: DataFrame) -> DataFrame:
+        """Add a row for each unreadable book, which is null but for its name and `unreadable`."""
+        if self.unreadable is None:
+            return profiles
+        return profiles.unionByName(self.unreadable.withColumn("unreadable", F.lit(True)), allowMissingColumns=True)
 
     def pieces(self) -> DataFrame:
         """All records, in pieces of bounded size."""
-        pieces = self.spread(cut_pieces(whole_pieces(self._contents())), "input_file")
-        return pieces if self.split is None else pieces.unionByName(self.split)
+        return self.spread(cut_pieces(as_pieces(self.ranges())), "input_file")
 
     def pieces_for(self, readers: DataFrame) -> DataFrame:
         """For each row of `readers`, the pieces of the book that its `input_file` names. No other is decoded."""
-        pieces = cut_pieces(whole_pieces(lookup(self._contents(), readers, "input_file", "inner")))
-        if self.split is not None:
-            pieces = pieces.unionByName(lookup(self.split, readers, "input_file", "inner"))
-        return self.spread(pieces, *readers.columns)
+        wanted = lookup(self.ranges(), readers, "input_file", "inner")
+        return self.spread(cut_pieces(as_pieces(wanted)), *readers.columns)
 
     def spread(self, pieces: DataFrame, *book_key: str) -> DataFrame:
         """Deal the pieces of concentrated books out to all cores. Those of a wide scan are not shuffled."""
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         return pieces.repartition(cores, *book_key, "first_index") if self.concentrated else pieces
 
-    def _contents(self) -> DataFrame:
-        return self.files.select("input_file", "content")
-
 
 def has_few_tasks(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= 2 * scan.sparkSession.sparkContext.defaultParallelism
@@ -69,9 +101,9 @@ class Exchange(Protocol):
     """The place where clients drop their books."""
 
     def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
-        """The books that are there now: all, or at least those whose `input_file` is wanted.
+        """The books as they are now: all, or at least those whose `input_file` is wanted.
 
-        They must not change while they are in use. Working tables, if any are needed, go to `work_folder`.
+        Working tables, if any are needed, go to `work_folder`.
         """
 
 
@@ -82,7 +114,19 @@ class BookTable:
     read: Callable[[], DataFrame]
 
     def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
-        files = self.read()
+        files = _in_files_that_hold(self.read(), wanted) if wanted else self.read()
         if wanted and wanted.are_few:
             return Books(wanted.narrow(files, "input_file"), concentrated=True)
         return Books(files, concentrated=has_few_tasks(files))
+
+
+def _in_files_that_hold(books: DataFrame, wanted: WantedKeys) -> DataFrame:
+    """Find the table's files that hold a wanted book from the names alone, so that no other's content is read."""
+    if filesystem.count_listed_files(books) < 2:
+        return books
+    try:
+        places = books.select("input_file", "_metadata.file_path")
+    except AnalysisException:
+        return books
+    holding = wanted.select(places, "input_file").select("file_path").distinct().collect()
+    return books.where(is_among("_metadata.file_path", (row.file_path for row in holding)))

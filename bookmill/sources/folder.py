@@ -1,126 +1,67 @@
 """A folder with one book per file as the source of books."""
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from bookmill import filesystem
-from bookmill.layouts import CHARSET
 from bookmill.operators.joins import lookup
-from bookmill.operators.ordered import OrderedGroups
-from bookmill.operators.pieces import PIECE_RECORDS, measure_pieces, place_pieces
+from bookmill.operators.ordered import OrderedGroups, running_sum
 from bookmill.operators.wanted import WantedKeys
-from bookmill.schemas import BOOK_FILES
 from bookmill.scratch import materialize
-from bookmill.session import batched_listing
 from bookmill.sources.books import Books, has_few_tasks
+from bookmill.sources.files import find_files, list_files, read_ranges
 
-_BYTE_ORDER_MARK = "\xef\xbb\xbf"
-_PIECE_ORDER = ["range_start", "piece"]
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_COST_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
 class BookFolder:
-    """Books kept as files at any depth under `root`, named by their path from there.
+    """Books kept as files of any name and size, at any depth under `root`, named by their path from there.
 
-    A small batch opens its files by path and does not list the folder. Spark does not see files or folders
-    whose name starts with a dot or an underscore.
+    A batch opens its own files and no others, however many they are. Every file is read once, as raw bytes, into a
+    working table, so what is stored is what was judged. A file that cannot be read affects no other.
 
     Attributes:
-        whole_file_bytes: a file above this size is read by many tasks, one byte range each.
+        range_bytes: how much of a file one task reads at a time. No result depends on it.
     """
 
     spark: SparkSession
     root: str
-    whole_file_bytes: int = 32 * 1024 * 1024
+    range_bytes: int = 4 * 1024 * 1024
 
     def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
-        def narrow(rows: DataFrame) -> DataFrame:
-            return wanted.narrow(rows, "input_file") if wanted else rows
-
-        paths = self._paths(wanted)
-        if not paths:
-            return Books(BOOK_FILES.empty(self.spark))
-        scan = self._scan(paths, "binaryFile")
-        files = scan.select(self._name("_metadata.file_path"), "length", "content")
-        is_large = F.col("length") > self.whole_file_bytes
-        whole = files.where(~is_large).drop("length").unionByName(self._empty_files(scan, files))
-        split = self._read_in_ranges(paths, narrow, work_folder) if narrow(files.where(is_large)).count() else None
-        return Books(narrow(whole), split, concentrated=has_few_tasks(scan))
-
-    def _scan(self, paths: list[str], source: str, **options: str) -> DataFrame:
-        with batched_listing(self.spark):
-            return self.spark.read.load(paths, source, recursiveFileLookup=True, **options)
-
-    def _paths(self, wanted: WantedKeys | None) -> list[str]:
-        names = wanted.listed("input_file") if wanted else None
-        if names is None:
-            return [filesystem.literal(self.root)]
-        inside = (f"{self.root}/{name}" for name in names if ".." not in name.split("/"))
-        return [filesystem.literal(path) for path in inside if filesystem.is_file(self.spark, path)]
-
-    def _name(self, uri: str) -> Column:
-        """`input_file` from a file's URI, in which a plus stands for itself and all else is percent-encoded."""
-        encoded_path = F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        prefix = filesystem.absolute_path(self.spark, self.root).rstrip("/") + "/"
-        return F.substr(path, F.lit(len(prefix) + 1)).alias("input_file")
-
-    def _empty_files(self, scan: DataFrame, files: DataFrame) -> DataFrame:
-        """Spark lists an empty file but scans no row for it, while an empty book is not a missing one."""
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(scan), pa.string())}))
-        unscanned = listed.select(self._name("uri")).join(files.select("input_file"), "input_file", "left_anti")
-        return unscanned.withColumn("content", F.lit(b""))
-
-    def _read_in_ranges(
-        self, paths: list[str], narrow: Callable[[DataFrame], DataFrame], work_folder: str | None
-    ) -> DataFrame:
-        """The pieces of the large files. They are written down once, so that every later step sees the same cuts."""
-        records = (
-            self._scan(paths, "text", lineSep="\n")
-            .where(f"_metadata.file_size > {self.whole_file_bytes}")
-            .selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_size AS file_size",
-                "_metadata.file_block_start AS range_start",
-                "monotonically_increasing_id() AS position",
-                f"decode(binary(value), '{CHARSET}') AS line",
-            )
-        )
-        grouped = (
-            records.groupBy(F.expr(f"position DIV {PIECE_RECORDS} AS piece"), "range_start", "uri", "file_size")
-            .agg(F.expr("sort_array(collect_list(struct(position, line))).line AS lines"))
-            .select(self._name("uri"), "file_size", *_PIECE_ORDER, "lines")
-        )
-        pieces = materialize(measure_pieces(narrow(grouped)), work_folder)
-        marked_lines = F.transform(
-            "lines", lambda line, i: F.when(i == 0, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-        )
-        return pieces.join(materialize(_places(pieces), work_folder), ["input_file", *_PIECE_ORDER]).select(
-            "input_file",
-            "first_index",
-            "first_offset",
-            F.when(F.col("lost_mark"), marked_lines).otherwise(F.col("lines")).alias("lines"),
+        if wanted:
+            files = materialize(find_files(wanted.rows.select("input_file"), self.root), work_folder)
+        else:
+            files = list_files(self.spark, self.root, work_folder)
+        ranges = files.selectExpr(
+            "*", f"explode(sequence(0L, greatest(size - 1, 0L), {self.range_bytes}L)) AS start"
+        ).selectExpr("*", f"least(start + {self.range_bytes}, size) AS end")
+        count, cost, any_split = ranges.selectExpr(
+            "count(*)", f"ifnull(sum(end - start + {_OPENING_COST_BYTES}), 0)", "bool_or(start > 0)"
+        ).first()
+        tasks = max(math.ceil(cost / _TASK_BYTES), min(count, self.spark.sparkContext.defaultParallelism), 1)
+        read = materialize(read_ranges(ranges.repartition(tasks, "input_file", "start"), self.root), work_folder)
+
+        unreadable = read.where("records IS NULL").select("input_file").distinct()
+        return Books(
+            files=read.where(f"size <= {self.range_bytes} AND records IS NOT NULL").select("input_file", "content"),
+            split=self._numbered(read, unreadable, work_folder) if any_split else None,
+            concentrated=has_few_tasks(read),
+            unreadable=unreadable,
+            changed=partial(self._changed, files),
         )
 
+    def _numbered(self, read: DataFrame, unreadable: DataFrame, work_folder: str | None) -> DataFrame:
+        """The ranges of the large files, each with the number of its first record. Only their counts are sorted."""
+        place, large = ["input_file", "first_offset"], read.where(f"size > {self.range_bytes}")
+        counts = lookup(large.select(*place, "records"), unreadable, "input_file", "left_anti")
+        ends = OrderedGroups(["input_file"], ["first_offset"]).annotate(counts, end=running_sum("records"))
+        starts = materialize(ends.selectExpr(*place, "end - records AS first_index"), work_folder)
+        return large.join(starts, place).select("input_file", "first_index", "first_offset", "content")
 
-def _places(pieces: DataFrame) -> DataFrame:
-    """Where each piece starts in its book, and whether it has `lost_mark`.
-
-    The text reader swallows a leading byte order mark, which shows as bytes missing from the file's size.
-    """
-    short_of_bytes = (
-        pieces.groupBy("input_file", "file_size")
-        .agg(F.expr("sum(bytes) AS bytes"), F.expr("min(piece) FILTER (WHERE range_start = 0) AS first_piece"))
-        .where("bytes < file_size")
-        .select("input_file", "first_piece")
-    )
-    sizes = (
-        lookup(pieces.drop("lines"), short_of_bytes, "input_file")
-        .withColumn("lost_mark", F.expr("range_start = 0 AND piece <=> first_piece"))
-        .withColumn("bytes", F.expr(f"bytes + if(lost_mark, {len(_BYTE_ORDER_MARK)}, 0)"))
-    )
-    return place_pieces(sizes, OrderedGroups.sized_for(pieces, ["input_file"], _PIECE_ORDER))
+    def _changed(self, files: DataFrame) -> DataFrame:
+        return files.subtract(find_files(files.select("input_file"), self.root)).select("input_file")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookmill.functions.clock import instant
+from bookmill.functions.identity import row_id
 from bookmill.plans import working_store
 from bookmill.plans.ingest.staged import apply_writes
 from bookmill.schemas import STAGED_ENTRIES, TOTAL, TX_ENTRY, Table
@@ -49,12 +51,12 @@ def start_duplicate_alerts(entries: DataFrame, store: Store, run: StreamRun) ->
 
 def stream_entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged rows as a stream, in any order, and give each entry with the write that won."""
-    store = working_store(spark, data_dir, TX_ENTRY)
-    before = store.read(TX_ENTRY).selectExpr(*TX_ENTRY.key, "true AS was_stored")
+    store, began = working_store(spark, data_dir, TX_ENTRY), instant()
     start_entry_upsert(replay(spark, data_dir, STAGED_ENTRIES), store, catch_up(store)).awaitTermination()
     values = ("write_id", "e2e", "creditor_account", "amount", "mandate_ref", "content_hash")
-    entries = store.read(TX_ENTRY).join(before, list(TX_ENTRY.key), "left")
-    return entries.selectExpr(*TX_ENTRY.key, *values, "was_stored IS NULL AS is_new")
+    # Only an insert sets these two, and a later batch's update keeps them.
+    is_new = (F.col("created_at") >= began) & (F.col("id") == row_id(TX_ENTRY.name, *TX_ENTRY.key))
+    return store.read(TX_ENTRY).select(*TX_ENTRY.key, *values, is_new.alias("is_new"))
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Watching the exchange: what lands in it, and what nobody launches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from bookmill.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, period_sta
 from bookmill.functions.money import parse_amount, total_or_zero
 from bookmill.functions.records import field, is_known_length, split_lines
 from bookmill.layouts import DETAIL_FIELDS
-from bookmill.operators.joins import lookup
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans import working_store
 from bookmill.schemas import ARRIVALS, BOOK_FILES, TOTAL, Table
 from bookmill.scratch import materialize, temporary_folder
@@ -35,11 +35,12 @@ EXCHANGE_TOTALS = Table(
 
 _LANDING = BOOK_FILES.only("input_file", "client_dir", "landed_at")
 _LAUNCH = ARRIVALS.only("input_file", "requested_at")
-# Every landing and launch seen so far. Each row is one or the other.
-FILE_EVENTS = Table("file_events", {**_LANDING.columns, **_LAUNCH.columns})
-# One row per landed file. A timely launch closes its alert, however late the launch is delivered.
+# One row per landed file. It waits until `due_at`, and is overdue after that unless a launch was timely.
 LAUNCH_ALERTS = Table(
-    "launch_alerts", {**_LANDING.columns, "late_launch_at": "timestamp", "is_open": "boolean"}, key=("input_file",)
+    "launch_alerts",
+    {**_LANDING.columns, "due_at": "timestamp", "late_launch_at": "timestamp", "launched_in_time": "boolean"},
+    key=("input_file",),
+    indexed=True,
 )
 
 
@@ -72,39 +73,47 @@ def start_exchange_totals(
     return run.maintain(totals, store, EXCHANGE_TOTALS)
 
 
-def _launch_alerts(events: DataFrame) -> DataFrame:
-    landings = events.where("landed_at IS NOT NULL").select(*_LANDING.columns).distinct()
-    limit = LAUNCH_WITHIN_SECONDS * MICROS_PER_SECOND
-    return (
-        lookup(events.select(*_LAUNCH.columns), landings, "input_file", "inner")
-        .selectExpr("*", "unix_micros(requested_at) - unix_micros(landed_at) AS delay")
-        .groupBy(*_LANDING.columns)
-        .agg(
-            F.expr(f"min(requested_at) FILTER (WHERE delay > {limit}) AS late_launch_at"),
-            F.expr(f"count_if(delay BETWEEN 0 AND {limit}) = 0 AS is_open"),
-        )
-    )
-
-
 def start_launch_alerts(files: DataFrame, launches: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
-    """Judge again, in each batch, the files that either stream mentions.
+    """Keep each landed file's alert up to date, in whatever order landings and launches are delivered.
 
-    An outer join of the two streams would need a watermark, and could not take back an alert once raised.
+    The two streams meet in a join whose state is keyed by file, so a batch sees only its own new pairs. A landing
+    also counts as a launch without a time, which gives every file a row. An outer join would need a watermark for
+    that, and could not take back an alert once raised.
     """
 
     def update_alerts(batch: DataFrame) -> None:
         with temporary_folder(store.spark) as work:
-            events = materialize(batch.distinct(), work)
+            news = materialize(_merged_alerts(batch), work)
+            mentioned = WantedKeys(news.select("input_file"))
 
             def plan(snapshot: Snapshot) -> Changes:
-                mentioned = events.select("input_file").distinct()
-                earlier = lookup(snapshot.read(FILE_EVENTS), mentioned, "input_file", "left_semi")
-                return {FILE_EVENTS: events.subtract(earlier), LAUNCH_ALERTS: _launch_alerts(events.union(earlier))}
+                earlier = mentioned.select(snapshot.read_for(LAUNCH_ALERTS, mentioned, "input_file"), "input_file")
+                return {LAUNCH_ALERTS: _merged_alerts(news.unionByName(earlier))}
 
             store.transact(plan)
 
-    both = _LANDING.conform(files).unionByName(_LAUNCH.conform(launches), allowMissingColumns=True)
-    return run.start(both.where("input_file IS NOT NULL"), update_alerts)
+    landings = _LANDING.conform(files)
+    requests = _LAUNCH.conform(launches).unionByName(landings.select("input_file"), allowMissingColumns=True)
+    due_at = F.timestamp_micros(F.unix_micros("landed_at") + LAUNCH_WITHIN_SECONDS * MICROS_PER_SECOND)
+    pairs = requests.join(landings.withColumn("due_at", due_at), "input_file").selectExpr(
+        "*",
+        "if(requested_at > due_at, requested_at, NULL) AS late_launch_at",
+        "ifnull(requested_at BETWEEN landed_at AND due_at, false) AS launched_in_time",
+    )
+    return run.start(pairs, update_alerts, mode="append")
+
+
+def _merged_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_LANDING.columns, "due_at").agg(
+        F.expr("min(late_launch_at) AS late_launch_at"), F.expr("bool_or(launched_in_time) AS launched_in_time")
+    )
+
+
+def overdue_files(store: Store, now: Column | None = None) -> DataFrame:
+    """The files without a timely launch whose time is up by `now`; without `now`, all of them."""
+    unlaunched = store.read(LAUNCH_ALERTS).where("NOT launched_in_time")
+    overdue = unlaunched if now is None else unlaunched.where(F.col("due_at") < now)
+    return overdue.select(*_LANDING.columns, "late_launch_at")
 
 
 def stream_exchange_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +128,4 @@ def stream_unlaunched_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     files, launches = replay(spark, data_dir, _LANDING), replay(spark, data_dir, _LAUNCH)
     start_launch_alerts(files, launches, store, catch_up(store)).awaitTermination()
-    return store.read(LAUNCH_ALERTS).where("is_open").drop("is_open")
+    return overdue_files(store)

@@ -37,11 +37,11 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, on_batch: Callable[[DataFrame], object]) -> StreamingQuery:
+    def start(self, stream: DataFrame, on_batch: Callable[[DataFrame], object], mode: str = "update") -> StreamingQuery:
         """Call `on_batch` with each batch's new rows or, for an aggregation, with the groups that it changed."""
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         with configured(spark, {**state, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
             return writer.foreachBatch(lambda batch, _: on_batch(batch)).trigger(**trigger).start()
@@ -73,10 +73,17 @@ def replay(
     folder = table_path(data_dir, table)
     files = filesystem.matching(spark, f"{folder}/*.parquet")
     if order_by or len(files) < batches or Store(spark, data_dir).snapshot().holds(table):
-        rows, folder = read_table(spark, data_dir, table), session_path(spark)
-        parts = max(filesystem.count_listed_files(rows), spark.sparkContext.defaultParallelism, batches)
-        (rows.repartitionByRange(parts, order_by) if order_by else rows.repartition(parts)).write.parquet(folder)
-        files = filesystem.matching(spark, f"{folder}/*.parquet")
+        return replay_rows(read_table(spark, data_dir, table), table, order_by, batches)
+    return stream_folder(spark, folder, table, math.ceil(len(files) / batches))
+
+
+def replay_rows(rows: DataFrame, table: Table, order_by: str | None, batches: int) -> DataFrame:
+    """Write rows out as files, and stream those in several batches."""
+    spark = rows.sparkSession
+    folder = session_path(spark)
+    parts = max(filesystem.count_listed_files(rows), spark.sparkContext.defaultParallelism, batches)
+    (rows.repartitionByRange(parts, order_by) if order_by else rows.repartition(parts)).write.parquet(folder)
+    files = filesystem.matching(spark, f"{folder}/*.parquet")
     if order_by:
         _age_in_order(spark, files)
     return stream_folder(spark, folder, table, math.ceil(len(files) / batches))
