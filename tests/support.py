@@ -36,8 +36,14 @@ _ARROW_TYPES = {
     schemas.AMOUNT: pa.decimal128(18, 2),
 }
 # Columns that only a store adds; imported tables do not have them.
-_STORE_ONLY = {"tx_entry": ("launch_id", "write_id"), "outcomes": ("launch_id", "reason")}
+_STORE_ONLY = {
+    "tx_entry": ("launch_id", "write_id", "action"),
+    "tx_header": ("launch_id", "action"),
+    "job_runs": ("launch_id",),
+    "outcomes": ("launch_id", "reason"),
+}
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
 START = datetime(2025, 3, 3, 8, tzinfo=timezone.utc)
 
 
@@ -77,6 +83,11 @@ def payment_hash(record: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def line_checksums(records: list[str]) -> int:
+    lines = (f"{n}|{record[2:37].strip()}|{payment_hash(record)}" for n, record in enumerate(records, 1))
+    return sum(int(hashlib.sha256(line.encode()).hexdigest()[:8], 16) for line in lines)
+
+
 def content(*records: str, end: str = "\n") -> bytes:
     return ("\n".join(records) + end).encode("latin-1")
 

@@ -1,18 +1,34 @@
 """A folder of files reads exactly like the same books in a table. Several books are corrupted on purpose."""
 
+import gzip
+import os
+from dataclasses import replace
+
 import pytest
 
-from bookmill.operators.wanted import WantedKeys
+from bookmill.catalog import BOOK_REPORTS
+from bookmill.operators.validation import judge
+from bookmill.operators.wanted import LISTED_ROWS, WantedKeys
 from bookmill.plans.exchange.catalogue import scan_folder, scan_records
+from bookmill.plans.exchange.triage import triage
 from bookmill.plans.ingest.job import ingest
-from bookmill.schemas import ARRIVALS, LAUNCH_LOG, TX_ENTRY
-from bookmill.session import configured
+from bookmill.schemas import ARRIVALS, LAUNCH_LOG, TX_ENTRY, TX_HEADER
+from bookmill.sources.files import list_files, read_ranges
 from bookmill.sources.folder import BookFolder
 from tests.support import content, details, exchange_of, frame, header, launch, sound_book, tuples, write_files
 
+ODD_NAMES = (
+    "a b/one+two %20.txt",
+    "deep/er/x=1/[odd]*{name}.txt",
+    "_x.txt",
+    "_in/b.txt",
+    "C/.y.txt",
+    "a:b.txt",
+    "plain.gz",
+)
 BOOKS = {
-    "a b/one+two %20.txt": sound_book(2),
-    "deep/er/x=1/[odd]*{name}.txt": sound_book(1),
+    **{name: sound_book(12, tag=f"{n}-") for n, name in enumerate(ODD_NAMES)},
+    "packed.gz": gzip.compress(b"x\n" + sound_book(12), compresslevel=0, mtime=0),
     "empty.txt": b"",
     "newline.txt": b"\n",
     "marked.txt": b"\xef\xbb\xbf" + sound_book(1),
@@ -20,15 +36,19 @@ BOOKS = {
     "long/unterminated.txt": sound_book(300)[:-1],
     "long/marked.txt": b"\xef\xbb\xbf" + sound_book(300)[:-1],
     "long/ragged +%.txt": content(header(400), *details(250, name="\xe9\r\x00"), "", "cut", *details(148, length=204)),
+    "long/wide header.txt": content(header(3, length=2999), *details(3)),
+    "long/uneven at a cut.txt": content(header(9, length=149), *details(5), *details(4, length=204)),
     "long/junk.txt": bytes(range(256)) * 100,
-    "long/one line.txt": b"x" * 50_000,
+    "long/one line.txt": b"x" * 150_000,
 }
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 1}
+SMALL_RANGES = 1000
 
 
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
-    return write_files(tmp_path_factory.mktemp("books") / "in [box] +%", BOOKS)
+    folder = write_files(tmp_path_factory.mktemp("books") / "in [box] +%", BOOKS)
+    os.mkfifo(f"{folder}/pipe")
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -36,31 +56,79 @@ def from_table(spark):
     return exchange_of(spark, BOOKS).open()
 
 
+@pytest.fixture(scope="module")
+def in_ranges(spark, root):
+    return BookFolder(spark, root, SMALL_RANGES).open()
+
+
+def launches_of(spark, names):
+    return frame(spark, ARRIVALS, [launch(n, str(n), name) for n, name in enumerate(names)])
+
+
 def test_whole_files_keep_their_names_and_bytes(spark, root, from_table):
     assert tuples(scan_folder(spark, root)) == tuples(scan_records(from_table))
 
 
-@pytest.mark.parametrize("splits", [SMALL_SPLITS, {}], ids=["many ranges per file", "many files per task"])
-def test_large_files_read_in_ranges_are_numbered_the_same(spark, root, from_table, splits):
-    with configured(spark, splits):
-        books = BookFolder(spark, root, whole_file_bytes=1000).open()
-    assert books.files.count() == 5
-    assert tuples(books.names()) == tuples(from_table.names())
-    assert tuples(scan_records(books)) == tuples(scan_records(from_table))
-    assert tuples(books.profiles()) == tuples(from_table.profiles())
+@pytest.mark.parametrize("name", BOOK_REPORTS)
+def test_files_read_in_ranges_give_the_same_report(in_ranges, from_table, name):
+    assert in_ranges.files.count() == 3
+    assert tuples(BOOK_REPORTS[name](in_ranges)) == tuples(BOOK_REPORTS[name](from_table))
+
+
+def test_triage_fails_an_unreadable_file_and_no_other(in_ranges, from_table):
+    rows = {row[0]: row[1:] for row in tuples(triage(in_ranges))}
+    assert rows.pop("pipe") == (None, None, None, None, None, "FAILED", None, 0, None, None, None)
+    assert rows == {row[0]: row[1:] for row in tuples(triage(from_table))}
+    assert rows["empty.txt"] == (0, 0, 0, None, None, "FILE_FATAL", "empty file", 0, None, None, None)
+    reason = "detail LRECL 0 matches no layout"
+    assert rows["long/ragged +%.txt"] == (72_955, 400, 2, 0, 204, "FILE_FATAL", reason, 150, 251, 400, "UNKNOWN_LENGTH")
 
 
-def test_a_small_batch_opens_only_its_own_files(spark, root):
-    names = [*list(BOOKS)[:3], "absent.txt", "long", "../in [box] +%/newline.txt", None]
-    wanted = WantedKeys(frame(spark, ARRIVALS, [launch(0, "a", name) for name in names]).select("input_file"))
-    assert tuples(BookFolder(spark, root).open(wanted).names()) == [(name,) for name in names[:3]]
+@pytest.mark.parametrize(
+    ("size", "range_bytes"), [(LISTED_ROWS, 1 << 22), (LISTED_ROWS + 1, 1 << 22), (LISTED_ROWS + 1, SMALL_RANGES)]
+)
+def test_verdicts_depend_on_neither_batch_size_nor_file_size(spark, root, size, range_bytes):
+    missing = ["absent.txt", "long", "../in [box] +%/_x.txt", f"{root}/_x.txt", "./_x.txt", "_x.txt/a", "\0", "", None]
+    expected = {
+        **dict.fromkeys(ODD_NAMES),
+        **dict.fromkeys(missing, "missing_file"),
+        "packed.gz": "short_header",
+        "empty.txt": "empty_file",
+        "pipe": "unreadable_file",
+    }
+    launches = launches_of(spark, [*expected, *["_x.txt"] * (size - len(expected))])
+    books = BookFolder(spark, root, range_bytes).open(WantedKeys(launches.select("input_file")))
+    assert dict(tuples(judge(launches, books.profiles()), "input_file", "fault")) == expected
+    assert books.names().count() == len(ODD_NAMES) + 2
 
 
-def test_ingest_from_a_folder_tells_empty_from_missing(spark, root, store):
-    names = ["long/sound.txt", "empty.txt", "absent.txt", "long/ragged +%.txt"]
-    launches = frame(spark, ARRIVALS, [launch(n, name, name) for n, name in enumerate(names)])
-    with configured(spark, SMALL_SPLITS):
-        ingest(store, launches, BookFolder(spark, root, whole_file_bytes=1000))
-    faults = tuples(store.read(LAUNCH_LOG), "launch_id", "fault")
-    assert faults == [(0, None), (1, "empty_file"), (2, "missing_file"), (3, "unknown_length")]
+def test_a_single_launch_stores_a_book_of_many_ranges(spark, root, store):
+    ingest(store, launches_of(spark, ["long/sound.txt"]), BookFolder(spark, root, 20_000))
     assert tuples(store.read(TX_ENTRY), "sequence", "e2e") == [(n, f"E{n}") for n in range(1, 2501)]
+
+
+def test_a_book_that_changes_after_it_was_read_fails_alone(spark, store, tmp_path):
+    class Restless(BookFolder):
+        def open(self, *arguments):
+            books = super().open(*arguments)
+            write_files(tmp_path / "in", {"changed": sound_book(1)})
+            return books
+
+    folder = Restless(spark, write_files(tmp_path / "in", {"changed": sound_book(3), "still": sound_book(2)}))
+    ingest(store, launches_of(spark, ["changed", "still"]), folder)
+    assert tuples(store.read(LAUNCH_LOG), "status", "fault") == [("ACCEPTED", None), ("FAILED", "changed_file")]
+    assert tuples(store.read(TX_ENTRY), "arrival_id") == tuples(store.read(TX_HEADER), "arrival_id") * 2 == [("1",)] * 2
+
+
+def test_a_file_that_changes_or_goes_before_it_is_read_has_no_content(spark, tmp_path):
+    root = write_files(tmp_path, {"changed": b"a\n", "gone": b"b\n", "still": b"c\n"})
+    ranges = list_files(spark, root, None).selectExpr("*", "0L AS start", "size AS end")
+    (tmp_path / "changed").write_bytes(b"a\nb\n")
+    (tmp_path / "gone").unlink()
+    read = dict(tuples(read_ranges(ranges, root), "input_file", "content"))
+    assert read == {"changed": None, "gone": None, "still": b"c\n"}
+
+
+def test_a_folder_that_is_not_there_is_an_error_and_not_an_empty_exchange(spark, root):
+    with pytest.raises(NotADirectoryError):
+        replace(BookFolder(spark, root), root=f"{root}/absent").open()

@@ -4,19 +4,20 @@ import pytest
 from bookmill.catalog import REPORTS
 from bookmill.cli import main
 from bookmill.schemas import ARRIVALS, OUTCOMES, TX_ENTRY
+from bookmill.sources.folder import BookFolder
 from tests.support import arrow_table, entry, launch, sound_book, tuples, write_data_folder, write_files
 
 
 @pytest.fixture
 def loading(store, tmp_path):
     books = write_files(tmp_path / "books", {"good.txt": sound_book(2), "old.txt": sound_book(1, version="01")})
-    return ["--store", store.root, "--book-folder", books]
+    return ["--store", store.root, "--book-folder", books, "--outcome-folder", str(tmp_path / "outcomes")]
 
 
 def test_exit_codes_tell_business_results_from_failures(store, loading, tmp_path, capsys):
     def launched(arrival_id, input_file, *options):
         book = ["--arrival-id", arrival_id, "--input-file", input_file]
-        code = main(["launch", *loading, *book, "--outcome-folder", str(tmp_path / "outcomes"), *options])
+        code = main(["launch", *loading, *book, *options])
         return code, capsys.readouterr().out.strip()
 
     assert launched("a", "absent.txt", "--job-name", "one") == (1, "FAILED: missing_file")
@@ -34,7 +35,7 @@ def test_a_store_from_adoption_to_report(spark, store, loading, tmp_path):
         tx_entry=[entry("adopted", 1)],
         staged_entries=[entry("staged", 1, write_id=1)],
         arrivals=[launch(1, "queued", "good.txt")],
-        job_runs=[{"run_id": 1, "arrival_id": "resumed", "input_file": "good.txt", "status": "STARTED"}],
+        job_runs=[{"run_id": 7, "arrival_id": "resumed", "input_file": "good.txt", "status": "STARTED"}],
     )
     (tmp_path / "queue").mkdir()
     pq.write_table(arrow_table(ARRIVALS, [launch(2, "streamed", "good.txt")]), tmp_path / "queue" / "1.parquet")
@@ -49,10 +50,27 @@ def test_a_store_from_adoption_to_report(spark, store, loading, tmp_path):
         ["report", "entry_count_reconciliation", "--data", store.root, "--out", str(tmp_path / "report")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
-    assert len(store.snapshot().layers(TX_ENTRY)) == 1
+    assert len(store.snapshot().folders(TX_ENTRY)) == 1
     assert set(tuples(store.read(TX_ENTRY).selectExpr("amount", "length(content_hash) AS n"))) == {(10, 64), (20, 64)}
     counts = dict(tuples(spark.read.parquet(str(tmp_path / "report")), "arrival_id", "entries"))
     assert counts == {"adopted": 1, "queued": 2, "resumed": 2, "staged": 1, "streamed": 2}
+    assert sorted(file.name for file in tmp_path.glob("outcomes/*")) == ["local-1", "local-2", "local-7"]
+
+
+def test_diagnostics_run_on_a_folder_with_a_large_book(spark, tmp_path):
+    large = sound_book(30_000) + b"cut short on purpose"
+    books = ["--book-folder", write_files(tmp_path / "books", {"_large.txt": large})]
+    assert len(large) > BookFolder.range_bytes
+
+    def result(*command):
+        assert main([*command, *books, "--out", str(tmp_path / command[-1])]) == 0
+        return spark.read.parquet(str(tmp_path / command[-1]))
+
+    assert tuples(result("report", "faulty_record_quarantine"), "record_index") == [(0,), (30_001,)]
+    assert tuples(result("report", "book_length_profile"), "size_bytes", "v2_details") == [(len(large), 30_000)]
+    assert tuples(result("triage"), "path", "status") == [("_large.txt", "FILE_FATAL")]
+    with pytest.raises(SystemExit, match="data folder"):
+        main(["report", "book_diff", *books])
 
 
 def test_help_explains_every_report(capsys):

@@ -11,8 +11,8 @@ from bookmill.plans.ingest.verdicts import rejection_notices
 from bookmill.plans.stored.columns import SchemaMismatch, check_schema
 from bookmill.plans.stored.exports import export_books, ordered_entry_export, publish_entries
 from bookmill.plans.stored.maintenance import amount_rescale, content_hash_backfill
-from bookmill.schemas import ARRIVALS, TX_ENTRY, TX_HEADER
-from bookmill.sinks.editions import read_published
+from bookmill.schemas import ARRIVALS, OUTCOMES, TX_ENTRY, TX_HEADER
+from bookmill.sinks.outcomes import read_outcome_files, write_outcome_files
 from bookmill.sinks.store import Store
 from bookmill.sources.folder import BookFolder
 from tests.support import content, details, entry, exchange_of, frame, header, launch, sound_book, stored_header, tuples
@@ -36,7 +36,7 @@ def ingested(spark, tmp_path_factory):
 def test_exported_books_are_the_ingested_bytes(spark, ingested, tmp_path, monkeypatch, mounted):
     monkeypatch.setattr(filesystem, "is_mounted", lambda *_: mounted)
     monkeypatch.setattr(texts, "CHUNK_LINES", 100)
-    report = export_books(*ingested, BookFolder(spark, str(tmp_path / "out"), whole_file_bytes=10_000))
+    report = export_books(*ingested, BookFolder(spark, str(tmp_path / "out"), range_bytes=10_000))
     written = [(file.parent.name, file.read_bytes()) for file in (tmp_path / "out").glob("*/part-*")]
     assert sorted(written) == sorted((f"book={name}", data) for name, data in BOOKS.items())
     assert tuples(report) == sorted(
@@ -62,14 +62,35 @@ def test_publishing_a_date_again_replaces_only_that_date(spark, tmp_path):
     def publish(*entries):
         return publish_entries(headers, frame(spark, TX_ENTRY, list(entries)), str(tmp_path))
 
-    first = publish(entry("a", 1), entry("a", 2), entry("b", 1))
+    def other_date():
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("date_key=20250304/*")}
+
+    publish(entry("a", 1), entry("a", 2), entry("b", 1))
+    untouched = other_date()
     second = publish(entry("a", 3))
     assert tuples(second, "date_key", "sequence") == [("20250303", 3), ("20250304", 1)]
-    assert sorted(path.name for path in tmp_path.glob("date_key=*")) == ["date_key=20250303", "date_key=20250304"]
+    assert tuples(spark.read.parquet(str(tmp_path)), "id") == [("a/3",), ("b/1",)]
+    assert pq.read_table(tmp_path).num_rows == 2
+    assert untouched and other_date() == untouched
+
+
+def test_publishing_refuses_a_folder_of_other_things(spark, ingested, tmp_path):
+    (tmp_path / "date_key=20250303").mkdir()
+    with pytest.raises(FileExistsError):
+        publish_entries(*ingested, str(tmp_path))
+
+
+def test_every_job_name_gets_one_outcome_file_that_is_never_overwritten(spark, tmp_path):
+    names = ["plain", "Plain ", "é_.x", ".hidden", "", ".", "..", "../up", "a/b", "a\nb", "%41", "x" * 300]
+
+    def outcomes(verdict):
+        return frame(spark, OUTCOMES, [{"job_name": name, "verdict": f"{verdict}{n}"} for n, name in enumerate(names)])
 
-    max(tmp_path.glob("_complete/[0-9]*")).unlink()
-    as_if_interrupted = read_published(spark, str(tmp_path), second.schema)
-    assert tuples(as_if_interrupted) == tuples(first)
+    folder = tmp_path / "outcomes"
+    assert [write_outcome_files(outcomes(verdict), str(folder)) for verdict in "AB"] == [len(names), 0]
+    assert len(list(tmp_path.rglob("*"))) == len(list(folder.iterdir())) + 1 == len(names) + 1
+    assert (folder / "Plain ").read_text() == "A1\n"
+    assert tuples(read_outcome_files(outcomes("B"), str(folder))) == tuples(outcomes("A"), "job_name", "verdict")
 
 
 def test_notices_are_sent_once_to_their_client(spark, sample_dir, tmp_path):

@@ -1,6 +1,9 @@
+import time
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -14,6 +17,7 @@ from bookmill.schemas import ARRIVALS, JOB_RUNS, LAUNCH_LOG, OUTCOMES, STAGED_EN
 from bookmill.session import side_by_side
 from bookmill.settings import Settings
 from bookmill.sinks.store import Store
+from bookmill.sources.books import BookTable
 from tests.support import (
     at,
     content,
@@ -153,12 +157,71 @@ def test_an_update_keeps_id_version_and_times(spark, store, exchange):
 
 def test_competing_jobs_complete_a_shared_identity_once(spark, store, exchange):
     shares = [[launch(n, "shared", "three"), launch(10 + n, f"own-{n}", "two", job_name="x")] for n in range(3)]
-    conflicts = side_by_side(spark, lambda share: run(store, exchange, *share), shares)
-    assert sum(conflicts) >= 2
+    replans = side_by_side(spark, lambda share: run(store, exchange, *share), shares)
+    assert sum(replans) >= 2
     assert Counter(tuples(store.read(LAUNCH_LOG), "status")) == {("ACCEPTED",): 4, ("REFUSED",): 2}
     assert store.read(TX_ENTRY).count() == 3 + 3 * 2
-    assert len(set(tuples(store.read(JOB_RUNS), "run_id"))) == 4
+    runs = tuples(store.read(JOB_RUNS), "run_id", "status")
+    assert len(dict(runs)) == len(runs)
+    assert [status for _, status in runs if status != "OVERTAKEN"] == ["COMPLETED"] * 4
     assert store.read(OUTCOMES).count() == 2
+    assert accepted_entry_handoff(spark, store.root).count() == 3 + 3 * 2
+
+
+def test_jobs_that_share_no_arrival_or_name_never_plan_again(spark, store, exchange):
+    store.load({TX_ENTRY: frame(spark, TX_ENTRY, [entry(f"own-{n}", 1) for n in range(4)]).coalesce(1)})
+    assert side_by_side(spark, lambda n: run(store, exchange, launch(n, f"own-{n}", "two")), range(4)) == [0] * 4
+    assert Counter(tuples(store.read(TX_ENTRY), "e2e")) == {("U1",): 4, ("U2",): 4}
+    assert list(dict(tuples(store.read(JOB_RUNS), "run_id", "status")).values()) == ["COMPLETED"] * 4
+
+
+def test_a_late_older_launch_undoes_no_newer_one(store, exchange):
+    def stored():
+        return tuples(store.read(TX_HEADER), "tx_count", "launch_id"), tuples(store.read(TX_ENTRY), "sequence", "e2e")
+
+    run(store, exchange, launch(9, "a", "two", attempt=2))
+    run(store, exchange, launch(3, "a", "three"))
+    assert stored() == ([(2, 9)], [(1, "U1"), (2, "U2"), (3, "T3")])
+    ingest_one(store, exchange, "a", "three", attempt=3)
+    assert stored() == ([(3, 9)], [(1, "T1"), (2, "T2"), (3, "T3")])
+
+
+@pytest.mark.parametrize("limit", [None, "LISTED_ROWS", "BROADCAST_BYTES"])
+def test_a_batch_opens_only_the_entry_files_of_its_own_arrivals(spark, store, exchange, monkeypatch, limit):
+    monkeypatch.setattr("bookmill.sinks.store.FILE_ROWS", 4)
+    if limit:
+        monkeypatch.setattr(wanted, limit, 0)
+    entries = [entry(f"old-{n}", sequence) for n in range(20) for sequence in (1, 3)]
+    store.load({TX_ENTRY: frame(spark, TX_ENTRY, entries).coalesce(1)})
+    files = Path(store.root).glob("tx_entry/*/*.parquet")
+    others = {file: file.read_bytes() for file in files if "old-7" not in pq.read_table(file)["arrival_id"].to_pylist()}
+    assert len(others) == 9
+
+    for file in others:
+        file.write_bytes(b"corrupted on purpose, so that opening it fails")
+    run(store, exchange, launch(1, "new", "two"), launch(2, "old-7", "two"))
+    for file, data in others.items():
+        file.write_bytes(data)
+    assert Counter(tuples(store.read(TX_ENTRY), "action")) == {(None,): 39, ("INSERTED",): 3, ("UPDATED",): 1}
+
+
+@pytest.mark.parametrize("restart", ["resume", "deliver again"])
+def test_a_launch_that_is_stopped_before_its_commit_stays_on_record(store, exchange, tmp_path, restart):
+    def unreachable():
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        run(store, BookTable(unreachable), launch(1, "a", "two"))
+    assert tuples(store.read(JOB_RUNS), "status", "launch_id") == [("STARTED", 1)] and store.read(TX_ENTRY).isEmpty()
+
+    settings = Settings(outcome_folder=str(tmp_path / "outcomes"))
+    if restart == "resume":
+        resume(store, exchange, time.time_ns() // 1000 + 61_000_000, settings)
+    else:
+        ingest(store, frame(store.spark, ARRIVALS, [launch(1, "a", "two")]), exchange, settings)
+    assert list(dict(tuples(store.read(JOB_RUNS), "run_id", "status")).values()) == ["ABANDONED", "COMPLETED"]
+    assert tuples(store.read(LAUNCH_LOG), "launch_id", "entries_written") == [(1, 2)]
+    assert {file.name: file.read_text() for file in tmp_path.glob("outcomes/*")} == {"local-1": "BUSINESS_ACCEPTED\n"}
 
 
 def test_resuming_abandons_dead_runs_and_leaves_live_ones(spark, store, exchange):

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from bookmill.catalog import REPORTS
 from bookmill.operators.parsing import entries_of
 from bookmill.operators.wanted import WantedKeys
+from bookmill.plans.duplicates import similar
 from bookmill.plans.exchange.catalogue import scan_records
-from bookmill.schemas import BOOK_FILES
+from bookmill.schemas import BOOK_FILES, TX_ENTRY
+from bookmill.session import configured
 from bookmill.sources.books import Books
 from bookmill.sources.tables import read_table
-from tests.support import executed_plan
+from tests.support import NO_BROADCASTS, entry, executed_plan, frame
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +34,7 @@ def test_books_are_split_once_and_never_shuffled(wide_scan, read):
     assert plan.count("split(") == 1
 
 
-@pytest.mark.parametrize("name", ["header_parse", "book_length_profile", "amount_reconciliation", "amount_rescale"])
+@pytest.mark.parametrize("name", ["header_parse", "book_length_profile", "amount_reconciliation"])
 def test_row_wise_reports_do_not_shuffle(spark, sample_dir, name):
     assert "Exchange" not in executed_plan(REPORTS[name](spark, sample_dir))
 
@@ -52,3 +56,54 @@ def test_the_keys_of_a_small_batch_reach_the_scan(spark, sample_dir):
 
 def test_top_creditors_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(REPORTS["top_creditors"](spark, sample_dir)))
+
+
+def wide_shuffles(rows) -> int:
+    """The shuffles in a physical plan that carry whole entries or whole records."""
+
+    def below(node):
+        children = node.children()
+        is_wide = node.nodeName() == "Exchange" and re.search("debtor_name|record_text", node.schema().toDDL())
+        return bool(is_wide) + sum(below(children.apply(n)) for n in range(children.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "in_report"),
+    [
+        ("staged_entry_upsert", 0),
+        ("stream_entry_upsert", 0),
+        ("reprocess_stored_arrivals", 0),
+        ("amount_rescale", 0),
+        ("book_diff", 1),
+    ],
+)
+def test_whole_entries_are_shuffled_once_per_step_at_most(spark, sample_dir, monkeypatch, name, in_report):
+    in_writes, write = [], DataFrameWriter.parquet
+
+    def counting(writer, *arguments):
+        in_writes.append(wide_shuffles(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    with configured(spark, NO_BROADCASTS):
+        assert wide_shuffles(REPORTS[name](spark, sample_dir)) == in_report
+    assert max(in_writes) <= 1
+
+
+def test_a_hash_that_all_books_share_is_searched_by_many_tasks(spark, monkeypatch):
+    books, per_task, find = 2000, [], similar._candidates
+
+    def counting(*arguments):
+        candidates = find(*arguments)
+        per_task.extend(row["count"] for row in candidates.groupBy(F.spark_partition_id()).count().collect())
+        return candidates
+
+    monkeypatch.setattr(similar, "_candidates", counting)
+    entries = [entry(str(n), k, content_hash=value) for n in range(books) for k, value in enumerate(["x", "y", str(n)])]
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 16}):
+        pairs = similar.similar_arrivals(frame(spark, TX_ENTRY, entries)).groupBy("shared", "similarity").count()
+        assert pairs.collect() == [(2, 0.5, books * (books - 1) // 2)]
+    assert max(per_task) <= sum(per_task) / 4

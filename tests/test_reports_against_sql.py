@@ -43,6 +43,14 @@ def test_upserts_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
         check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_recovered_runs_apart_from_their_ids(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    runs = REPORTS["crashed_run_recovery"](spark, data_dir).toArrow()
+    assert_same_rows(runs.drop_columns("run_id"), run_sql(data_dir, load_sql("recovered_runs")))
+    assert len(runs["run_id"].drop_null().unique()) == len(runs)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)

@@ -10,9 +10,9 @@ from pyspark.errors import SparkRuntimeException
 from bookmill.operators.constraints import ConstraintViolation
 from bookmill.schemas import TX_ENTRY, Table
 from bookmill.scratch import materialize, shared_root, temporary_folder
-from bookmill.session import side_by_side
+from bookmill.session import configured, side_by_side
 from bookmill.sinks.store import WriteConflict
-from tests.support import entry, frame, tuples
+from tests.support import NO_BROADCASTS, entry, executed_plan, frame, tuples
 
 BALANCES = Table(
     "balances", {"name": "string", "cents": "bigint"}, key=("name",), required=("name",), widths={"name": 3}
@@ -33,30 +33,42 @@ def test_the_last_write_of_a_key_wins_and_old_snapshots_stay(spark, store):
     assert tuples(first.read(BALANCES)) == [("a", 1), ("b", 1), ("c", 1)]
 
 
-def test_compaction_bounds_the_layers_and_changes_no_row(spark, store):
-    store = replace(store, max_layers=3)
-    for n in range(6):
+def files_of(rows):
+    return {name for (name,) in tuples(rows.select("_metadata.file_name"))}
+
+
+def test_compaction_leaves_one_folder_and_changes_no_row(spark, store):
+    for n in range(3):
         rows = balances(spark, ("all", n), (str(n), n))
         store.write({BALANCES: rows, NOTES: rows})
-        assert len(store.snapshot().layers(BALANCES)) <= 3
-    expected = [*((str(n), n) for n in range(6)), ("all", 5)]
-    assert tuples(store.read(BALANCES)) == expected
-    assert store.read(NOTES).count() == 12
-    merged_away = {*store.snapshot().layers(BALANCES), *(Path(path).name for path in store.unlisted_layers(BALANCES))}
-    assert store.compact(BALANCES)
-    assert {Path(path).name for path in store.unlisted_layers(BALANCES)} == merged_away
-    assert len(store.snapshot().layers(BALANCES)) == 1
-    assert tuples(store.read(BALANCES)) == expected
-
-
-def test_small_writes_never_rewrite_a_large_table(spark, store):
-    store = replace(store, max_layers=2)
-    store.load({BALANCES: balances(spark, *((str(n), 0) for n in range(100)))})
-    (large,) = store.snapshot().layers(BALANCES)
-    for n in range(4):
-        store.write({BALANCES: balances(spark, ("0", n))})
-    assert large in store.snapshot().layers(BALANCES)
-    assert tuples(store.read(BALANCES).where("cents > 0")) == [("0", 3)]
+    before = store.snapshot()
+    assert tuples(before.read(BALANCES)) == [("0", 0), ("1", 1), ("2", 2), ("all", 2)]
+    assert before.read(NOTES).count() == 6
+    for table in (BALANCES, NOTES):
+        assert store.compact(table)
+        assert len(store.snapshot().folders(table)) == 1
+        assert tuples(store.read(table)) == tuples(before.read(table))
+        unused = {Path(path).name for path in store.unused_paths(table)}
+        assert unused >= set(before.folders(table)) and unused.isdisjoint(store.snapshot().folders(table))
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_write_rewrites_only_the_files_of_the_rows_it_replaces(spark, store, monkeypatch, indexed):
+    monkeypatch.setattr("bookmill.sinks.store.FILE_ROWS", 5)
+    table = replace(BALANCES, indexed=indexed)
+    store.load({table: balances(spark, *((str(n), 0) for n in range(100)))})
+    loaded = files_of(store.read(table))
+    for n in range(1, 3):
+        store.write({table: balances(spark, ("0", n), (f"+{n}", 0))})
+    assert len(loaded) >= 20 and len(loaded - files_of(store.read(table))) == 1
+    assert tuples(store.read(table).where("cents > 0")) == [("0", 2)]
+    with configured(spark, NO_BROADCASTS):
+        assert store.read(table).count() == 102 and "Exchange" not in executed_plan(store.read(table))
+
+
+def test_reserved_ids_never_overlap(spark, store):
+    firsts = side_by_side(spark, lambda _: store.reserve_ids(10, greatest_in_use=lambda _: 99), range(21))
+    assert sorted(firsts) == list(range(100, 310, 10)) and store.snapshot().version == 21
 
 
 @pytest.mark.parametrize(
@@ -105,17 +117,22 @@ def test_exactly_one_of_many_jobs_gets_the_first_commit(spark, store):
         assert winners == list(replace(store, root=root).snapshot().tables)
 
 
-def test_rows_that_are_still_valid_are_not_computed_again(spark, store):
-    computed = []
+def test_unaffected_rows_are_not_computed_again_even_if_their_file_was_rewritten(spark, store):
+    store.load({BALANCES: balances(spark, ("a", 0), ("b", 0), ("c", 0)).coalesce(1)})
+    computed, shown = [], []
 
     def expensive():
         computed.append(True)
-        store.write({NOTES: balances(spark, ("x", 0))})
+        store.write({BALANCES: balances(spark, ("b", 2))})
         return balances(spark, ("a", 1))
 
-    assert store.transact(lambda _: {BALANCES: expensive}, still_valid=lambda _: [BALANCES]) == 1
-    assert len(computed) == 1
-    assert store.read(BALANCES).count() == store.read(NOTES).count() == 1
+    def is_unaffected(others):
+        shown.append(tuples(others.read(BALANCES)))
+        return True
+
+    assert store.transact(lambda _: {BALANCES: expensive}, is_unaffected) == 0
+    assert len(computed) == 1 and shown == [[("b", 2)]]
+    assert tuples(store.read(BALANCES)) == [("a", 1), ("b", 2), ("c", 0)]
 
 
 def test_a_transaction_that_always_loses_gives_up(spark, store):
@@ -124,7 +141,7 @@ def test_a_transaction_that_always_loses_gives_up(spark, store):
         return {BALANCES: balances(spark, ("a", 1))}
 
     with pytest.raises(WriteConflict):
-        replace(store, max_attempts=2).transact(overtaken)
+        replace(store, max_plans=2).transact(overtaken)
     assert store.read(BALANCES).isEmpty()
 
 

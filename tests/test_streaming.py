@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookmill.schemas import ARRIVALS, BOOK_FILES, JOB_RUNS, LAUNCH_LOG, OUTCOMES, STAGED_ENTRIES, TX_ENTRY
 from bookmill.streaming.bursts import current_bursts, start_launch_activity
 from bookmill.streaming.entries import DUPLICATE_ALERTS, start_duplicate_alerts, start_entry_upsert
-from bookmill.streaming.exchange import EXCHANGE_TOTALS, LAUNCH_ALERTS, start_exchange_totals, start_launch_alerts
+from bookmill.streaming.exchange import EXCHANGE_TOTALS, overdue_files, start_exchange_totals, start_launch_alerts
 from bookmill.streaming.ingest import restart_drill
 from bookmill.streaming.runner import StreamRun, replay, stream_folder
 from tests.support import (
@@ -66,7 +66,7 @@ def test_ingest_ends_the_same_wherever_it_is_stopped(spark, store, tmp_path, cap
     statuses = tuples(store.read(LAUNCH_LOG), "launch_id", "status")
     assert statuses == [(1, "FAILED"), (2, "ACCEPTED"), (3, "REFUSED"), (4, "ACCEPTED")]
     assert [store.read(table).count() for table in (TX_ENTRY, JOB_RUNS, OUTCOMES)] == [4, 3, 2]
-    assert store.snapshot().version == 2
+    assert len(store.snapshot().folders(LAUNCH_LOG)) == 2
 
 
 def test_joins_inside_a_batch_run_adaptively(feed):
@@ -118,8 +118,10 @@ def test_a_timely_launch_delivered_late_closes_the_alert(store, feed):
         files = feed.deliver(BOOK_FILES, *landings)
         launches = feed.deliver(ARRIVALS, *(launch(0, "a", name, requested_at=at(minutes=n)) for name, n in launched))
         start_launch_alerts(files, launches, store, feed.run).awaitTermination()
-        return tuples(store.read(LAUNCH_ALERTS).where("is_open").select("input_file", minutes("late_launch_at")))
+        return tuples(overdue_files(store).select("input_file", minutes("late_launch_at")))
 
     assert open_alerts_after([], [("launched first", 0), ("slow", -1)]) == []
     assert open_alerts_after(["launched first", "slow", "mended"], []) == [("mended", None), ("slow", None)]
+    assert [overdue_files(store, F.lit(at(minutes=n))).count() for n in (15, 16)] == [0, 2]
+    feed.lose_last_acknowledgement()
     assert open_alerts_after([], [("mended", 15), ("slow", 16)]) == [("slow", 16)]
