@@ -91,17 +91,28 @@ def _grams(texts: DataFrame, carried: Sequence[str], widths: Sequence[int]) -> D
 
 
 def _merge_diagonals(votes: DataFrame, longest: int) -> DataFrame:
-    """One row per run of neighbouring diagonals, with the `grams` that voted. No group exceeds one document."""
+    """One row per run of neighbouring diagonals, with the `grams` that voted. No group exceeds one document.
+
+    Of several votes for one place of the template, that nearest to the strongest diagonal counts, so that words
+    repeated beside a notice do not stretch its span.
+    """
+    by_nearness = "sort_array(transform(diagonals, each -> struct(abs(each.diagonal - peak), each.grams AS grams)))"
+    nearest = "transform(array_distinct(votes.template_at), at -> votes[array_position(votes.template_at, at) - 1])"
     gram = f"slice(array({', '.join(f'ahead.`{start}`' for start in range(longest))}), 1, width)"
     along = Window.partitionBy(*KEY, "template").orderBy("diagonal")
     opens_span = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift")
     return (
         votes.groupBy(*KEY, "n_words", "template", "drift", F.expr("at - template_at AS diagonal"))
-        .agg(F.expr(f"collect_set(struct(at, template_at, {gram} AS words)) AS grams"))
+        .agg(F.expr(f"collect_set(struct(at, template_at, {gram} AS words)) FILTER (WHERE template >= 0) AS grams"))
         .withColumn("opens_span", opens_span)
         .withColumn("span", F.count_if("opens_span").over(along))
         .groupBy(*KEY, "n_words", "template", "span")
-        .agg(F.expr("flatten(collect_list(grams)) AS grams"))
+        .agg(
+            F.expr("max(struct(size(grams), diagonal)).diagonal AS peak"),
+            F.expr("collect_list(struct(diagonal, grams)) AS diagonals"),
+        )
+        .selectExpr("*", f"flatten({by_nearness}.grams) AS votes")
+        .selectExpr(*KEY, "n_words", "template", f"{nearest} AS grams")
     )
 
 
