@@ -18,6 +18,7 @@ from bookmill.scratch import materialize
 
 # Part of the numbering, and so fixed: it must not follow the size of the cluster. It also bounds the offset table.
 _BUCKETS = 16_384
+_LEAST_CROWD = 256
 _FEISTEL_STEPS = 6
 _MAX_WALK = 64
 
@@ -90,11 +91,30 @@ def number_rows(rows: DataFrame, key: Sequence[str], name: str) -> tuple[DataFra
     bucket, offset = unused_name(rows, "bucket"), unused_name(rows, "offset")
     dealt = rows.withColumn(bucket, F.pmod(F.xxhash64(*key), _BUCKETS))
     sizes = materialize(dealt.groupBy(bucket).count())
+    total, largest = sizes.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first()
+    limit = max(4 * total // _BUCKETS, _LEAST_CROWD)
+    if largest > limit:
+        dealt = _with_crowds_apart(dealt, F.xxhash64(*key), bucket, limit)
+        sizes = materialize(dealt.groupBy(bucket).count())
     before = F.sum("count").over(Window.orderBy(bucket)) - F.col("count")
     offsets = F.broadcast(sizes.select(bucket, before.alias(offset)))
     within = F.row_number().over(Window.partitionBy(bucket).orderBy(*key)) - 1
-    numbered = dealt.join(offsets, bucket).withColumn(name, F.col(offset) + within).drop(bucket, offset)
-    return numbered, sizes.agg(F.sum("count")).first()[0] or 0
+    return dealt.join(offsets, bucket).withColumn(name, F.col(offset) + within).drop(bucket, offset), total
+
+
+def _with_crowds_apart(dealt: DataFrame, key_hash: Column, bucket: str, limit: int) -> DataFrame:
+    """Deal the rows of each key that has more than `limit`, which 4,096 keys can at most, over buckets of their own.
+
+    Rows that tie may go to any of them, so the deal is written down before it is counted.
+    """
+    name = unused_name(dealt, "crowd")
+    crowd, crowds = F.col(name), dealt.groupBy(key_hash.alias("hash")).count().where(f"count > {limit}")
+    placed = crowds.selectExpr("hash", f"ceil(count / {limit}) AS buckets").selectExpr(
+        f"struct(hash, buckets, {_BUCKETS} + sum(buckets) OVER (ORDER BY hash) - buckets AS first) AS {name}"
+    )
+    own_bucket = crowd["first"] + F.pmod(F.xxhash64(F.monotonically_increasing_id()), crowd["buckets"])
+    marked = dealt.join(F.broadcast(placed), key_hash == crowd["hash"], "left")
+    return materialize(marked.withColumn(bucket, F.coalesce(own_bucket, bucket)).drop(name))
 
 
 def in_shard_order(sharded: DataFrame, run_slots: int = 256) -> DataFrame:
