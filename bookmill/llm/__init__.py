@@ -1,8 +1 @@
 """Operators that turn a raw text corpus into training data. Nothing else in the library depends on them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their tasks, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
