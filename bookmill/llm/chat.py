@@ -21,7 +21,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     `unknown`, appear in every rendering but get none of their own; a conversation of only such turns gives no row.
     Repeated rows count once. Turns with the same number are ordered by a digest of their content, and those without
     a number come last. A null text is empty, and null ids form one conversation. Control tokens inside a text or a
-    name are broken up by a space, so that no turn can forge another.
+    name are broken up by a space, so that no turn can forge another. No rows give no rows.
 
     Args:
         turns: rows of conv_id, turn, text and the `speaker` column. Other columns are ignored.

@@ -24,8 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmill.llm.documents import KEY, map_texts
-from bookmill.llm.shingles import hashes, shingles
+from bookmill.llm.documents import KEY
+from bookmill.llm.per_text import hashes, map_texts, shingles
 from bookmill.operators.ordered import OrderedGroups, running_sum
 from bookmill.scratch import materialize
 
@@ -33,7 +33,7 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctua
 # Signature values beyond those that an item may lack. Each is one more that a candidate has to share.
 _SPARE_VALUES = 3
 _ITEM_OVERHEAD_BYTES = 32
-_MATCHES = "matches array<struct<item: long, item_shingles: int, shared_shingles: int>>"
+_MATCHES = "matches array<struct<item: long, item_shingles: int, shared_shingles: int, estimate: double>>"
 
 
 def find_benchmark_items(
@@ -48,6 +48,7 @@ def find_benchmark_items(
     Words are compared without regard to case and ASCII punctuation. An item of fewer than `shingle_words` words has
     to appear whole. Null and empty items are found nowhere, and such documents contain nothing. Repeated rows of
     either table count once; items with the same text are each reported. If either table is empty, so is the result.
+    Texts of any length are read whole, and other columns are ignored.
 
     Args:
         benchmark: rows of item_id and text.
@@ -55,7 +56,8 @@ def find_benchmark_items(
             documents, which are never shuffled.
 
     Returns:
-        The document's key, item_id, item_shingles, shared_shingles and containment.
+        The document's key, item_id, item_shingles, shared_shingles, the signatures' `estimate` of the containment,
+        and the exact `containment`.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -72,7 +74,7 @@ def find_benchmark_items(
     return (
         reduce(DataFrame.union, map(search, range(0, last + 1, block_bytes)))
         .join(materialize(items.join(texts, "digest").select("item", "item_id").distinct()), "item")
-        .select(*KEY, "item_id", "item_shingles", "shared_shingles")
+        .select(*KEY, "item_id", "item_shingles", "shared_shingles", "estimate")
         .distinct()
         .withColumn("containment", F.expr("shared_shingles / item_shingles"))
     )
@@ -100,23 +102,30 @@ class _SizePartition:
     Attributes:
         values: the values of all their signatures, sorted.
         owners: for each value, the place of its item in `items`.
+        lengths: for each item, the length of its signature.
         needed: for each item, how many of its values a document that contains it shares at the least.
+        least_shingles: the size below which a document contains none of these items.
     """
 
     items: Sequence[_Item]
     values: np.ndarray
     owners: np.ndarray
+    lengths: np.ndarray
     needed: np.ndarray
+    least_shingles: int
 
     @classmethod
     def of(cls, items: Sequence[_Item], signatures: Sequence[np.ndarray]) -> "_SizePartition":
         lengths, values = np.array([len(signature) for signature in signatures]), np.concatenate(signatures)
         order = values.argsort()
-        owners = np.arange(len(items)).repeat(lengths)
-        return cls(items, values[order], owners[order], lengths - [item.may_lack for item in items])
+        owners, needed = np.arange(len(items)).repeat(lengths), lengths - [item.may_lack for item in items]
+        least_shingles = min(item.size - item.may_lack for item in items)
+        return cls(items, values[order], owners[order], lengths, needed, least_shingles)
 
-    def candidates(self, ascending: np.ndarray) -> list[_Item]:
-        """The items that a document may contain, given its distinct shingle hashes."""
+    def candidates(self, ascending: np.ndarray) -> list[tuple[_Item, float]]:
+        """The items that a document may contain, given its distinct shingle hashes, with the estimated containment."""
+        if len(ascending) < self.least_shingles:
+            return []
         signature = ascending[: ascending.searchsorted(self.values[-1], "right")]
         starts = self.values.searchsorted(signature)
         shared = self.values[starts] == signature
@@ -124,7 +133,8 @@ class _SizePartition:
             return []
         runs = zip(starts[shared], self.values.searchsorted(signature[shared], "right"))
         owners, votes = np.unique(np.concatenate([self.owners[start:end] for start, end in runs]), return_counts=True)
-        return [self.items[owner] for owner in owners[votes >= self.needed[owners]]]
+        enough = votes >= self.needed[owners]
+        return [(self.items[owner], n / self.lengths[owner]) for owner, n in zip(owners[enough], votes[enough])]
 
 
 def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: float) -> dict[int, list[_SizePartition]]:
@@ -146,17 +156,17 @@ def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: fl
     return dict(index)
 
 
-def _contained_items(text: bytes, index: dict[int, list[_SizePartition]]) -> list[tuple[int, int, int]]:
+def _contained_items(text: bytes, index: dict[int, list[_SizePartition]]) -> list[tuple[int, int, int, float]]:
     words, matches = _words(text), []
     for width, partitions in index.items():
         ascending = np.sort(hashes(shingles(words, width)))
         distinct = np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1]))
-        candidates = [item for partition in partitions for item in partition.candidates(distinct)]
+        candidates = [found for partition in partitions for found in partition.candidates(distinct)]
         present = set(shingles(words, width)) if candidates else set()
-        for item in candidates:
+        for item, estimate in candidates:
             shared = len(present.intersection(shingles(item.text.split(), width)))
             if item.size - shared <= item.may_lack:
-                matches.append((item.number, item.size, shared))
+                matches.append((item.number, item.size, shared, estimate))
     return matches
 
 

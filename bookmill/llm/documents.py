@@ -5,14 +5,10 @@ rows with a null or reused id are still told apart by their texts. Operators rea
 and return narrow tables of decisions, so other columns never clash and texts stay out of shuffles.
 """
 
-from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from bookmill.functions import ColumnOrName
 from bookmill.scratch import materialize
@@ -45,20 +41,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def map_texts(docs: DataFrame, function: Callable[[bytes], object], result: str) -> DataFrame:
-    """Each row's key and what `function` makes of its whole UTF-8 text. `result` is that column's name and type."""
-    texts = keyed_texts(docs).select(*KEY, F.col("text").cast("binary"))
-    schema = StructType([*texts.select(*KEY).schema, *StructType.fromDDL(result)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array([function(text.as_py()) for text in batch["text"]], arrow_schema.types[-1])
-            yield pa.record_batch([*batch.select(KEY).columns, values], schema=arrow_schema)
-
-    return texts.mapInArrow(apply, schema)
-
-
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows, with all their columns, of the documents whose key is not listed."""
     return _join(docs, listed.select(*KEY), "left_anti")[0]

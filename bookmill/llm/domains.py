@@ -66,7 +66,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, independent_words: in
 
     All words of a text are weighed. As they are far from independent, together they count for no more than
     `independent_words`, which keeps a text that mixes domains in several of them. A null or empty text has no
-    tokens and the prior as its posterior.
+    tokens and the prior as its posterior. Other columns are ignored, and no rows give no rows.
     """
     numbers = range(len(model.domains))
     totals = (

@@ -33,6 +33,7 @@ def scan_licenses(
     `last_word` (from 0), `template` (its index), `label` and `score`: the template words that it has in place, as a
     share of the template or of the span, whichever is longer. Of inexact notices that overlap, those with the best
     score stay. A null or empty text has no words and no notices; repeated rows count once; no rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
 
     Args:
         gram_words: the k of the k-grams. A shorter template is one gram.

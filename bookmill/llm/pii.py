@@ -9,14 +9,16 @@ import ipaddress
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from string import ascii_letters, digits, hexdigits
+from operator import itemgetter
+from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmill.llm.documents import map_texts
+from bookmill.llm.per_text import map_texts
 
 
 def _digits(value: str) -> list[int]:
@@ -92,7 +94,7 @@ KINDS = (
     Kind("ipv6", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", hexdigits, _is_ipv6),
     Kind("login", ("://",), r"://([^\s/:@]{1,256}:[^\s/@]{1,256})@"),
     Kind("local_phone", ("tel:", "sms:", "fax:"), r"\b.{4} ?([(0-9][ ().0-9-]{5,24}[0-9])", "", _has_digits(7, 15)),
-    Kind("iban", ("iban",), r"\b.{4}[ :]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)", "", _is_iban),
+    Kind("iban", digits, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", ascii_uppercase, _is_iban),
     Kind(
         "account",
         _ACCOUNT_CUES,
@@ -120,26 +122,28 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
 
     Spans are ordered by kind as listed and then by start. Those of one kind are leftmost and never overlap; those
     of different kinds may. A null or empty text has none. Every row is answered by itself, repeated ones too, and
-    nothing is shuffled.
+    nothing is shuffled. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return map_texts(docs, _span_finder(kinds), "spans array<struct<kind: string, start: int, end: int>>")
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with `[kind]` in place of each span. Spans that overlap go together, under the kind of the first."""
-    ordered = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
+def redact(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    """The same rows, with `[kind]` in place of each span of `text`. Spans that overlap go together; null stays null."""
+    find = _span_finder(kinds)
 
-    def advance(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(kept, F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat_ws("", state["done"], added).alias("done")
-        )
+    def redacted(content: bytes) -> str:
+        text, parts, done = content.decode(errors="replace"), [], 0
+        for kind, start, end in sorted(find(content), key=itemgetter(1)):
+            if start >= done:
+                parts += [text[done:start], f"[{kind}]"]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["at"] + 1))
+    @F.arrow_udf("string")
+    def redact_all(texts: pa.Array) -> pa.Array:
+        return pa.array([redacted(text.as_py()) if text.is_valid else None for text in texts], pa.string())
 
-    return F.aggregate(ordered, F.expr("struct(0 AS at, '' AS done)"), advance, finish)
+    return docs.withColumn("text", redact_all(F.col("text").cast("binary")))
 
 
 def _span_finder(kinds: Sequence[Kind]) -> Callable[[bytes], list[tuple[str, int, int]]]:

@@ -38,6 +38,7 @@ def apply_quality_rules(
     A group of fewer than `min_group_rows` is judged with all that share its first columns of `by`, and failing that
     with the whole corpus. If even that is too small, only the limits apply. Null is a group value like any other.
     A null text has no words and fails the limits. Repeated rows are each returned and counted. No rows give no rows.
+    Texts of any length are read whole, rows with equal statistics fare alike, and other columns are ignored.
 
     Returns:
         Each row's key, the `STATISTICS`, base_failed, kept, and its Mahalanobis `distance` where it has an estimate.

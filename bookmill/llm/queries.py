@@ -45,7 +45,7 @@ def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     """Classify `docs` with a ranker that is learned from the data folder's reviewed documents."""
     corpus, labels = (read_corpus_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
     training = labels.where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
-    return classify_quality(docs, fit_ranker(corpus, preferences_from_labels(training)), labels=training)
+    return classify_quality(docs, fit_ranker(corpus, preferences_from_labels(training)))
 
 
 def mix_languages(docs: DataFrame, data_dir: str) -> Mixture:
@@ -128,7 +128,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item where the document has at least 80% of the item's five-word shingles."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_benchmark_items(docs, benchmark).drop("text_hash")
+    return find_benchmark_items(docs, benchmark).drop("text_hash", "estimate")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

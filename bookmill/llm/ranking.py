@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmill.llm.documents import KEY, map_texts
-from bookmill.operators.joins import lookup
+from bookmill.llm.documents import KEY
+from bookmill.llm.per_text import map_texts
 from bookmill.scratch import materialize
 
 # Classes of bytes whose shares are features. All other bytes, those of non-ASCII characters too, form one more.
@@ -35,10 +35,17 @@ _GRID, _MAX_STRENGTH = 100, 64
 
 @dataclass(frozen=True)
 class Ranker:
-    """A fitted model: the knots of each statistic, a row each, and a weight for each ramp between two knots."""
+    """A fitted model.
+
+    Attributes:
+        knots: those of each statistic, a row each.
+        weights: one for each ramp between two knots.
+        losing_below: the strength that best tells the examples that mostly lost from the others.
+    """
 
     knots: np.ndarray
     weights: np.ndarray
+    losing_below: float = -math.inf
 
     def strength(self, text: bytes) -> float:
         return float(_ramps(np.array(text_statistics(text)), self.knots) @ self.weights)
@@ -101,65 +108,51 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 40_000,
     sample = np.array([statistics[doc_id] for doc_id in places])
     knots = np.quantile(sample, _KNOTS, axis=0).T
     features, (winners, losers) = _ramps(sample, knots), np.array(known).T
-    return Ranker(knots, _minimise_logistic_loss(features[winners] - features[losers], ridge))
+    weights = _minimise_logistic_loss(features[winners] - features[losers], ridge)
+    mostly_lost = np.bincount(losers, minlength=len(sample)) > np.bincount(winners, minlength=len(sample))
+    return Ranker(knots, weights, _best_cut(features @ weights, mostly_lost))
 
 
-def classify_quality(
-    docs: DataFrame, ranker: Ranker, *, reject_share: float | None = None, labels: DataFrame | None = None
-) -> DataFrame:
+def classify_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
     """Score every row, and reject those below a quantile of all the scores.
 
     Rows of equal strength are never parted; if the quantile falls among them, they stay. A null text is scored as
     an empty one. Repeated rows are each returned and each count towards the quantile. No rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
 
     Args:
-        reject_share: the quantile, from 0 to 1.
-        labels: instead, rows of doc_id and `label`. The quantile is then the one that gets most of them right.
+        reject_share: the quantile, from 0 to 1. By default it is the share of the corpus that is as weak as the
+            ranker's losers, so that a clean corpus loses nothing.
 
     Returns:
         Each row's key, `strength`, `kept`, and `score`: the probability that it is preferred to a text at the
         quantile, which is at least one half for exactly the rows that are kept.
     """
-    if (reject_share is None) == (labels is None):
-        raise ValueError("give either reject_share or labels")
     level = f"int(round(greatest({-_MAX_STRENGTH}, least({_MAX_STRENGTH}, strength)) * {_GRID})) AS level"
     ranked = materialize(map_texts(docs, ranker.strength, "strength double").selectExpr(*KEY, level))
-    quantiles = _quantiles(ranked, labels)
-    share = quantiles.best_share() if reject_share is None else reject_share
-    margin = f"(level - {quantiles.at(share)}D) / {_GRID}"
+    levels, counts = np.array(sorted(ranked.groupBy("level").count().collect()) or [(0, 1)]).T
+    shares = np.r_[0, counts.cumsum()] / counts.sum()
+    if reject_share is None:
+        reject_share = shares[levels.searchsorted(ranker.losing_below * _GRID)]
+
+    # Any value between the last level that goes and the first that stays is that quantile.
+    rejected = max(shares.searchsorted(reject_share, "right") - 1, 0)
+    beyond = _MAX_STRENGTH * _GRID + 1
+    below, above = np.r_[-beyond, levels, beyond][rejected : rejected + 2]
+    margin = f"(level - {np.clip(ranker.losing_below * _GRID, below + 0.5, above - 0.5):.3f}D) / {_GRID}"
     return ranked.selectExpr(
         *KEY, f"level / {_GRID} AS strength", f"1 / (1 + exp(-{margin})) AS score", f"{margin} >= 0 AS kept"
     )
 
 
-@dataclass(frozen=True)
-class _Quantiles:
-    """Every way to cut a corpus: halfway between each two `levels`, the `shares` below, and the labels' `errors`."""
-
-    levels: np.ndarray
-    shares: np.ndarray
-    errors: np.ndarray
-
-    def at(self, share: float) -> float:
-        cut = max(self.shares.searchsorted(share, "right") - 1, 0)
-        return float(self.levels[cut : cut + 2].mean())
-
-    def best_share(self) -> float:
-        """Of the cuts with the fewest errors, that in the widest gap; but none unless one beats keeping everything."""
-        best = self.errors == self.errors.min()
-        return 0.0 if best[0] else self.shares[(np.diff(self.levels) * best).argmax()]
-
-
-def _quantiles(ranked: DataFrame, labels: DataFrame | None) -> _Quantiles:
-    if labels is None:
-        labelled = ranked.withColumn("label", F.lit(None).cast("int"))
-    else:
-        labelled = lookup(ranked, labels.groupBy("doc_id").agg(F.min("label").alias("label")), "doc_id")
-    counted = labelled.groupBy("level").agg(F.count("*"), F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)"))
-    table = np.array(sorted(counted.collect()) or [(0, 1, 0, 0)])
-    rows, good, bad = np.pad(table[:, 1:].cumsum(0), ((1, 0), (0, 0))).T
-    levels = np.r_[table[0, 0] - 1, table[:, 0], table[-1, 0] + 1]
-    return _Quantiles(levels, rows / rows[-1], good + bad[-1] - bad)
+def _best_cut(strengths: np.ndarray, is_loser: np.ndarray) -> float:
+    """The middle of the widest of the gaps that leave the fewest examples on the wrong side."""
+    values, places = np.unique(strengths, return_inverse=True)
+    mended = np.bincount(places, np.where(is_loser, 1, -1)).cumsum()[:-1]
+    if mended.max(initial=0) <= 0:
+        return -math.inf
+    gap = (np.diff(values) * (mended == mended.max())).argmax()
+    return float(values[gap : gap + 2].mean())
 
 
 def _ramps(statistics: np.ndarray, knots: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ class Permutation:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id", "text"), seed: int = 0) -> DataFrame:
-    """Add `shard` and `slot`, replacing any columns of those names. Every row stays.
+    """Add `shard` and `slot`, replacing any columns of those names. Every row stays whole, with all its other columns.
 
     Shard sizes are at most one row apart, and slots run from 0 without gaps. The result depends on the set of keys
     and the seed, not on how the input is ordered or partitioned. Null is a key value like any other, and rows that

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmill.llm.documents import KEY, map_texts, only, without
+from bookmill.llm.documents import KEY, only, without
+from bookmill.llm.per_text import hashes, map_texts, shingles
 from bookmill.llm.pigeonhole import BITS, hamming_links
-from bookmill.llm.shingles import hashes, shingles
 from bookmill.operators.components import connected_components
 from bookmill.operators.joins import lookup
 from bookmill.scratch import materialize, temporary_folder
@@ -19,7 +19,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     A fingerprint has the bits that are set in over half the hashes of a text's word shingles, with A to Z
     lower-cased. A text of fewer words is one shingle. Null and empty texts have fingerprint zero and are linked like
-    any other. No link is missed, and equal fingerprints are searched once however many documents have them.
+    any other. No link is missed, and equal fingerprints are searched once however many documents have them. Texts of
+    any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         One row per document: its key, `fingerprint`, `copies` (its rows in the input), `component_id` (the smallest

@@ -46,7 +46,8 @@ def filter_urls(
     `min_distrust` and exceeds their trust.
 
     A url that is null or has no `://` has an empty host and path, takes no part in the graph and is allowed. A null
-    html has no links. Repeated rows are each returned and each count as a page. No rows give no rows.
+    html has no links. Repeated rows are each returned and each count as a page. No rows give no rows. Pages of any
+    length are read whole, and other columns are ignored.
 
     Args:
         rules: one that covers whole hosts also makes seeds of them.

@@ -42,6 +42,7 @@ def test_the_search_equals_comparing_all_pairs(spark, percent, block_bytes):
     tables = documents(spark, enumerate(docs)), benchmark(spark, enumerate(items))
     found = find_benchmark_items(*tables, min_containment=percent / 100, block_bytes=block_bytes)
     assert tuples(found, "doc_id", "item_id", "item_shingles", "shared_shingles") == expected
+    assert found.selectExpr("avg(abs(estimate - containment))").first()[0] < 0.1
     assert 50 < len(expected) < 280 and any(100 * shared == percent * size for *_, size, shared in expected)
 
 
@@ -58,6 +59,7 @@ def test_odd_rows_have_defined_results(spark):
     found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
     assert tuples(found, "doc_id", "item_id", "containment") == [(None, None, 1), (1, 1, 1), (1, 2, 1)]
     assert find_benchmark_items(documents(spark, rows), benchmark(spark, [])).isEmpty()
+    assert find_benchmark_items(documents(spark, []), benchmark(spark, items)).isEmpty()
 
 
 def test_the_sample_leaks_match_their_sql(spark, sample_dir):

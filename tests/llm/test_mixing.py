@@ -49,6 +49,13 @@ def test_targets_out_of_reach_end_at_the_bounds(spark):
     assert mixture.targets == [400, 400, 0, 200] and mixture.expected == pytest.approx([400, 200, 0, 0])
 
 
+def test_without_examples_or_documents(spark):
+    docs = documents(spark, [(1, prose(1))])
+    model = fit_domain_model(docs, spark.createDataFrame([], "doc_id long, domain string"), ["en", "fr"])
+    assert domain_posteriors(docs, model).first().posterior == [0.5, 0.5]
+    assert mix_to_targets(domain_posteriors(docs.limit(0), model), [1, 1]).rates.isEmpty()
+
+
 def test_the_sample_mixture_has_the_wanted_languages(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     rows = domain_mixture(spark, sample_dir).join(docs, "doc_id").join(labels, "doc_id", "left").collect()

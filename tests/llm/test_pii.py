@@ -6,7 +6,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from bookmill.llm.pii import find_personal_data, redact
 from bookmill.llm.queries import personal_data
@@ -88,9 +87,8 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
 
 def test_redaction_merges_overlapping_spans(spark):
     docs = documents(spark, [(1, "😀 at 10.0.0.1 mail jo@10.0.0.2.example!"), (2, "clean"), (3, None)])
-    joined = docs.join(find_personal_data(docs), "doc_id").orderBy("doc_id")
-    redacted = [row[0] for row in joined.select(redact(F.col("text"), F.col("spans"))).collect()]
-    assert redacted == ["😀 at [ip] mail [email]!", "clean", None]
+    assert redact(docs).columns == docs.columns
+    assert [row.text for row in redact(docs).collect()] == ["😀 at [ip] mail [email]!", "clean", None]
 
 
 def test_the_report_digests_the_sample_documents(spark, sample_dir):

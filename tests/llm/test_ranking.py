@@ -34,12 +34,20 @@ def test_the_stated_share_is_rejected(spark, ranker, share):
     assert all(0 <= row.score <= 1 and row.kept == (row.score >= 0.5) for row in rows)
 
 
+def test_by_default_only_what_is_as_weak_as_the_losers_goes(spark, ranker):
+    clean = [(n, noisy(n)) for n in range(3000, 3200, 10)]
+    for rows, rejected in ((clean, []), ([*clean, (9, noisy(9))], [9])):
+        judged = classify_quality(documents(spark, rows), ranker)
+        assert [row.doc_id for row in judged.collect() if not row.kept] == rejected
+
+
 def test_odd_rows_are_scored_and_ties_stay_together(spark, ranker):
     rows = [(1, None), (2, ""), (None, prose(1, 40_000)), *[(3, noisy(9))] * 17]
     judged = classify_quality(documents(spark, rows), ranker, reject_share=0.5).collect()
     by_id = {row.doc_id: row for row in judged}
     assert len(judged) == 20 and by_id[1].score == by_id[2].score and 0 <= by_id[None].score <= 1
     assert all(row.kept for row in judged if row.doc_id == 3)
+    assert classify_quality(documents(spark, []), ranker, reject_share=0.5).isEmpty()
 
 
 def test_pairs_from_labels_are_bounded_and_always_good_against_bad(spark):
@@ -51,7 +59,7 @@ def test_pairs_from_labels_are_bounded_and_always_good_against_bad(spark):
 def test_without_both_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(n, noisy(n)) for n in range(5)])
     labels = spark.createDataFrame([(0, 1), (1, None), (None, 0)], "doc_id long, label int")
-    judged = classify_quality(docs, fit_ranker(docs, preferences_from_labels(labels)), labels=labels)
+    judged = classify_quality(docs, fit_ranker(docs, preferences_from_labels(labels)))
     assert [row.kept for row in judged.collect()] == [True] * 5
 
 

@@ -96,6 +96,11 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 2, 6, 8, 8]
 
 
+@pytest.mark.parametrize("rows", [[], [(2, "same"), (1, "SAME")]], ids=["empty", "one fingerprint"])
+def test_tables_with_nothing_to_search(spark, rows):
+    assert [row.component_id for row in near_duplicate_groups(documents(spark, rows)).collect()] == [1] * len(rows)
+
+
 def test_the_sample_groups_equal_those_of_comparing_all_pairs(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     ids, prints = docs["doc_id"], list(map(plain_fingerprint, docs["text"]))
