@@ -116,7 +116,7 @@ class OrderedGroups:
         cuts = materialize(
             sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
             .where(f"_rank % {stride} = 0")
-            .groupBy(*keys)
+            .groupBy(_group(keys))
             .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
         )
         return cls(keys, order) if cuts.isEmpty() else cls(keys, order, cuts, slices.bit_length())
@@ -137,15 +137,17 @@ class OrderedGroups:
         dealt = sliced.withColumn("_task", F.shiftrightunsigned(F.hash(*self.keys), 2) + F.col("_slice"))
         dealt = dealt.repartitionById(shuffle_partitions(rows.sparkSession), "_task")
         carries = F.broadcast(self._carries(sliced, measures))
-        return dealt.join(carries, [*self.keys, "_slice"], "left").select(*rows.columns, *values)
+        carried = dealt.select("*", _group(self.keys)).join(carries, ["_group", "_slice"], "left")
+        return carried.select(*rows.columns, *values)
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of the group's cuts at or before the row, by binary search in generated code."""
-        sliced = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_slice", F.lit(0))
+        sliced = rows.select("*", _group(self.keys), F.expr("0 AS _slice"))
+        sliced = sliced.join(F.broadcast(self.cuts), "_group", "left")
         for step in (2**power for power in reversed(range(self.search_depth))):
             passed = f"get(_cuts, _slice + {step - 1}) <= struct({', '.join(self.order)})"
             sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-        return sliced.selectExpr("*", "_cuts IS NOT NULL AS _large").drop("_cuts")
+        return sliced.selectExpr("*", "_cuts IS NOT NULL AS _large").drop("_cuts", "_group")
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         summaries = (
@@ -155,4 +157,9 @@ class OrderedGroups:
         )
         window = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = (measure.carry(name, window).alias(name) for name, measure in measures.items())
-        return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carry"))
+        return summaries.select(_group(self.keys), "_slice", F.struct(*carried).alias("_carry"))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, under which a null equals a null in a join."""
+    return F.struct(*keys).alias("_group")

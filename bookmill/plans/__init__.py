@@ -5,16 +5,26 @@ Each module has functions that take and return DataFrames, and for each report a
 writes goes to a new folder under `spark.checkpoint.dir`.
 """
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from bookmill.schemas import Table
 from bookmill.scratch import new_folder
 from bookmill.sinks.store import Store
+from bookmill.sources.books import has_few_tasks
 from bookmill.sources.tables import read_table
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store on shared storage that starts with copies of these tables, in which no row has an `action` yet."""
+
+    def copy_of(table: Table) -> DataFrame:
+        rows = table.complete(read_table(spark, data_dir, table).drop("action"))
+        # Entries that one task would read are dealt to all cores, which then also share any rewriting of them.
+        is_concentrated = table.indexed and has_few_tasks(rows)
+        return rows.repartition(spark.sparkContext.defaultParallelism, table.key[0]) if is_concentrated else rows
+
     store = Store(spark, new_folder(spark, "store"))
-    store.load({table: table.complete(read_table(spark, data_dir, table).drop("action")) for table in tables})
+    store.load({table: partial(copy_of, table) for table in tables})
     return store

@@ -13,8 +13,9 @@ from bookmill.sources.tables import read_table, read_tables
 def repeats_within_arrivals(entries: DataFrame) -> DataFrame:
     """Each entry whose hash an earlier sequence of its arrival has, with its place among these copies."""
     hashed = entries.where("content_hash IS NOT NULL").select(*TX_ENTRY.key, "content_hash")
+    # Unfiltered, the table is counted without reading a column.
     return (
-        OrderedGroups.sized_for(hashed, ["arrival_id", "content_hash"], ["sequence"])
+        OrderedGroups.sized_for(entries, ["arrival_id", "content_hash"], ["sequence"])
         .annotate(hashed, first_sequence=first("sequence"), copy_no=place())
         .where("copy_no > 1")
         .withColumn("copy_no", F.expr("int(copy_no)"))

@@ -34,7 +34,7 @@ from bookmill.schemas import (
     Table,
 )
 from bookmill.scratch import materialize, temporary_folder
-from bookmill.session import side_by_side
+from bookmill.session import all_at_once
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sinks.outcomes import write_outcome_files
 from bookmill.sinks.store import Changes, Snapshot, Store
@@ -129,11 +129,11 @@ def run_launches(
     Returns:
         The launches with their final status, as a table in `work_folder`, and how often they were planned again.
     """
-    openings = (
+    runs, batch = all_at_once(
+        store.spark,
         lambda: start_runs(store, launches, keys, instant(now_micros), work_folder),
         lambda: JudgedBatch.of(launches, keys, exchange, settings, work_folder),
     )
-    runs, batch = side_by_side(store.spark, lambda opening: opening(), openings)
     decisions = []
 
     def plan(snapshot: Snapshot) -> Changes:

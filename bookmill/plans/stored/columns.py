@@ -25,7 +25,7 @@ def check_schema(rows: DataFrame, table: Table) -> None:
 
 def text_profile(rows: DataFrame, table: Table) -> DataFrame:
     """One row per text column. Each different value is examined once, weighted by how often it occurs."""
-    names = [name for name, kind in table.columns.items() if kind == "string"]
+    names = [name for name, kind in table.columns.items() if kind == "string" and name not in ENTRY_LINEAGE]
     values = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
 
     def rows_where(condition: Column) -> Column:

@@ -67,3 +67,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def all_at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """`side_by_side` for different actions."""
+    return side_by_side(spark, lambda action: action(), actions)

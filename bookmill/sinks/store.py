@@ -20,7 +20,7 @@ from bookmill import filesystem
 from bookmill.operators.constraints import count_unique, enforce_row_checks
 from bookmill.operators.wanted import WantedKeys, is_among
 from bookmill.schemas import Table
-from bookmill.session import side_by_side
+from bookmill.session import all_at_once, side_by_side
 
 # Rows given as a function are planned in the thread that writes them.
 Changes = Mapping[Table, DataFrame | Callable[[], DataFrame]]
@@ -196,20 +196,31 @@ class Store:
         return dict(zip(changes, side_by_side(self.spark, act, changes)))
 
     def _copy(self, table: Table, rows: DataFrame) -> Folders:
+        return self._index(table, self._write(table, rows))
+
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
         """Write rows, sorted within their files, to a folder that no commit lists yet."""
         folder = uuid.uuid4().hex
         ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
         ordered.write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.root}/{table.name}/{folder}")
-        if table.indexed:
+        return {folder: []}
+
+    def _index(self, table: Table, folders: Folders) -> Folders:
+        for folder in folders if table.indexed else ():
             places = Snapshot(self.spark, self.root).scan(table, [folder]).selectExpr(table.key[0], _FILE).distinct()
             places.sortWithinPartitions(table.key[0]).write.parquet(f"{self.root}/{table.index.name}/{folder}")
-        return {folder: []}
+        return folders
 
     def _stage(self, snapshot: Snapshot, table: Table, rows: DataFrame) -> _Change:
-        written = self._copy(table, enforce_row_checks(rows, table) if table.required else rows)
+        written = self._write(table, enforce_row_checks(rows, table) if table.required else rows)
         rows = snapshot.scan(table, written)
-        is_empty = count_unique(rows, table) == 0 if table.required and table.key else rows.isEmpty()
-        return _Change() if is_empty else self._make_room(snapshot, table, written)
+        has_rows, _, change = all_at_once(
+            self.spark,
+            lambda: count_unique(rows, table) > 0 if table.required and table.key else not rows.isEmpty(),
+            lambda: self._index(table, written),
+            lambda: self._make_room(snapshot, table, written),
+        )
+        return change if has_rows else _Change()
 
     def _make_room(self, snapshot: Snapshot, table: Table, written: Folders) -> _Change:
         if not table.key:

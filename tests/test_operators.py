@@ -51,6 +51,10 @@ class TestOrderedGroups:
         with configured(spark, many_tasks):
             assert largest_task_share(groups.annotate(rows, n=place()).where("key = 'hot' AND n > 0")) < 0.25
 
+    def test_a_null_key_is_sliced_like_any_other(self, spark, rows, groups):
+        with configured(spark, {"spark.sql.shuffle.partitions": 16}):
+            assert largest_task_share(groups.annotate(rows, n=place()).where("key IS NULL AND n > 0")) < 0.6
+
 
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 2 = 0, 0, id % 5000) AS key", "md5(string(id)) AS text")
