@@ -15,7 +15,7 @@ from bookmill.scratch import materialize
 
 KEY = ("doc_id", "text_hash")
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# A decision is at most three numbers, so this many of them take about 50 MB as a hash table.
+# A decision is at most three numbers, so this many of them take under 100 MB as a hash table.
 BROADCAST_DECISIONS = 500_000
 
 
