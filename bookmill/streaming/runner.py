@@ -43,6 +43,9 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state == _STATE_DEFAULTS:
+            # RocksDB can keep all of a join's state in one store per task instead of four.
+            state["spark.sql.streaming.join.stateFormatVersion"] = 3
         with configured(spark, {**state, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
             return writer.foreachBatch(lambda batch, _: on_batch(batch)).trigger(**trigger).start()
 
