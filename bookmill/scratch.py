@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookmill.filesystem import OwnFolder
 
+# Writer options for a table that nobody polls, and so needs no _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without and get a temporary one."""
@@ -51,9 +54,9 @@ def session_path(spark: SparkSession) -> str:
     return f"{_session_folder(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return the written table."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,4 +66,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Later stages read only the columns they need, and Spark plans their joins from the table's real size.
     Without `folder`, the table lasts until the application ends.
     """
-    return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}" if folder else session_path(rows.sparkSession))
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else session_path(rows.sparkSession)
+    return write_and_read(rows, path, **UNMARKED)

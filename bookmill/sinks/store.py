@@ -20,6 +20,7 @@ from bookmill import filesystem
 from bookmill.operators.constraints import count_unique, enforce_row_checks
 from bookmill.operators.wanted import WantedKeys, is_among
 from bookmill.schemas import Table
+from bookmill.scratch import UNMARKED
 from bookmill.session import all_at_once, side_by_side
 
 # Rows given as a function are planned in the thread that writes them.
@@ -202,13 +203,14 @@ class Store:
         """Write rows, sorted within their files, to a folder that no commit lists yet."""
         folder = uuid.uuid4().hex
         ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
-        ordered.write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.root}/{table.name}/{folder}")
+        ordered.write.options(maxRecordsPerFile=FILE_ROWS, **UNMARKED).parquet(f"{self.root}/{table.name}/{folder}")
         return {folder: []}
 
     def _index(self, table: Table, folders: Folders) -> Folders:
         for folder in folders if table.indexed else ():
             places = Snapshot(self.spark, self.root).scan(table, [folder]).selectExpr(table.key[0], _FILE).distinct()
-            places.sortWithinPartitions(table.key[0]).write.parquet(f"{self.root}/{table.index.name}/{folder}")
+            writer = places.sortWithinPartitions(table.key[0]).write.options(**UNMARKED)
+            writer.parquet(f"{self.root}/{table.index.name}/{folder}")
         return folders
 
     def _stage(self, snapshot: Snapshot, table: Table, rows: DataFrame) -> _Change:

@@ -1,5 +1,6 @@
 """One book per rule, and pairs of faults for their precedence. The books are broken on purpose."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import pytest
@@ -64,11 +65,13 @@ CASES = {
     "mixed": Case(content(header(2), detail(), detail(length=204)), "FAILED", "mixed_lengths"),
     "legacy details": Case(content(header(2), *details(2, length=161)), "FAILED", "legacy_details"),
     "bad amount": Case(content(header(2), detail(), detail(amount="-1")), "FAILED", "bad_amount"),
+    "unreadable": Case(None, "FAILED", "unreadable_file"),
 }
 
 
 def verdicts(spark, settings):
     books = exchange_of(spark, {name: case.book for name, case in CASES.items() if case.book is not None}).open()
+    books = replace(books, unreadable=spark.sql("SELECT 'unreadable' AS input_file"))
     launches = [launch(n, name, name, original_name=case.name) for n, (name, case) in enumerate(CASES.items())]
     judged = judge(frame(spark, ARRIVALS, launches), books.profiles(), settings)
     return {row.arrival_id: (row.status, row.fault, row.reason) for row in judged.collect()}
