@@ -16,6 +16,8 @@ from bookmill.llm.documents import KEY
 from bookmill.scratch import materialize, temporary_folder
 
 _STEPS_PER_TABLE = 10
+# The last tokens of a domain lie in documents that mostly belong to others, and cannot be had without those.
+_USABLE_SHARE = 0.95
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ def mix_to_targets(
     seed: int = 0,
     tolerance: float = 1e-5,
     max_steps: int = 60,
+    grow: bool = False,
 ) -> Mixture:
     """Fit a rate for each row of `domain_posteriors`.
 
@@ -53,6 +56,8 @@ def mix_to_targets(
         token_share: the size of the mixture, as a multiple of the corpus's tokens.
         max_rate: how often a document may be used. At 1, nothing is repeated.
         tolerance: the descent ends when a step moves no domain by more than this share of the mixture.
+        grow: whether to go beyond `token_share` as far as the scarcest domain allows, so that no more is left out
+            than the weights require.
     """
     if min(weights) < 0 or sum(weights) <= 0 or token_share < 0 or max_rate < 0:
         raise ValueError("weights, token_share and max_rate must not be negative, and some weight must be positive")
@@ -62,10 +67,12 @@ def mix_to_targets(
         return list(rows.selectExpr(*sums).first())
 
     with temporary_folder(posteriors.sparkSession) as work:
-        start = float(min(token_share, max_rate))
-        rows = materialize(posteriors.select(*KEY, "n_tokens", "posterior"), work).withColumn("rate", F.lit(start))
+        rows = materialize(posteriors.select(*KEY, "n_tokens", "posterior"), work)
         available = tokens(rows, "1")
-        budget = token_share * sum(available)
+        if grow:
+            token_share = max(token_share, max_rate * _largest_share(available, weights))
+        budget, start = token_share * sum(available), float(min(token_share, max_rate))
+        rows = rows.withColumn("rate", F.lit(start))
         targets, expected = [budget * weight / sum(weights) for weight in weights], [start * n for n in available]
         for step in range(1, max_steps + 1):
             excess = ((have - want) / max(there, 1) for have, want, there in zip(expected, targets, available))
@@ -78,3 +85,9 @@ def mix_to_targets(
                 break
         draw = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(KEY)}), 24) / {2**40}"
         return Mixture(materialize(rows.selectExpr("*", f"int(rate + {draw}) AS copies")), available, targets, expected)
+
+
+def _largest_share(available: Sequence[float], weights: Sequence[float]) -> float:
+    """The share of all tokens at which the scarcest domain, each of its documents used once, still meets its weight."""
+    largest = min(there * sum(weights) / weight for there, weight in zip(available, weights) if weight)
+    return _USABLE_SHARE * largest / max(sum(available), 1)

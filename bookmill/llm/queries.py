@@ -22,9 +22,10 @@ from bookmill.llm.url_filter import Rule, filter_urls
 from bookmill.scratch import materialize
 
 SHARDS = 40
-# The mixture's domains are languages. It takes this share of the tokens and uses no document twice.
+# The mixture's domains are languages. It uses no document twice, and is as large as the scarcest language allows.
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
-TOKEN_SHARE = 0.6
+# The share of the tokens that it aims for even if a language is nearly absent.
+LEAST_TOKEN_SHARE = 0.6
 URL_RULES = (
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -53,7 +54,7 @@ def mix_languages(docs: DataFrame, data_dir: str) -> Mixture:
     corpus, labels = (read_corpus_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
     reviewed = corpus.selectExpr("doc_id", "lang AS domain").join(labels, "doc_id", "semi")
     posteriors = domain_posteriors(docs, fit_domain_model(corpus, reviewed, list(DOMAIN_WEIGHTS)))
-    return mix_to_targets(posteriors, list(DOMAIN_WEIGHTS.values()), TOKEN_SHARE, max_rate=1.0)
+    return mix_to_targets(posteriors, list(DOMAIN_WEIGHTS.values()), LEAST_TOKEN_SHARE, max_rate=1.0, grow=True)
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

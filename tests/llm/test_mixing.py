@@ -3,7 +3,7 @@ import pytest
 
 from bookmill.llm.domains import domain_posteriors, fit_domain_model
 from bookmill.llm.mixing import mix_to_targets
-from bookmill.llm.queries import DOMAIN_WEIGHTS, TOKEN_SHARE, domain_mixture, read_corpus_table
+from bookmill.llm.queries import DOMAIN_WEIGHTS, LEAST_TOKEN_SHARE, domain_mixture, read_corpus_table
 from tests.llm.support import documents, prose
 
 
@@ -49,6 +49,16 @@ def test_targets_out_of_reach_end_at_the_bounds(spark):
     assert mixture.targets == [400, 400, 0, 200] and mixture.expected == pytest.approx([400, 200, 0, 0])
 
 
+@pytest.mark.parametrize(
+    ("tokens", "expected"),
+    [([600, 300, 100], [285, 285, 0]), ([900, 0, 100], [100, 0, 0]), ([0, 0, 0], [0, 0, 0])],
+    ids=["scarce", "absent", "no tokens"],
+)
+def test_a_mixture_grows_as_far_as_its_scarcest_domain_allows_and_never_shrinks(spark, tokens, expected):
+    mixture = mix_to_targets(posteriors(spark, tokens, np.eye(3)), [1, 1, 0], token_share=0.2, max_rate=1, grow=True)
+    assert mixture.expected == pytest.approx(expected, abs=1e-6)
+
+
 def test_without_examples_or_documents(spark):
     docs = documents(spark, [(1, prose(1))])
     model = fit_domain_model(docs, spark.createDataFrame([], "doc_id long, domain string"), ["en", "fr"])
@@ -61,7 +71,9 @@ def test_the_sample_mixture_has_the_wanted_languages(spark, sample_dir):
     rows = domain_mixture(spark, sample_dir).join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     unseen = [row[f"p_{row.lang}"] > 0.5 for row in rows if row.quality is None]
     assert len(rows) == docs.count() and np.mean(unseen) > 0.97
-    budget = TOKEN_SHARE * sum(row.n_tokens for row in rows)
+    allowed = (sum(row.n_tokens * row[f"p_{name}"] for row in rows) / part for name, part in DOMAIN_WEIGHTS.items())
+    budget = 0.95 * min(allowed)
+    assert budget > LEAST_TOKEN_SHARE * sum(row.n_tokens for row in rows)
     for language, weight in DOMAIN_WEIGHTS.items():
         expected = sum(row.rate * row.n_tokens * row[f"p_{language}"] for row in rows)
         assert expected / budget == pytest.approx(weight, abs=0.01)
