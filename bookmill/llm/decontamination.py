@@ -15,20 +15,22 @@ therefore misses no pair and reports no false one.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmill.llm.documents import KEY
-from bookmill.llm.per_text import hashes, map_texts, shingles
+from bookmill.llm.per_text import hashes, map_texts, of_text, shingles
 from bookmill.operators.ordered import OrderedGroups, running_sum
 from bookmill.scratch import materialize
 
+BLOCK_BYTES = 32 * 1024 * 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # Signature values beyond those that an item may lack. Each is one more that a candidate has to share.
 _SPARE_VALUES = 3
@@ -41,7 +43,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_containment: float = 0.8,
-    block_bytes: int = 32 * 1024 * 1024,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document and each item that it contains.
 
@@ -59,20 +61,15 @@ def find_benchmark_items(
         The document's key, item_id, item_shingles, shared_shingles, the signatures' `estimate` of the containment,
         and the exact `containment`.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
-    items = benchmark.selectExpr("item_id", "ifnull(text, '') AS text", "sha2(ifnull(text, ''), 256) AS digest")
-    texts = materialize(_laid_end_to_end(items.select("digest", "text").distinct()))
+    items = _digested(benchmark)
+    texts = _laid_end_to_end(items)
 
-    def search(start: int) -> DataFrame:
-        block = texts.where(f"item >= {start} AND item < {start + block_bytes}").selectExpr("item", "binary(text)")
-        index = _index(block.collect(), shingle_words, min_containment)
+    def search(index: _Index) -> DataFrame:
         found = map_texts(docs, partial(_contained_items, index=index), _MATCHES)
         return materialize(found.selectExpr(*KEY, "inline(matches)"))
 
-    last = texts.agg(F.max("item")).first()[0] or 0
     return (
-        reduce(DataFrame.union, map(search, range(0, last + 1, block_bytes)))
+        reduce(DataFrame.union, map(search, _block_indexes(texts, shingle_words, min_containment, block_bytes)))
         .join(materialize(items.join(texts, "digest").select("item", "item_id").distinct()), "item")
         .select(*KEY, "item_id", "item_shingles", "shared_shingles", "estimate")
         .distinct()
@@ -80,11 +77,34 @@ def find_benchmark_items(
     )
 
 
-def _laid_end_to_end(texts: DataFrame) -> DataFrame:
-    """Number each text, as `item`, by the bytes before it. A range of numbers is then a block of known size."""
+def without_benchmark_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    min_containment: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in which `find_benchmark_items` finds nothing.
+
+    Each row is judged and dropped where it is read, so no text is shuffled however many are contaminated. What a
+    block leaves is written down before the next is searched, so that a task holds one index at a time.
+    """
+    indexes = _block_indexes(_laid_end_to_end(_digested(benchmark)), shingle_words, min_containment, block_bytes)
+    for number, index in enumerate(indexes):
+        docs = (materialize(docs) if number else docs).where(of_text(partial(_is_clean, index=index), pa.bool_()))
+    return docs
+
+
+def _digested(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr("item_id", "ifnull(text, '') AS text", "sha2(ifnull(text, ''), 256) AS digest")
+
+
+def _laid_end_to_end(items: DataFrame) -> DataFrame:
+    """Number each distinct text, as `item`, by the bytes before it. A range of numbers is a block of known size."""
+    texts = items.select("digest", "text").distinct()
     sized = materialize(texts.selectExpr("*", "0 AS shelf", f"octet_length(text) + {_ITEM_OVERHEAD_BYTES} AS bytes"))
     placed = OrderedGroups.sized_for(sized, ["shelf"], ["digest"]).annotate(sized, end=running_sum("bytes"))
-    return placed.selectExpr("digest", "text", "end - bytes AS item")
+    return materialize(placed.selectExpr("digest", "text", "end - bytes AS item"))
 
 
 @dataclass(frozen=True)
@@ -137,7 +157,19 @@ class _SizePartition:
         return [(self.items[owner], n / self.lengths[owner]) for owner, n in zip(owners[enough], votes[enough])]
 
 
-def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: float) -> dict[int, list[_SizePartition]]:
+_Index = dict[int, list[_SizePartition]]
+
+
+def _block_indexes(texts: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> Iterator[_Index]:
+    if not 0 < threshold <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+    last = texts.agg(F.max("item")).first()[0] or 0
+    for start in range(0, last + 1, block_bytes):
+        block = texts.where(f"item >= {start} AND item < {start + block_bytes}").selectExpr("item", "binary(text)")
+        yield _index(block.collect(), shingle_words, threshold)
+
+
+def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: float) -> _Index:
     """The partitions of a block of items, by shingle width. Each holds the sizes up to a power of two."""
 
     def may_lack(size: int) -> int:
@@ -156,7 +188,11 @@ def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: fl
     return dict(index)
 
 
-def _contained_items(text: bytes, index: dict[int, list[_SizePartition]]) -> list[tuple[int, int, int, float]]:
+def _is_clean(text: bytes, index: _Index) -> bool:
+    return not _contained_items(text, index)
+
+
+def _contained_items(text: bytes, index: _Index) -> list[tuple[int, int, int, float]]:
     words, matches = _words(text), []
     for width, partitions in index.items():
         ascending = np.sort(hashes(shingles(words, width)))

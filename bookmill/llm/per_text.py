@@ -6,9 +6,9 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bookmill.llm.documents import KEY, keyed_texts
@@ -31,6 +31,16 @@ def map_texts(docs: DataFrame, function: Callable[[bytes], object], result: str)
     return texts.mapInArrow(apply, schema)
 
 
+def of_text(function: Callable[[bytes], object], result: pa.DataType) -> Column:
+    """What `function` makes of a row's whole UTF-8 `text`, a null one as empty. Other columns stay in the JVM."""
+
+    @F.arrow_udf(from_arrow_type(result))
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py()) for text in texts], result)
+
+    return apply(F.expr("binary(ifnull(text, ''))"))
+
+
 def shingles(words: Sequence[bytes], width: int) -> Iterable[bytes]:
     """Every run of `width` words, joined by spaces, repeats included. There is none if the words are fewer."""
     return map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))

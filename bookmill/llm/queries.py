@@ -15,7 +15,7 @@ from bookmill.llm.licenses import scan_licenses
 from bookmill.llm.mixing import Mixture, mix_to_targets
 from bookmill.llm.pii import BASE_KINDS, find_personal_data
 from bookmill.llm.quality_rules import apply_quality_rules
-from bookmill.llm.ranking import classify_quality, fit_ranker, preferences_from_labels
+from bookmill.llm.ranking import Ranker, classify_quality, fit_ranker, preferences_from_labels
 from bookmill.llm.sharding import assign_shards
 from bookmill.llm.simhash import near_duplicate_groups
 from bookmill.llm.url_filter import Rule, filter_urls
@@ -42,11 +42,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Classify `docs` with a ranker that is learned from the data folder's reviewed documents."""
-    corpus, labels = (read_corpus_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
+def learn_quality(spark: SparkSession, data_dir: str) -> Ranker:
+    """A ranker that is learned from the data folder's reviewed documents."""
+    corpus, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     training = labels.where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
-    return classify_quality(docs, fit_ranker(corpus, preferences_from_labels(training)))
+    return fit_ranker(corpus, preferences_from_labels(training))
 
 
 def mix_languages(docs: DataFrame, data_dir: str) -> Mixture:
@@ -107,7 +107,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its own label was held out."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    judged = classify_quality(read_corpus_table(spark, data_dir, "documents"), learn_quality(spark, data_dir))
     return judged.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(kept) AS predicted")
 
 

@@ -13,11 +13,11 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookmill.llm.documents import KEY
-from bookmill.llm.per_text import map_texts
+from bookmill.llm.documents import KEY, unused_name
+from bookmill.llm.per_text import map_texts, of_text
 from bookmill.scratch import materialize
 
 # Classes of bytes whose shares are features. All other bytes, those of non-ASCII characters too, form one more.
@@ -128,9 +128,31 @@ def classify_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None
         Each row's key, `strength`, `kept`, and `score`: the probability that it is preferred to a text at the
         quantile, which is at least one half for exactly the rows that are kept.
     """
-    level = f"int(round(greatest({-_MAX_STRENGTH}, least({_MAX_STRENGTH}, strength)) * {_GRID})) AS level"
-    ranked = materialize(map_texts(docs, ranker.strength, "strength double").selectExpr(*KEY, level))
-    levels, counts = np.array(sorted(ranked.groupBy("level").count().collect()) or [(0, 1)]).T
+    scored = map_texts(docs, ranker.strength, "strength double")
+    ranked = materialize(scored.select(*KEY, _level(F.col("strength")).alias("level")))
+    margin = f"(level - {_quantile(ranked, 'level', ranker, reject_share):.3f}D) / {_GRID}"
+    return ranked.selectExpr(
+        *KEY, f"level / {_GRID} AS strength", f"1 / (1 + exp(-{margin})) AS score", f"{margin} >= 0 AS kept"
+    )
+
+
+def keep_by_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+    """The rows, with all their columns, that `classify_quality` keeps.
+
+    Rows are written down with their strengths and then filtered, so no text is shuffled however many are rejected.
+    """
+    level = unused_name(docs, "level")
+    ranked = materialize(docs.withColumn(level, _level(of_text(ranker.strength, pa.float64()))))
+    return ranked.where(F.col(level) >= _quantile(ranked, level, ranker, reject_share)).drop(level)
+
+
+def _level(strength: Column) -> Column:
+    return F.round(F.greatest(F.lit(-_MAX_STRENGTH), F.least(F.lit(_MAX_STRENGTH), strength)) * _GRID).cast("int")
+
+
+def _quantile(ranked: DataFrame, level: str, ranker: Ranker, reject_share: float | None) -> float:
+    """The value of the column `level` below which `reject_share` of all the rows lie. No row has exactly that value."""
+    levels, counts = np.array(sorted(ranked.groupBy(level).count().collect()) or [(0, 1)]).T
     shares = np.r_[0, counts.cumsum()] / counts.sum()
     if reject_share is None:
         reject_share = shares[levels.searchsorted(ranker.losing_below * _GRID)]
@@ -139,10 +161,7 @@ def classify_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None
     rejected = max(shares.searchsorted(reject_share, "right") - 1, 0)
     beyond = _MAX_STRENGTH * _GRID + 1
     below, above = np.r_[-beyond, levels, beyond][rejected : rejected + 2]
-    margin = f"(level - {np.clip(ranker.losing_below * _GRID, below + 0.5, above - 0.5):.3f}D) / {_GRID}"
-    return ranked.selectExpr(
-        *KEY, f"level / {_GRID} AS strength", f"1 / (1 + exp(-{margin})) AS score", f"{margin} >= 0 AS kept"
-    )
+    return float(np.clip(ranker.losing_below * _GRID, below + 0.5, above - 0.5))
 
 
 def _best_cut(strengths: np.ndarray, is_loser: np.ndarray) -> float:

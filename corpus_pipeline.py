@@ -11,9 +11,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookmill.llm.decontamination import find_benchmark_items
-from bookmill.llm.documents import repeat, without
-from bookmill.llm.queries import SHARDS, judge_quality, mix_languages, read_corpus_table
+from bookmill.llm.decontamination import without_benchmark_items
+from bookmill.llm.documents import repeat
+from bookmill.llm.queries import SHARDS, learn_quality, mix_languages, read_corpus_table
+from bookmill.llm.ranking import keep_by_quality
 from bookmill.llm.sharding import assign_shards, in_shard_order
 from bookmill.llm.simhash import keep_one_per_group, near_duplicate_groups
 from bookmill.scratch import materialize, temporary_folder
@@ -22,7 +23,7 @@ from bookmill.session import build_session
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one; repeated rows fare alike."""
-    return without(docs, judge_quality(docs, data_dir).where("NOT kept"))
+    return keep_by_quality(docs, learn_quality(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop every row that contains a benchmark item. Null and empty texts stay."""
-    return without(docs, find_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark")))
+    return without_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

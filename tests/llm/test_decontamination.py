@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from bookmill.llm.decontamination import find_benchmark_items
+from bookmill.llm.decontamination import find_benchmark_items, without_benchmark_items
 from bookmill.llm.queries import benchmark_leaks
 from tests.llm.support import assert_matches_sql, documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 def benchmark(spark, rows):
@@ -45,6 +45,10 @@ def test_the_search_equals_comparing_all_pairs(spark, percent, block_bytes):
     assert found.selectExpr("avg(abs(estimate - containment))").first()[0] < 0.1
     assert 50 < len(expected) < 280 and any(100 * shared == percent * size for *_, size, shared in expected)
 
+    clean = without_benchmark_items(*tables, min_containment=percent / 100, block_bytes=block_bytes)
+    assert sorted(row.doc_id for row in clean.collect()) == sorted({*range(len(docs))} - {row[0] for row in expected})
+    assert clean.columns == tables[0].columns and "Exchange" not in executed_plan(clean)
+
 
 def test_odd_rows_have_defined_results(spark):
     question = "Which Straße, then, leads to the made-up mill?"
@@ -58,6 +62,9 @@ def test_odd_rows_have_defined_results(spark):
     ]
     found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
     assert tuples(found, "doc_id", "item_id", "containment") == [(None, None, 1), (1, 1, 1), (1, 2, 1)]
+    clean = without_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    assert tuples(clean, "doc_id", "text") == rows[3:]
+    assert without_benchmark_items(documents(spark, rows), benchmark(spark, [])).count() == len(rows)
     assert find_benchmark_items(documents(spark, rows), benchmark(spark, [])).isEmpty()
     assert find_benchmark_items(documents(spark, []), benchmark(spark, items)).isEmpty()
 

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from bookmill.llm.queries import quality_scores, read_corpus_table
-from bookmill.llm.ranking import classify_quality, fit_ranker, preferences_from_labels
+from bookmill.llm.ranking import classify_quality, fit_ranker, keep_by_quality, preferences_from_labels
 from tests.llm.support import documents, prose
+from tests.support import executed_plan, tuples
 
 
 def noisy(number):
@@ -50,6 +51,16 @@ def test_odd_rows_are_scored_and_ties_stay_together(spark, ranker):
     assert classify_quality(documents(spark, []), ranker, reject_share=0.5).isEmpty()
 
 
+@pytest.mark.parametrize("share", [None, 0.4])
+def test_filtering_keeps_what_is_classified_as_kept_without_moving_a_text(spark, ranker, share):
+    rows = [*((n, noisy(n)) for n in range(4000, 4030)), (1, None), (2, ""), (None, noisy(0)), (4000, noisy(4000))]
+    docs = documents(spark, rows).selectExpr("*", "'theirs' AS level")
+    kept = keep_by_quality(docs, ranker, share)
+    assert tuples(kept, "doc_id") == tuples(classify_quality(docs, ranker, share).where("kept"), "doc_id")
+    assert kept.columns == docs.columns and set() < set(kept.collect()) < set(docs.collect())
+    assert "Exchange" not in executed_plan(kept)
+
+
 def test_pairs_from_labels_are_bounded_and_always_good_against_bad(spark):
     labels = spark.range(1000).selectExpr("id AS doc_id", "nullif(id % 3, 2) AS label")
     pairs = preferences_from_labels(labels, max_per_class=50, rivals=3).collect()
