@@ -73,6 +73,8 @@ class Kind(NamedTuple):
 
 _MAILBOX = ascii_letters + digits + "._%+-"
 _SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "access_key")
+# The published prefixes of common providers' keys, which need no cue word.
+_KEY_PREFIXES = ("akia", "asia", "aiza", "ghp_", "gho_", "ghs_", "xoxb-", "xoxp-")
 _ACCOUNT_CUES = ("account", "acct", "konto", "compte", "cuenta")
 _STREETS = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
 _AFTER_CUE = r"(?i:\.? ?(?:number|nummer|no\.?|nr\.?|is)?[ :#=]{0,3})"
@@ -108,6 +110,19 @@ KINDS = (
         rf"""(?i:{'|'.join(_SECRET_CUES)})["']? ?[:=] ?["']?([A-Za-z0-9_+/.=-]{{7,}}[A-Za-z0-9=])""",
         is_valid=lambda value: bool(_digits(value)),
     ),
+    Kind(
+        "provider_key",
+        _KEY_PREFIXES,
+        r"(?a)\b(?:A[KS]IA[A-Z0-9]{16}|AIza[\w-]{35}|gh[pos]_[A-Za-z0-9]{36,255}|xox[bp]-[A-Za-z0-9-]{10,255})(?!\w)",
+    ),
+    # Together with a number beside them, these have too many digits to pass as a phone or a card.
+    Kind("run_on_phone", "+", r"(?=\+(?:[ ().-]{0,3}[0-9]){16})\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?=\.? )"),
+    Kind(
+        "run_on_card",
+        digits,
+        r"(?<=[0-9][ -])[0-9]{13,19}(?![0-9])|(?<![0-9])[0-9]{13,19}(?=[ -][0-9])",
+        is_valid=_is_card,
+    ),
     Kind(
         "street_address",
         [f"{digit} " for digit in digits],

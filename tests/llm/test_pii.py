@@ -98,3 +98,18 @@ def test_the_report_digests_the_sample_documents(spark, sample_dir):
         listed = ",".join(":".join(map(str, span)) for span in expected)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
         assert [row[f"n_{kind}"] for kind in SEARCHES] == [listed.count(kind) for kind in SEARCHES]
+
+
+def test_keys_without_a_cue_and_numbers_that_run_together_are_redacted(spark):
+    # All keys and numbers are made up for the test.
+    key, card = "AKIA" + "MADEUP00" * 2, "4111111111111111"
+    expected = {
+        f"use {key}, or ghp_{'a1' * 18}.": "use [provider_key], or [provider_key].",
+        f"+1 (555) 010-0199 {card}": "[run_on_phone] [run_on_card]",
+        f"{card} {card}": "[run_on_card] [run_on_card]",
+        f"+1 (555) 010-0199 and {card}": "[phone] and [card]",
+    }
+    harmless = [f"X{key} {key}X {key.lower()} SLOVAKIA in Asia", "12345 4111111111111112", "+" + "1" * 30]
+    expected |= {text: text for text in harmless}
+    redacted = redact(documents(spark, enumerate(expected))).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == list(expected.values())
