@@ -24,7 +24,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     Args:
         edges: rows of source, target and weight. Repeated ones add up; loops and rows with a null are ignored.
         seeds: rows of host and `trusted`, which is false for a blocked seed. Repeated ones count once.
-        tolerance: the passes end when the wave holds less than this share of the trust and of the distrust put in.
+        tolerance: the most by which a score may fall short of the exact one, however many seeds there are. The passes
+            end when all later waves together, at most damping / (1 - damping) times the last, cannot add more.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -38,15 +39,13 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         steps = materialize(shared.selectExpr("trusted", "host", "neighbour", "weight / total AS share"), work)
 
         waves = [materialize(seeds.select("host", "trusted").dropna().distinct().withColumn("mass", F.lit(1.0)), work)]
-        moving = put_in = _masses(waves[0])
-        while any(mass > tolerance * put_in[trusted] for trusted, mass in moving.items()):
+        while _greater_mass(waves[-1]) * damping / (1 - damping) > tolerance:
             arrived = (
                 lookup(steps, waves[-1], ["trusted", "host"], "inner")
                 .groupBy(F.col("neighbour").alias("host"), "trusted")
                 .agg(F.expr(f"{float(damping)}D * sum(mass * share) AS mass"))
             )
             waves.append(materialize(arrived, work))
-            moving = _masses(waves[-1])
         return materialize(
             reduce(DataFrame.union, waves)
             .groupBy("host")
@@ -54,6 +53,6 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         )
 
 
-def _masses(wave: DataFrame) -> dict[bool, float]:
+def _greater_mass(wave: DataFrame) -> float:
     trust, distrust = wave.selectExpr("sum(if(trusted, mass, 0))", "sum(if(trusted, 0, mass))").first()
-    return {True: trust or 0.0, False: distrust or 0.0}
+    return max(trust or 0.0, distrust or 0.0)

@@ -18,6 +18,8 @@ _LINK = (
     r"""(?i)<a(?![^<>]*\srel\s*=[^<>=]*\b(?:nofollow|ugc|sponsored)\b)(?=\s)[^<>]*?"""
     r"""\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 )
+# Scores are exact to this share of the distrust that blocks a host, or to a fixed amount if any distrust does.
+_SCORE_PRECISION, _FINEST_TOLERANCE = 1e-3, 1e-9
 
 
 class Rule(NamedTuple):
@@ -43,7 +45,7 @@ def filter_urls(
 
     The longest rule that fits decides; of equally long ones, one that blocks. Without a rule the host decides. A
     blocked seed is blocked and any other trusted seed allowed. The rest are blocked if their distrust is at least
-    `min_distrust` and exceeds their trust.
+    `min_distrust` and exceeds their trust. Both are exact to a thousandth of `min_distrust` in a graph of any size.
 
     A url that is null or has no `://` has an empty host and path, takes no part in the graph and is allowed. A null
     html has no links. Repeated rows are each returned and each count as a page. No rows give no rows. Pages of any
@@ -65,7 +67,8 @@ def filter_urls(
     chosen = materialize(given.dropna().groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
 
     is_blocked = f"ifnull(NOT trusted, distrust >= {min_distrust} AND distrust > trust) AS blocked"
-    scores = propagate(edges, chosen, damping).join(chosen, "host", "left")
+    tolerance = _SCORE_PRECISION * min(min_distrust, 1) if min_distrust > 0 else _FINEST_TOLERANCE
+    scores = propagate(edges, chosen, damping, tolerance).join(chosen, "host", "left")
     judged = materialize(scores.selectExpr("host", "trust", "distrust", is_blocked))
     return (
         lookup(located.drop("linked"), judged, "host")

@@ -73,3 +73,19 @@ def test_the_longest_rule_wins_and_odd_urls_are_allowed(spark):
 def test_the_sample_rules_match_their_sql(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir).selectExpr("*", "nvl2(rule, verdict, NULL) AS rule_verdict")
     assert_matches_sql(judged, sample_dir, "url_rule_matches")
+
+
+def test_unrelated_seeds_change_no_verdict(spark):
+    chain = ["casino.test", *(f"hop{n}.test" for n in range(1, 17))]
+    links = [*zip(chain[1:], chain), ("a.org", "guide.test"), ("b.org", "guide.test")]
+    links += [("guide.test", "news.test"), ("news.test", "casino.other")]
+    rows = [(n, f"https://{host}/", f'<a href="//{target}/">') for n, (host, target) in enumerate(links)]
+    farm = [(-1, f"https://{host}/", "") for n in range(3000) for host in (f"casino-{n}.test", f"club{n}.org")]
+    alone, crowded = (
+        {row.host: row for row in filter_urls(pages(spark, given), URL_RULES, ["casino"]).collect() if row.page_id >= 0}
+        for given in (rows, rows + farm)
+    )
+    for judged in (alone, crowded):
+        assert {host for host, row in judged.items() if row.verdict == "block"} == set(chain[1:15])
+        assert [judged[host].distrust for host in chain[1:]] == pytest.approx(0.85 ** np.arange(1, 17), abs=1e-4)
+        assert judged["news.test"].trust == pytest.approx(2 * 0.85**2, abs=1e-4)
