@@ -2,7 +2,8 @@
 
 Each text has a strength, linear in its features, and is preferred to another with the probability that the logistic
 function gives for the difference of their strengths. The weights minimise that logistic loss over pairs of a winner
-and a loser. Pairs fix only an order, so the line between kept and rejected is a quantile of the corpus's strengths.
+and a loser. Pairs fix only an order, so the line between kept and rejected is drawn afterwards: by default at the cut
+that best parts the examples' losers from their winners, or else at a stated quantile of the corpus's strengths.
 """
 
 import math
@@ -114,19 +115,19 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 40_000,
 
 
 def classify_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
-    """Score every row, and reject those below a quantile of all the scores.
+    """Score every row, and reject those below the ranker's fitted cut, or below a stated quantile of all the scores.
 
     Rows of equal strength are never parted; if the quantile falls among them, they stay. A null text is scored as
     an empty one. Repeated rows are each returned and each count towards the quantile. No rows give no rows.
     Texts of any length are read whole, and other columns are ignored.
 
     Args:
-        reject_share: the quantile, from 0 to 1. By default it is the share of the corpus that is as weak as the
-            ranker's losers, so that a clean corpus loses nothing.
+        reject_share: the quantile, from 0 to 1. Without it the ranker's `losing_below` alone decides, whatever the
+            other rows score, so that a clean corpus loses nothing.
 
     Returns:
         Each row's key, `strength`, `kept`, and `score`: the probability that it is preferred to a text at the
-        quantile, which is at least one half for exactly the rows that are kept.
+        threshold, which is at least one half for exactly the rows that are kept.
     """
     scored = map_texts(docs, ranker.strength, "strength double")
     ranked = materialize(scored.select(*KEY, _level(F.col("strength")).alias("level")))
