@@ -11,31 +11,41 @@ So items are partitioned by size, and signatures are as long as each partition n
 
 A pair whose signatures share enough is a candidate, and is verified on the shingles themselves. The search
 therefore misses no pair and reports no false one.
+
+Tasks sign the items into a table. That of a small benchmark is broadcast, and documents are searched where they are
+read. That of a large one is joined to the documents' signatures, so that no process holds it. The results are equal.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from bookmill.llm.documents import KEY
+from bookmill.llm.documents import KEY, keyed_texts, without
 from bookmill.llm.per_text import hashes, map_texts, of_text, shingles
+from bookmill.operators.joins import lookup
 from bookmill.operators.ordered import OrderedGroups, running_sum
-from bookmill.scratch import materialize
+from bookmill.scratch import materialize, temporary_folder
 
 BLOCK_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # Signature values beyond those that an item may lack. Each is one more that a candidate has to share.
 _SPARE_VALUES = 3
 _ITEM_OVERHEAD_BYTES = 32
-_MATCHES = "matches array<struct<item: long, item_shingles: int, shared_shingles: int, estimate: double>>"
+_SIGN_BIT = np.uint64(1 << 63)
+_SIGNED = "signed struct<words: binary, width: int, size: int, may_lack: int, bound: long, signature: array<long>>"
+_MATCHES = "array<struct<item: long, item_shingles: int, shared_shingles: int, estimate: double>>"
 
 
 def find_benchmark_items(
@@ -44,6 +54,7 @@ def find_benchmark_items(
     shingle_words: int = 5,
     min_containment: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row for each document and each item that it contains.
 
@@ -54,8 +65,10 @@ def find_benchmark_items(
 
     Args:
         benchmark: rows of item_id and text.
-        block_bytes: how much item text is indexed and broadcast at a time. Each block takes one pass over the
-            documents, which are never shuffled.
+        block_bytes: how much item text of a small benchmark is broadcast at a time. Each block takes one pass over the
+            documents, which are not shuffled.
+        broadcast_bytes: the measured size of the distinct item texts up to which a benchmark is small. A larger one
+            is joined, in two passes over the documents.
 
     Returns:
         The document's key, item_id, item_shingles, shared_shingles, the signatures' `estimate` of the containment,
@@ -63,14 +76,18 @@ def find_benchmark_items(
     """
     items = _digested(benchmark)
     texts = _laid_end_to_end(items)
+    signed = _signed(texts, shingle_words, min_containment)
 
     def search(index: _Index) -> DataFrame:
-        found = map_texts(docs, partial(_contained_items, index=index), _MATCHES)
+        found = map_texts(docs, partial(_contained_items, index=index), f"matches {_MATCHES}")
         return materialize(found.selectExpr(*KEY, "inline(matches)"))
 
+    if (size := _total_bytes(texts)) <= broadcast_bytes:
+        matches = reduce(DataFrame.union, map(search, _block_indexes(signed, size, block_bytes)))
+    else:
+        matches = _joined_matches(docs, signed)
     return (
-        reduce(DataFrame.union, map(search, _block_indexes(texts, shingle_words, min_containment, block_bytes)))
-        .join(materialize(items.join(texts, "digest").select("item", "item_id").distinct()), "item")
+        matches.join(materialize(items.join(texts, "digest").select("item", "item_id").distinct()), "item")
         .select(*KEY, "item_id", "item_shingles", "shared_shingles", "estimate")
         .distinct()
         .withColumn("containment", F.expr("shared_shingles / item_shingles"))
@@ -83,14 +100,19 @@ def without_benchmark_items(
     shingle_words: int = 5,
     min_containment: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_benchmark_items` finds nothing.
 
-    Each row is judged and dropped where it is read, so no text is shuffled however many are contaminated. What a
-    block leaves is written down before the next is searched, so that a task holds one index at a time.
+    With a small benchmark each row is judged and dropped where it is read, so no text is shuffled however many are
+    contaminated. What a block leaves is written down before the next is searched, so that a task holds one index at
+    a time. With a large benchmark the texts are shuffled if candidates or matches are too many to broadcast.
     """
-    indexes = _block_indexes(_laid_end_to_end(_digested(benchmark)), shingle_words, min_containment, block_bytes)
-    for number, index in enumerate(indexes):
+    texts = _laid_end_to_end(_digested(benchmark))
+    signed = _signed(texts, shingle_words, min_containment)
+    if (size := _total_bytes(texts)) > broadcast_bytes:
+        return without(docs, _joined_matches(docs, signed).select(*KEY).distinct())
+    for number, index in enumerate(_block_indexes(signed, size, block_bytes)):
         docs = (materialize(docs) if number else docs).where(of_text(partial(_is_clean, index=index), pa.bool_()))
     return docs
 
@@ -104,17 +126,88 @@ def _laid_end_to_end(items: DataFrame) -> DataFrame:
     texts = items.select("digest", "text").distinct()
     sized = materialize(texts.selectExpr("*", "0 AS shelf", f"octet_length(text) + {_ITEM_OVERHEAD_BYTES} AS bytes"))
     placed = OrderedGroups.sized_for(sized, ["shelf"], ["digest"]).annotate(sized, end=running_sum("bytes"))
-    return materialize(placed.selectExpr("digest", "text", "end - bytes AS item"))
+    return materialize(placed.selectExpr("digest", "text", "end - bytes AS item", "end"))
 
 
-@dataclass(frozen=True)
-class _Item:
+def _total_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.max("end")).first()[0] or 0
+
+
+def _signed(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each item that has words, with the fields of `_Item`, its `signature` and the size `bound` of its partition."""
+    if not 0 < threshold <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+
+    def may_lack(size: int) -> int:
+        return size - max(math.ceil(round(threshold * size, 9)), 1)
+
+    def sign(text: bytes) -> tuple | None:
+        words = _words(text)
+        if not (width := min(shingle_words, len(words))):
+            return None
+        hashed = _ascending(set(shingles(words, width)))
+        size, bound = len(hashed), _ceiling(len(hashed))
+        return b" ".join(words), width, size, may_lack(size), bound, hashed[: may_lack(bound) + _SPARE_VALUES].tolist()
+
+    signed = map_texts(texts.selectExpr("item AS doc_id", "text"), sign, _SIGNED)
+    return materialize(signed.where("signed IS NOT NULL").selectExpr("doc_id AS number", "signed.*"))
+
+
+class _Item(NamedTuple):
     number: int
-    text: bytes
+    words: bytes
+    width: int
     size: int
     may_lack: int
 
 
+def _joined_matches(docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each document's key with each of its matches, by joining signature values and verifying the candidates."""
+    ceilings = dict(signed.groupBy("width").agg(F.max(F.array_max("signature"))).collect())
+    offered = map_texts(docs, partial(_signature_values, ceilings=ceilings), "signature array<long>")
+    offered = offered.selectExpr("text_hash", "explode(signature) AS value")
+    wanted = signed.selectExpr(
+        "number", "may_lack", "size(signature) AS length", "posexplode(signature) AS (place, value)"
+    )
+    matches = DataType.fromDDL(_MATCHES)
+    arrow_matches = to_arrow_type(matches)
+
+    @F.arrow_udf(matches)
+    def verify(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        def of_row(text: pa.Scalar, listed: pa.Scalar) -> list[tuple]:
+            return _verified(_words(text.as_py()), [(_Item(**one["item"]), one["estimate"]) for one in listed.as_py()])
+
+        return pa.array(list(map(of_row, texts, candidates)), arrow_matches)
+
+    with temporary_folder(docs.sparkSession) as work:
+        # Copies of a text offer the same values, and must not vote twice.
+        pairs = (
+            lookup(offered, wanted, "value", "inner")
+            .groupBy("text_hash", "number", "length", "may_lack")
+            .agg(F.count_distinct("place").alias("votes"))
+            .where("votes >= length - may_lack")
+            .selectExpr("text_hash", "number", "votes / length AS estimate")
+        )
+        items = signed.select("number", F.struct(*_Item._fields).alias("item"))
+        candidates = (
+            lookup(materialize(pairs, work), items, "number", "inner")
+            .groupBy("text_hash")
+            .agg(F.collect_list(F.struct("item", "estimate")).alias("candidates"))
+        )
+        suspects = lookup(keyed_texts(docs), materialize(candidates, work), "text_hash", "inner")
+        verified = suspects.select(*KEY, verify(F.col("text").cast("binary"), "candidates").alias("matches"))
+        return materialize(verified).selectExpr(*KEY, "inline(matches)")
+
+
+def _signature_values(text: bytes, ceilings: Mapping[int, int]) -> np.ndarray:
+    """A document's distinct hashes of each shingle width, up to the greatest in any item's signature of that width."""
+    words, values = _words(text), [np.empty(0, np.int64)]
+    for width, ceiling in ceilings.items():
+        distinct = _distinct_hashes(words, width)
+        values.append(distinct[: distinct.searchsorted(ceiling, "right")])
+    return np.concatenate(values)
+
+
 @dataclass(frozen=True)
 class _SizePartition:
     """Items of about one size.
@@ -160,28 +253,18 @@ class _SizePartition:
 _Index = dict[int, list[_SizePartition]]
 
 
-def _block_indexes(texts: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> Iterator[_Index]:
-    if not 0 < threshold <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
-    last = texts.agg(F.max("item")).first()[0] or 0
-    for start in range(0, last + 1, block_bytes):
-        block = texts.where(f"item >= {start} AND item < {start + block_bytes}").selectExpr("item", "binary(text)")
-        yield _index(block.collect(), shingle_words, threshold)
-
+def _block_indexes(signed: DataFrame, total_bytes: int, block_bytes: int) -> Iterator[_Index]:
+    for start in range(0, max(total_bytes, 1), block_bytes):
+        block = signed.where(f"number >= {start} AND number < {start + block_bytes}").collect()
+        if block or not start:
+            yield _index(block)
 
-def _index(texts: Iterable[tuple[int, bytes]], shingle_words: int, threshold: float) -> _Index:
-    """The partitions of a block of items, by shingle width. Each holds the sizes up to a power of two."""
-
-    def may_lack(size: int) -> int:
-        return size - max(math.ceil(round(threshold * size, 9)), 1)
 
+def _index(block: Iterable[Row]) -> _Index:
+    """The partitions of a block of signed items, by shingle width. Each holds the sizes up to a power of two."""
     signed = defaultdict(list)
-    for number, text in texts:
-        words = _words(bytes(text))
-        if width := min(shingle_words, len(words)):
-            hashed = np.sort(hashes(set(shingles(words, width))))
-            item, bound = _Item(number, b" ".join(words), len(hashed), may_lack(len(hashed))), _ceiling(len(hashed))
-            signed[width, bound].append((item, hashed[: may_lack(bound) + _SPARE_VALUES].copy()))
+    for row in block:
+        signed[row.width, row.bound].append((_Item(*(row[name] for name in _Item._fields)), np.array(row.signature)))
     index = defaultdict(list)
     for (width, _), members in signed.items():
         index[width].append(_SizePartition.of(*zip(*members)))
@@ -193,19 +276,33 @@ def _is_clean(text: bytes, index: _Index) -> bool:
 
 
 def _contained_items(text: bytes, index: _Index) -> list[tuple[int, int, int, float]]:
-    words, matches = _words(text), []
+    words, candidates = _words(text), []
     for width, partitions in index.items():
-        ascending = np.sort(hashes(shingles(words, width)))
-        distinct = np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1]))
-        candidates = [found for partition in partitions for found in partition.candidates(distinct)]
-        present = set(shingles(words, width)) if candidates else set()
-        for item, estimate in candidates:
-            shared = len(present.intersection(shingles(item.text.split(), width)))
-            if item.size - shared <= item.may_lack:
-                matches.append((item.number, item.size, shared, estimate))
+        distinct = _distinct_hashes(words, width)
+        candidates += [found for partition in partitions for found in partition.candidates(distinct)]
+    return _verified(words, candidates)
+
+
+def _verified(words: Sequence[bytes], candidates: Sequence[tuple[_Item, float]]) -> list[tuple[int, int, int, float]]:
+    present = {width: set(shingles(words, width)) for width in {item.width for item, _ in candidates}}
+    matches = []
+    for item, estimate in candidates:
+        shared = len(present[item.width].intersection(shingles(item.words.split(), item.width)))
+        if item.size - shared <= item.may_lack:
+            matches.append((item.number, item.size, shared, estimate))
     return matches
 
 
+def _distinct_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
+    ascending = _ascending(shingles(words, width))
+    return np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1]))
+
+
+def _ascending(texts: Iterable[bytes]) -> np.ndarray:
+    """The sorted hashes, shifted into the range of Spark's signed longs with their order kept."""
+    return np.sort((hashes(texts) ^ _SIGN_BIT).view(np.int64))
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").casefold().encode().translate(_PUNCTUATION_TO_SPACE).split()
 

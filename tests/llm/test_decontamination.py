@@ -1,7 +1,9 @@
+import os
 import random
 
 import pytest
 
+from bookmill.llm import decontamination
 from bookmill.llm.decontamination import find_benchmark_items, without_benchmark_items
 from bookmill.llm.queries import benchmark_leaks
 from tests.llm.support import assert_matches_sql, documents, prose, with_clashes
@@ -69,5 +71,35 @@ def test_odd_rows_have_defined_results(spark):
     assert find_benchmark_items(documents(spark, []), benchmark(spark, items)).isEmpty()
 
 
+def test_tasks_sign_the_items_and_a_large_benchmark_is_joined_with_the_same_result(spark, monkeypatch):
+    texts = [prose(n, size) for n, size in enumerate([3, 5, 9, 24, 70, 300] * 4)]
+    items = benchmark(spark, [*enumerate(texts), (None, texts[3]), (98, None), (99, "?!")])
+    rows = [(n, f"{prose(-n - 1)} {text[: len(text) * (10 - n // 6) // 10]}") for n, text in enumerate(texts)]
+    docs = documents(spark, [*rows, rows[10], (None, rows[10][1]), (50, " ".join(texts[:6])), (51, None), (52, "")])
+    planner, hashes, collect, collected = os.getpid(), decontamination.hashes, type(docs).collect, []
+
+    def hashes_in_tasks(shingled):
+        if os.getpid() == planner:
+            raise AssertionError("an item was signed outside a task")
+        return hashes(shingled)
+
+    def counted_collect(frame):
+        collected.extend(result := collect(frame))
+        return result
+
+    monkeypatch.setattr(decontamination, "hashes", hashes_in_tasks)
+    expected = tuples(find_benchmark_items(docs, items))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", counted_collect)
+        found = find_benchmark_items(docs, items, broadcast_bytes=0)
+    assert len(collected) < len(texts) / 2
+    assert tuples(found) == expected
+
+    leaked = {row.doc_id for row in found.collect()}
+    assert {None, 0, 10, 50} <= leaked and 23 not in leaked
+    clean = without_benchmark_items(docs, items, broadcast_bytes=0)
+    assert sorted(clean.collect()) == sorted(row for row in docs.collect() if row.doc_id not in leaked)
+
+
 def test_the_sample_leaks_match_their_sql(spark, sample_dir):
     assert_matches_sql(benchmark_leaks(spark, sample_dir), sample_dir, "benchmark_leaks")
