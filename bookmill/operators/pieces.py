@@ -3,6 +3,9 @@
 A piece is a row with `lines`, an array of records, and `first_index` and `first_offset`, the record number
 and byte offset of the first of them. Records take their number from their position alone, so no result
 depends on how pieces are cut or spread. All other columns of a piece pass through every step.
+
+A record that is too long to hold is a piece of its own: the line is its head, and `omitted` counts its other bytes.
+That column, which is 0 for other pieces, exists only if there is such a record. Lengths are then 64 bits wide.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,16 @@ def _carried(pieces: DataFrame) -> list[str]:
     return [name for name in pieces.columns if name not in _PIECE_COLUMNS]
 
 
+def omitted_column(pieces: DataFrame) -> list[str]:
+    """The name of the column `omitted`, if these pieces or ranges have it."""
+    return [name for name in pieces.columns if name == "omitted"]
+
+
+def full_length(pieces: DataFrame, held: str) -> str:
+    """SQL for a length in the book, from that for the length of what a piece or range holds."""
+    return " + ".join([held, *omitted_column(pieces)])
+
+
 def _bytes_of(lines: str) -> str:
     """SQL for the bytes that an array of records takes in its book, each with its newline."""
     return f"aggregate({lines}, 0L, (total, line) -> total + length(line) + 1)"
@@ -79,12 +92,12 @@ def cut_pieces(pieces: DataFrame) -> DataFrame:
 
 def records_of(pieces: DataFrame) -> DataFrame:
     """One row per record, with `record_index`, `record_length` and `record_text`."""
-    carried = _carried(pieces)
+    carried, length = _carried(pieces), full_length(pieces, "length(record_text)")
     # For a plain explode Spark would add a filter on the array, and so split every book twice.
     return (
         pieces.selectExpr(*carried, "first_index", "posexplode_outer(lines) AS (i, record_text)")
         .where("record_text IS NOT NULL")
-        .selectExpr(*carried, "first_index + i AS record_index", "length(record_text) AS record_length", "record_text")
+        .selectExpr(*carried, "first_index + i AS record_index", f"{length} AS record_length", "record_text")
     )
 
 
@@ -96,7 +109,7 @@ def located_records(pieces: DataFrame) -> DataFrame:
         transform(lengths, (length, i) -> aggregate(slice(lengths, 1, i), 0L, (total, earlier) -> total + earlier))
     ) AS offsets"""
     return (
-        pieces.selectExpr("*", "transform(lines, line -> length(line)) AS lengths")
+        pieces.selectExpr("*", f"transform(lines, line -> {full_length(pieces, 'length(line)')}) AS lengths")
         .selectExpr("*", offsets)
         .selectExpr("*", "posexplode(arrays_zip(offsets, lengths, lines)) AS (i, record)")
         .selectExpr(
@@ -120,11 +133,11 @@ def profile_pieces(pieces: DataFrame) -> DataFrame:
         "*",
         F.when(starts_book, F.expr("get(lines, 0)")).alias("_header"),
         F.when(starts_book, after_header("lines")).otherwise(F.col("lines")).alias("_details"),
-    ).selectExpr("*", "transform(_details, line -> length(line)) AS lengths")
+    ).selectExpr("*", f"transform(_details, line -> {full_length(pieces, 'length(line)')}) AS lengths")
     return parted.select(
         "*",
         F.expr(f"encode(left(_header, {HEADER_LENGTH}), '{CHARSET}') AS header"),
-        F.expr("length(_header) AS header_length"),
+        F.expr(f"{full_length(pieces, 'length(_header)')} AS header_length"),
         F.expr("bigint(size(lengths)) AS details"),
         F.expr("array_min(lengths) AS min_length"),
         F.expr("array_max(lengths) AS max_length"),
@@ -159,5 +172,5 @@ def merge_profiles(profiled: DataFrame, book: Sequence[str] = ("input_file",), *
 
 def share_profiles(pieces: DataFrame) -> DataFrame:
     """Add to each piece the profile of its whole book. A book is the pieces that agree in all other columns."""
-    book = _carried(pieces)
+    book = _carried(pieces.drop("omitted"))
     return lookup(pieces, merge_profiles(profile_pieces(pieces), book), book)

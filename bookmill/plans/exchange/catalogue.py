@@ -8,7 +8,7 @@ from bookmill.functions.text import client_token, valid_date
 from bookmill.layouts import HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import entries_of, parse_headers
-from bookmill.operators.pieces import located_records
+from bookmill.operators.pieces import full_length, located_records
 from bookmill.schemas import ARRIVALS, BOOK_FILES, ENTRY_VALUES
 from bookmill.sources.books import Books
 from bookmill.sources.folder import BookFolder
@@ -37,9 +37,10 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
 def book_headers(books: Books) -> DataFrame:
     """The header columns of each book whose first record is long enough to be a header."""
     headed = books.beginnings().where(has_header("content")).withColumn("header", header_bytes("content"))
-    return parse_headers(headed).select(
+    parsed = parse_headers(headed).withColumn("held", first_line_length("content"))
+    return parsed.select(
         "input_file",
-        first_line_length("content").alias("header_length"),
+        F.expr(full_length(parsed, "held")).alias("header_length"),
         "msg_id_raw",
         "msg_id",
         "created_ts",

@@ -8,7 +8,7 @@ from bookmill.functions.records import field, is_known_length
 from bookmill.functions.text import integer, strip
 from bookmill.layouts import CHARSET, DETAIL_FIELDS, DETAIL_LENGTHS, HEADER_FIELDS, HEADER_LENGTH
 from bookmill.operators.parsing import readable_details
-from bookmill.operators.pieces import records_of
+from bookmill.operators.pieces import omitted_column, records_of
 from bookmill.scratch import new_folder, write_and_read
 from bookmill.settings import DEFAULTS, Settings
 from bookmill.sources.books import Books
@@ -20,7 +20,7 @@ _UNPRINTABLE = r"[^\x20-\x7E]"
 def faulty_records(books: Books, settings: Settings = DEFAULTS) -> DataFrame:
     """Every faulty record, with the first fault that applies to it and its original bytes."""
     needed = ("input_file", "first_index", "lines", "details", "first_known_length")
-    pieces = books.with_profiler(lambda pieces, profile: profile(pieces).select(*needed))
+    pieces = books.with_profiler(lambda pieces, profile: profile(pieces).select(*needed, *omitted_column(pieces)))
     length, v1_closed = F.col("record_length"), F.lit(not settings.v1_enabled)
     version = integer(field("record_text", HEADER_FIELDS["layout_version"]))
     declared = integer(field("record_text", HEADER_FIELDS["tx_count"]))

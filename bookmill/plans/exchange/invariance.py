@@ -17,6 +17,7 @@ from bookmill.operators.pieces import (
     as_pieces,
     cut_pieces,
     measure_pieces,
+    omitted_column,
     place_pieces,
     profile_pieces,
     records_of,
@@ -61,8 +62,10 @@ def compare_readings(
     books: Books, ranges: int = 5, reader: Callable[[DataFrame, int], DataFrame] = read_in_ranges
 ) -> DataFrame:
     """Two rows per book, read as it comes and cut by `reader`, each counting the entries that the other lacks."""
-    whole = as_pieces(books.ranges()).withColumn("is_whole", F.lit(True))
-    in_ranges = reader(books.ranges(), ranges).withColumn("is_whole", F.lit(False))
+    # A record that is too long to hold is no entry, and nor is its head.
+    given = books.ranges().drop("omitted")
+    whole = as_pieces(given).withColumn("is_whole", F.lit(True))
+    in_ranges = reader(given, ranges).withColumn("is_whole", F.lit(False))
     # Both readings of a stretch of a book meet in one task, so their entries are compared without a shuffle.
     stretches = (
         cut_pieces(whole.unionByName(in_ranges))
@@ -99,9 +102,15 @@ def padding_variants(profiled: DataFrame) -> DataFrame:
         struct('BARE' AS variant, {HEADER_LENGTH} AS width),
         struct('PADDED' AS variant, greatest(first_length, {HEADER_LENGTH}) AS width)
     ), NULL)"""
-    mended = f"array_prepend(slice(lines, 2, size(lines)), rpad(left(lines[0], {HEADER_LENGTH}), width, ' '))"
+    held, omitted = "width", []
+    if omitted_column(profiled):
+        # A header before a very long detail is alone in its piece, so its padding can be counted instead of made.
+        held = f"int(if(size(lines) = 1, {HEADER_LENGTH}, width))"
+        omitted = [f"if(first_index = 0, width - {held}, omitted) AS omitted"]
+    mended = f"array_prepend(slice(lines, 2, size(lines)), rpad(left(lines[0], {HEADER_LENGTH}), {held}, ' '))"
+    lines = f"if(first_index = 0, {mended}, lines) AS lines"
     return profiled.selectExpr("*", f"inline({variants})").selectExpr(
-        "input_file", "variant", "first_index", "first_offset", f"if(first_index = 0, {mended}, lines) AS lines"
+        "input_file", "variant", "first_index", "first_offset", lines, *omitted
     )
 
 

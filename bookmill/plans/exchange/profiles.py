@@ -8,7 +8,15 @@ from bookmill.functions.text import blank_to_null, strip
 from bookmill.layouts import DETAIL_LENGTHS, HEADER_LENGTH
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import parse_headers
-from bookmill.operators.pieces import BOOK_PROFILE, as_pieces, merge_profiles, profile_pieces, records_of, whole_pieces
+from bookmill.operators.pieces import (
+    BOOK_PROFILE,
+    as_pieces,
+    full_length,
+    merge_profiles,
+    profile_pieces,
+    records_of,
+    whole_pieces,
+)
 from bookmill.schemas import BOOK_FILES, RECORD_LAYOUTS
 from bookmill.sources.books import Books
 from bookmill.sources.tables import read_books, read_table
@@ -29,7 +37,7 @@ def measured_books(books: Books) -> DataFrame:
     def measure(ranges: DataFrame) -> DataFrame:
         sized = ranges.select(
             "*",
-            F.expr("bigint(octet_length(content)) AS size_bytes"),
+            F.expr(f"bigint({full_length(ranges, 'octet_length(content)')}) AS size_bytes"),
             ends_with_newline("content").alias("ends_with_newline"),
         )
         by_layout = (f"details - size(array_remove(lengths, {size})) AS {name}" for name, size in _BY_LAYOUT.items())

@@ -15,6 +15,7 @@ from bookmill.operators.pieces import (
     as_pieces,
     cut_pieces,
     merge_profiles,
+    omitted_column,
     profile_pieces,
     share_profiles,
     whole_ranges,
@@ -30,7 +31,8 @@ class Books:
 
     Attributes:
         files: the books that fit one row, with their `content`.
-        split: the others, as ranges of whole records with `first_index`, `first_offset` and `content`.
+        split: the others, as ranges of whole records with `first_index`, `first_offset` and `content`, and with
+            `omitted` if a record is too long to hold.
         concentrated: whether the books lie in so few scan tasks that one long book would hold up the job.
         unreadable: the names of the books that are there but could not be read.
         changed: looks again, and names the books that are no longer as they were read.
@@ -46,8 +48,9 @@ class Books:
         return self.beginnings().select("input_file")
 
     def beginnings(self) -> DataFrame:
-        """One row per readable book, with `content` that holds its whole first record at least."""
-        return self.ranges().where("first_index = 0").select("input_file", "content")
+        """One row per readable book, with `content` that holds its first record at least, but for what is `omitted`."""
+        ranges = self.ranges()
+        return ranges.where("first_index = 0").select("input_file", "content", *omitted_column(ranges))
 
     def ranges(self) -> DataFrame:
         """All books as ranges, like those of `split`."""
@@ -55,7 +58,10 @@ class Books:
 
     def each_way(self, whole: Step, split: Step | None = None) -> DataFrame:
         """Apply one step to the books that are a single range, and the same or another to the ranges of the rest."""
-        result = whole(whole_ranges(self.files.select("input_file", "content")))
+        ranges = whole_ranges(self.files.select("input_file", "content"))
+        if self.split is not None and omitted_column(self.split):
+            ranges = ranges.selectExpr("*", "0L AS omitted")
+        result = whole(ranges)
         return result if self.split is None else result.unionByName((split or whole)(self.split))
 
     def with_profiler(self, job: Callable[[DataFrame, Step], DataFrame]) -> DataFrame:

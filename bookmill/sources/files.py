@@ -7,7 +7,7 @@ which are null if it is not a regular file or cannot be examined.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from bookmill import filesystem
 from bookmill.scratch import materialize
 
-# A longer record would not fit a task's memory, so its file counts as unreadable.
+# A longer record would not fit a task's memory, so it is measured, and only its head, which has all fields, is held.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+HEAD_BYTES = 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _ROW_BYTES = 1024
 _READ_AHEAD_BYTES = 64 * 1024
@@ -69,14 +70,17 @@ def list_files(spark: SparkSession, root: str, work_folder: str | None) -> DataF
         folders = spread_over_cores(folders, "prefix")
 
 
-def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
+def read_ranges(ranges: DataFrame, root: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """For described files with a `start` and an `end`, the whole records that start in that range.
 
     A row has their `content`, its `first_offset`, and the number of `records`. A range in which none starts gives no
     row, unless it is the first. The content is null if the file cannot be read or is no longer as described.
+
+    A record that runs `max_record_bytes` past the end of its range gets a row of its own. The content is then its first
+    `HEAD_BYTES` and its newline, if it has one, and `omitted` counts the bytes in between.
     """
-    read = "input_file string, size bigint, first_offset bigint, records bigint, content binary"
-    return visit_files(ranges, root, _read, read)
+    read = "input_file string, size bigint, first_offset bigint, records bigint, content binary, omitted bigint"
+    return visit_files(ranges, root, partial(_read, max_record_bytes=max(max_record_bytes, HEAD_BYTES)), read)
 
 
 def _described(input_file: str, info: FileInfo) -> dict:
@@ -110,7 +114,14 @@ def _list(system: FileSystem, root: str, prefix: str) -> Iterator[dict]:
 
 
 def _read(
-    system: FileSystem, root: str, input_file: str, size: int | None, modified: int | None, start: int, end: int
+    system: FileSystem,
+    root: str,
+    input_file: str,
+    size: int | None,
+    modified: int | None,
+    start: int,
+    end: int,
+    max_record_bytes: int,
 ) -> Iterator[dict]:
     path, found = f"{root}/{input_file}", {"input_file": input_file, "size": size}
     try:
@@ -120,18 +131,30 @@ def _read(
             first = _record_start(file, start, end) if start else 0
             if start and first == end:
                 return
-            last = _record_start(file, end, min(size, end + MAX_RECORD_BYTES)) if end < size else size
-            if last - end == MAX_RECORD_BYTES:
-                raise OSError(f"{path} has a record that is too long")
-            content = file.read_at(last - first, first)
-        now = system.get_file_info(path)
-        if (now.size, now.mtime_ns, len(content)) != (size, modified, last - first):
+            last = _record_start(file, end, size) if end < size else size
+            if last - end < max_record_bytes:
+                parts = [(file.read_at(last - first, first), 0)]
+            else:
+                parts = _parts_with_long_record(file, first, end, last)
+        now, covered = system.get_file_info(path), sum(len(content) + omitted for content, omitted in parts)
+        if (now.size, now.mtime_ns, covered) != (size, modified, last - first):
             raise OSError(f"{path} changed while it was read")
     except (OSError, ValueError):
         yield found
         return
-    records = content.count(b"\n") + (content[-1:] not in b"\n")
-    yield found | {"first_offset": first, "records": records, "content": content}
+    for content, omitted in parts:
+        records = content.count(b"\n") + (content[-1:] not in b"\n")
+        yield found | {"first_offset": first, "records": records, "content": content, "omitted": omitted}
+        first += len(content) + omitted
+
+
+def _parts_with_long_record(file: pa.NativeFile, first: int, end: int, last: int) -> list[tuple[bytes, int]]:
+    """The content and omitted bytes of the records that end within a range, if any, and of the one that runs on."""
+    within = file.read_at(end - first, first)
+    before = within[: within.rfind(b"\n") + 1]
+    start = first + len(before)
+    head = file.read_at(HEAD_BYTES, start) + (b"\n" if file.read_at(1, last - 1) == b"\n" else b"")
+    return [*([(before, 0)] if before else []), (head, last - start - len(head))]
 
 
 def _record_start(file: pa.NativeFile, offset: int, limit: int) -> int:

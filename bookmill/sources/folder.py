@@ -11,7 +11,7 @@ from bookmill.operators.ordered import OrderedGroups, running_sum
 from bookmill.operators.wanted import WantedKeys
 from bookmill.scratch import materialize
 from bookmill.sources.books import Books, has_few_tasks
-from bookmill.sources.files import find_files, list_files, read_ranges
+from bookmill.sources.files import MAX_RECORD_BYTES, find_files, list_files, read_ranges
 
 _TASK_BYTES = 128 * 1024 * 1024
 _OPENING_COST_BYTES = 64 * 1024
@@ -26,11 +26,14 @@ class BookFolder:
 
     Attributes:
         range_bytes: how much of a file one task reads at a time. No result depends on it.
+        max_record_bytes: a record that runs so far past its range is judged from its length and its head. No verdict,
+            count or length depends on it, but reports that quote such a record show only that head.
     """
 
     spark: SparkSession
     root: str
     range_bytes: int = 4 * 1024 * 1024
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     def open(self, wanted: WantedKeys | None = None, work_folder: str | None = None) -> Books:
         if wanted:
@@ -44,7 +47,8 @@ class BookFolder:
             "count(*)", f"ifnull(sum(end - start + {_OPENING_COST_BYTES}), 0)", "bool_or(start > 0)"
         ).first()
         tasks = max(math.ceil(cost / _TASK_BYTES), min(count, self.spark.sparkContext.defaultParallelism), 1)
-        read = materialize(read_ranges(ranges.repartition(tasks, "input_file", "start"), self.root), work_folder)
+        dealt = ranges.repartition(tasks, "input_file", "start")
+        read = materialize(read_ranges(dealt, self.root, self.max_record_bytes), work_folder)
 
         unreadable = read.where("records IS NULL").select("input_file").distinct()
         return Books(
@@ -61,7 +65,8 @@ class BookFolder:
         counts = lookup(large.select(*place, "records"), unreadable, "input_file", "left_anti")
         ends = OrderedGroups(["input_file"], ["first_offset"]).annotate(counts, end=running_sum("records"))
         starts = materialize(ends.selectExpr(*place, "end - records AS first_index"), work_folder)
-        return large.join(starts, place).select("input_file", "first_index", "first_offset", "content")
+        omitted = [] if large.where("omitted > 0").select("omitted").isEmpty() else ["omitted"]
+        return large.join(starts, place).select("input_file", "first_index", "first_offset", "content", *omitted)
 
     def _changed(self, files: DataFrame) -> DataFrame:
         return files.subtract(find_files(files.select("input_file"), self.root)).select("input_file")

@@ -13,7 +13,7 @@ from bookmill.plans.exchange.catalogue import scan_folder, scan_records
 from bookmill.plans.exchange.triage import triage
 from bookmill.plans.ingest.job import ingest
 from bookmill.schemas import ARRIVALS, LAUNCH_LOG, TX_ENTRY, TX_HEADER
-from bookmill.sources.files import list_files, read_ranges
+from bookmill.sources.files import HEAD_BYTES, list_files, read_ranges
 from bookmill.sources.folder import BookFolder
 from tests.support import content, details, exchange_of, frame, header, launch, sound_book, tuples, write_files
 
@@ -41,6 +41,13 @@ BOOKS = {
     "long/junk.txt": bytes(range(256)) * 100,
     "long/one line.txt": b"x" * 150_000,
 }
+# Made up for the tests, and mostly corrupted on purpose.
+LONG_RECORDS = {
+    "small": sound_book(2),
+    "header": content(header(3, length=9000), *details(3)),
+    "details": content(header(5), "x" * 7000, "y" * 5000, *details(2), "z" * 6000, end=""),
+    "carriage returns": sound_book(60).replace(b"\n", b"\r"),
+}
 SMALL_RANGES = 1000
 
 
@@ -61,6 +68,12 @@ def in_ranges(spark, root):
     return BookFolder(spark, root, SMALL_RANGES).open()
 
 
+@pytest.fixture(scope="module")
+def long_records(spark, tmp_path_factory):
+    folder = write_files(tmp_path_factory.mktemp("long"), LONG_RECORDS)
+    return BookFolder(spark, folder, SMALL_RANGES, max_record_bytes=2000).open()
+
+
 def launches_of(spark, names):
     return frame(spark, ARRIVALS, [launch(n, str(n), name) for n, name in enumerate(names)])
 
@@ -75,6 +88,39 @@ def test_files_read_in_ranges_give_the_same_report(in_ranges, from_table, name):
     assert tuples(BOOK_REPORTS[name](in_ranges)) == tuples(BOOK_REPORTS[name](from_table))
 
 
+@pytest.mark.parametrize("name", BOOK_REPORTS)
+def test_records_too_long_to_hold_change_nothing_but_their_quoted_text(spark, long_records, name):
+    expected = BOOK_REPORTS[name](exchange_of(spark, LONG_RECORDS).open())
+    if "record_text" in expected.columns:
+        expected = expected.withColumn("record_text", expected.record_text.substr(1, HEAD_BYTES))
+    assert tuples(BOOK_REPORTS[name](long_records)) == tuples(expected)
+
+
+def test_a_record_of_300_mb_is_judged_like_a_short_one(spark, store, tmp_path):
+    # Made up for the test: two books that are corrupted on purpose, and a sound one with a hugely padded header.
+    length = 300_000_000
+    around_padding = {
+        "carriage returns": (sound_book(3).replace(b"\n", b"\r"), b"\r"),
+        "detail": (content(header(1)), b"\n"),
+        "header": (header(2).encode(), content("", *details(2))),
+    }
+    (tmp_path / "in").mkdir()
+    for name, (before, after) in around_padding.items():
+        with open(tmp_path / "in" / name, "wb") as file:
+            file.write(before)
+            file.seek(length)
+            file.write(after)
+    folder = BookFolder(spark, str(tmp_path / "in"))
+    assert tuples(triage(folder.open()), "path", "size_bytes", "status", "reason", "first_fault") == [
+        ("carriage returns", length + 1, "FILE_FATAL", "header tx_count=3 but file has 0", "WRONG_COUNT"),
+        ("detail", length + 1, "FILE_FATAL", f"detail LRECL {length - 110} matches no layout", "UNKNOWN_LENGTH"),
+        ("header", length + len(around_padding["header"][1]), "ACCEPTED", None, None),
+    ]
+    ingest(store, launches_of(spark, around_padding), folder)
+    assert tuples(store.read(LAUNCH_LOG), "status") == [("ACCEPTED",), ("FILE_FATAL",), ("FILE_FATAL",)]
+    assert tuples(store.read(TX_ENTRY), "sequence", "e2e") == [(1, "E1"), (2, "E2")]
+
+
 def test_triage_fails_an_unreadable_file_and_no_other(in_ranges, from_table):
     rows = {row[0]: row[1:] for row in tuples(triage(in_ranges))}
     assert rows.pop("pipe") == (None, None, None, None, None, "FAILED", None, 0, None, None, None)
