@@ -36,6 +36,13 @@ class WantedKeys:
         """Exactly the rows with a wanted key."""
         return self.narrow(rows, key) if self.are_few else lookup(rows, self.rows.select(key).distinct(), key, "semi")
 
+    def as_lookup_side(self, rows: DataFrame) -> DataFrame:
+        """Mark rows that are no more than the wanted ones as the side of their next join that is looked up.
+
+        The other side is then never sorted and, if the keys are few, not shuffled either.
+        """
+        return rows.hint("broadcast" if self.are_few else "shuffle_hash")
+
     def attach(self, rows: DataFrame, key: str) -> DataFrame:
         """The inner join of `rows` with the wanted ones. If those are few, `rows` are not shuffled."""
         if not self.are_few:

@@ -13,6 +13,8 @@ from bookmill.filesystem import OwnFolder
 
 # Writer options for a table that nobody polls, and so needs no _SUCCESS file.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Writer options for a table that is mostly ids, digests and digits, which the default codec hardly shrinks.
+DENSE = {"compression": "zstd"}
 
 
 def shared_root(spark: SparkSession) -> str:

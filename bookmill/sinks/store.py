@@ -8,19 +8,20 @@ number one must try again. That last guarantee needs a file system that renames
 
 import uuid
 from bisect import bisect
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count, groupby
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookmill import filesystem
 from bookmill.operators.constraints import count_unique, enforce_row_checks
 from bookmill.operators.wanted import WantedKeys, is_among
 from bookmill.schemas import Table
-from bookmill.scratch import UNMARKED
+from bookmill.scratch import DENSE, UNMARKED
 from bookmill.session import all_at_once, side_by_side
 
 # Rows given as a function are planned in the thread that writes them.
@@ -30,7 +31,11 @@ Folders = dict[str, list[str]]
 
 # Bounds what replacing one row costs.
 FILE_ROWS = 250_000
-_FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
+# Bounds what a rewrite broadcasts at a time. A mask marks the replaced rows in a block of 64 rows of a file.
+BROADCAST_MASKS = 200_000
+_PATH = "substring_index(_metadata.file_path, '/', -2)"
+_FILE = f"{_PATH} AS file"
+_PLACE = (f"{_PATH} AS _file", "_metadata.row_index >> 6 AS _block", "1L << int(_metadata.row_index & 63) AS _bit")
 
 
 class WriteConflict(RuntimeError):
@@ -65,14 +70,32 @@ class Snapshot:
         return wanted.narrow(self.scan(table, self.files_with(table, lambda places: wanted.select(places, key))), key)
 
     def files_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The current files that `select` picks from the table's index or, if it has none, from its keys."""
+        """The current files that `select` picks from the table's index."""
         folders = self.folders(table)
         if not folders:
             return []
-        places = self.scan(table.index, folders) if table.indexed else self.read(table).selectExpr(*table.key, _FILE)
-        found = select(places).select("file").distinct().collect()
+        found = select(self.scan(table.index, folders)).select("file").distinct().collect()
         return [row.file for row in found if self.is_current(table, row.file)]
 
+    def replaced_by(self, table: Table, written: Folders) -> DataFrame:
+        """Per `_file` and `_block`, a `_mask` of the rows whose keys occur in `written`. Only keys are read."""
+        stored, keys = self.read(table).selectExpr(*table.key, *_PLACE), self.scan(table, written).select(*table.key)
+        if table.indexed:
+            first = table.key[0]
+            touched = self.scan(table.index, written).select(first).distinct()
+            shared = WantedKeys(touched.join(self.scan(table.index, self.folders(table)), first, "semi"))
+            files = self.files_with(table, lambda places: shared.select(places, first)) if shared.count else []
+            stored = self.scan(table, files).selectExpr(*table.key, *_PLACE) if files else stored.limit(0)
+            stored, keys = shared.narrow(stored, first), shared.narrow(keys, first)
+        replaced = stored.join(keys, list(table.key), "semi")
+        return replaced.groupBy("_file", "_block").agg(F.expr("bit_or(_bit) AS _mask"))
+
+    def without(self, table: Table, files: list[str], masks: DataFrame) -> DataFrame:
+        """The rows of these files that no mask marks. They stay in the tasks that read them."""
+        theirs = F.broadcast(masks.where(is_among("_file", files)))
+        marked = self.scan(table, files).selectExpr("*", *_PLACE).join(theirs, ["_file", "_block"], "left")
+        return marked.where("(ifnull(_mask, 0) & _bit) = 0").select(*table.columns)
+
     def is_current(self, table: Table, file: str) -> bool:
         return dirname(file) in self.folders(table) and basename(file) not in self.folders(table)[dirname(file)]
 
@@ -203,7 +226,8 @@ class Store:
         """Write rows, sorted within their files, to a folder that no commit lists yet."""
         folder = uuid.uuid4().hex
         ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
-        ordered.write.options(maxRecordsPerFile=FILE_ROWS, **UNMARKED).parquet(f"{self.root}/{table.name}/{folder}")
+        writer = ordered.write.options(maxRecordsPerFile=FILE_ROWS, **DENSE, **UNMARKED)
+        writer.parquet(f"{self.root}/{table.name}/{folder}")
         return {folder: []}
 
     def _index(self, table: Table, folders: Folders) -> Folders:
@@ -225,12 +249,20 @@ class Store:
         return change if has_rows else _Change()
 
     def _make_room(self, snapshot: Snapshot, table: Table, written: Folders) -> _Change:
-        if not table.key:
+        if not (table.key and written and snapshot.folders(table)):
             return _Change(written)
-        keys, located_by = snapshot.scan(table, written), list(table.key[:1] if table.indexed else table.key)
-        files = snapshot.files_with(table, lambda places: places.join(keys.select(located_by), located_by, "semi"))
-        kept = self._copy(table, snapshot.scan(table, files).join(keys, list(table.key), "anti")) if files else {}
-        return _Change(written, kept, files)
+        masks, kept = snapshot.replaced_by(table, written), {}
+        per_file = dict(masks.groupBy("_file").count().collect())
+        groups = list(_in_groups(per_file, BROADCAST_MASKS))
+        if len(groups) > 1:
+            masks.persist()
+        try:
+            for files in groups:
+                kept |= self._copy(table, snapshot.without(table, files, masks))
+        finally:
+            if masks.is_cached:
+                masks.unpersist()
+        return _Change(written, kept, list(per_file))
 
     def _commit(self, base: Snapshot, changes: Mapping[Table, _Change], last_id: int | None = None) -> bool:
         """Try to publish the commit that follows `base`."""
@@ -254,3 +286,16 @@ class Store:
 
     def _read_commit(self, version: int) -> dict:
         return filesystem.read_json(self.spark, f"{self._commit_path(version)}/commit.json")
+
+
+def _in_groups(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """All names, in groups whose sizes add up to `limit` at most. A name that exceeds it is a group of its own."""
+    group, total = [], 0
+    for name, size in sorted(sizes.items()):
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(name)
+        total += size
+    if group:
+        yield group

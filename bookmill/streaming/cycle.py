@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookmill.operators.joins import lookup
+from bookmill.operators.wanted import WantedKeys
 from bookmill.plans import working_store
 from bookmill.plans.ingest.job import ingest
 from bookmill.plans.ingest.loads import STORED_TABLES, with_entry_totals
 from bookmill.plans.ingest.recovery import resume
 from bookmill.plans.stored.ledger import entries_of_ready, last_runs, ready_arrivals
 from bookmill.schemas import ARRIVALS, JOB_RUNS, OUTCOMES, TX_ENTRY, TX_HEADER
-from bookmill.scratch import materialize, new_folder, write_and_read
+from bookmill.scratch import DENSE, materialize, new_folder, write_and_read
 from bookmill.settings import Settings
 from bookmill.sinks.outcomes import read_outcome_files, write_outcome_files
 from bookmill.sinks.store import Store
@@ -24,7 +25,7 @@ def hand_on(store: Store, outcome_folder: str, target: str) -> DataFrame:
     entries, runs = snapshot.read(TX_ENTRY), materialize(last_runs(snapshot.read(JOB_RUNS)))
     verdicts = materialize(read_outcome_files(runs, outcome_folder))
     ready = materialize(ready_arrivals(runs, verdicts, snapshot.read(TX_HEADER), entries))
-    handed_on = write_and_read(entries_of_ready(ready, entries), target)
+    handed_on = write_and_read(entries_of_ready(WantedKeys(ready).as_lookup_side(ready), entries), target, **DENSE)
     standing = (
         lookup(runs, verdicts, "job_name")
         .join(ready.selectExpr("arrival_id", "true AS ready"), "arrival_id", "left")
