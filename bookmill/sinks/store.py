@@ -9,10 +9,12 @@ number one must try again. That last guarantee needs a file system that renames
 import uuid
 from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count, groupby
 from posixpath import basename, dirname
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +135,7 @@ class Store:
     spark: SparkSession
     root: str
     max_plans: int = 20
+    _rewriting: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def snapshot(self) -> Snapshot:
         def is_free(version: int) -> bool:
@@ -166,21 +169,17 @@ class Store:
         """Commit the rows that `plan` derives from the latest snapshot, and return how often it had to plan again.
 
         If other jobs commit in between, `is_unaffected` is shown the rows that they wrote. If those do not matter,
-        only the commit is repeated. Otherwise `plan` runs again on the new snapshot.
+        the planned rows are kept. Otherwise `plan` runs again on the new snapshot.
+
+        Jobs that share this object plan and write their rows at once, but rewrite stored files in turn: of several
+        copies of a file that are made at the same time, only one could be committed.
         """
-        snapshot = self.snapshot()
         for replans in range(self.max_plans):
-            staged = self._each(plan(snapshot), partial(self._stage, snapshot))
-            while not self._commit(snapshot, staged):
-                earlier, snapshot = snapshot, self.snapshot()
-                others = self.written_between(earlier, snapshot)
-                if others.tables and not is_unaffected(others):
-                    break
-                for table, change in staged.items():
-                    if not all(snapshot.is_current(table, file) for file in change.retired):
-                        staged[table] = self._make_room(snapshot, table, change.written)
-            else:
-                return replans
+            snapshot = self.snapshot()
+            written = self._each(plan(snapshot), partial(self._stage, snapshot))
+            with self._rewriting if any(table.key for table in written) else nullcontext():
+                if self._publish(snapshot, written, is_unaffected):
+                    return replans
         raise WriteConflict(f"gave up on {self.root} after {self.max_plans} conflicting plans")
 
     def written_between(self, earlier: Snapshot, later: Snapshot) -> Snapshot:
@@ -237,16 +236,37 @@ class Store:
             writer.parquet(f"{self.root}/{table.index.name}/{folder}")
         return folders
 
-    def _stage(self, snapshot: Snapshot, table: Table, rows: DataFrame) -> _Change:
+    def _stage(self, snapshot: Snapshot, table: Table, rows: DataFrame) -> Folders:
         written = self._write(table, enforce_row_checks(rows, table) if table.required else rows)
         rows = snapshot.scan(table, written)
-        has_rows, _, change = all_at_once(
+        has_rows, _ = all_at_once(
             self.spark,
             lambda: count_unique(rows, table) > 0 if table.required and table.key else not rows.isEmpty(),
             lambda: self._index(table, written),
-            lambda: self._make_room(snapshot, table, written),
         )
-        return change if has_rows else _Change()
+        return written if has_rows else {}
+
+    def _publish(
+        self, snapshot: Snapshot, written: Mapping[Table, Folders], is_unaffected: Callable[[Snapshot], bool]
+    ) -> bool:
+        """Make room for rows that were planned on `snapshot` and commit them, unless other jobs have outdated them."""
+        changes = {}
+
+        def still_valid(table: Table) -> _Change:
+            if table in changes and all(snapshot.is_current(table, file) for file in changes[table].retired):
+                return changes[table]
+            return self._make_room(snapshot, table, written[table])
+
+        if not any(written.values()) and all(map(snapshot.holds, written)):
+            return True
+        while True:
+            earlier, snapshot = snapshot, self.snapshot()
+            others = self.written_between(earlier, snapshot)
+            if others.tables and not is_unaffected(others):
+                return False
+            changes = dict(zip(written, side_by_side(self.spark, still_valid, written)))
+            if self._commit(snapshot, changes):
+                return True
 
     def _make_room(self, snapshot: Snapshot, table: Table, written: Folders) -> _Change:
         if not (table.key and written and snapshot.folders(table)):

@@ -1,6 +1,7 @@
 """What the ingest job shuffles, sorts and writes again once its tables are too large for automatic broadcasts."""
 
 import re
+from threading import Barrier
 from typing import NamedTuple
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from bookmill.catalog import REPORTS
 from bookmill.schemas import TX_ENTRY
-from bookmill.session import configured
+from bookmill.session import configured, side_by_side
 from tests.support import NO_BROADCASTS, START, entry, frame, launch, sound_book, tuples, write_data_folder
 
 
@@ -70,3 +71,19 @@ def test_entries_are_handed_on_without_a_shuffle_or_a_sort(spark, steps, tmp_pat
     report = REPORTS["exchange_cycle"](spark, queue_folder(tmp_path, "a"))
     assert tuples(report, "arrival_id", "ready", "entries") == [("a", True, 2)]
     assert not carrying([step for step in steps if step.path.endswith("handed_on")], "content_hash", "Exchange", "Sort")
+
+
+def test_competing_jobs_rewrite_a_shared_file_once_each(spark, store, steps):
+    def write(arrival_id):
+        def plan(_):
+            all_planning.wait()
+            return {TX_ENTRY: frame(spark, TX_ENTRY, [entry(arrival_id, 1, e2e="new")])}
+
+        store.transact(plan, is_unaffected=lambda _: True)
+
+    all_planning = Barrier(3)
+    store.load({TX_ENTRY: frame(spark, TX_ENTRY, [entry(name, 1, e2e="old") for name in "abcd"]).coalesce(1)})
+    steps.clear()
+    side_by_side(spark, write, "abc")
+    assert tuples(store.read(TX_ENTRY), "arrival_id", "e2e") == [("a", "new"), ("b", "new"), ("c", "new"), ("d", "old")]
+    assert len({step.path for step in steps}) == 2 * 3
