@@ -18,7 +18,7 @@ from bookmill.operators.constraints import enforce_row_checks
 from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import parse_entries
 from bookmill.operators.upsert import upsert
-from bookmill.operators.validation import judge
+from bookmill.operators.validation import IS_ACCEPTED, judge
 from bookmill.operators.wanted import WantedKeys
 from bookmill.plans.ingest import steps
 from bookmill.plans.ingest.runs import ended_runs, start_runs
@@ -83,7 +83,7 @@ class JudgedBatch:
         """The rows that some of the judged launches, with their final status, add to or replace in `tables`."""
         stored, merge = partial(self.stored, snapshot), partial(upsert, now=now, order="launch_id", in_order=in_order)
         plans = {
-            TX_ENTRY: lambda: self._entries(stored(TX_ENTRY), launches, merge),
+            TX_ENTRY: lambda: self._entries(snapshot, launches, merge),
             TX_HEADER: lambda: merge(stored(TX_HEADER), steps.accepted_headers(launches), TX_HEADER, HEADER_VALUES),
             JOB_RUNS: lambda: ended_runs(launches, stored(JOB_RUNS), now),
             OUTCOMES: lambda: steps.new_outcomes(launches, stored(OUTCOMES), now),
@@ -91,19 +91,25 @@ class JudgedBatch:
         }
         return {table: plans[table] for table in tables}
 
-    def _entries(self, stored: DataFrame, launches: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
-        """Records meet their stored rows before they are parsed, while they are still half the size."""
+    def _entries(self, snapshot: Snapshot, launches: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
+        """Records meet their stored rows before they are parsed, while they are still half the size.
 
-        def matched(these: DataFrame, against: DataFrame) -> DataFrame:
-            details, parse = steps.accepted_details(these, self.books), partial(parse_entries, settings=self.settings)
+        The records of new arrivals, nearly all of them, have none and stay out of that join.
+        """
+
+        def matched(these: DataFrame, keys: WantedKeys, against: DataFrame) -> DataFrame:
+            details = steps.accepted_details(these, self.books, keys)
+            parse = partial(parse_entries, settings=self.settings)
             return merge(against, details, TX_ENTRY, ENTRY_VALUES, derive=parse)
 
-        if self.keys.are_few:
-            return matched(launches, stored)
-        # In a large batch it pays to keep the records of new arrivals, nearly all of them, out of that join.
-        known = stored.select("arrival_id").distinct()
-        new, resent = (lookup(launches, known, "arrival_id", how) for how in ("left_anti", "left_semi"))
-        return matched(new, stored.limit(0)).unionByName(matched(resent, stored))
+        accepted, nothing = launches.where(IS_ACCEPTED), TX_ENTRY.empty(snapshot.spark)
+        known = snapshot.scan(TX_ENTRY.index, snapshot.folders(TX_ENTRY)).select("arrival_id")
+        new, resent = (lookup(accepted, known, "arrival_id", how) for how in ("left_anti", "left_semi"))
+        again = keys_of(resent)
+        if not again.count:
+            return matched(accepted, self.keys, nothing)
+        stored = snapshot.read_for(TX_ENTRY, again, "arrival_id")
+        return matched(new, self.keys, nothing).unionByName(matched(resent, again, stored))
 
     def is_unaffected_by(self, others: Snapshot) -> bool:
         """Whether the rows that other jobs wrote share neither an arrival nor a job name with this batch."""

@@ -12,6 +12,7 @@ from bookmill.operators.joins import lookup
 from bookmill.operators.parsing import readable_details
 from bookmill.operators.upsert import latest_per_key
 from bookmill.operators.validation import COMPLETES, IS_ACCEPTED
+from bookmill.operators.wanted import WantedKeys
 from bookmill.schemas import HEADER_VALUES
 from bookmill.sources.books import Books
 
@@ -50,11 +51,14 @@ def accepted_headers(launches: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ("arrival_id",), "turn")
 
 
-def accepted_details(launches: DataFrame, books: Books) -> DataFrame:
+def accepted_details(launches: DataFrame, books: Books, keys: WantedKeys) -> DataFrame:
     """For each arrival and sequence, the record of the last accepted book that is long enough to have it.
 
     An accepted book holds the sequences 1 to `details`, so a launch keeps those beyond the longest later book.
     That is settled among the launches; no overwritten detail is parsed or shuffled.
+
+    Args:
+        keys: those of these launches at least. Their measured size decides how launches and books meet.
     """
     # The window sees one row per book length, however often an arrival was launched.
     by_length = latest_per_key(
@@ -64,7 +68,7 @@ def accepted_details(launches: DataFrame, books: Books) -> DataFrame:
     )
     later = Window.partitionBy("arrival_id").orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
     writers = by_length.withColumn("overwritten", F.coalesce(F.max("details").over(later), F.lit(0)))
-    pieces = books.pieces_for(writers.where("details > overwritten"))
+    pieces = books.pieces_for(keys.as_lookup_side(writers.where("details > overwritten")))
     return readable_details(pieces).where("sequence > overwritten")
 
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from bookmill.catalog import REPORTS
-from bookmill.schemas import TX_ENTRY
+from bookmill.plans.ingest import job
+from bookmill.schemas import ARRIVALS, TX_ENTRY
 from bookmill.session import configured, side_by_side
-from tests.support import NO_BROADCASTS, START, entry, frame, launch, sound_book, tuples, write_data_folder
+from tests.support import NO_BROADCASTS, START, entry, exchange_of, frame, launch, sound_book, tuples, write_data_folder
 
 
 class Step(NamedTuple):
@@ -87,3 +88,20 @@ def test_competing_jobs_rewrite_a_shared_file_once_each(spark, store, steps):
     side_by_side(spark, write, "abc")
     assert tuples(store.read(TX_ENTRY), "arrival_id", "e2e") == [("a", "new"), ("b", "new"), ("c", "new"), ("d", "old")]
     assert len({step.path for step in steps}) == 2 * 3
+
+
+def test_only_the_records_of_resent_arrivals_meet_stored_rows(spark, store, steps, monkeypatch):
+    joined, upsert = [], job.upsert
+
+    def noting(stored, incoming, table, *arguments, **options):
+        if table is TX_ENTRY and not stored.isEmpty():
+            joined.append((tuples(stored, "arrival_id"), tuples(incoming, "arrival_id")))
+        return upsert(stored, incoming, table, *arguments, **options)
+
+    monkeypatch.setattr(job, "upsert", noting)
+    store.load({TX_ENTRY: frame(spark, TX_ENTRY, [entry("resent", 1), entry("other", 1)]).coalesce(1)})
+    launches = frame(spark, ARRIVALS, [launch(1, "new", "two"), launch(2, "resent", "two")])
+    job.ingest(store, launches, exchange_of(spark, {"two": sound_book(2)}))
+    assert store.read(TX_ENTRY).count() == 5
+    assert joined == [([("resent",)], [("resent",)] * 2)]
+    assert not carrying(steps, "content", "Exchange", "Sort")
