@@ -148,9 +148,13 @@ def run_launches(
         return batch.changes(snapshot, decisions[-1], {*tables, JOB_RUNS, LAUNCH_LOG}, instant(now_micros))
 
     replans = store.transact(plan, batch.is_unaffected_by)
+    _publish_outcomes(store, keys, settings)
+    return decisions[-1], replans
+
+
+def _publish_outcomes(store: Store, keys: WantedKeys, settings: Settings) -> None:
     if settings.outcome_folder:
         write_outcome_files(keys.select(store.read(OUTCOMES), "job_name"), settings.outcome_folder)
-    return decisions[-1], replans
 
 
 def ingest(
@@ -172,9 +176,13 @@ def ingest(
     launches = queued(launches)
     keys = keys_of(launches)
     logged = store.snapshot().read_for(LAUNCH_LOG, keys, "arrival_id")
-    pending = launches.distinct().join(logged, "launch_id", "left_anti")
+    pending = launches.join(logged, "launch_id", "left_anti")
+    if keys.count and pending.isEmpty():
+        # The first delivery may have stopped between its commit and its outcome files.
+        _publish_outcomes(store, keys, settings)
+        return 0
     with temporary_folder(store.spark) as work:
-        return run_launches(store, pending, keys, exchange, settings, work, tables)[1]
+        return run_launches(store, pending.distinct(), keys, exchange, settings, work, tables)[1]
 
 
 def ingest_one(

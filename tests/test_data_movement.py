@@ -11,6 +11,8 @@ from bookmill.catalog import REPORTS
 from bookmill.plans.ingest import job
 from bookmill.schemas import ARRIVALS, TX_ENTRY
 from bookmill.session import configured, side_by_side
+from bookmill.settings import Settings
+from bookmill.sources.books import BookTable
 from tests.support import NO_BROADCASTS, START, entry, exchange_of, frame, launch, sound_book, tuples, write_data_folder
 
 
@@ -105,3 +107,12 @@ def test_only_the_records_of_resent_arrivals_meet_stored_rows(spark, store, step
     assert store.read(TX_ENTRY).count() == 5
     assert joined == [([("resent",)], [("resent",)] * 2)]
     assert not carrying(steps, "content", "Exchange", "Sort")
+
+
+def test_a_batch_that_comes_again_opens_no_book_but_completes_its_outcome_files(spark, store, tmp_path):
+    launches = frame(spark, ARRIVALS, [launch(1, "a", "two")])
+    job.ingest(store, launches, exchange_of(spark, {"two": sound_book(2)}))
+    once, settings = store.snapshot(), Settings(outcome_folder=str(tmp_path / "outcomes"))
+    job.ingest(store, launches, BookTable(lambda: pytest.fail("the books were opened")), settings)
+    assert store.snapshot() == once
+    assert (tmp_path / "outcomes" / "local-1").read_text() == "BUSINESS_ACCEPTED\n"
