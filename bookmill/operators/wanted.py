@@ -10,13 +10,16 @@ from bookmill.operators.joins import lookup
 LISTED_ROWS = 500
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+# The most words of 64 bits in the bitmap that stands in for keys that are too many to broadcast.
+_SIEVE_WORDS = 2**19
 
 
 class WantedKeys:
     """The text keys that a batch touches. They are measured once, and their size picks the way to find their rows.
 
     A short list becomes a filter that Parquet uses to skip whole row groups. More keys are broadcast, which
-    still keeps other rows out of every shuffle. Beyond that the batch is itself large and nothing is dropped.
+    still keeps other rows out of every shuffle. Beyond that a bitmap of their hashes is broadcast instead. Its size
+    is bounded, so the more keys there are, the more other rows it lets through.
     """
 
     def __init__(self, rows: DataFrame):
@@ -30,7 +33,11 @@ class WantedKeys:
         """At least the rows with a wanted key. The real join must still follow."""
         if self._listed is not None:
             return rows.where(is_among(key, {row[key] for row in self._listed} - {None}))
-        return rows.join(F.broadcast(self.rows.select(key)), key, "left_semi") if self.are_few else rows
+        if self.are_few:
+            return rows.join(F.broadcast(self.rows.select(key)), key, "left_semi")
+        word, bit = f"pmod(xxhash64({key}) >> 6, {_SIEVE_WORDS})", f"(1L << int(xxhash64({key}) & 63))"
+        words = self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
 
     def select(self, rows: DataFrame, key: str) -> DataFrame:
         """Exactly the rows with a wanted key."""

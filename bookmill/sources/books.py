@@ -123,7 +123,7 @@ class BookTable:
         files = _in_files_that_hold(self.read(), wanted) if wanted else self.read()
         if wanted and wanted.are_few:
             return Books(wanted.narrow(files, "input_file"), concentrated=True)
-        return Books(files, concentrated=has_few_tasks(files))
+        return Books(wanted.narrow(files, "input_file") if wanted else files, concentrated=has_few_tasks(files))
 
 
 def _in_files_that_hold(books: DataFrame, wanted: WantedKeys) -> DataFrame:

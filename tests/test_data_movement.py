@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from bookmill.catalog import REPORTS
+from bookmill.operators import wanted
 from bookmill.plans.ingest import job
 from bookmill.schemas import ARRIVALS, TX_ENTRY
 from bookmill.session import configured, side_by_side
@@ -116,3 +117,13 @@ def test_a_batch_that_comes_again_opens_no_book_but_completes_its_outcome_files(
     job.ingest(store, launches, BookTable(lambda: pytest.fail("the books were opened")), settings)
     assert store.snapshot() == once
     assert (tmp_path / "outcomes" / "local-1").read_text() == "BUSINESS_ACCEPTED\n"
+
+
+def test_a_batch_too_large_to_broadcast_still_leaves_other_books_and_entries_behind(spark, store, monkeypatch):
+    monkeypatch.setattr(wanted, "BROADCAST_BYTES", 0)
+    names = [f"{n:03d}" for n in range(400)]
+    keys = job.keys_of(frame(spark, ARRIVALS, [launch(n, name, name) for n, name in enumerate(names[::2])]))
+    store.load({TX_ENTRY: frame(spark, TX_ENTRY, [entry(name, 1) for name in names])})
+    books = exchange_of(spark, dict.fromkeys(names, b"")).open(keys)
+    entries = store.snapshot().read_for(TX_ENTRY, keys, "arrival_id")
+    assert tuples(books.names()) == tuples(entries, "arrival_id") == [(name,) for name in names[::2]]
