@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bookmill.schemas import Table
 from bookmill.scratch import new_folder
 from bookmill.sinks.store import Store
-from bookmill.sources.books import has_few_tasks
 from bookmill.sources.tables import read_table
 
 
@@ -21,9 +20,10 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
 
     def copy_of(table: Table) -> DataFrame:
         rows = table.complete(read_table(spark, data_dir, table).drop("action"))
-        # Entries that one task would read are dealt to all cores, which then also share any rewriting of them.
-        is_concentrated = table.indexed and has_few_tasks(rows)
-        return rows.repartition(spark.sparkContext.defaultParallelism, table.key[0]) if is_concentrated else rows
+        # Entries whose scan would leave most cores idle are dealt to all, which then also share any rewriting of them.
+        cores = spark.sparkContext.defaultParallelism
+        is_concentrated = table.indexed and 2 * rows.rdd.getNumPartitions() < cores
+        return rows.repartition(cores, table.key[0]) if is_concentrated else rows
 
     store = Store(spark, new_folder(spark, "store"))
     store.load({table: partial(copy_of, table) for table in tables})

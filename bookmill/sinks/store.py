@@ -201,7 +201,9 @@ class Store:
     def compact(self, table: Table) -> bool:
         """Rewrite a table as one folder of well-sized files. The result is False if another job got in the way."""
         before = self.snapshot()
-        copy, latest = self._copy(table, before.read(table).hint("rebalance", *table.key[:1])), self.snapshot()
+        rows = before.read(table).hint("rebalance", *table.key[:1])
+        copy = self._copy(table, rows.sortWithinPartitions(*table.key) if table.indexed else rows)
+        latest = self.snapshot()
         emptied = replace(latest, tables={**latest.tables, table.name: {}})
         return latest.folders(table) == before.folders(table) and self._commit(emptied, {table: _Change(kept=copy)})
 
@@ -222,9 +224,9 @@ class Store:
         return self._index(table, self._write(table, rows))
 
     def _write(self, table: Table, rows: DataFrame) -> Folders:
-        """Write rows, sorted within their files, to a folder that no commit lists yet."""
+        """Write rows to a folder that no commit lists yet. Those that no index finds are sorted within their files."""
         folder = uuid.uuid4().hex
-        ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
+        ordered = rows.sortWithinPartitions(*table.key) if table.key and not table.indexed else rows
         writer = ordered.write.options(maxRecordsPerFile=FILE_ROWS, **DENSE, **UNMARKED)
         writer.parquet(f"{self.root}/{table.name}/{folder}")
         return {folder: []}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from bookmill.catalog import REPORTS
 from bookmill.operators import wanted
+from bookmill.plans import working_store
 from bookmill.plans.ingest import job
 from bookmill.schemas import ARRIVALS, TX_ENTRY
 from bookmill.session import configured, side_by_side
@@ -127,3 +128,10 @@ def test_a_batch_too_large_to_broadcast_still_leaves_other_books_and_entries_beh
     books = exchange_of(spark, dict.fromkeys(names, b"")).open(keys)
     entries = store.snapshot().read_for(TX_ENTRY, keys, "arrival_id")
     assert tuples(books.names()) == tuples(entries, "arrival_id") == [(name,) for name in names[::2]]
+
+
+def test_entries_that_all_cores_read_are_copied_without_a_shuffle_or_a_sort(spark, steps, tmp_path):
+    entries = frame(spark, TX_ENTRY, [entry(str(n), 1) for n in range(40)])
+    entries.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "tx_entry.parquet"))
+    assert tuples(working_store(spark, str(tmp_path), TX_ENTRY).read(TX_ENTRY)) == tuples(entries)
+    assert not carrying(steps, "content_hash", "Exchange", "Sort")
