@@ -20,11 +20,14 @@ from bookmill.operators.joins import lookup
 from bookmill.operators.pieces import as_pieces, records_of
 from bookmill.operators.texts import assemble, digest_lines
 from bookmill.scratch import materialize
+from bookmill.session import configured
 from bookmill.sources.books import Books
 from bookmill.sources.folder import BookFolder
 
 _BEFORE_ANY_SEQUENCE = -(2**32)
 _HEADER_RECORD_TYPE = "0000"
+# A row is a whole book or a long chunk of one, so what a Python worker holds at a time is bounded in bytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * 1024 * 1024}
 # The entry columns that keep a field exactly as it was sent, where they are not named like the field.
 _RAW_COLUMNS = {"end_to_end": "e2e_raw", "amount": "amount_raw"}
 # A line feed would end the record early, and a character above U+00FF has no byte.
@@ -82,7 +85,8 @@ def write_books(headers: DataFrame, entries: DataFrame, target: BookFolder) -> D
     parts = [chunks for chunks in texts if chunks is not None]
     if filesystem.is_mounted(spark, target.root):
         folder = filesystem.absolute_path(spark, target.root)
-        return materialize(reduce(DataFrame.union, (_write_to_mount(chunks, folder) for chunks in parts)))
+        with configured(spark, _SMALL_BATCHES):
+            return materialize(reduce(DataFrame.union, (_write_to_mount(chunks, folder) for chunks in parts)))
     for chunks in parts:
         # The text writer copies a string's bytes as they are, so the cast lets it write ISO-8859-1.
         chunks.selectExpr("book", "string(bytes)").write.mode("append").partitionBy("book").text(target.root)

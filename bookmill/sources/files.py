@@ -6,11 +6,12 @@ trouble in its row. A file is named by `input_file`, its path from the root, and
 which are null if it is not a regular file or cannot be examined.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,17 +101,27 @@ def _find(system: FileSystem, root: str, input_file: str) -> Iterator[dict]:
         yield _described(input_file, info)
 
 
+def _children(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What a folder holds. Arrow lists it all at once, so on a mount it is walked entry by entry instead."""
+    if not isinstance(system, LocalFileSystem):
+        yield from system.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            info = system.get_file_info([entry.path])[0]
+            if info.type != FileType.NotFound:
+                yield info
+
+
 def _list(system: FileSystem, root: str, prefix: str) -> Iterator[dict]:
     try:
-        children = system.get_file_info(FileSelector(f"{root}/{prefix}"))
+        for info in _children(system, f"{root}/{prefix}"):
+            try:
+                yield _described(prefix + info.base_name, info) | {"is_folder": info.type == FileType.Directory}
+            except UnicodeDecodeError as error:
+                yield {"input_file": prefix + error.object.decode(errors="backslashreplace")}
     except (OSError, ValueError):
         yield {"input_file": prefix}
-        return
-    for info in children:
-        try:
-            yield _described(prefix + info.base_name, info) | {"is_folder": info.type == FileType.Directory}
-        except UnicodeDecodeError as error:
-            yield {"input_file": prefix + error.object.decode(errors="backslashreplace")}
 
 
 def _read(

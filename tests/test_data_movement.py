@@ -1,21 +1,37 @@
-"""What the ingest job shuffles, sorts and writes again once its tables are too large for automatic broadcasts."""
+"""What the jobs shuffle, sort, write again and hold once their tables are too large for automatic broadcasts."""
 
 import re
+import tracemalloc
 from threading import Barrier
 from typing import NamedTuple
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrameWriter
 
 from bookmill.catalog import REPORTS
 from bookmill.operators import wanted
 from bookmill.plans import working_store
 from bookmill.plans.ingest import job
-from bookmill.schemas import ARRIVALS, TX_ENTRY
+from bookmill.schemas import ARRIVALS, TX_ENTRY, TX_HEADER
 from bookmill.session import configured, side_by_side
 from bookmill.settings import Settings
+from bookmill.sinks import books as book_sink
+from bookmill.sources import files
 from bookmill.sources.books import BookTable
-from tests.support import NO_BROADCASTS, START, entry, exchange_of, frame, launch, sound_book, tuples, write_data_folder
+from bookmill.sources.folder import BookFolder
+from tests.support import (
+    NO_BROADCASTS,
+    START,
+    entry,
+    exchange_of,
+    frame,
+    launch,
+    sound_book,
+    stored_header,
+    tuples,
+    write_data_folder,
+)
 
 
 class Step(NamedTuple):
@@ -135,3 +151,32 @@ def test_entries_that_all_cores_read_are_copied_without_a_shuffle_or_a_sort(spar
     entries.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "tx_entry.parquet"))
     assert tuples(working_store(spark, str(tmp_path), TX_ENTRY).read(TX_ENTRY)) == tuples(entries)
     assert not carrying(steps, "content_hash", "Exchange", "Sort")
+
+
+def test_exported_books_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > 3 * 1024 * 1024:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    write = book_sink._write_to_mount
+    monkeypatch.setattr(book_sink, "_write_to_mount", lambda rows, to: write(rows.mapInArrow(bounded, rows.schema), to))
+    headers = frame(spark, TX_HEADER, [stored_header(str(n), 1000) for n in range(30)])
+    entries = frame(spark, TX_ENTRY, [entry(str(n), 1) for n in range(30)])
+    entries = entries.selectExpr("* EXCEPT (sequence)", "explode(sequence(1, 1000)) AS sequence")
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        written = book_sink.write_books(headers, entries, BookFolder(spark, str(tmp_path / "out")))
+    assert tuples(written, "records") == [(1001,)] * 30
+
+
+def test_a_mounted_folder_is_listed_in_constant_memory(tmp_path):
+    for n in range(5000):
+        (tmp_path / str(n)).touch()
+    tracemalloc.start()
+    try:
+        listed = sum(row["size"] == 0 for row in files._list(LocalFileSystem(), str(tmp_path), ""))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert listed == 5000 and peak < 100_000
